@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.slices import plan_slices, position_of
+from tillwatch.operators.slices import BOUNDS, SLICE, plan_slices
 
 _SALT = "_salt"
-_SLICE = "_salt_slice"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -33,9 +32,8 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], row_key: Sequence[
     hot = {} if rows.isStreaming else plan_slices(salted, {(key,): () for key in tables}, [_SALT])
     for key, table in tables.items():
         if slices := hot.get((key,)):
-            spread = salted.withColumn(_SLICE, slices.number(position_of([_SALT])))
-            copies = table.withColumn(_SLICE, F.explode(slices.numbers()))
-            salted = join_null_safe(spread, copies, [key, _SLICE], "left").drop(_SLICE)
+            spread, copies = slices.assign(salted), slices.copy_to_all(table)
+            salted = join_null_safe(spread, copies, [key, SLICE], "left").drop(SLICE, *BOUNDS)
         else:
             salted = join_null_safe(salted, table, [key], "left")
     return salted.drop(_SALT)

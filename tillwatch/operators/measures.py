@@ -1,6 +1,7 @@
 """What can be measured over a row's group; ``windows.with_measures`` computes it.
 
-Null is a key like any other: rows whose ``by`` columns are null form one group.
+Null is a key like any other: rows whose ``by`` columns are null form one group. Without any
+``by`` column, so does the whole table.
 """
 
 from collections.abc import Callable, Sequence

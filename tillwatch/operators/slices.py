@@ -1,130 +1,161 @@
 """Cutting oversized groups into ordered slices, so that no task holds a whole hot key.
 
-A group is oversized if it has more rows than an average shuffle partition. Cuts are read off a
-sample whose size depends on the number of partitions, not on the data. They only decide how work
-is spread: every result is the same wherever they fall.
+A group is oversized if it has more rows than its share: an average shuffle partition. Cuts are
+read off a sample whose size depends on the number of partitions, not on the data. They only
+decide how work is spread; every result is the same wherever they fall.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Grouping = tuple[str, ...]
 
+SLICE = "_slice"
+BOUNDS = ("_slice_from", "_slice_until")
+
 # Session setting: groups of at most this many rows are never cut.
 MIN_SPLIT_ROWS = "spark.tillwatch.minSplitRows"
 
-_DEFAULT_MIN_SPLIT_ROWS = 5_000
-# Together these bound the sample to a million rows, and a grouping to 40,000 cuts for each lag.
+_DEFAULT_MIN_SPLIT_ROWS = 10_000
+# Together these bound the sample to about a million rows, and a grouping to about 40,000 cuts
+# for each lag, which is what makes it safe to collect and broadcast them.
 _MAX_SHARES = 10_000
 _SLICES_PER_SHARE = 4
 _SAMPLED_PER_SHARE = 100
+# A row is compared with at most this many ranges on each level of the search.
+_FAN_OUT = 8
 
 
 @dataclass(frozen=True, eq=False)
 class Slices:
-    """Where the oversized groups of one grouping are cut."""
+    """Where the oversized groups of one grouping are cut.
+
+    A *place* is a position in a group's order. ``levels`` holds ever finer ranges of places, each
+    within one range of the level before; the ranges of the last level are the slices.
+    """
 
     by: Grouping
+    order: Sequence[str]
     is_split: Column
-    cuts: Column
-    cut_count: int
-
-    def number(self, position: Sequence[Column]) -> Column:
-        """The slice that holds a position; it rises along a split group and is 0 in others."""
-        return F.when(self.is_split, self._cuts_up_to(_place(self.by, position))).otherwise(0)
-
-    def numbers(self) -> Column:
-        """Every slice number of the row's group, as an array."""
-        group = _group_hash(self.by)
-        first = F.array_position(self.cuts["group"], group).cast("int") - 1
-        last = F.size(F.filter(self.cuts["group"], lambda other: other <= group))
-        return F.when(self.is_split, F.sequence(first, last)).otherwise(F.lit([0]))
-
-    def _cuts_up_to(self, place: Column) -> Column:
-        """Binary search in the sorted cuts."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def search(target: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                further = passed + stride
-                return F.when(F.get(self.cuts, further - 1) <= target, further).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        # Going through a one-element array evaluates the place once instead of at every stride.
-        return F.transform(F.array(place), search)[0]
-
-
-def position_of(order: Sequence[str], lag: int | None = None) -> list[Column]:
-    """A row's position; with a lag, the point ahead of all rows that lie that much further on."""
-    if lag is None:
-        return [F.col(name) for name in order]
-    tie_breakers = [F.when(F.lit(False), F.col(name)) for name in order[1:]]
-    return [F.col(order[0]) + lag, *tie_breakers]
+    levels: Sequence[DataFrame]
+
+    def place(self, lag: int | None = None) -> Column:
+        """A row's place; with a lag, the place just ahead of the rows that lie that much later."""
+        return _place(self.order, lag)
+
+    def assign(self, rows: DataFrame, place: Column | None = None) -> DataFrame:
+        """Add the ``SLICE`` and ``BOUNDS`` of each row's place; slice 0 if its group is not split."""
+        target = F.col("_place")
+        matches = self._same_group() & (F.col(SLICE) == F.col("_parent")) & self.holds(target)
+        found = F.coalesce("_first", F.lit(0))
+        rows = rows.withColumns({SLICE: F.lit(0), "_place": self.place() if place is None else place})
+        for ranges in self.levels:
+            rows = rows.drop(*BOUNDS).join(F.broadcast(ranges), matches, "left")
+            rows = rows.withColumn(SLICE, found).drop("_group", "_parent", "_first")
+        return rows.drop("_place")
+
+    def copy_to_all(self, rows: DataFrame) -> DataFrame:
+        """A copy of each row for every ``SLICE`` of its group."""
+        slices = F.broadcast(self.levels[-1].select("_group", "_first"))
+        copies = rows.join(slices, self._same_group(), "left")
+        return copies.select(*rows.columns, F.coalesce("_first", F.lit(0)).alias(SLICE))
+
+    @staticmethod
+    def holds(place: Column) -> Column:
+        """Whether a place lies within the row's ``BOUNDS``, where null is no bound."""
+        start, end = map(F.col, BOUNDS)
+        return ~F.coalesce((place < start) | (place >= end), F.lit(False))
+
+    def _same_group(self) -> Column:
+        return _group_hash(self.by) == F.col("_group")
 
 
 def plan_slices(
     rows: DataFrame, groupings: Mapping[Grouping, Collection[int]], order: Sequence[str]
 ) -> dict[Grouping, Slices]:
-    """Cuts for those groupings that have an oversized group, from one count and one sample.
+    """Slices for those groupings that have an oversized group, from one count and one sample.
 
     Each grouping names the lags by which its rows are also sent ahead. Cuts allow for those
     copies, so a burst is spread out both where it happens and where it lands.
     """
-    settings = rows.sparkSession.conf
-    total = rows.count()
-    shares = min(int(settings.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
-    share = max(int(settings.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS))), total / shares)
+    spark, total = rows.sparkSession, rows.count()
+    shares = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
+    share = max(int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS))), total / shares)
     if total <= share:
         return {}
 
+    cuts, plans = _sample_cuts(rows, groupings, order, share).toArrow(), {}
+    for index, by in enumerate(groupings):
+        own = cuts.filter(pc.field("grouping") == index)
+        if own.num_rows:
+            is_split = _group_hash(by).isin(sorted(own["group"].unique().to_pylist()))
+            plans[by] = Slices(by, order, is_split, [spark.createDataFrame(level) for level in _levels(own)])
+    return plans
+
+
+def _sample_cuts(
+    rows: DataFrame, groupings: Mapping[Grouping, Collection[int]], order: Sequence[str], share: float
+) -> DataFrame:
+    """Evenly spaced sampled places of the groups that exceed their share."""
     fraction = min(1.0, _SAMPLED_PER_SHARE / share)
-    sampled_share = share * fraction
     points = [
         F.struct(
             F.lit(index).alias("grouping"),
-            F.lit(lag is None).alias("own"),
-            _place(by, position_of(order, lag)).alias("place"),
+            _group_hash(by).alias("group"),
+            F.array(*[_place(order, lag) for lag in (None, *lags)]).alias("places"),
         )
         for index, (by, lags) in enumerate(groupings.items())
-        for lag in (None, *filter(None, lags))
     ]
-    group = Window.partitionBy("grouping", "place.group")
-    oversized = F.count_if("own").over(group) > sampled_share
-    spacing = max(1, round(sampled_share / _SLICES_PER_SHARE))
-    starts_slice = F.row_number().over(group.orderBy("place")) % spacing == 0
-    cuts = (
+    group = Window.partitionBy("grouping", "group")
+    spacing = max(1, round(share * fraction / _SLICES_PER_SHARE))
+    return (
         rows.sample(fraction=fraction, seed=0)
         .select(F.inline(F.array(*points)))
-        .withColumn("is_cut", oversized & starts_slice)
-        .where("is_cut")
+        .withColumn("sampled", F.count("*").over(group))
+        .where(F.col("sampled") > share * fraction)
+        .select("grouping", "group", F.explode("places").alias("place"))
+        .withColumn("rank", F.row_number().over(group.orderBy("place")))
+        .where(F.col("rank") % spacing == 0)
     )
 
-    found = defaultdict(dict)
-    for index, group_hash, place in cuts.select("grouping", "place.group", F.to_json("place")).collect():
-        found[index][place] = group_hash
-    layout = f"array<{cuts.schema['place'].dataType.simpleString()}>"
-    return {
-        by: Slices(
-            by=by,
-            is_split=_group_hash(by).isin(sorted(set(found[index].values()))),
-            cuts=F.sort_array(F.from_json(F.lit(f"[{','.join(found[index])}]"), layout)),
-            cut_count=len(found[index]),
-        )
-        for index, by in enumerate(groupings)
-        if index in found
-    }
+
+def _levels(cuts: pa.Table) -> list[pa.Table]:
+    """The ranges between the cuts, preceded by as many coarser levels as the fan-out requires."""
+    cuts = cuts.sort_by([("group", "ascending"), ("rank", "ascending")])
+    cuts_per_group = Counter(cuts["group"].to_pylist())
+    spans = [1]
+    while spans[0] * _FAN_OUT <= max(cuts_per_group.values()):
+        spans.insert(0, spans[0] * _FAN_OUT)
+    # An open bound is a null place, which Arrow allows only if its fields may be null too.
+    places = cuts["place"].cast(pa.struct([field.with_nullable(True) for field in cuts["place"].type]))
+    return [_ranges(places, cuts_per_group, span) for span in spans]
+
+
+def _ranges(places: pa.ChunkedArray, cuts_per_group: Mapping[int, int], span: int) -> pa.Table:
+    """Every run of ``span`` slices, named by its first slice and by that of the run around it."""
+    runs, offset = [], 0
+    for group, count in cuts_per_group.items():
+        for first in range(0, count + 1, span):
+            start = offset + first - 1 if first > 0 else None
+            end = offset + first + span - 1 if first + span <= count else None
+            runs.append((group, first - first % (span * _FAN_OUT), first, start, end))
+        offset += count
+    *keys, starts, ends = (pa.array(column, pa.int64()) for column in zip(*runs))
+    return pa.table([*keys, places.take(starts), places.take(ends)], ["_group", "_parent", "_first", *BOUNDS])
 
 
 def _group_hash(by: Grouping) -> Column:
     """Stands in for the key. A collision merely cuts a group that had no need of it."""
-    return F.xxhash64(*by) if by else F.lit(0).cast("bigint")
+    return F.xxhash64(*by)
 
 
-def _place(by: Grouping, position: Sequence[Column]) -> Column:
-    parts = [part.alias(f"at_{index}") for index, part in enumerate(position)]
-    return F.struct(_group_hash(by).alias("group"), *parts)
+def _place(order: Sequence[str], lag: int | None) -> Column:
+    leading, *tie_breakers = (f"`{name}`" for name in order)
+    position = [f"{leading} + {lag}" if lag else leading, str(lag is None), *tie_breakers]
+    return F.expr(f"struct({', '.join(f'{part} AS at_{n}' for n, part in enumerate(position))})")

@@ -4,15 +4,16 @@ All measures of one grouping share one shuffle. Ordinary groups are plain window
 oversized group is cut into ordered slices that are windowed in parallel, and two things make up
 for the rows that a slice cannot see:
 
-* a *carry*: the pre-aggregated total of the earlier slices (or of the whole group). There is one
+* a *carry*: the pre-aggregated total of the earlier slices, or of the whole group. There is one
   carry row per slice and the number of slices is capped, so it is safe to broadcast;
 * *visitors*: narrow extra rows for contributions that begin to count inside the slice although
   they stem from elsewhere, such as a payment leaving a 24-hour window.
 """
 
 from collections.abc import Mapping, Sequence
+from types import UnionType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import join_null_safe, stack
@@ -27,12 +28,11 @@ from tillwatch.operators.measures import (
     RunningMoments,
     RunningSum,
 )
-from tillwatch.operators.slices import Grouping, Slices, plan_slices, position_of
+from tillwatch.operators.slices import SLICE, Grouping, Slices, plan_slices
 
 Measures = Mapping[str, Measure]
 
-_SLICE = "_slice"
-_HOME = "_home_slice"
+_ALL = "_all_rows"
 _OWN = "_own_row"
 
 # Each kind can reuse the sort of the one before it, or needs a sort of its own anyway.
@@ -50,97 +50,85 @@ def with_measures(
     """
     if not measures:
         return rows
-    source = rows if unmerged is None else unmerged
     groupings: dict[Grouping, dict[str, Measure]] = {}
     for name in sorted(measures, key=lambda name: _KINDS.index(type(measures[name]))):
-        groupings.setdefault(measures[name].by, {})[name] = measures[name]
+        groupings.setdefault(measures[name].by or (_ALL,), {})[name] = measures[name]
+    source = rows if unmerged is None else unmerged
+    if (_ALL,) in groupings:
+        # The key of the one group is derived from a column: Spark cannot hash-join on a constant.
+        rows, source = (table.withColumn(_ALL, F.xxhash64(order[0]) * 0) for table in (rows, source))
     slices = plan_slices(source, {by: _lags(found) for by, found in groupings.items()}, order)
 
-    # Groupings that add few columns go first, which keeps the early shuffles narrow.
+    # Groupings that add few columns go first, which keeps the early shuffles narrow. Each shuffle
+    # is explicit, so that it also serves the windows that subdivide its groups.
     for by, found in sorted(groupings.items(), key=lambda grouping: len(grouping[1])):
         if by in slices:
-            rows = _measure_in_slices(rows, source, found, order, slices[by])
+            rows = _measure_in_slices(rows, source.where(slices[by].is_split), found, slices[by])
         else:
-            values = {name: measure.value for name, measure in found.items()}
-            rows = _apply_windows(_shuffle(rows, by).withColumns(values), found, by, order)
-    return rows
+            windows = {name: measure.over(measure.value, by, order) for name, measure in found.items()}
+            rows = rows.repartition(*by).withColumns(windows)
+    return rows.drop(_ALL)
 
 
-def _measure_in_slices(
-    rows: DataFrame, source: DataFrame, measures: Measures, order: Sequence[str], slices: Slices
-) -> DataFrame:
-    parts = (*slices.by, _SLICE)
-    running = _of_kind(measures, Running)
-    whole = _of_kind(measures, Overall | Distinct)
-    slice_at = {lag: slices.number(position_of(order, lag)) for lag in (None, *_lags(measures))}
-    hot = source.where(slices.is_split)
-
-    postings = _postings(hot, running, slice_at)
+def _measure_in_slices(rows: DataFrame, hot: DataFrame, measures: Measures, slices: Slices) -> DataFrame:
+    """``hot`` is a separate, cheap read of the rows of the split groups."""
+    parts = (*slices.by, SLICE)
+    running, whole = _of_kind(measures, Running), _of_kind(measures, Overall | Distinct)
+    postings = _postings(hot, running, slices)
     sightings = [
-        _first_sightings(hot, name, measure, order).withColumn(_SLICE, slice_at[None])
+        _first_sightings(hot, name, measure, slices)
         for name, measure in _of_kind(measures, RunningDistinct).items()
     ]
     visitors = list(sightings)
     if lagged := _of_kind(measures, LaggedSum):
-        moved = postings.where(F.col(_SLICE) != F.col(_HOME)).groupBy(*parts, order[0])
-        visitors.append(moved.agg(*[F.sum(name).alias(name) for name in lagged]))
+        away = postings.where(~slices.holds(slices.place()))
+        visitors.append(away.select(*parts, slices.order[0], *lagged))
 
-    together = stack([_own_contributions(rows, measures, slice_at, slices), *visitors])
-    result = _apply_windows(_shuffle(together, parts), measures, parts, order).where(_OWN)
+    together = stack([_own_contributions(rows, measures, slices), *visitors])
+    windows = {name: measure.over(F.col(name), parts, slices.order) for name, measure in measures.items()}
+    result = together.repartition(*parts).withColumns(windows).where(_OWN)
     if running:
-        result = _resume_from_earlier_slices(result, stack([postings, *sightings]), running, parts)
+        result = _resume_from_earlier_slices(result, stack([postings, *sightings]), running, slices)
     if whole:
         result = _replace_by_group_totals(result, hot, whole, slices)
-    return result.select(*rows.columns, *measures)
+    return result.drop(*set(result.columns).difference(rows.columns, measures))
 
 
-def _own_contributions(
-    rows: DataFrame, measures: Measures, slice_at: Mapping[int | None, Column], slices: Slices
-) -> DataFrame:
-    """Each row with its slice and those of its values that no visitor delivers."""
-    due = {lag: f"_due_{lag}" for lag in _lags(measures)}
-    placed = rows.withColumns(
-        {_OWN: F.lit(True), _SLICE: slice_at[None], **{due[lag]: slice_at[lag] for lag in due}}
-    )
+def _own_contributions(rows: DataFrame, measures: Measures, slices: Slices) -> DataFrame:
+    """Each row in its slice, with those of its values that no visitor delivers."""
+    due_here = {lag: slices.holds(slices.place(lag)) for lag in _lags(measures)}
     values = {name: measure.value for name, measure in measures.items()}
     for name, measure in _of_kind(measures, LaggedSum).items():
-        values[name] = F.when(F.col(due[measure.lag]) == F.col(_SLICE), measure.value)
+        values[name] = F.when(due_here[measure.lag], measure.value)
     for name, measure in _of_kind(measures, RunningDistinct).items():
         values[name] = F.when(~slices.is_split, measure.value)
-    return placed.withColumns(values)
+    return slices.assign(rows).withColumns({_OWN: F.lit(True), **values})
 
 
-def _postings(hot: DataFrame, running: Measures, slice_at: Mapping[int | None, Column]) -> DataFrame:
+def _postings(hot: DataFrame, running: Measures, slices: Slices) -> DataFrame:
     """A row for each hot row and lag, with that lag's values, in the slice where they fall due."""
-    lag_of = {
-        name: measure.lag if isinstance(measure, LaggedSum) else None
+    lags = [None, *_lags(running)]
+    values = {
+        name: F.when(F.col("_lag") == lags.index(getattr(measure, "lag", None)), measure.value)
         for name, measure in running.items()
         if not isinstance(measure, RunningDistinct)
     }
-    lags = list(slice_at)
-    values = {
-        name: F.when(F.col("_lag") == lags.index(lag), running[name].value)
-        for name, lag in lag_of.items()
-    }
-    targets = F.array(_HOME, *[slice_at[lag] for lag in lags[1:]])
-    return (
-        hot.withColumn(_HOME, slice_at[None])
-        .select("*", F.posexplode(targets).alias("_lag", _SLICE))
-        .withColumns(values)
-    )
+    copies = hot.select("*", F.posexplode(F.array(*map(slices.place, lags))).alias("_lag", "_due"))
+    return slices.assign(copies, F.col("_due")).withColumns(values)
 
 
-def _first_sightings(hot: DataFrame, name: str, measure: Measure, order: Sequence[str]) -> DataFrame:
-    """Each value of each hot group, at the position where it first occurs."""
-    values = hot.groupBy(*measure.by, measure.value.alias(name))
-    return values.agg(F.min(F.struct(*order)).alias("first")).select(*measure.by, name, "first.*")
+def _first_sightings(hot: DataFrame, name: str, measure: Measure, slices: Slices) -> DataFrame:
+    """Each value of each hot group, at the position and in the slice where it first occurs."""
+    values = hot.groupBy(*slices.by, measure.value.alias(name))
+    firsts = values.agg(F.min(F.struct(*slices.order)).alias("first"))
+    return slices.assign(firsts.select(*slices.by, name, "first.*"))
 
 
 def _resume_from_earlier_slices(
-    rows: DataFrame, postings: DataFrame, running: Mapping[str, Running], parts: Grouping
+    rows: DataFrame, postings: DataFrame, running: Mapping[str, Running], slices: Slices
 ) -> DataFrame:
-    earlier = Window.partitionBy(*parts[:-1]).orderBy(_SLICE)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    parts = (*slices.by, SLICE)
+    earlier = Window.partitionBy(*slices.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     summaries, carries, resumed = [], [], {}
     for name, measure in running.items():
         local = F.col(name)
@@ -151,31 +139,14 @@ def _resume_from_earlier_slices(
     return join_null_safe(rows, F.broadcast(carried), parts, "left").withColumns(resumed)
 
 
-def _replace_by_group_totals(
-    rows: DataFrame, hot: DataFrame, whole: Measures, slices: Slices
-) -> DataFrame:
-    summaries = [m.summarise(m.value).alias(f"_whole_{name}") for name, m in whole.items()]
-    totals = hot.groupBy(*slices.by).agg(*summaries).withColumn(_SLICE, F.explode(slices.numbers()))
-    chosen = {
-        name: F.when(slices.is_split, F.col(f"_whole_{name}")).otherwise(F.col(name))
-        for name in whole
-    }
-    return join_null_safe(rows, F.broadcast(totals), (*slices.by, _SLICE), "left").withColumns(chosen)
-
-
-def _shuffle(rows: DataFrame, parts: Grouping) -> DataFrame:
-    """One explicit shuffle, which also serves the windows that subdivide these parts."""
-    return rows.repartition(*parts) if parts else rows
-
-
-def _apply_windows(
-    rows: DataFrame, measures: Measures, parts: Grouping, order: Sequence[str]
-) -> DataFrame:
-    """Replace each measure's input column by the measure."""
-    return rows.withColumns({name: m.over(F.col(name), parts, order) for name, m in measures.items()})
+def _replace_by_group_totals(rows: DataFrame, hot: DataFrame, whole: Measures, slices: Slices) -> DataFrame:
+    summaries = [measure.summarise(measure.value).alias(f"_whole_{name}") for name, measure in whole.items()]
+    totals = slices.copy_to_all(hot.groupBy(*slices.by).agg(*summaries))
+    chosen = {name: F.when(slices.is_split, F.col(f"_whole_{name}")).otherwise(F.col(name)) for name in whole}
+    return join_null_safe(rows, F.broadcast(totals), (*slices.by, SLICE), "left").withColumns(chosen)
 
 
-def _of_kind(measures: Measures, kind) -> dict[str, Measure]:
+def _of_kind(measures: Measures, kind: type | UnionType) -> dict[str, Measure]:
     return {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
 
 

@@ -38,8 +38,6 @@ class AppendTable:
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add the rows as the given load, by default as the next one."""
         number = max(self.loads(), default=0) + 1 if load is None else load
-        if self._partition_by:
-            rows = rows.hint("rebalance", self._partition_by)
         with publishing(self._spark, self._folder(number)) as folder:
             rows.write.parquet(folder, mode="append", partitionBy=self._partition_by)
             write_json(self._spark, f"{folder}/_schema.json", rows.schema.jsonValue())

@@ -72,8 +72,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, replaced: Collection[str], label: str | None = None) -> None:
         version = self.version + 1
         with publishing(self._spark, f"{self.path}/v{version}") as folder:
-            divided = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-            divided.write.parquet(folder, mode="append", partitionBy=_PART)
+            rows.withColumn(_PART, self._part).write.parquet(folder, mode="append", partitionBy=_PART)
             parts = {part: at for part, at in self._manifest["parts"].items() if part not in replaced}
             for name in children(self._spark, folder, f"{_PART}="):
                 parts[name.partition("=")[2]] = version
