@@ -28,7 +28,8 @@ UNREADABLE_TIMES = [
     "0000-01-01 00:00:00",
 ]
 PRICES = [None, 0.0, -0.0, -0.5, -1.0, -249.95, 49.99, 50.0, 100.0, 123.45678, 5000.0, 5000.01, 155778.26]
-EMAILS = [None, "", "A@x.example", "a@x.example", "a@x.example ", "card:1_1", *(f"{n}@y.example" for n in range(60))]
+EMAILS = [None, "", "A@x.example", "a@x.example", "a@x.example ", "card:1_1"]
+EMAILS += [f"{number}@y.example" for number in range(60)]
 CITIES = [None, "", "null", "Izmir", "izmir", "Ören", "Ören", "Ａ", "\U0001f600", "x" * 2000]
 SCORES = [None, 0.0, 0.01, 0.01, 0.25, 0.3, 0.5, 0.7, 0.9785, 0.98, 0.99, 1.0]
 VERDICTS = ["fraud", " Fraud ", "legit", "LEGIT ", "unsure", "fraud\t", None]
@@ -145,13 +146,14 @@ def _scores(pick, times):
     rows = []
     for number, time in list(times.items())[10:]:
         score = pick.choice([*SCORES, pick.random(), pick.random()])
-        rows.append((number, time, int(pick.random() < 0.9 * (score or 0.1)), score, pick.choice([None, 0, 1])))
+        label = int(pick.random() < 0.9 * (score or 0.1))
+        rows.append((number, time, label, score, pick.choice([None, 0, 1])))
     return rows
 
 
 def _shadow_calls(pick, times):
     calls = [
-        (number, times[number] + pick.choice(OFFSETS), pick.choice(SCORES), pick.choice([None, 5.0, 100.0]), "OK")
+        (number, times[number] + pick.choice(OFFSETS), pick.choice(SCORES), pick.choice([None, 5.0, 100.0]))
         for number in pick.choices(list(times), k=700)
     ]
     return calls + calls[:40]

@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from tillwatch.functions.metrics import class_counts
 from tillwatch.models.encoding import Encoding, code_of
@@ -69,10 +69,15 @@ class ClassBalance(NamedTuple):
 class FraudModel:
     """Fitted trees together with the predictors and category codes that they expect."""
 
-    predictors: Sequence[str]
+    schema: StructType
     encoding: Encoding
     trees: GBTClassificationModel
 
+    @property
+    def predictors(self) -> list[str]:
+        """The columns that the model reads, in its order."""
+        return self.schema.names
+
     def score(self, rows: DataFrame, into: str = SCORE) -> DataFrame:
         """Add the probability of fraud to a table or stream. No label is needed, no row dropped."""
         inputs = _with_inputs(rows, self.predictors, self.encoding)
@@ -93,7 +98,7 @@ class FraudModel:
     def save(self, folder: str) -> None:
         """Store trees, codes and predictor list together, or not at all."""
         spark = self.encoding.codes.sparkSession
-        layout = {"predictors": list(self.predictors), "text": self.encoding.columns}
+        layout = {"predictors": self.schema.jsonValue(), "text": self.encoding.columns}
         with publishing(spark, folder) as pending:
             self.trees.save(f"{pending}/trees")
             write_parquet(self.encoding.codes, f"{pending}/codes")
@@ -104,7 +109,8 @@ class FraudModel:
         """Read a saved model back."""
         layout = read_json(spark, require(spark, f"{folder}/predictors.json", "saved model"))
         encoding = Encoding(read_parquet(spark, f"{folder}/codes"), layout["text"])
-        return cls(layout["predictors"], encoding, GBTClassificationModel.load(f"{folder}/trees"))
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(StructType.fromJson(layout["predictors"]), encoding, trees)
 
 
 def select_predictors(features: DataFrame) -> list[str]:
@@ -140,7 +146,7 @@ def train_model(
         maxBins=settings.bins,
         featureSubsetStrategy=str(float(settings.predictor_share)),
     )
-    return FraudModel(predictors, encoding, learner.fit(examples))
+    return FraudModel(training.select(*predictors).schema, encoding, learner.fit(examples))
 
 
 def training_balance(training: DataFrame) -> ClassBalance:

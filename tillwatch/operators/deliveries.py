@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
+from tillwatch.functions.barrier import opaque
 from tillwatch.functions.csv_fields import read_amount, read_integer, split_fields
 from tillwatch.functions.times import read_time
 from tillwatch.schema import ID, LABEL, PAYMENT_LINES, PAYMENTS, TIME
@@ -21,8 +22,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is ``header`` for a file's first line, one of ``REASONS`` for a refused line, and
     null for an accepted one.
     """
-    # Generators keep a filter on the reason from being pushed down and parsing each line again.
-    split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("raw_line")))))
+    split = lines.withColumn("fields", opaque(split_fields(F.col("raw_line"))))
     fields, empty = F.col("fields"), F.lit("")
     texts = {name: F.nullif(F.get(fields, place), empty) for place, name in enumerate(PAYMENTS.names)}
     numbers = {
@@ -43,7 +43,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("line_no") == 1, "header")
     for name, failed in zip(REASONS, failures):
         reason = reason.when(failed, name)
-    return split.select("*", F.inline(F.array(typed))).select(
+    parsed = split.withColumn("typed", opaque(typed)).select("*", "typed.*")
+    return parsed.select(
         *PAYMENT_LINES.names,
         *[name if name in converted else text.alias(name) for name, text in texts.items()],
         reason.alias(REASON),

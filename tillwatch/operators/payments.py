@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampType
 
+from tillwatch.functions.barrier import opaque
 from tillwatch.functions.cards import bin_prefix, card_key
 from tillwatch.functions.times import Moment, end_of_month, instant, read_time, utc_month
 from tillwatch.schema import BIN_PREFIX, CARD, DEFAULT_CUTOFF, ID, LABEL, PERSONAL_COLUMNS, TIME
@@ -38,8 +39,7 @@ def event_time(rows: DataFrame, column: str = TIME, pattern: str | None = None)
 def dated(payments: DataFrame) -> DataFrame:
     """The payments whose time is readable, with that time as a timestamp."""
     if not isinstance(payments.schema[TIME].dataType, TimestampType):
-        # Behind a generator the text is parsed once; a pushed-down filter would parse it again.
-        payments = payments.withColumn(TIME, F.explode(F.array(event_time(payments))))
+        payments = payments.withColumn(TIME, opaque(event_time(payments)))
     return payments.where(F.col(TIME).isNotNull())
 
 

@@ -16,6 +16,7 @@ from types import UnionType
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.barrier import opaque
 from tillwatch.operators.joins import join_null_safe, stack
 from tillwatch.operators.measures import (
     Distinct,
@@ -55,8 +56,7 @@ def with_measures(
         groupings.setdefault(measures[name].by or (_ALL,), {})[name] = measures[name]
     source = rows if unmerged is None else unmerged
     if (_ALL,) in groupings:
-        # The key of the one group is derived from a column: Spark cannot hash-join on a constant.
-        rows, source = (table.withColumn(_ALL, F.xxhash64(order[0]) * 0) for table in (rows, source))
+        rows, source = (table.withColumn(_ALL, opaque(F.lit(0))) for table in (rows, source))
     slices = plan_slices(source, {by: _lags(found) for by, found in groupings.items()}, order)
 
     # Groupings that add few columns go first, which keeps the early shuffles narrow. Each shuffle

@@ -5,7 +5,8 @@ WITH ranked AS (
     WHERE fraud_probability IS NOT NULL
     WINDOW above AS (PARTITION BY merchant_id ORDER BY fraud_probability DESC)),
 tuned AS (
-    SELECT *, arg_max(score, [tp, -score]) FILTER (10 * tp >= 7 * flagged) OVER (PARTITION BY merchant_id) AS best
+    SELECT *, arg_max(score, [tp, -score]) FILTER (10 * tp >= 7 * flagged)
+                  OVER (PARTITION BY merchant_id) AS best
     FROM ranked)
 SELECT merchant_id, count(*) AS payments, sum(fraud)::BIGINT AS frauds,
        coalesce(avg(tp / flagged) FILTER (fraud = 1), 0) AS average_precision,

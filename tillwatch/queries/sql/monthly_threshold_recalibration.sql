@@ -6,7 +6,8 @@ WITH ranked AS (
     WINDOW above AS (PARTITION BY date_trunc('month', payment_date) ORDER BY fraud_probability DESC)),
 chosen AS (
     SELECT score_month,
-           coalesce(first(score ORDER BY hits DESC, score) FILTER (10 * hits >= 7 * flagged), 0.5) AS threshold
+           coalesce(first(score ORDER BY hits DESC, score) FILTER (10 * hits >= 7 * flagged), 0.5)
+               AS threshold
     FROM ranked
     GROUP BY score_month),
 tuned AS (

@@ -4,7 +4,8 @@ WITH arms AS (
            count(*) FILTER (fraud_probability >= threshold AND is_fraud_transaction = 0) AS fp,
            count(*) FILTER (fraud_probability < threshold AND is_fraud_transaction = 1) AS fn
     FROM (VALUES ('A', 0.25), ('B', 0.9785)) AS design(arm, threshold)
-    LEFT JOIN score_log ON arm = CASE WHEN regexp_matches(md5(payment_id::VARCHAR), '^[0-7]') THEN 'A' ELSE 'B' END
+    LEFT JOIN score_log
+        ON arm = CASE WHEN regexp_matches(md5(payment_id::VARCHAR), '^[0-7]') THEN 'A' ELSE 'B' END
     GROUP BY ALL),
 test AS (
     SELECT sum(tp) / sum(tp + fp) AS pooled,

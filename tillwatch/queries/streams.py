@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.features.tables import BASE
-from tillwatch.models.boosting import BoostingSettings, train_model
+from tillwatch.models.boosting import BoostingSettings, FraudModel, train_model
 from tillwatch.operators.payments import time_split
 from tillwatch.queries.inputs import feature_rows, table
 from tillwatch.queries.models import QUICK
@@ -51,8 +51,9 @@ def stream_shadow_scoring(
     past, holdout = time_split(feature_rows(spark, data_dir, BASE))
     model, folder = train_model(past, settings), new_work_folder(spark, "shadow")
     model.save(f"{folder}/model")
-    job = partial(scoring.shadow_score, model_folder=f"{folder}/model", output=folder)
-    replay([Recording(holdout)], job, f"{folder}/inbox", deliveries)
+    saved = FraudModel.load(spark, f"{folder}/model")
+    job = partial(scoring.shadow_score, model=saved, output=folder)
+    replay([Recording(holdout.to(scoring.feature_schema(saved)))], job, f"{folder}/inbox", deliveries)
 
     batch = model.score(holdout, into="batch_probability").select(ID, LABEL, "batch_probability")
     log = scoring.shadow_decisions(spark, folder).join(batch, ID)

@@ -13,6 +13,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+# Spark reads an empty field as its null marker. With the default marker, so is a quoted empty text.
+_NO_TEXT = "\0null\0"
 
 
 def read_parquet(
@@ -32,6 +34,8 @@ def read_csv(
 ) -> DataFrame:
     """Headed CSV. A header or a value that contradicts the schema is an error.
 
+    An empty field is null, and a quoted one is empty text.
+
     Without a schema the types are inferred, at the cost of a second pass. Allowing ``line_breaks``
     inside quoted fields means that each file is read by one task.
     """
@@ -42,6 +46,7 @@ def read_csv(
         enforceSchema=False,
         multiLine=line_breaks,
         mode="FAILFAST",
+        nullValue=_NO_TEXT,
     )
 
 

@@ -4,23 +4,28 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwatch.functions.metrics import Routing
 from tillwatch.models.boosting import FraudModel
-from tillwatch.schema import ID, SCORE, TIME
+from tillwatch.schema import ID, SCORE, SCORE_LOG, TIME
 from tillwatch.sources.files import read_parquet
 from tillwatch.streaming.feeds import start
 
 
+def feature_schema(model: FraudModel) -> StructType:
+    """The schema to read a model's stream with: the id, the time and its predictors; no label."""
+    return StructType([SCORE_LOG[ID], SCORE_LOG[TIME], *model.schema])
+
+
 def shadow_score(
     features: DataFrame,
-    model_folder: str,
+    model: FraudModel,
     output: str,
     routing: Routing = Routing(),
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Score a stream with a saved model. The file sink logs each row exactly once."""
-    model = FraudModel.load(features.sparkSession, model_folder)
+    """Score a stream with a fitted model. The file sink logs each row exactly once."""
     log = model.score(features).select(ID, TIME, SCORE, routing.decide().alias("decision"))
     writer = log.writeStream.format("parquet").option("path", f"{output}/log")
     return start(writer, f"{output}/checkpoint", every)
