@@ -30,13 +30,18 @@ _MIN_ROWS_PER_PARTITION = 25_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of the ensemble, and the share of the predictors that each split chooses among."""
+    """The size of the ensemble and of its trees.
+
+    ``min_leaf_rows`` keeps a few heavily weighted frauds from getting a leaf to themselves.
+    ``predictor_share`` is the share of the predictors that each split chooses among.
+    """
 
     rounds: int = 500
     depth: int = 6
     learning_rate: float = 0.05
     seed: int = 42
-    bins: int = 64
+    bins: int = 32
+    min_leaf_rows: int = 20
     predictor_share: float = 1.0
 
 
@@ -75,7 +80,7 @@ class FraudModel:
 
     @property
     def predictors(self) -> list[str]:
-        """The columns that the model reads, in its order."""
+        """The columns that the model reads, in its order: numbers, then text."""
         return self.schema.names
 
     def score(self, rows: DataFrame, into: str = SCORE) -> DataFrame:
@@ -133,6 +138,7 @@ def train_model(
     balance = training_balance(training)
     predictors = predictors or select_predictors(training)
     encoding = encoding or fit_encoding(training, predictors)
+    predictors = sorted(predictors, key=lambda name: name in encoding.columns)
     examples = _with_inputs(training, predictors, encoding).select(ID, LABEL, INPUTS)
     examples = in_training_order(examples, balance).withColumn("weight", balance.weight())
     learner = GBTClassifier(
@@ -144,6 +150,7 @@ def train_model(
         stepSize=settings.learning_rate,
         seed=settings.seed,
         maxBins=settings.bins,
+        minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(float(settings.predictor_share)),
     )
     return FraudModel(training.select(*predictors).schema, encoding, learner.fit(examples))
@@ -168,10 +175,10 @@ def in_training_order(examples: DataFrame, balance: ClassBalance) -> DataFrame:
     return checkpoint(examples.repartition(partitions, ID).sortWithinPartitions(ID))
 
 
-def number_vector(columns: Sequence[str], missing: float, function: str = "double") -> Column:
-    """An MLlib vector of a SQL function of each column, with ``missing`` for null and NaN."""
-    numbers = [f"coalesce(nanvl({function}(`{name}`), NULL), {missing}D)" for name in columns]
-    return array_to_vector(F.expr(f"array({', '.join(numbers)})"))
+def number_array(columns: Sequence[str], missing: float, function: str = "double") -> Column:
+    """An array of a SQL function of each column, with ``missing`` for null and NaN."""
+    numbers = [f"nanvl(coalesce({function}(`{name}`), {missing}D), {missing}D)" for name in columns]
+    return F.expr(f"array({', '.join(numbers)})")
 
 
 def with_probability(classifier, rows: DataFrame, into: str) -> DataFrame:
@@ -188,9 +195,12 @@ def with_probability(classifier, rows: DataFrame, into: str) -> DataFrame:
 def _with_inputs(rows: DataFrame, predictors: Sequence[str], encoding: Encoding) -> DataFrame:
     if missing := [name for name in predictors if name not in rows.columns]:
         raise ValueError(f"the rows lack these predictors: {', '.join(missing)}")
-    sources = [code_of(name) if name in encoding.columns else name for name in predictors]
-    vector = number_vector(sources, _MISSING)
-    return encoding.attach(rows).select(*rows.columns, vector.alias(INPUTS))
+    # The numbers are packed first, so that the joins for the codes carry one column, not dozens.
+    numbers = number_array([name for name in predictors if name not in encoding.columns], _MISSING)
+    codes = F.array(*[code_of(name) for name in predictors if name in encoding.columns])
+    vector = array_to_vector(F.concat(INPUTS, codes).cast("array<double>"))
+    coded = encoding.attach(rows.withColumn(INPUTS, numbers))
+    return coded.withColumn(INPUTS, vector).drop(*map(code_of, encoding.columns))
 
 
 def _leading_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import join_null_safe, look_up
 from tillwatch.operators.measures import RunningSum
-from tillwatch.operators.melting import FEATURE, PLACE, VALUE, column_name, melt
+from tillwatch.operators.melting import FEATURE, PLACE, VALUE, column_name, melt, text_array
 from tillwatch.operators.windows import with_measures
 from tillwatch.schema import ID
 from tillwatch.sources.scratch import materialize
@@ -54,35 +54,32 @@ class Encoding:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each text column by its code, or by ``UNSEEN`` if training lacked the value."""
-        coded = self.attach(rows)
-        return coded.select(
-            *[F.col(code_of(name)).alias(name) if name in self.columns else name for name in rows.columns]
-        )
+        sources = [code_of(name) if name in self.columns else name for name in rows.columns]
+        return self.attach(rows).select(*sources).toDF(*rows.columns)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the code of each text column under the name that ``code_of`` gives it."""
+        inline = {name: levels for name, levels in self._levels.items() if levels is not None}
+        rows = rows.withColumns({code_of(name): _place_in(levels, name) for name, levels in inline.items()})
+
         limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-        joined = [name for name in self.columns if self._levels[name] is None]
-        if large := [name for name in joined if self._bytes[name] > limit]:
-            rows = look_up(rows, {name: self._table(name) for name in large}, row_key=[ID])
-        for name in joined:
+        tables = {name: self._table(name) for name in self.columns if name not in inline}
+        if large := {name: table for name, table in tables.items() if self._bytes[name] > limit}:
+            rows = look_up(rows, large, row_key=[ID])
+        for name, table in tables.items():
             if name not in large:
-                rows = join_null_safe(rows, F.broadcast(self._table(name)), [name], "left")
-        return rows.withColumns({code_of(name): self._code(name) for name in self.columns})
+                rows = join_null_safe(rows, F.broadcast(table), [name], "left")
+        return rows.fillna(UNSEEN, [code_of(name) for name in tables])
 
     def _table(self, name: str) -> DataFrame:
-        own = self.codes.where(F.col(FEATURE) == name)
-        return own.select(F.col("level").alias(name), F.col("code").alias(code_of(name)))
-
-    def _code(self, name: str) -> Column:
-        levels = self._levels[name]
-        if levels is None:
-            return F.coalesce(code_of(name), F.lit(UNSEEN))
-        position = F.array_position(F.lit(levels).cast("array<string>"), F.col(name))
-        null_code = levels.index(None) if None in levels else UNSEEN
-        return F.coalesce(position - 1, F.lit(null_code)).cast("int")
+        return self.codes.where(F.col(FEATURE) == name).select("level", "code").toDF(name, code_of(name))
 
 
 def code_of(column: str) -> str:
     """The name of the column that holds a text column's code."""
     return f"_code_of_{column}"
+
+
+def _place_in(levels: list[str | None], column: str) -> Column:
+    position = F.array_position(text_array(levels), F.col(column))
+    return F.coalesce(position - 1, F.lit(levels.index(None) if None in levels else UNSEEN)).cast("int")

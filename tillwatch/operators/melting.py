@@ -19,15 +19,16 @@ def melt(rows: DataFrame, columns: Sequence[str], as_type: str, *keep: Column |
 
 def column_name(columns: Sequence[str]) -> Column:
     """The name of the column that a melted row came from, as ``feature``."""
-    return _names(columns)[F.col(PLACE)].alias(FEATURE)
+    return text_array(columns)[F.col(PLACE)].alias(FEATURE)
 
 
 def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Name the rows of a summary by ``place``, adding a null row for each column that it lacks."""
     names = summary.sparkSession.range(1, numPartitions=1)
-    names = names.select(F.posexplode(_names(columns)).alias(PLACE, FEATURE))
+    names = names.select(F.posexplode(text_array(columns)).alias(PLACE, FEATURE))
     return names.join(summary, PLACE, "left").drop(PLACE)
 
 
-def _names(columns: Sequence[str]) -> Column:
-    return F.lit(list(columns)).cast("array<string>")
+def text_array(texts: Sequence[str | None]) -> Column:
+    """A literal array that is of text even if it is empty or holds only null."""
+    return F.lit(list(texts)).cast("array<string>")

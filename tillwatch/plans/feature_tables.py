@@ -8,9 +8,9 @@ from tillwatch.schema import PAYMENTS
 from tillwatch.sources.files import read_parquet, read_rows, write_parquet
 
 
-def read_payments(spark: SparkSession, path: str) -> DataFrame:
+def read_payments(spark: SparkSession, path: str, once: bool = False) -> DataFrame:
     """The raw payment export, from Parquet or headed CSV."""
-    return read_rows(spark, path, PAYMENTS, what="raw payments")
+    return read_rows(spark, path, PAYMENTS, "raw payments", once)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:

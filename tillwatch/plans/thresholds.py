@@ -31,14 +31,14 @@ _OPTIMIZED_SCHEMA = StructType(
 )
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, once: bool = False) -> DataFrame:
     """Scores with their labels and decisions, from Parquet or headed CSV."""
-    return read_rows(spark, path, SCORE_LOG, what="predictions").select(*SCORE_LOG.names)
+    return read_rows(spark, path, SCORE_LOG, "predictions", once).select(*SCORE_LOG.names)
 
 
 def read_optimized_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The predictions that ``optimize_precision`` stored."""
-    return read_rows(spark, path, _OPTIMIZED_SCHEMA, what="optimized predictions")
+    return read_rows(spark, path, _OPTIMIZED_SCHEMA, "optimized predictions", once=True)
 
 
 def optimize_precision(
@@ -72,7 +72,7 @@ def report_business_impact(
 ) -> DataFrame:
     """Value the baseline and the optimized decisions, matched by payment id."""
     optimized = read_optimized_predictions(spark, optimized_path).select(ID, OPTIMIZED)
-    both = read_predictions(spark, baseline_path).join(optimized, ID)
+    both = read_predictions(spark, baseline_path, once=True).join(optimized, ID)
     return business_impact(both, DECISION, OPTIMIZED, costs)
 
 

@@ -17,7 +17,7 @@ def validate_out_of_time(
     limits: HoldoutLimits = HoldoutLimits(),
 ) -> DataFrame:
     """One row on the split of the raw payments. A failed check is reported in it, not raised."""
-    return validate_split(read_payments(spark, payments_path), cutoff, limits)
+    return validate_split(read_payments(spark, payments_path, once=True), cutoff, limits)
 
 
 def store_validation(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.sources.filesystem import first_data_file, publishing, require
+from tillwatch.sources.scratch import materialize
 
 # Headed CSV with doubled quotes, untrimmed text and UTC times.
 _CSV_DIALECT = {
@@ -50,11 +51,18 @@ def read_csv(
     )
 
 
-def read_rows(spark: SparkSession, path: str, csv_schema: StructType, what: str) -> DataFrame:
-    """Whichever lies at the path: headed CSV of the given schema, or a Parquet table."""
-    if ".csv" in (first_data_file(spark, path) or "").lower():
-        return read_csv(spark, path, csv_schema, what)
-    return read_parquet(spark, path, what=what)
+def read_rows(
+    spark: SparkSession, path: str, csv_schema: StructType, what: str, once: bool = False
+) -> DataFrame:
+    """Whichever lies at the path: headed CSV of the given schema, or a Parquet table.
+
+    Most jobs scan a few columns several times, so CSV is parsed into a temporary table first,
+    unless the caller will read it only ``once``.
+    """
+    if ".csv" not in (first_data_file(spark, path) or "").lower():
+        return read_parquet(spark, path, what=what)
+    rows = read_csv(spark, path, csv_schema, what)
+    return rows if once else materialize(rows)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
