@@ -92,7 +92,7 @@ def test_months_need_only_their_own_payments_and_survive_a_stop(payments, awkwar
         monthly_features.append_month(payments, AUGUST, folder)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(monthly_features, "_add_to_totals", lambda *_: 1 / 0)
+        patch.setattr(monthly_features, "_fold", lambda *_: 1 / 0)
         monthly_features.append_month(in_month(payments, JULY), JULY, folder)
     later = payments.where(~F.col(TIME).startswith("2024-06"))
     appended = monthly_features.append_all_months(later, folder)

@@ -11,10 +11,11 @@ from tests.support.settings import with_settings
 from tillwatch.functions.moments import sample_std
 from tillwatch.operators.joins import join_null_safe, look_up
 from tillwatch.operators.measures import (
-    Distinct,
     EarlierMax,
+    GroupDistinct,
+    GroupMoments,
+    GroupSum,
     LaggedSum,
-    Overall,
     RunningDistinct,
     RunningMoments,
     RunningSum,
@@ -44,14 +45,18 @@ def made_up_rows(count=300):
     ]
 
 
+def deviation(rows):
+    known = [row[3] for row in rows if row[3] is not None]
+    return pytest.approx(statistics.stdev(known), abs=1e-7) if len(known) > 1 else None
+
+
 def brute_force(rows, number, key, time):
     group = [row for row in rows if row[1] == key]
     so_far = [row for row in group if (row[2], row[0]) <= (time, number)]
     earlier = [row for row in so_far if row[0] != number]
-    known = [row[3] for row in so_far if row[3] is not None]
     return {
         "id": number,
-        "sum_so_far": sum(known),
+        "sum_so_far": sum(row[3] or 0 for row in so_far),
         "sum_before": sum(row[3] or 0 for row in earlier),
         "sum_until_now": sum(row[3] or 0 for row in group if row[2] <= time),
         "rows_5_back": sum(row[2] <= time - 5 for row in group),
@@ -60,7 +65,8 @@ def brute_force(rows, number, key, time):
         "tags": len({row[4] for row in group}),
         "size": len(group),
         "overall_rank": sum((row[2], row[0]) <= (time, number) for row in rows),
-        "std_so_far": pytest.approx(statistics.stdev(known), abs=1e-7) if len(known) > 1 else None,
+        "std_so_far": deviation(so_far),
+        "std": deviation(group),
     }
 
 
@@ -74,14 +80,15 @@ def test_measures_match_brute_force(spark, layout):
         "rows_5_back": LaggedSum(by, F.lit(1), 5),
         "previous_time": EarlierMax(by, F.col("time")),
         "tags_so_far": RunningDistinct(by, F.struct("tag")),
-        "tags": Distinct(by, F.col("tag")),
-        "size": Overall(by, F.lit(1), F.count),
+        "tags": GroupDistinct(by, F.col("tag")),
+        "size": GroupSum(by, F.lit(1)),
+        "std": GroupMoments(by, amount),
         "overall_rank": RunningSum((), F.lit(1)),
         "std_so_far": RunningMoments(by, amount),
     }
     with with_settings(spark, LAYOUTS[layout]):
         measured = with_measures(frame(spark, SCHEMA, rows), measures, order=("time", "id"))
-        measured = measured.withColumn("std_so_far", sample_std(F.col("std_so_far")))
+        measured = measured.withColumns({name: sample_std(F.col(name)) for name in ("std", "std_so_far")})
         actual = keyed(measured.select("id", *measures), "id")
     assert actual == {row[0]: brute_force(rows, *row[:3]) for row in rows}
 

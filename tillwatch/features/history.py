@@ -35,15 +35,17 @@ def fraud_history(settings: FeatureSettings = FeatureSettings()) -> Features:
 
 def prior_fraud_counts(settings: FeatureSettings = FeatureSettings(), label: str = LABEL) -> Features:
     """The sum of ``label`` over each entity's earlier payments; a payment never sees its own."""
-    return {
-        name: _known_sum(f"prior_{label}", key, F.col(label), settings)
-        for name, key in FRAUD_COUNTS.items()
-    }
+    return {name: prior_sum(key, label, settings) for name, key in FRAUD_COUNTS.items()}
+
+
+def prior_sum(key: str, column: str, settings: FeatureSettings = FeatureSettings()) -> Feature:
+    """The sum of a column over the entity's earlier payments whose label is known by now."""
+    return _known_sum(f"prior_sum_of_{column}", key, F.col(column), settings)
 
 
 def prior_count(key: str, settings: FeatureSettings = FeatureSettings()) -> Feature:
-    """The number of the entity's earlier payments whose label is known."""
-    return _known_sum("prior_payments", key, F.isnotnull(LABEL).cast("int"), settings)
+    """The number of those payments."""
+    return _known_sum("prior_count", key, F.lit(1), settings)
 
 
 def prior_fraud_rate(frauds: Column, payments: Column) -> Column:

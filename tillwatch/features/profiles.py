@@ -11,8 +11,9 @@ from tillwatch.features.definition import Feature, Features, FeatureSettings, de
 from tillwatch.functions.moments import sample_std
 from tillwatch.functions.numbers import flag, nudged_ratio
 from tillwatch.operators.measures import (
-    Distinct,
-    Overall,
+    GroupDistinct,
+    GroupMoments,
+    GroupSum,
     RunningDistinct,
     RunningMoments,
     RunningSum,
@@ -65,32 +66,30 @@ def entity_count(key: str, as_of: bool = False) -> Feature:
     """The number of the entity's payments."""
     if as_of:
         return measured("payments_so_far", RunningSum((key,), F.lit(1)))
-    return measured("payments", Overall((key,), F.lit(1), F.count))
+    return measured("payments", GroupSum((key,), F.lit(1)))
 
 
 def entity_mean(key: str, as_of: bool = False) -> Feature:
     """The mean of the entity's known prices."""
-    if as_of:
-        return derived(lambda prices: prices["mean"], _prices_so_far(key))
-    return measured("mean_price", Overall((key,), F.col(PRICE), F.avg))
+    return derived(lambda prices: prices["mean"], _price_moments(key, as_of))
 
 
 def entity_std(key: str, as_of: bool = False) -> Feature:
     """The sample standard deviation of the entity's known prices; null below two."""
-    if as_of:
-        return derived(sample_std, _prices_so_far(key))
-    return measured("std_price", Overall((key,), F.col(PRICE), F.stddev_samp))
+    return derived(sample_std, _price_moments(key, as_of))
 
 
 def entity_distinct(key: str, column: str, as_of: bool = False) -> Feature:
     """The exact number of distinct values that the entity has met, with null as one."""
     if as_of:
         return measured(f"{column}_so_far", RunningDistinct((key,), F.struct(column)))
-    return measured(f"distinct_{column}", Distinct((key,), F.col(column)))
+    return measured(f"distinct_{column}", GroupDistinct((key,), F.col(column)))
 
 
-def _prices_so_far(key: str) -> Feature:
-    return measured("prices_so_far", RunningMoments((key,), F.col(PRICE)))
+def _price_moments(key: str, as_of: bool) -> Feature:
+    if as_of:
+        return measured("prices_so_far", RunningMoments((key,), F.col(PRICE)))
+    return measured("prices", GroupMoments((key,), F.col(PRICE)))
 
 
 def _is_only_payment(count: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.metrics import PRECISION_TARGET, Costs, binary_metrics, financial_impact
 from tillwatch.functions.numbers import nudged_ratio, ratio_or_zero, share_reaches, sum_or_zero
-from tillwatch.operators.measures import Overall, RunningSum
+from tillwatch.operators.measures import GroupSum, RunningSum
 from tillwatch.operators.windows import with_measures
 from tillwatch.schema import LABEL, SCORE
 
@@ -39,8 +39,8 @@ def curve_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = {
         "tp": RunningSum(by, frauds),
         "fp": RunningSum(by, legit),
-        "frauds": Overall(by, frauds, F.sum),
-        "payments": Overall(by, frauds + legit, F.sum),
+        "frauds": GroupSum(by, frauds),
+        "payments": GroupSum(by, frauds + legit),
     }
     points = with_measures(steps, totals, order=["descent"], unmerged=scored)
     return _with_metrics(points.withColumn("threshold", 0.0 - F.col("descent")))

@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(
         *PAYMENT_LINES.names,
         *[name if name in converted else text.alias(name) for name, text in texts.items()],
-        reason.alias(REASON),
+        opaque(reason).alias(REASON),
     )
 
 

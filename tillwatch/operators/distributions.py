@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.measures import Overall, RunningSum
+from tillwatch.operators.measures import GroupSum, RunningSum
 from tillwatch.operators.melting import PLACE, VALUE, column_name, melt
 from tillwatch.operators.windows import with_measures
 from tillwatch.schema import LABEL
@@ -26,7 +26,7 @@ def box_stats(
     values = _known_values(rows, columns).groupBy(*_GROUP, VALUE).agg(F.count("*").alias("repeats"))
     values = materialize(values)
     value, repeats = F.col(VALUE), F.col("repeats")
-    counts = {"up_to": RunningSum(_GROUP, repeats), "size": Overall(_GROUP, repeats, F.sum)}
+    counts = {"up_to": RunningSum(_GROUP, repeats), "size": GroupSum(_GROUP, repeats)}
     boxes = (
         with_measures(values, counts, order=[VALUE])
         .groupBy(*_GROUP)

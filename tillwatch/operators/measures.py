@@ -4,19 +4,25 @@ Null is a key like any other: rows whose ``by`` columns are null form one group.
 ``by`` column, so does the whole table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.moments import merge_moments, moments, pool_moments
-from tillwatch.operators.slices import Grouping
+from tillwatch.operators.slices import SLICE, Grouping
+
+_PREVIOUS_ROW = -1
 
 
 @dataclass(frozen=True, eq=False)
 class Measure:
-    """A summary of ``value`` over rows that agree on the ``by`` columns."""
+    """A summary of ``value`` over rows that agree on the ``by`` columns.
+
+    ``over`` is all that an ordinary group needs. The other methods say how the slices of an
+    oversized group add up; by default, as a running sum does.
+    """
 
     by: Grouping
     value: Column
@@ -26,62 +32,31 @@ class Measure:
         raise NotImplementedError
 
     def summarise(self, value: Column) -> Column:
-        """The aggregate that stands in for rows held by other tasks."""
-        raise NotImplementedError
-
-
-@dataclass(frozen=True, eq=False)
-class Overall(Measure):
-    """An aggregate function, such as ``F.avg``, over the whole group."""
-
-    aggregate: Callable[[Column], Column]
-
-    def over(self, value, parts, order):
-        return self.aggregate(value).over(Window.partitionBy(*parts))
-
-    def summarise(self, value):
-        return self.aggregate(value)
-
-
-class Distinct(Measure):
-    """The exact number of distinct values in the whole group, with null as one of them."""
-
-    def over(self, value, parts, order):
-        group = Window.partitionBy(*parts)
-        return F.max(F.dense_rank().over(group.orderBy(value))).over(group).cast("bigint")
-
-    def summarise(self, value):
-        return F.count_distinct(F.struct(value))
-
-
-class Running(Measure):
-    """A measure of the group so far, which each slice continues from the slices before it."""
-
-    def summarise(self, value):
+        """The aggregate that stands in for a slice's rows."""
         return F.sum(value)
 
-    def carry(self, summary: Column, earlier_slices: WindowSpec) -> Column:
-        """What the summaries of earlier slices amount to."""
-        return F.sum(summary).over(earlier_slices)
+    def carry(self, summary: Column, by: Grouping) -> Column:
+        """What a slice needs to know of its group's summaries."""
+        return F.sum(summary).over(_up_to(_PREVIOUS_ROW, by, [SLICE]))
 
-    def resume(self, carried: Column, local: Column) -> Column:
-        """The measure within a slice, continued from what was carried into it."""
+    def combine(self, carried: Column, local: Column) -> Column:
+        """The measure, from its value within the slice and the carry, which may be null."""
         return local + F.coalesce(carried, F.lit(0))
 
 
 @dataclass(frozen=True, eq=False)
-class RunningSum(Running):
+class RunningSum(Measure):
     """The sum over earlier rows, and over the row itself if ``inclusive``; 0 without any."""
 
     inclusive: bool = True
 
     def over(self, value, parts, order):
-        frame = _rows_up_to(0 if self.inclusive else -1, parts, order)
+        frame = _up_to(Window.currentRow if self.inclusive else _PREVIOUS_ROW, parts, order)
         return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
 
 @dataclass(frozen=True, eq=False)
-class LaggedSum(Running):
+class LaggedSum(Measure):
     """The sum over rows at least ``lag`` behind in the first order column; 0 without any.
 
     A lag of 0 includes every tied row. The difference of two lags is a trailing window, at a cost
@@ -96,39 +71,39 @@ class LaggedSum(Running):
         return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
 
-class EarlierMax(Running):
+class EarlierMax(Measure):
     """The greatest value of the earlier rows; for a struct led by the order, the previous row's."""
 
     def over(self, value, parts, order):
-        return F.max(value).over(_rows_up_to(-1, parts, order))
+        return F.max(value).over(_up_to(_PREVIOUS_ROW, parts, order))
 
     def summarise(self, value):
         return F.max(value)
 
-    def carry(self, summary, earlier_slices):
-        return F.max(summary).over(earlier_slices)
+    def carry(self, summary, by):
+        return self.over(summary, by, [SLICE])
 
-    def resume(self, carried, local):
+    def combine(self, carried, local):
         return F.greatest(carried, local)
 
 
-class RunningMoments(Running):
+class RunningMoments(Measure):
     """The ``moments`` summary of this row and the earlier ones."""
 
     def over(self, value, parts, order):
-        return moments(value, _rows_up_to(0, parts, order))
+        return moments(value, _up_to(Window.currentRow, parts, order))
 
     def summarise(self, value):
         return moments(value)
 
-    def carry(self, summary, earlier_slices):
-        return pool_moments(summary, earlier_slices)
+    def carry(self, summary, by):
+        return pool_moments(summary, _up_to(_PREVIOUS_ROW, by, [SLICE]))
 
-    def resume(self, carried, local):
+    def combine(self, carried, local):
         return merge_moments(carried, local)
 
 
-class RunningDistinct(Running):
+class RunningDistinct(Measure):
     """The exact number of distinct non-null values so far; wrap in a struct to count null too."""
 
     def over(self, value, parts, order):
@@ -139,5 +114,44 @@ class RunningDistinct(Running):
         return F.count(value)
 
 
-def _rows_up_to(end: int, parts: Grouping, order: Sequence[str]) -> WindowSpec:
+class WholeGroup(Measure):
+    """A measure that is the same on all rows of a group, so its carry is already the result."""
+
+    def carry(self, summary, by):
+        return F.sum(summary).over(_up_to(Window.unboundedFollowing, by, [SLICE]))
+
+    def combine(self, carried, local):
+        return F.coalesce(carried, local)
+
+
+class GroupSum(WholeGroup):
+    """The sum over the whole group."""
+
+    def over(self, value, parts, order):
+        return F.sum(value).over(_up_to(Window.unboundedFollowing, parts, order))
+
+
+class GroupMoments(WholeGroup):
+    """The ``moments`` summary of the whole group."""
+
+    def over(self, value, parts, order):
+        return moments(value, _up_to(Window.unboundedFollowing, parts, order))
+
+    def summarise(self, value):
+        return moments(value)
+
+    def carry(self, summary, by):
+        return pool_moments(summary, _up_to(Window.unboundedFollowing, by, [SLICE]))
+
+
+class GroupDistinct(WholeGroup):
+    """The exact number of distinct values in the whole group, with null as one of them."""
+
+    def over(self, value, parts, order):
+        rank = F.dense_rank().over(Window.partitionBy(*parts).orderBy(value))
+        return F.max(rank).over(_up_to(Window.unboundedFollowing, parts, order)).cast("bigint")
+
+
+def _up_to(end: int, parts: Grouping, order: Sequence[str]) -> WindowSpec:
+    """Even a whole-group frame names the order: frames of one order share a pass over the rows."""
     return Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)

@@ -11,24 +11,13 @@ for the rows that a slice cannot see:
 """
 
 from collections.abc import Mapping, Sequence
-from types import UnionType
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.barrier import opaque
 from tillwatch.operators.joins import join_null_safe, stack
-from tillwatch.operators.measures import (
-    Distinct,
-    EarlierMax,
-    LaggedSum,
-    Measure,
-    Overall,
-    Running,
-    RunningDistinct,
-    RunningMoments,
-    RunningSum,
-)
+from tillwatch.operators.measures import GroupDistinct, LaggedSum, Measure, RunningDistinct
 from tillwatch.operators.slices import SLICE, Grouping, Slices, plan_slices
 
 Measures = Mapping[str, Measure]
@@ -36,9 +25,6 @@ Measures = Mapping[str, Measure]
 _ALL = "_all_rows"
 _OWN = "_own_row"
 
-# Each kind can reuse the sort of the one before it, or needs a sort of its own anyway.
-_KINDS = (Distinct, RunningDistinct, RunningSum, RunningMoments, EarlierMax, LaggedSum, Overall)
-
 
 def with_measures(
     rows: DataFrame, measures: Measures, order: Sequence[str], unmerged: DataFrame | None = None
@@ -52,7 +38,8 @@ def with_measures(
     if not measures:
         return rows
     groupings: dict[Grouping, dict[str, Measure]] = {}
-    for name in sorted(measures, key=lambda name: _KINDS.index(type(measures[name]))):
+    # Lagged sums go last: they need only the first order column, so they reuse the others' sort.
+    for name in sorted(measures, key=lambda name: isinstance(measures[name], LaggedSum)):
         groupings.setdefault(measures[name].by or (_ALL,), {})[name] = measures[name]
     source = rows if unmerged is None else unmerged
     if (_ALL,) in groupings:
@@ -73,24 +60,26 @@ def with_measures(
 def _measure_in_slices(rows: DataFrame, hot: DataFrame, measures: Measures, slices: Slices) -> DataFrame:
     """``hot`` is a separate, cheap read of the rows of the split groups."""
     parts = (*slices.by, SLICE)
-    running, whole = _of_kind(measures, Running), _of_kind(measures, Overall | Distinct)
-    postings = _postings(hot, running, slices)
-    sightings = [
-        _first_sightings(hot, name, measure, slices)
-        for name, measure in _of_kind(measures, RunningDistinct).items()
-    ]
+    postings = _postings(hot, measures, slices)
+    sightings = [_first_sightings(hot, *named, slices) for named in _of_kind(measures, RunningDistinct)]
+    levels = [_distinct_values(hot, *named, slices) for named in _of_kind(measures, GroupDistinct)]
     visitors = list(sightings)
-    if lagged := _of_kind(measures, LaggedSum):
+    if lagged := dict(_of_kind(measures, LaggedSum)):
         away = postings.where(~slices.holds(slices.place()))
         visitors.append(away.select(*parts, slices.order[0], *lagged))
 
+    summaries, carries, windows, combined = [], [], {}, {}
+    for name, measure in measures.items():
+        column = F.col(name)
+        summaries.append(measure.summarise(column).alias(name))
+        carries.append(measure.carry(column, slices.by).alias(f"_carried_{name}"))
+        windows[name] = measure.over(column, parts, slices.order)
+        combined[name] = measure.combine(F.col(f"_carried_{name}"), column)
+
+    carried = stack([postings, *sightings, *levels]).groupBy(*parts).agg(*summaries).select(*parts, *carries)
     together = stack([_own_contributions(rows, measures, slices), *visitors])
-    windows = {name: measure.over(F.col(name), parts, slices.order) for name, measure in measures.items()}
-    result = together.repartition(*parts).withColumns(windows).where(_OWN)
-    if running:
-        result = _resume_from_earlier_slices(result, stack([postings, *sightings]), running, slices)
-    if whole:
-        result = _replace_by_group_totals(result, hot, whole, slices)
+    local = together.repartition(*parts).withColumns(windows).where(_OWN)
+    result = join_null_safe(local, F.broadcast(carried), parts, "left").withColumns(combined)
     return result.drop(*set(result.columns).difference(rows.columns, measures))
 
 
@@ -98,20 +87,20 @@ def _own_contributions(rows: DataFrame, measures: Measures, slices: Slices) -> D
     """Each row in its slice, with those of its values that no visitor delivers."""
     due_here = {lag: slices.holds(slices.place(lag)) for lag in _lags(measures)}
     values = {name: measure.value for name, measure in measures.items()}
-    for name, measure in _of_kind(measures, LaggedSum).items():
+    for name, measure in _of_kind(measures, LaggedSum):
         values[name] = F.when(due_here[measure.lag], measure.value)
-    for name, measure in _of_kind(measures, RunningDistinct).items():
+    for name, measure in _of_kind(measures, RunningDistinct):
         values[name] = F.when(~slices.is_split, measure.value)
     return slices.assign(rows).withColumns({_OWN: F.lit(True), **values})
 
 
-def _postings(hot: DataFrame, running: Measures, slices: Slices) -> DataFrame:
+def _postings(hot: DataFrame, measures: Measures, slices: Slices) -> DataFrame:
     """A row for each hot row and lag, with that lag's values, in the slice where they fall due."""
-    lags = [None, *_lags(running)]
+    lags = [None, *_lags(measures)]
     values = {
         name: F.when(F.col("_lag") == lags.index(getattr(measure, "lag", None)), measure.value)
-        for name, measure in running.items()
-        if not isinstance(measure, RunningDistinct)
+        for name, measure in measures.items()
+        if not isinstance(measure, RunningDistinct | GroupDistinct)
     }
     copies = hot.select("*", F.posexplode(F.array(*map(slices.place, lags))).alias("_lag", "_due"))
     return slices.assign(copies, F.col("_due")).withColumns(values)
@@ -124,31 +113,15 @@ def _first_sightings(hot: DataFrame, name: str, measure: Measure, slices: Slices
     return slices.assign(firsts.select(*slices.by, name, "first.*"))
 
 
-def _resume_from_earlier_slices(
-    rows: DataFrame, postings: DataFrame, running: Mapping[str, Running], slices: Slices
-) -> DataFrame:
-    parts = (*slices.by, SLICE)
-    earlier = Window.partitionBy(*slices.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    summaries, carries, resumed = [], [], {}
-    for name, measure in running.items():
-        local = F.col(name)
-        summaries.append(measure.summarise(local).alias(name))
-        carries.append(measure.carry(local, earlier).alias(f"_carried_{name}"))
-        resumed[name] = measure.resume(F.col(f"_carried_{name}"), local)
-    carried = postings.groupBy(*parts).agg(*summaries).select(*parts, *carries)
-    return join_null_safe(rows, F.broadcast(carried), parts, "left").withColumns(resumed)
-
-
-def _replace_by_group_totals(rows: DataFrame, hot: DataFrame, whole: Measures, slices: Slices) -> DataFrame:
-    summaries = [measure.summarise(measure.value).alias(f"_whole_{name}") for name, measure in whole.items()]
-    totals = slices.copy_to_all(hot.groupBy(*slices.by).agg(*summaries))
-    chosen = {name: F.when(slices.is_split, F.col(f"_whole_{name}")).otherwise(F.col(name)) for name in whole}
-    return join_null_safe(rows, F.broadcast(totals), (*slices.by, SLICE), "left").withColumns(chosen)
+def _distinct_values(hot: DataFrame, name: str, measure: Measure, slices: Slices) -> DataFrame:
+    """A 1 for each value of each hot group, booked on the group's first slice."""
+    values = hot.select(*slices.by, measure.value.alias(name)).distinct()
+    return values.withColumns({name: F.lit(1), SLICE: F.lit(0)})
 
 
-def _of_kind(measures: Measures, kind: type | UnionType) -> dict[str, Measure]:
-    return {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
+def _of_kind(measures: Measures, kind: type[Measure]) -> list[tuple[str, Measure]]:
+    return [(name, measure) for name, measure in measures.items() if isinstance(measure, kind)]
 
 
 def _lags(measures: Measures) -> list[int]:
-    return sorted({measure.lag for measure in _of_kind(measures, LaggedSum).values()})
+    return sorted({measure.lag for _, measure in _of_kind(measures, LaggedSum)})

@@ -1,8 +1,7 @@
 """Extending the history and velocity features month by month, without rereading earlier months.
 
-The output folder holds the table ``features``, with one partition per month, and for each month
-what the next one needs: every entity's ``totals`` so far, and the ``tail`` of payments that still
-reach into its velocity windows.
+The output folder holds the table ``features``, with one partition per month, and each month's
+``state``: a small stand-in for all payments so far, which the next month puts ahead of its own.
 """
 
 from datetime import date
@@ -10,33 +9,34 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.features.definition import compute_features
+from tillwatch.features.definition import Features, compute_features, derived
 from tillwatch.features.history import (
-    FRAUD_COUNTS,
     MERCHANT_FRAUDS,
     MERCHANT_RATE,
-    prior_count,
     prior_fraud_counts,
     prior_fraud_rate,
+    prior_sum,
 )
 from tillwatch.features.velocity import LONGEST_WINDOW, trailing_windows
-from tillwatch.functions.times import end_of_month, instant
-from tillwatch.operators.joins import look_up
-from tillwatch.operators.payments import dated, in_month, months_of, with_card_keys
+from tillwatch.functions.times import end_of_month, instant, utc_month
+from tillwatch.operators.joins import stack
+from tillwatch.operators.payments import dated, in_month, months_of
 from tillwatch.schema import CITY, EMAIL, ID, LABEL, MERCHANT, PRICE, TIME
 from tillwatch.session import concurrently
-from tillwatch.sources.files import write_parquet
+from tillwatch.sources.files import read_parquet, write_parquet
 from tillwatch.sources.filesystem import children, exists, publishing
-from tillwatch.sources.scratch import materialize
 
-_INPUT = (ID, TIME, LABEL, PRICE, MERCHANT, EMAIL, CITY, "bin_number", "last_four_digits")
-_TOTALS = "entity string, key string, frauds bigint, payments bigint"
+_MONTH = "payment_month"
+_BUYER_KEYS = (EMAIL, CITY, "bin_number", "last_four_digits")
+_STANDS_FOR = "payments"
 
 
 def append_all_months(payments: DataFrame, output: str) -> DataFrame:
     """Append every unfinished month, oldest first, and return the whole table."""
     for month in months_of(payments):
         append_month(payments, month, output)
+    if not exists(payments.sparkSession, output):
+        return _feature_rows(_timeline_rows(payments))
     return read_monthly_features(payments.sparkSession, output)
 
 
@@ -44,45 +44,30 @@ def append_month(payments: DataFrame, month: date, output: str) -> None:
     """Add one month's partition. A finished month is left as it is."""
     spark, month = payments.sparkSession, month.replace(day=1)
     # A month's state is published last, and so marks the month as finished.
-    names = children(spark, f"{output}/state", "month=")
-    finished = [date.fromisoformat(name.removeprefix("month=")) for name in names]
+    states = children(spark, f"{output}/state", "month=")
+    finished = [date.fromisoformat(name.removeprefix("month=")) for name in states]
     if month in finished:
         return
+    timeline = _timeline_rows(in_month(payments, month))
     if finished:
         _require_next_month(payments, finished[-1], month)
-
-    rows = in_month(payments, month).select(*_INPUT)
-    saved = [f"{output}/state/{name}" for name in names[-1:]]
-    totals = spark.read.schema(_TOTALS).parquet(*[f"{state}/totals" for state in saved])
-    tail = spark.read.schema(rows.schema).parquet(*[f"{state}/tail" for state in saved])
+        past = read_parquet(spark, f"{output}/state/{states[-1]}/rows", timeline.schema)
+        timeline = timeline.unionByName(past)
 
     def write_features() -> None:
-        partition = f"{output}/features/payment_month={month}"
+        partition = f"{output}/features/{_MONTH}={month}"
         if not exists(spark, partition):
-            write_parquet(_continue_features(rows, totals, tail), partition)
+            rows = _feature_rows(timeline).where(F.col(_MONTH) == month.isoformat())
+            write_parquet(rows.drop(_MONTH), partition)
 
-    last_day = rows.where(F.col(TIME) > instant(end_of_month(month) - LONGEST_WINDOW))
     with publishing(spark, f"{output}/state/month={month}") as state:
-        concurrently(
-            spark,
-            write_features,
-            lambda: write_parquet(_add_to_totals(rows, totals), f"{state}/totals"),
-            lambda: write_parquet(last_day, f"{state}/tail"),
-        )
+        concurrently(spark, write_features, lambda: write_parquet(_fold(timeline, month), f"{state}/rows"))
 
 
 def read_monthly_features(spark: SparkSession, output: str) -> DataFrame:
     """The months that have been appended so far."""
-    types = {
-        ID: "bigint",
-        "payment_month": "date",
-        **dict.fromkeys(FRAUD_COUNTS, "bigint"),
-        MERCHANT_RATE: "double",
-        **{name: "double" if "_amount_" in name else "bigint" for name in trailing_windows()},
-    }
-    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
-    table = f"{output}/features"
-    return (reader.parquet(table) if exists(spark, table) else reader.parquet()).select(*types)
+    table = read_parquet(spark, f"{output}/features", what="monthly features")
+    return table.select(ID, _MONTH, *table.drop(ID, _MONTH).columns)
 
 
 def _require_next_month(payments: DataFrame, last: date, month: date) -> None:
@@ -94,45 +79,29 @@ def _require_next_month(payments: DataFrame, last: date, month: date) -> None:
             raise ValueError(f"the payments between {last} and {month} must be appended first")
 
 
-def _continue_features(rows: DataFrame, totals: DataFrame, tail: DataFrame) -> DataFrame:
-    """The month's features. Tail rows fill the windows but, being in the totals, carry no label."""
-    opened = materialize(_with_opening_totals(rows, totals))
-    openings = [name for name in opened.columns if name not in _INPUT]
-    windows = trailing_windows()
-    within_month = {**prior_fraud_counts(), "payments": prior_count(MERCHANT), **windows}
-    timeline = opened.unionByName(tail.drop(LABEL), allowMissingColumns=True)
-    return (
-        compute_features(timeline, within_month, keep=[ID, LABEL, *openings])
-        .where(F.col(LABEL).isNotNull())
-        .withColumns({n: F.col(n) + F.col(f"opening_{n}") for n in (*FRAUD_COUNTS, "payments")})
-        .withColumn(MERCHANT_RATE, prior_fraud_rate(F.col(MERCHANT_FRAUDS), F.col("payments")))
-        .select(ID, *FRAUD_COUNTS, MERCHANT_RATE, *windows)
-    )
-
-
-def _with_opening_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    keys, tables = {}, {}
-    for name, entity in FRAUD_COUNTS.items():
-        columns = [F.col("key").alias(f"key_{entity}"), F.col("frauds").alias(f"opening_{name}")]
-        if entity == MERCHANT:
-            columns.append(F.col("payments").alias("opening_payments"))
-        keys[f"key_{entity}"] = F.col(entity).cast("string")
-        tables[f"key_{entity}"] = totals.where(F.col("entity") == entity).select(*columns)
-    openings = [f"opening_{name}" for name in (*FRAUD_COUNTS, "payments")]
-    opened = look_up(with_card_keys(rows).withColumns(keys), tables, [ID])
-    return opened.select(*_INPUT, *openings).fillna(0, openings)
-
-
-def _add_to_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Totals of all merchants, and of those other entities that have had a fraud."""
-    entities = list(FRAUD_COUNTS.values())
-    keys = F.map_from_arrays(F.lit(entities), F.array(*[F.col(e).cast("string") for e in entities]))
-    return (
-        with_card_keys(rows)
-        .select(F.explode(keys).alias("entity", "key"), F.col(LABEL).alias("frauds"))
-        .where((F.col("frauds") > 0) | (F.col("entity") == MERCHANT))
-        .withColumn("payments", F.when(F.col("entity") == MERCHANT, 1))
-        .unionByName(totals)
-        .groupBy("entity", "key")
-        .agg(F.sum("frauds").alias("frauds"), F.sum("payments").alias("payments"))
-    )
+def _timeline_rows(payments: DataFrame) -> DataFrame:
+    one = F.lit(1).cast("bigint").alias(_STANDS_FOR)
+    return payments.select(ID, TIME, F.col(LABEL).cast("bigint"), PRICE, MERCHANT, *_BUYER_KEYS, one)
+
+
+def _feature_rows(timeline: DataFrame) -> DataFrame:
+    return compute_features(timeline, _features(), keep=[ID, utc_month(TIME).alias(_MONTH)])
+
+
+def _features() -> Features:
+    counts = prior_fraud_counts()
+    rate = derived(prior_fraud_rate, counts[MERCHANT_FRAUDS], prior_sum(MERCHANT, _STANDS_FOR))
+    return {**counts, MERCHANT_RATE: rate, **trailing_windows()}
+
+
+def _fold(timeline: DataFrame, month: date) -> DataFrame:
+    """Far fewer rows that give later months the same features as the whole timeline would.
+
+    Payments that still reach into the next month's windows stay. Older frauds are summed by their
+    keys, and older legitimate payments, which only the merchant's rate needs, by merchant.
+    """
+    recent = F.col(TIME) > instant(end_of_month(month) - LONGEST_WINDOW)
+    keys = [F.when(F.col(LABEL) > 0, F.col(name)).alias(name) for name in _BUYER_KEYS]
+    sums = [F.sum(name).alias(name) for name in (LABEL, _STANDS_FOR)]
+    older = timeline.where(~recent).groupBy(MERCHANT, *keys)
+    return stack([timeline.where(recent), older.agg(F.min(ID).alias(ID), F.max(TIME).alias(TIME), *sums)])
