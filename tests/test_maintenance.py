@@ -80,7 +80,8 @@ def test_repaired_history_equals_a_rebuild(spark, payments, reviews, awkward_dir
     repair_history(payments, reviews, f"{folder}/repaired")
     assert repair_history(payments, reviews, f"{folder}/repaired").isEmpty()
 
-    labels = spark.createDataFrame(stated_rows("merge_analyst_labels", awkward_dir))
+    merged = stated_rows("merge_analyst_labels", awkward_dir)
+    labels = spark.createDataFrame(merged.select([ID, "merged_label"]))
     store_history(payments.join(labels, ID).withColumn(LABEL, F.col("merged_label")), f"{folder}/rebuilt")
     assert_same_rows(*(history_table(spark, f"{folder}/{name}").read() for name in ("repaired", "rebuilt")))
 

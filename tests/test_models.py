@@ -130,7 +130,7 @@ def test_scores_ignore_storage_order_and_holdout_labels(spark, model, features,
 
 def test_importances_are_shares_of_all_predictors(spark, model):
     rows = keyed(importance_table(spark, model, BASE.families()), "feature")
-    assert list(sorted(rows)) == sorted(model.predictors)
+    assert sorted(rows) == sorted(model.predictors)
     assert sum(row["importance"] for row in rows.values()) == pytest.approx(1)
     assert (rows["price"]["family"], rows["price_log"]["family"]) == ("raw", "amount")
     raw = sum(row["importance"] for row in rows.values() if row["family"] == "raw")
@@ -180,7 +180,8 @@ def test_each_month_is_judged_by_its_past(features, folder):
 
 
 def test_the_standby_takes_over_only_where_live_features_are_missing(features, holdout, model):
-    standby = train_model(time_split(features)[0], BRIEF, predictors=model.predictors[:-3])
+    stored_only = [name for name in model.predictors if "_last_" not in name]
+    standby = train_model(time_split(features)[0], BRIEF, stored_only, model.encoding)
     scorer = ResilientScorer(model, standby)
     blanked = {name: F.when(F.col(ID) % 2 == 0, F.col(name)) for name in scorer.live_columns}
     both = scorer.standby.score(model.score(holdout, "primary"), "standby")

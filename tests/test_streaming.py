@@ -9,12 +9,12 @@ from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.rows import at, column, frame, keyed
 from tillwatch.queries.inputs import table
 from tillwatch.schema import ANALYST_REVIEWS, PAYMENT_FEED, SCORE_LOG
-from tillwatch.streaming import alerts, feedback, landing, monitor, velocity, watchlist
+from tillwatch.streaming import admission, alerts, feedback, landing, monitor, velocity, watchlist
 from tillwatch.streaming.feeds import Recording, read_arrivals, replay
 
 
 def stumbling(job, checkpoint):
-    """The job, which after its second run loses that batch's commit and so must run it again."""
+    """The job, which loses the commit of its second batch and so must run that batch again."""
 
     def run(*feeds):
         stream = job(*feeds)
@@ -57,8 +57,8 @@ def test_velocity_survives_a_replayed_batch(spark, feed, awkward_dir, folder):
     job = partial(velocity.track_velocity, output=folder)
     replay([feed], stumbling(job, f"{folder}/checkpoint"), f"{folder}/inbox", deliveries=5)
     assert_same_rows(velocity.close_velocity(spark, folder), stated_rows("stream_velocity", awkward_dir))
-    untimely = feed.rows.groupBy(landing.timing().alias("timing")).count().where("timing != 'on_time'")
-    assert dict(landing.Admissions(spark, folder).set_aside_counts().collect()) == dict(untimely.collect())
+    untimely = feed.rows.groupBy(admission.timing().alias("timing")).count().where("timing != 'on_time'")
+    assert dict(admission.Admissions(spark, folder).set_aside_counts().collect()) == dict(untimely.collect())
 
 
 def test_velocity_waits_until_a_row_is_final(spark, folder):
@@ -70,13 +70,33 @@ def test_velocity_waits_until_a_row_is_final(spark, folder):
     assert settled_after(message(1, 0), message(2, 60)) == []
     assert settled_after(message(3, 0, delay=60), message(4, 61)) == [1, 1]
     assert settled_after(message(5, 0)) == [1, 1]
-    assert landing.Admissions(spark, folder).set_aside_counts().collect() == [("out_of_order", 1)]
+    assert admission.Admissions(spark, folder).set_aside_counts().collect() == [("out_of_order", 1)]
+
+
+def test_old_batches_are_never_read_again(spark, folder):
+    day = 24 * 60
+    for number, minute in enumerate([0, 40 * day, 80 * day, 80 * day + 1]):
+        arrivals = deliver(spark, f"{folder}/inbox", PAYMENT_FEED, [message(number, minute)])
+        velocity.track_velocity(arrivals, folder).awaitTermination()
+    assert sorted(keyed(admission.Admissions(spark, folder).counted())) == [2, 3]
+    assert column(velocity.close_velocity(spark, folder), "email_txn_last_1h") == [0, 0, 0, 1]
+
+
+def test_alerts_survive_a_replayed_batch(spark, feed, awkward_dir, folder):
+    raise_alerts = stumbling(partial(alerts.raise_alerts, spark, folder), f"{folder}/alert_checkpoint")
+
+    def job(arrivals):
+        admission.admit_deliveries(arrivals, folder).awaitTermination()
+        return raise_alerts()
+
+    replay([feed], job, f"{folder}/inbox", deliveries=3)
+    assert_same_rows(alerts.close_alerts(spark, folder), stated_rows("stream_email_alerts", awkward_dir))
 
 
 def test_an_alert_is_raised_once_when_its_hour_closes(spark, folder):
     def alerts_after(*messages):
         arrivals = deliver(spark, f"{folder}/inbox", PAYMENT_FEED, messages)
-        landing.admit_deliveries(arrivals, folder).awaitTermination()
+        admission.admit_deliveries(arrivals, folder).awaitTermination()
         stream = alerts.raise_alerts(spark, folder, max_per_hour=2)
         stream.awaitTermination()
         raised = [row["payments"] for row in alerts.alert_table(spark, folder).read().collect()]

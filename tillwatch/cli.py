@@ -32,7 +32,7 @@ from tillwatch.schema import ANALYST_REVIEWS, DEFAULT_CUTOFF, PAYMENT_FEED, SCOR
 from tillwatch.session import build_session
 from tillwatch.sources.files import read_parquet
 from tillwatch.sources.reports import read_report, records
-from tillwatch.streaming import alerts, feedback, landing, monitor, scoring, velocity, watchlist
+from tillwatch.streaming import admission, alerts, feedback, landing, monitor, scoring, velocity, watchlist
 from tillwatch.streaming.feeds import read_arrivals
 
 _COMMANDS: dict[str, Callable] = {}
@@ -186,7 +186,7 @@ def stream_velocity(spark, inbox, output, every_minutes=0.0):
 @command
 def stream_admit(spark, inbox, output, every_minutes=0.0):
     """Admit each live payment's first on-time delivery, for stream-alerts to follow."""
-    _await(landing.admit_deliveries(_feed(spark, inbox), output, _every(every_minutes)))
+    _await(admission.admit_deliveries(_feed(spark, inbox), output, _every(every_minutes)))
 
 
 @command

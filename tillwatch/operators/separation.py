@@ -68,17 +68,13 @@ def class_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def contingency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column and non-null level: the class counts, and the frauds expected by chance."""
     payments, frauds = F.col("payments"), F.col("frauds")
-    return (
-        _levels_with_totals(rows, columns)
-        .where(F.col(VALUE).isNotNull())
-        .select(
-            column_name(columns),
-            F.col(VALUE).alias("level"),
-            (payments - frauds).alias("legit_rows"),
-            frauds.alias("fraud_rows"),
-            (frauds / payments).alias("fraud_rate"),
-            (payments * F.col("overall_rate")).alias("expected_frauds"),
-        )
+    return _levels_with_totals(melt(rows, columns, "string", LABEL).where(F.isnotnull(VALUE))).select(
+        column_name(columns),
+        F.col(VALUE).alias("level"),
+        (payments - frauds).alias("legit_rows"),
+        frauds.alias("fraud_rows"),
+        (frauds / payments).alias("fraud_rate"),
+        (payments * F.col("overall_rate")).alias("expected_frauds"),
     )
 
 
@@ -93,7 +89,7 @@ def chi_square(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     miss = F.when(dof == 1, F.greatest(miss - 0.5, F.lit(0.0))).otherwise(miss)
     term = F.when(dof > 0, miss * miss / (payments * rate * (1 - rate))).otherwise(0.0)
     summary = (
-        _levels_with_totals(rows, columns)
+        _levels_with_totals(melt(rows, columns, "string", LABEL))
         .groupBy(PLACE)
         .agg(
             F.sum(F.when(F.col(VALUE).isNotNull(), term)).alias("statistic"),
@@ -149,8 +145,8 @@ def _per_class(name: str) -> list[Column]:
     ]
 
 
-def _levels_with_totals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    levels = melt(rows, columns, "string", LABEL).groupBy(PLACE, VALUE).agg(*class_counts())
+def _levels_with_totals(values: DataFrame) -> DataFrame:
+    levels = values.groupBy(PLACE, VALUE).agg(*class_counts())
     known = F.col(VALUE).isNotNull()
     frauds, payments = (F.sum(F.when(known, F.col(name))) for name in ("frauds", "payments"))
     both_labels = ((frauds > 0) & (frauds < payments)).cast("bigint")

@@ -12,7 +12,7 @@ from tillwatch.queries.inputs import feature_rows, table
 from tillwatch.queries.models import QUICK
 from tillwatch.schema import ID, LABEL, SCORE, TIME
 from tillwatch.sources.scratch import new_work_folder
-from tillwatch.streaming import alerts, feedback, landing, monitor, scoring, velocity, watchlist
+from tillwatch.streaming import admission, alerts, feedback, landing, monitor, scoring, velocity, watchlist
 from tillwatch.streaming.feeds import DELIVERIES, Recording, replay
 
 
@@ -37,7 +37,7 @@ def stream_email_alerts(spark: SparkSession, data_dir: str, deliveries: int = DE
     folder = new_work_folder(spark, "alerts")
 
     def job(feed: DataFrame) -> StreamingQuery:
-        landing.admit_deliveries(feed, folder).awaitTermination()
+        admission.admit_deliveries(feed, folder).awaitTermination()
         return alerts.raise_alerts(spark, folder)
 
     replay([_payment_feed(spark, data_dir)], job, f"{folder}/inbox", deliveries)

@@ -1,5 +1,8 @@
 """A Parquet table that only grows, one complete load at a time."""
 
+from collections.abc import Collection
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +10,7 @@ from pyspark.sql.types import StructType
 from tillwatch.sources.filesystem import children, exists, publishing, read_json, write_json
 
 _LOAD = "load="
+_DESCRIPTION = "_load.json"
 
 
 class AppendTable:
@@ -17,34 +21,46 @@ class AppendTable:
         self._partition_by = partition_by
         self.path = path
 
-    def loads(self) -> list[int]:
-        """The numbers of the finished loads, ascending."""
+    def last_load(self) -> int | None:
+        """The highest number of a finished load."""
         folders = children(self._spark, self.path, _LOAD)
-        return sorted(int(folder.removeprefix(_LOAD)) for folder in folders)
+        return max((int(folder.removeprefix(_LOAD)) for folder in folders), default=None)
 
     def has_load(self, load: int) -> bool:
         """Whether that load was finished."""
         return exists(self._spark, self._folder(load))
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        loads = self.loads()
-        if not loads:
-            raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        layout = read_json(self._spark, f"{self._folder(loads[-1])}/_schema.json")
-        schema = StructType.fromJson(layout)
-        return self._spark.read.schema(schema).parquet(self.path).select(*schema.names)
-
-    def append(self, rows: DataFrame, load: int | None = None) -> None:
-        """Add the rows as the given load, by default as the next one."""
-        number = max(self.loads(), default=0) + 1 if load is None else load
-        with publishing(self._spark, self._folder(number)) as folder:
+    def last_note(self) -> Any:
+        """What the writer noted with the last load."""
+        return self._description()["note"]
+
+    def read(self, loads: Collection[int] | None = None) -> DataFrame:
+        """The rows of all loads, or of the given ones."""
+        schema = StructType.fromJson(self._description()["schema"])
+        paths = [self.path] if loads is None else map(self._folder, loads)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def append(self, rows: DataFrame, load: int, note: Any = None) -> None:
+        """Add the rows as a load; the note is stored in the same step."""
+        with publishing(self._spark, self._folder(load)) as folder:
             rows.write.parquet(folder, mode="append", partitionBy=self._partition_by)
-            write_json(self._spark, f"{folder}/_schema.json", rows.schema.jsonValue())
+            description = {"schema": rows.schema.jsonValue(), "note": note}
+            write_json(self._spark, f"{folder}/{_DESCRIPTION}", description)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose key is not stored yet, so that a rerun adds no copies."""
-        self.append(not_among(rows, self.read(), key) if self.loads() else rows)
+        last = self.last_load()
+        if last is None:
+            self.append(rows, 1)
+        else:
+            self.append(not_among(rows, self.read(), key), last + 1)
+
+    def _description(self) -> dict:
+        last = self.last_load()
+        if last is None:
+            raise FileNotFoundError(f"nothing has been stored at {self.path}")
+        return read_json(self._spark, f"{self._folder(last)}/{_DESCRIPTION}")
 
     def _folder(self, load: int) -> str:
         return f"{self.path}/{_LOAD}{load}"

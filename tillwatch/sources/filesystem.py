@@ -1,8 +1,8 @@
 """Folders and small files on any file system that Spark can reach.
 
-Nothing here overwrites or deletes. Results are written under a hidden name and then renamed, so
-a folder is either complete or absent. That takes a file system whose folder rename is atomic, as
-Spark's own streaming checkpoints do.
+No result is ever overwritten or deleted. Results are written under a hidden name and then renamed,
+so a folder is either complete or absent. That takes a file system whose folder rename is atomic,
+as Spark's own streaming checkpoints do.
 """
 
 import json
@@ -85,13 +85,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder, which alone is removed when the application exits."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder. It goes when the application exits, if not discarded before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

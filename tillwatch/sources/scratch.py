@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources.filesystem import temporary_folder
+from tillwatch.sources.filesystem import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,10 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike ``checkpoint()`` this lets later reads skip columns and tells the planner a true size.
     """
-    spark = rows.sparkSession
-    path = temporary_folder(spark, f"{shared_folder(spark)}/tillwatch") + "/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_temporary(rows)[0]
+
+
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that an endless stream piles nothing up."""
+    stored, folder = _write_temporary(rows)
+    try:
+        yield stored
+    finally:
+        folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -43,3 +52,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _write_temporary(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/tillwatch")
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path), folder

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.joins import join_null_safe
 from tillwatch.sources.filesystem import children, publishing, read_json, write_json
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import temporarily
 
 _PART = "part"
 _MANIFEST = "_manifest.json"
@@ -60,14 +60,14 @@ class VersionedTable:
         if not self.version:
             self.replace(rows if delete_where is None else rows.where(~delete_where))
             return
-        changes = materialize(rows)
-        keys = changes.select(*self._key)
-        displaced = join_null_safe(self.read(), keys, self._key, "left_semi")
-        parts = changes.select(self._part).union(displaced.select(self._part)).distinct()
-        if touched := {part for (part,) in parts.collect()}:
-            kept = join_null_safe(self.read(touched), keys, self._key, "left_anti")
+        with temporarily(rows) as changes:
+            keys = changes.select(*self._key)
             added = changes if delete_where is None else changes.where(~delete_where)
-            self._commit(kept.unionByName(added), touched)
+            displaced = join_null_safe(self.read(), keys, self._key, "left_semi")
+            parts = added.select(self._part).union(displaced.select(self._part)).distinct()
+            if touched := {part for (part,) in parts.collect()}:
+                kept = join_null_safe(self.read(touched), keys, self._key, "left_anti")
+                self._commit(kept.unionByName(added), touched)
 
     def _commit(self, rows: DataFrame, replaced: Collection[str], label: str | None = None) -> None:
         version = self.version + 1

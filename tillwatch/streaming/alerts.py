@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.numbers import sum_or_zero
+from tillwatch.functions.times import HOUR, micros
 from tillwatch.schema import EMAIL, PRICE, TIME
 from tillwatch.sources.append_table import AppendTable
+from tillwatch.streaming.admission import MAX_DELAY, Admissions
 from tillwatch.streaming.feeds import interval, start
-from tillwatch.streaming.landing import MAX_DELAY, Admissions
 
 MAX_PER_HOUR = 10
 
@@ -19,7 +20,7 @@ def busy_hours(payments: DataFrame, max_per_hour: int = MAX_PER_HOUR) -> DataFra
     """The emails and UTC clock hours with too many payments, in a table or in a stream."""
     return (
         payments.where(F.col(EMAIL).isNotNull())
-        .groupBy(EMAIL, F.window(TIME, "1 hour"))
+        .groupBy(EMAIL, F.window(TIME, interval(HOUR)))
         .agg(
             F.count("*").alias("payments"),
             sum_or_zero(PRICE).alias("amount"),
@@ -46,8 +47,13 @@ def raise_alerts(
     """
     admitted = Admissions(spark, output).counted_stream().withWatermark(TIME, interval(MAX_DELAY))
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        _store_new(batch, output)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table = alert_table(batch.sparkSession, output)
+        if table.has_load(batch_id):
+            # A replayed batch must still be computed, or its state would not be saved.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, batch_id)
 
     writer = busy_hours(admitted, max_per_hour).writeStream.foreachBatch(store)
     return start(writer, f"{output}/alert_checkpoint", every)
@@ -55,16 +61,15 @@ def raise_alerts(
 
 def close_alerts(spark: SparkSession, output: str, max_per_hour: int = MAX_PER_HOUR) -> DataFrame:
     """After the feed has ended for good: alert on the hours still open, and return all alerts."""
-    counted = Admissions(spark, output).counted().where(F.col(EMAIL).isNotNull())
-    (last,) = counted.agg(F.max(F.unix_seconds(TIME))).first()
-    first_open_hour = ((last or 0) - int(MAX_DELAY.total_seconds())) // 3600 * 3600
-    still_open = counted.where(F.col(TIME) >= F.timestamp_seconds(F.lit(first_open_hour)))
-    _store_new(busy_hours(still_open, max_per_hour), output)
-    return alert_table(spark, output).read()
-
-
-def _store_new(alerts: DataFrame, output: str) -> None:
-    table = alert_table(alerts.sparkSession, output)
-    if table.loads():
+    counted = Admissions(spark, output).all_counted().where(F.col(EMAIL).isNotNull())
+    (latest,) = counted.agg(F.max(F.unix_micros(TIME))).first()
+    watermark = (latest or 0) - micros(MAX_DELAY)
+    first_open_hour = F.timestamp_micros(F.lit(watermark - watermark % micros(HOUR)))
+    alerts = busy_hours(counted.where(F.col(TIME) >= first_open_hour), max_per_hour)
+
+    table = alert_table(spark, output)
+    last = table.last_load()
+    if last is not None:
         alerts = alerts.join(table.read(), [EMAIL, "hour_start"], "left_anti")
-    table.append(alerts)
+    table.append(alerts, load=(last or 0) + 1)
+    return table.read()

@@ -1,43 +1,17 @@
-"""Turning a feed that delivers at least once into tables that hold each payment once.
-
-A redelivery may come at any later time and with other values, and the earliest delivery must
-win. Spark's streaming de-duplication forgets ids and keeps an arbitrary copy, so new ids are
-checked against the stored table instead; the stream itself keeps no state.
-"""
+"""Landing a feed that delivers at least once in a table that holds each payment once."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.times import HOUR, micros, utc_date
+from tillwatch.functions.times import utc_date
 from tillwatch.operators.joins import look_up
-from tillwatch.schema import ID, MERCHANT, PAYMENT_FEED, TIME
+from tillwatch.schema import ID, MERCHANT
 from tillwatch.sources.append_table import AppendTable, not_among
-from tillwatch.streaming.feeds import read_arrivals, start
-
-# A delivery is on time if it arrives at most this long after its payment.
-MAX_DELAY = HOUR
-
-ON_TIME = "on_time"
-
-
-def timing() -> Column:
-    """Whether a delivery is ``undated``, ``ahead`` of its payment, ``late`` or ``on_time``."""
-    delay = F.unix_micros("received_at") - F.unix_micros(TIME)
-    return (
-        F.when(delay.isNull(), "undated")
-        .when(delay < 0, "ahead")
-        .when(delay > micros(MAX_DELAY), "late")
-        .otherwise(ON_TIME)
-    )
-
-
-def earliest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The first delivery of each payment."""
-    first = F.min_by(F.struct(*deliveries.drop(ID).columns), "received_at").alias("first")
-    return deliveries.groupBy(ID).agg(first).select(ID, "first.*")
+from tillwatch.streaming.admission import earliest_deliveries, timing
+from tillwatch.streaming.feeds import start
 
 
 def landed_payments(spark: SparkSession, output: str) -> AppendTable:
@@ -48,7 +22,11 @@ def landed_payments(spark: SparkSession, output: str) -> AppendTable:
 def land_payments(
     feed: DataFrame, merchants: DataFrame, output: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Store each payment's first delivery, with its timing and its merchant's city and segment."""
+    """Store each payment's first delivery, with its timing and its merchant's city and segment.
+
+    A redelivery may come at any later time, so new ids are checked against the table itself and
+    not against stream state, which would have to forget them or grow for ever.
+    """
     register = merchants.select(MERCHANT, "merchant_city", "merchant_segment")
     register = register.withColumn("merchant_known", F.lit(True))
 
@@ -56,61 +34,10 @@ def land_payments(
         table = landed_payments(batch.sparkSession, output)
         if table.has_load(batch_id):
             return
-        rows = look_up(batch.withColumn("timing", timing()), {MERCHANT: register}, [ID])
+        rows = look_up(batch.withColumn("timing", timing()), {MERCHANT: register}, [ID, "received_at"])
         rows = earliest_deliveries(rows).fillna({"merchant_known": False})
-        if table.loads():
+        if table.last_load() is not None:
             rows = not_among(rows, table.read(), ID, keys_from=batch)
         table.append(rows.withColumn("arrival_date", utc_date("received_at")), batch_id)
 
     return start(feed.writeStream.foreachBatch(land), f"{output}/checkpoint", every)
-
-
-class Admissions:
-    """The deliveries that count (each payment's first on-time one) and those that were set aside."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        self._spark = spark
-        self._table = AppendTable(spark, f"{output}/deliveries", partition_by="timing")
-
-    def counted(self) -> DataFrame:
-        """One row per payment that arrived on time."""
-        return self._table.read().where(F.col("timing") == ON_TIME)
-
-    def counted_stream(self) -> DataFrame:
-        """The counted payments as a stream, which may be started before the first is stored."""
-        return read_arrivals(self._spark, f"{self._table.path}/load=*/timing={ON_TIME}", PAYMENT_FEED)
-
-    def set_aside(self) -> DataFrame:
-        """Every delivery that did not arrive on time."""
-        return self._table.read().where(F.col("timing") != ON_TIME)
-
-    def set_aside_counts(self) -> DataFrame:
-        """The number of those deliveries by ``timing``."""
-        return self.set_aside().groupBy("timing").agg(F.count("*").alias("deliveries"))
-
-    def admit(self, batch: DataFrame, batch_id: int, settled_until: Column | None = None) -> None:
-        """Store a batch, unless an earlier attempt did.
-
-        If the feed breaks its order, a delivery may be on time and yet fall before a time up to
-        which results are already settled. It is set aside as ``out_of_order``.
-        """
-        if self._table.has_load(batch_id):
-            return
-        judged = batch.withColumn("timing", timing())
-        on_time = judged.where(F.col("timing") == ON_TIME)
-        first = earliest_deliveries(on_time)
-        if self._table.loads():
-            first = not_among(first, self.counted(), ID, keys_from=on_time)
-        if settled_until is not None:
-            overtaken = F.col(TIME) < settled_until
-            first = first.withColumn("timing", F.when(overtaken, "out_of_order").otherwise(ON_TIME))
-        self._table.append(first.unionByName(judged.where(F.col("timing") != ON_TIME)), batch_id)
-
-
-def admit_deliveries(feed: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
-    """Keep the ``Admissions`` of a feed up to date."""
-
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        Admissions(batch.sparkSession, output).admit(batch, batch_id)
-
-    return start(feed.writeStream.foreachBatch(admit), f"{output}/admission_checkpoint", every)

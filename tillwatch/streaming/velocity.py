@@ -3,13 +3,12 @@
 Once the feed has moved ``MAX_DELAY`` past a payment, no neighbour of it can still arrive on time,
 and its row is final. Each batch settles those rows with the batch velocity features, reading one
 ``LONGEST_WINDOW`` of admitted payments as context. So live and training values cannot drift apart,
-a hot entity is spread over many tasks where keyed state would pin it to one, and the only thing
-carried from batch to batch is the time up to which rows are settled.
+and a hot entity is spread over many tasks where keyed state would pin it to one.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +17,8 @@ from tillwatch.features.velocity import LONGEST_WINDOW, trailing_windows
 from tillwatch.functions.times import micros
 from tillwatch.schema import ID, TIME
 from tillwatch.sources.append_table import AppendTable
+from tillwatch.streaming.admission import MAX_DELAY, Admissions
 from tillwatch.streaming.feeds import start
-from tillwatch.streaming.landing import MAX_DELAY, Admissions
 
 
 def velocity_table(spark: SparkSession, output: str) -> AppendTable:
@@ -31,34 +30,29 @@ def track_velocity(feed: DataFrame, output: str, every: timedelta | None = None)
     """Admit the feed's deliveries, and append each counted payment's row once it is final."""
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        settled = max(velocity_table(spark, output).loads(), default=None)
-        Admissions(spark, output).admit(batch, batch_id, None if settled is None else _at(settled))
-        (clock,) = batch.agg(F.max(F.unix_micros("received_at"))).first()
-        if clock is not None:
-            _settle(spark, output, until=clock - micros(MAX_DELAY))
+        admissions = Admissions(batch.sparkSession, output)
+        admissions.admit(batch, batch_id)
+        if admissions.clock is not None:
+            table = velocity_table(batch.sparkSession, output)
+            _settle(admissions, table, until=admissions.clock - micros(MAX_DELAY))
 
     return start(feed.writeStream.foreachBatch(advance), f"{output}/checkpoint", every)
 
 
 def close_velocity(spark: SparkSession, output: str) -> DataFrame:
     """After the feed has ended for good: settle its last payments too, and return the table."""
-    (last,) = Admissions(spark, output).counted().agg(F.max(F.unix_micros(TIME))).first()
-    _settle(spark, output, until=0 if last is None else last + 1)
-    return velocity_table(spark, output).read()
-
-
-def _settle(spark: SparkSession, output: str, until: int) -> None:
-    table = velocity_table(spark, output)
-    context, due = Admissions(spark, output).counted().where(F.col(TIME) < _at(until)), F.lit(True)
-    if loads := table.loads():
-        if until <= loads[-1]:
-            return
-        context = context.where(F.col(TIME) > _at(loads[-1] - micros(LONGEST_WINDOW)))
-        due = F.col(TIME) >= _at(loads[-1])
+    admissions, table = Admissions(spark, output), velocity_table(spark, output)
+    _settle(admissions, table, until=(admissions.clock or 0) + 1)
+    return table.read()
+
+
+def _settle(admissions: Admissions, table: AppendTable, until: int) -> None:
+    since, paid = table.last_load(), F.unix_micros(TIME)
+    if since is None:
+        context, due = admissions.counted(), paid < until
+    elif since < until:
+        context, due = admissions.counted(since - micros(LONGEST_WINDOW)), (paid >= since) & (paid < until)
+    else:
+        return
     rows = compute_features(context, trailing_windows(), keep=[ID, TIME])
     table.append(rows.where(due).drop(TIME), load=until)
-
-
-def _at(microsecond: int) -> Column:
-    return F.timestamp_micros(F.lit(microsecond))

@@ -10,8 +10,7 @@ from tillwatch.functions.cards import card_key
 from tillwatch.functions.times import month_text
 from tillwatch.operators.reviews import FOUND_FRAUD, latest_verdicts, ranked_verdict
 from tillwatch.schema import CARD, ID
-from tillwatch.session import concurrently
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import temporarily
 from tillwatch.sources.versioned_table import VersionedTable
 from tillwatch.streaming.feeds import start
 
@@ -34,22 +33,19 @@ def watch_cards(
     def update(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         verdicts = VersionedTable(spark, f"{output}/verdicts", [ID], month_text("reviewed_at"))
-        standing = materialize(latest_verdicts(batch).drop("first_reviewed_at").join(cards, ID))
-        if verdicts.version:
-            earlier = verdicts.read().join(standing.select(CARD).distinct(), CARD, "left_semi")
-            winners = standing.unionByName(earlier).groupBy(ID, CARD)
-            winners = winners.agg(F.max(ranked_verdict()).alias("winner"))
-            standing = materialize(winners.select(ID, CARD, "winner.*"))
-        withdrawn = F.col("confirmed_frauds") == 0
-        concurrently(
-            spark,
-            lambda: verdicts.upsert(standing),
-            lambda: watchlist_table(spark, output).upsert(_recount(standing), delete_where=withdrawn),
-        )
+        with temporarily(latest_verdicts(batch).drop("first_reviewed_at").join(cards, ID)) as offered:
+            verdicts.upsert(_newer(offered, verdicts.read()) if verdicts.version else offered)
+            recounted = _recount(verdicts.read()).join(offered.select(CARD).distinct(), CARD, "left_semi")
+            watchlist_table(spark, output).upsert(recounted, delete_where=F.col("confirmed_frauds") == 0)
 
     return start(reviews.writeStream.foreachBatch(update), f"{output}/checkpoint", every)
 
 
+def _newer(offered: DataFrame, standing: DataFrame) -> DataFrame:
+    compared = offered.join(standing.select(ID, ranked_verdict().alias("standing")), ID, "left")
+    return compared.where(F.isnull("standing") | (ranked_verdict() > F.col("standing"))).drop("standing")
+
+
 def _recount(verdicts: DataFrame) -> DataFrame:
     confirmed_at = F.when(F.col(FOUND_FRAUD) == 1, F.col("reviewed_at"))
     return verdicts.groupBy(CARD).agg(
