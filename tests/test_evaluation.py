@@ -90,6 +90,15 @@ def test_optimizing_csv_predictions_keeps_full_precision(spark, folder):
     assert dict(impact.select("policy", "net_benefit").collect()) == {"baseline": -4, "optimized": 16}
 
 
+def test_a_threshold_can_be_judged_on_later_payments(spark, folder):
+    earlier = [(n, at("2024-09-01"), label, score, 0) for n, (score, label) in enumerate(WORKED)]
+    later = [(100 + n, at("2024-09-20"), 0, 0.7, 0) for n in range(5)]
+    frame(spark, SCORE_LOG, earlier + later).write.parquet(f"{folder}/baseline")
+    rows, report = optimize_precision(spark, f"{folder}/baseline", f"{folder}/out", tune_before="2024-09-15")
+    outcome = {line["metric"]: line["optimized"] for line in report["change"]}
+    assert (report["threshold"], outcome["tp"], outcome["fp"], rows.count()) == (0.6, 0, 5, 13)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_approximate_curve_lies_on_the_exact_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -18,6 +18,7 @@ from tillwatch.plans import (
     end_to_end,
     entities,
     feature_tables,
+    history_repair,
     ingestion,
     labels,
     monthly_features,
@@ -95,9 +96,9 @@ def score(spark, features, model, output):
 
 
 @command
-def optimize(spark, predictions, output, precision=PRECISION_TARGET):
+def optimize(spark, predictions, output, precision=PRECISION_TARGET, tune_before=""):
     """Choose the threshold with the best recall at a precision target."""
-    return thresholds.optimize_precision(spark, predictions, output, precision).report
+    return thresholds.optimize_precision(spark, predictions, output, precision, tune_before or None).report
 
 
 @command
@@ -146,6 +147,15 @@ def merge_labels(spark, payments, reviews, output):
     labels.merge_labels(read_payments(spark, payments), read_parquet(spark, reviews), output)
 
 
+@command
+def repair_history(spark, payments, reviews, table):
+    """Correct the stored fraud history for analyst verdicts, building it first if it is absent."""
+    raw = read_payments(spark, payments)
+    if not history_repair.history_table(spark, table).version:
+        history_repair.store_history(raw, table)
+    return {"repaired_rows": history_repair.repair_history(raw, read_parquet(spark, reviews), table).count()}
+
+
 @command
 def append_month(spark, payments, month, output):
     """Append one month (YYYY-MM) to the history and velocity features."""

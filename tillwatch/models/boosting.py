@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,7 +181,7 @@ def number_array(columns: Sequence[str], missing: float, function: str = "double
     return F.expr(f"array({', '.join(numbers)})")
 
 
-def with_probability(classifier, rows: DataFrame, into: str) -> DataFrame:
+def with_probability(classifier: ProbabilisticClassificationModel, rows: DataFrame, into: str) -> DataFrame:
     """Add a fitted MLlib classifier's probability of the fraud class, and nothing else."""
     outputs = {
         classifier.probabilityCol: "_probabilities",

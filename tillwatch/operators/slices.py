@@ -54,7 +54,9 @@ class Slices:
         target = F.col("_place")
         matches = self._same_group() & (F.col(SLICE) == F.col("_parent")) & self.holds(target)
         found = F.coalesce("_first", F.lit(0))
-        rows = rows.withColumns({SLICE: F.lit(0), "_place": self.place() if place is None else place})
+        # Cast once here, or Spark converts the place anew for every bound that it is compared with.
+        place = (self.place() if place is None else place).cast(self.levels[0].schema[BOUNDS[0]].dataType)
+        rows = rows.withColumns({SLICE: F.lit(0), "_place": place})
         for ranges in self.levels:
             rows = rows.drop(*BOUNDS).join(F.broadcast(ranges), matches, "left")
             rows = rows.withColumn(SLICE, found).drop("_group", "_parent", "_first")

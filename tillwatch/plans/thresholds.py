@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from tillwatch.functions.metrics import PRECISION_TARGET, Costs, Routing
+from tillwatch.functions.times import Moment, instant
 from tillwatch.operators.curves import threshold_for_precision
 from tillwatch.operators.decisions import (
     apply_threshold,
@@ -42,16 +43,24 @@ def read_optimized_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def optimize_precision(
-    spark: SparkSession, predictions_path: str, output: str, target: float = PRECISION_TARGET
+    spark: SparkSession,
+    predictions_path: str,
+    output: str,
+    target: float = PRECISION_TARGET,
+    tune_before: Moment | None = None,
 ) -> JobResult:
     """Decide the scored payments at the threshold with the best recall for a precision target.
 
     The output folder gets the ``predictions`` as CSV, and a report on the chosen point, on the
-    change against the earlier decisions and on a grid of other thresholds.
+    change against the earlier decisions and on a grid of other thresholds. A threshold flatters
+    the rows it was tuned on; with ``tune_before`` it is chosen on the earlier payments, and the
+    change and the grid are measured on the later ones.
     """
     scores = read_predictions(spark, predictions_path).where(F.col(SCORE).isNotNull())
+    earlier = F.col(TIME) < instant(tune_before) if tune_before else F.lit(True)
+    later = ~earlier if tune_before else F.lit(True)
     with publishing(spark, output) as folder:
-        (chosen,) = records(threshold_for_precision(scores, target))
+        (chosen,) = records(threshold_for_precision(scores.where(earlier), target))
         threshold = chosen["threshold"]
         decided = apply_threshold(scores, threshold, OPTIMIZED).withColumns(
             {"optimized_threshold": F.lit(threshold), "target_met": F.lit(chosen["target_met"])}
@@ -59,8 +68,8 @@ def optimize_precision(
         _, change, grid = concurrently(
             spark,
             lambda: write_csv(decided, f"{folder}/predictions"),
-            lambda: records(compare_decisions(decided, DECISION, OPTIMIZED)),
-            lambda: records(threshold_sweep(scores, threshold)),
+            lambda: records(compare_decisions(decided.where(later), DECISION, OPTIMIZED)),
+            lambda: records(threshold_sweep(scores.where(later), threshold)),
         )
         report = {**chosen, "change": change, "other_thresholds": grid}
         write_report(spark, folder, report)
