@@ -122,6 +122,12 @@ def test_watchlist_survives_a_replayed_batch(spark, awkward_dir, folder):
     assert_same_rows(cards, stated_rows("stream_card_watchlist", awkward_dir))
 
 
+def test_salting_changes_no_feedback_pair(spark, awkward_dir, folder):
+    feeds = [Recording(table(spark, awkward_dir, name)) for name in ("score_log", "analyst_reviews")]
+    replay(feeds, partial(feedback.join_feedback, output=folder, salts=3), f"{folder}/inbox", deliveries=1)
+    assert_same_rows(feedback.feedback_pairs(spark, folder), stated_rows("stream_feedback_join", awkward_dir))
+
+
 def test_feedback_waits_for_the_slower_stream_and_then_forgets(spark, folder):
     def run(predictions, reviews):
         scores = [(number, at("2024-06-01", days=day), 0, 0.9, 1) for number, day in predictions]

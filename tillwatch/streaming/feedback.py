@@ -19,16 +19,22 @@ def join_feedback(
     output: str,
     within: timedelta = 14 * DAY,
     disorder: timedelta = DAY,
+    salts: int = 1,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append a row for each decisive review that comes ``within`` a span after its payment.
 
     Each stream may be out of order by ``disorder``, and either may run any way ahead: the slower
     watermark decides when a prediction can no longer be reviewed and leaves the state.
+
+    ``salts`` spreads each payment's reviews over that many tasks. It also multiplies the
+    predictions held in state, which far outnumber reviews, so raise it only for a flooded payment.
     """
     scores = predictions.select(ID, TIME, SCORE, DECISION).withWatermark(TIME, interval(disorder))
     verdicts = decisive(reviews).withWatermark("reviewed_at", interval(disorder))
     verdicts = verdicts.dropDuplicates(["review_id", "reviewed_at"])
+    verdicts = verdicts.withColumn("salt", F.pmod(F.hash("review_id"), salts))
+    scores = scores.withColumn("salt", F.explode(F.lit(list(range(salts)))))
 
     # Spark derives state eviction from interval arithmetic, which counts days in the session's
     # time zone. That bound gets a day to spare; the exact limit is applied in microseconds.
@@ -36,7 +42,7 @@ def join_feedback(
     bounded = reviewed.between(paid, paid + F.lit(within + DAY))
     in_time = F.unix_micros(reviewed) - F.unix_micros(paid) <= micros(within)
     pairs = (
-        verdicts.join(scores, ID)
+        verdicts.join(scores, [ID, "salt"])
         .where(bounded & in_time)
         .withColumn("agrees", F.col(DECISION) == F.col(FOUND_FRAUD))
         .select("review_id", ID, TIME, "reviewed_at", SCORE, DECISION, "verdict", "agrees")
