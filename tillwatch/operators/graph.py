@@ -1,10 +1,11 @@
-"""Connected components and shortest paths on a table of undirected edges ``a``, ``b`` (text).
+"""Connected components and shortest paths on undirected edges ``a``, ``b`` (text or integers).
 
-Neither needs one Spark job per link of a path, and no task holds more than a block of edges,
-however large a hub or a component is.
+Neither needs one Spark job per link of a path that fits into a block, and no task holds more than
+a block of edges, however large a hub or a component is.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
@@ -13,82 +14,107 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import graph_blocks
 from tillwatch.operators.joins import look_up, stack
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import Workspace, materialize
 
 BLOCK_EDGES = 500_000
 
-_STEPS_BETWEEN_SPLITS = 4
+_FIRST_STEPS = 4
 
 # Ship the in-task code with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_blocks)
 
+Store = Callable[[DataFrame], DataFrame]
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, block_edges: int = BLOCK_EDGES, store: Store = materialize
+) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after one of its members.
 
     Every pass contracts each block of edges to representatives. A node that occurs in several
-    blocks links its representatives, and those links are the next, much smaller graph.
+    blocks links its representatives, and those links are the next, much smaller graph. The edges
+    are read more than once; only the table that ``store`` makes of the result is left behind.
     """
-    passes = []
-    while not passes or not edges.isEmpty():
-        roots = _contract(edges, block_edges, salt=len(passes))
-        passes.append(roots.where(F.col("nth") == 1).select("node", "root"))
-        links = roots.where(F.col("root") != F.col("chosen"))
-        edges = links.select(F.col("chosen").alias("a"), F.col("root").alias("b"))
-
-    components = passes.pop().withColumnRenamed("root", "component")
-    for roots in reversed(passes):
-        merged = look_up(roots, {"root": components.withColumnRenamed("node", "root")}, ["node"])
-        components = merged.select("node", F.coalesce("component", "root").alias("component"))
-    return components
+    with Workspace() as work:
+        passes = []
+        while edges.count() > block_edges:
+            roots = work.store(_contract(edges, block_edges, salt=len(passes)))
+            passes.append(roots.where(F.col("nth") == 1).select("node", "root"))
+            links = roots.where(F.col("root") != F.col("chosen"))
+            edges = links.select(F.col("chosen").alias("a"), F.col("root").alias("b"))
+
+        last_block = edges.select("a", "b").repartition(1)
+        components = _block_roots(last_block, block_edges, len(passes)).toDF("node", "component")
+        for roots in reversed(passes):
+            merged = look_up(roots, {"root": components.withColumnRenamed("node", "root")}, ["node"])
+            components = merged.select("node", F.coalesce("component", "root").alias("component"))
+        return store(components)
 
 
 def hops_from(sources: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each ``node`` that some source ``node`` can reach, with the fewest ``hops`` to it.
 
-    Components that fit into a block are searched there in one go. Larger ones are searched a few
-    steps with joins; what is left of them usually falls apart into components that do fit.
+    Components that fit into a block are searched there in one go. Larger ones are searched with
+    joins for 4, 8, 16, ... steps; after each run, what is left of them is split into components
+    again, most of which then fit.
     """
-    found, depth, frontier = [], 0, sources
-    is_source = F.col("a") == F.col("b")
+    links = edges.select("a", "b").where(F.col("a") != F.col("b"))
     fits = F.col("edges") <= block_edges
-    while True:
-        reachable = _reachable_components(frontier, edges, block_edges)
-        small, large = reachable.agg(F.count_if(fits), F.count_if(~fits)).first()
-        found.append(_search_in_blocks(reachable.where(fits), math.ceil(small / block_edges), depth))
-        if not large:
-            return stack(found)
-
-        frontier = reachable.where(~fits & is_source).select(F.col("a").alias("node"))
-        edges = reachable.where(~fits & ~is_source)
-        for _ in range(_STEPS_BETWEEN_SPLITS):
-            found.append(frontier.withColumn("hops", F.lit(depth)))
-            frontier, edges = _step(frontier, edges)
-            depth += 1
+    with Workspace() as work:
+        # From here on, a node to search from is marked by an edge to itself.
+        named = work.store(links.union(sources.select("node").distinct().select("node", "node")))
+        names, graph = _numbered(named, work.store)
+        found, depth, steps = [], 0, _FIRST_STEPS
+        while True:
+            reachable = _reachable_components(graph, block_edges, work.store)
+            work.discard(graph)
+            small, large = reachable.agg(F.count_if(fits), F.count_if(~fits)).first()
+            blocks = math.ceil(small / block_edges)
+            found.append(_search_in_blocks(reachable.where(fits), blocks, depth))
+            if not large:
+                reached = stack(found).join(names, "node")
+                return materialize(reached.select(F.col("name").alias("node"), "hops"))
+
+            passed, graph = _advance(reachable.where(~fits), depth, steps, work.store)
+            found[-1:] = [work.store(found[-1]), passed]
+            work.discard(reachable)
+            depth, steps = depth + steps, 2 * steps
+
+
+def _block_roots(edges: DataFrame, block_edges: int, salt: int) -> DataFrame:
+    kind = edges.schema["a"].dataType.simpleString()
+    contract = partial(graph_blocks.block_roots, block_edges=block_edges, salt=salt)
+    return edges.mapInPandas(contract, f"node {kind}, root {kind}")
 
 
 def _contract(edges: DataFrame, block_edges: int, salt: int) -> DataFrame:
     """A row per node and block that holds it: its ``root`` there, and the one ``chosen`` for it."""
     # Sorting keeps a node's edges together, yet spreads a hub's over as many tasks as it takes.
     ordered = edges.select("a", "b").orderBy("a", "b")
-    contract = partial(graph_blocks.block_roots, block_edges=block_edges, salt=salt)
     blocks = Window.partitionBy("node").orderBy("root")
     choice = {"chosen": F.first("root").over(blocks), "nth": F.row_number().over(blocks)}
-    return materialize(ordered.mapInPandas(contract, "node string, root string").withColumns(choice))
+    return _block_roots(ordered, block_edges, salt).withColumns(choice)
 
 
-def _reachable_components(sources: DataFrame, edges: DataFrame, block_edges: int) -> DataFrame:
-    """The edges of components with a source, and their number. A source is an edge to itself."""
-    links = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    graph = materialize(links.union(sources.select("node").distinct().select("node", "node")))
-    components = connected_components(graph, block_edges).withColumnRenamed("node", "a")
-    labelled = materialize(look_up(graph, {"a": components}, ["b"]))
-    sizes = (
-        labelled.groupBy("component")
-        .agg(F.count("*").alias("edges"), F.bool_or(F.col("a") == F.col("b")).alias("has_source"))
-        .where("has_source")
-    )
-    return materialize(look_up(labelled, {"component": sizes}, ["a", "b"]).where("has_source"))
+def _numbered(graph: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """A 64-bit ``node`` for each ``name``, and the edges between those numbers."""
+    names = graph.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    names = store(names.withColumn("node", F.monotonically_increasing_id()))
+    ends = {end: names.toDF(end, f"number_{end}") for end in "ab"}
+    return names, store(look_up(graph, ends, ["a", "b"]).select("number_a", "number_b").toDF("a", "b"))
+
+
+def _reachable_components(graph: DataFrame, block_edges: int, store: Store) -> DataFrame:
+    """The edges of components with a source, and the number of ``edges`` in each."""
+    with Workspace() as work:
+        components = connected_components(graph, block_edges, work.store).withColumnRenamed("node", "a")
+        labelled = work.store(look_up(graph, {"a": components}, ["b"]))
+        sizes = (
+            labelled.groupBy("component")
+            .agg(F.count("*").alias("edges"), F.bool_or(F.col("a") == F.col("b")).alias("has_source"))
+            .where("has_source")
+        )
+        return store(look_up(labelled, {"component": sizes}, ["a", "b"]).where("has_source"))
 
 
 def _search_in_blocks(edges: DataFrame, blocks: int, depth: int) -> DataFrame:
@@ -96,15 +122,33 @@ def _search_in_blocks(edges: DataFrame, blocks: int, depth: int) -> DataFrame:
     return (
         edges.select("a", "b", F.pmod(F.xxhash64("component"), blocks).alias("block"))
         .groupBy("block")
-        .applyInPandas(graph_blocks.block_hops, "node string, hops int")
+        .applyInPandas(graph_blocks.block_hops, "node long, hops int")
         .withColumn("hops", F.col("hops") + depth)
     )
 
 
-def _step(frontier: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes one edge beyond the frontier, and the edges that the frontier does not touch."""
+def _advance(graph: DataFrame, depth: int, steps: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The nodes passed in so many steps, with their hops, and the graph that is left to search."""
+    is_source = F.col("a") == F.col("b")
+    with Workspace() as work:
+        passed, earlier = [], []
+        for hops in range(depth, depth + steps):
+            frontier = work.store(graph.where(is_source).select(F.col("a").alias("node")).distinct())
+            passed.append(frontier.withColumn("hops", F.lit(hops)))
+            if frontier.isEmpty():
+                break
+            graph = work.store(_step(frontier, graph))
+            work.discard(*earlier)
+            earlier = [graph]
+        return store(stack(passed)), store(graph)
+
+
+def _step(frontier: DataFrame, graph: DataFrame) -> DataFrame:
+    """The graph without the frontier; the nodes one edge beyond it become the sources."""
     ends = {end: frontier.select(F.col("node").alias(end), F.lit(1).alias(f"at_{end}")) for end in "ab"}
-    marked = materialize(look_up(edges.select("a", "b"), ends, ["a", "b"]))
+    marked = look_up(graph.select("a", "b"), ends, ["a", "b"])
     at_a, at_b = F.isnotnull("at_a"), F.isnotnull("at_b")
-    far_end = F.when(at_a, F.col("b")).otherwise(F.col("a")).alias("node")
-    return marked.where(at_a != at_b).select(far_end).distinct(), marked.where(~at_a & ~at_b)
+    return marked.where(~(at_a & at_b)).select(
+        F.when(at_a, F.col("b")).otherwise(F.col("a")).alias("a"),
+        F.when(at_b, F.col("a")).otherwise(F.col("b")).alias("b"),
+    )

@@ -39,24 +39,29 @@ def block_hops(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": names, "hops": hops})[hops >= 0]
 
 
-def _roots(edges: pd.DataFrame, salt: int) -> pd.DataFrame:
-    """The node of lowest salted hash represents a part, so overlapping blocks tend to agree."""
-    a, b, names = _number_nodes(edges)
-    by_hash = np.argsort(pd.util.hash_array(names, hash_key=f"{salt:016d}", categorize=False))
-    rank = np.argsort(by_hash)
-    a, b, names = rank[a], rank[b], names[by_hash]
-
-    parent = np.arange(len(names))
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 up to ``nodes``, the lowest one that the edges connect it with."""
+    parent = np.arange(nodes)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
         a, b = parent[a], parent[b]
-    return pd.DataFrame({"node": names, "root": names[parent]})
+    return parent
+
+
+def _roots(edges: pd.DataFrame, salt: int) -> pd.DataFrame:
+    """The node of lowest salted hash represents a part, so overlapping blocks tend to agree."""
+    a, b, names = _number_nodes(edges)
+    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(names, categorize=False) + np.uint64(salt)))
+    rank = np.argsort(by_hash)
+    a, b, names = rank[a], rank[b], names[by_hash]
+    return pd.DataFrame({"node": names, "root": names[lowest_connected(a, b, len(names))]})
 
 
 def _number_nodes(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ends = pd.concat([edges["a"], edges["b"]]).astype("string[pyarrow]")
-    numbers, names = ends.factorize()
-    return numbers[: len(edges)], numbers[len(edges) :], names.to_numpy(dtype=object)
+    ends = pd.concat([edges["a"], edges["b"]])
+    # Arrow strings, unlike Python objects, are told apart beyond a NUL character.
+    numbers, names = (ends if ends.dtype.kind == "i" else ends.astype("string[pyarrow]")).factorize()
+    return numbers[: len(edges)], numbers[len(edges) :], names.to_numpy()

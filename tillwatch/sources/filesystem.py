@@ -77,10 +77,15 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 

@@ -39,11 +39,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that an endless stream piles nothing up."""
-    stored, folder = _write_temporary(rows)
-    try:
-        yield stored
-    finally:
-        folder.discard()
+    with Workspace() as work:
+        yield work.store(rows)
+
+
+class Workspace:
+    """Temporary tables that last no longer than a ``with`` block."""
+
+    def __init__(self):
+        self._tables: dict[int, tuple[DataFrame, TemporaryFolder]] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard(*(stored for stored, _ in self._tables.values()))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the rows. Whatever outlives the block must not read them any more."""
+        stored, folder = _write_temporary(rows)
+        self._tables[id(stored)] = stored, folder
+        return stored
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, ahead of the end of the block."""
+        for stored in tables:
+            self._tables.pop(id(stored))[1].discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
