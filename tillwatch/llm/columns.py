@@ -17,6 +17,12 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def other_columns(rows: DataFrame, *left_out: str) -> Column:
+    """A struct ``others`` of all columns but some, in which their names can clash with nothing."""
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.drop(*left_out).columns)
+    return F.struct(*quoted).alias("others")
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add column ``name`` from a stored table of (key, value); null where the key is absent.
 

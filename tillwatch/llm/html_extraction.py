@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import attach, unused_name
+from tillwatch.llm.columns import attach, other_columns
 from tillwatch.llm.kernels.wrappers import extract_articles
 from tillwatch.llm.tasks import clustered, each_text, key_runs, map_batches
 from tillwatch.llm.urls import url_host
@@ -38,29 +38,29 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
     text. Pages without a host in their ``url`` form one host, and a host's only page is judged by
     its own markup. Other columns pass through, unless they have the result's name.
     """
-    pages = pages.drop("text")
-    cohort, host = unused_name(pages, "cohort"), F.xxhash64(url_host("url"))
+    host = F.xxhash64(url_host("url"))
     sizes = pages.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / settings.cohort_pages).alias("cohorts"))
     large_hosts = materialize(sizes.where(F.col("cohorts") > 1))
     if large_hosts.count() <= _BROADCAST_HOSTS:
         large_hosts = F.broadcast(large_hosts)
 
+    dealt = attach(pages.select(other_columns(pages, "html", "text"), "url", "html"), host, large_hosts, "cohorts")
     page = F.xxhash64("url", "html")
-    dealt = attach(pages, host, large_hosts, cohort)
-    dealt = dealt.withColumn(cohort, F.xxhash64(host, F.pmod(page, F.coalesce(cohort, F.lit(1)))))
+    cohort = F.xxhash64(host, F.pmod(page, F.coalesce("cohorts", F.lit(1))))
+    dealt = dealt.select("others", "html", cohort.alias("cohort"), page.alias("page"))
 
     def extract(batches):
-        for members in _cohorts(batches, cohort, settings):
+        for members in _cohorts(batches, settings):
             sources = [html.decode(errors="replace") for html in each_text(members["html"])]
-            yield *members.drop_columns(["html", cohort]).columns, extract_articles(sources)
+            yield members["others"], extract_articles(sources)
 
-    schema = f"{pages.drop('html').schema.toDDL()}, text string"
-    return map_batches(clustered(dealt, [cohort], "url", "html"), extract, schema)
+    schema = f"{dealt.select('others').schema.toDDL()}, text string"
+    return map_batches(clustered(dealt, ["cohort"], "page"), extract, schema).select("others.*", "text")
 
 
-def _cohorts(batches: Iterable[pa.RecordBatch], key: str, settings: WrapperSettings) -> Iterator[pa.RecordBatch]:
+def _cohorts(batches: Iterable[pa.RecordBatch], settings: WrapperSettings) -> Iterator[pa.RecordBatch]:
     members, size = [], 0
-    for begins, run in key_runs(batches, [key]):
+    for begins, run in key_runs(batches, ["cohort"]):
         for row, length in enumerate(pc.binary_length(run["html"]).fill_null(0).to_pylist()):
             is_full = len(members) >= 2 * settings.cohort_pages or size >= settings.cohort_bytes
             if members and (is_full or (begins and not row)):

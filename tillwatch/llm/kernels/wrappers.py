@@ -117,7 +117,7 @@ def _fold_repeats(node: Node) -> Node:
 
     def record_kind(child: Node) -> Hashable:
         is_record = child.label.names or child.label.tag in _LIST_ITEMS
-        return (child.label, frozenset(part.label for part in child.children)) if is_record else child
+        return (child.label, *(part.label for part in child.children)) if is_record else child
 
     if node.repeats > 1:
         node.children = _merge_all(node.children, lambda child: child.label)

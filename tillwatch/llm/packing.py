@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import unused_name
+from tillwatch.llm.columns import other_columns
 from tillwatch.llm.kernels.tokens import Encoder
 from tillwatch.llm.tasks import clustered, key_runs, map_batches, text_blocks
 from tillwatch.sources.filesystem import read_text
@@ -112,19 +112,21 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     result's name. Each stream is fed its longest pieces first, and ties in order of id, so the
     result does not depend on partitioning. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    streams, stream = max(1, math.ceil(pieces.count() / settings.stream_pieces)), unused_name(pieces, "stream")
-    dealt = pieces.withColumn(stream, F.pmod(F.xxhash64("doc_id", "piece", "length"), streams))
+    pieces = materialize(pieces.select(other_columns(pieces, "sequence_id", "offset")))
+    streams = max(1, math.ceil(pieces.count() / settings.stream_pieces))
+    doc_id, piece, length = (F.col("others")[name] for name in ("doc_id", "piece", "length"))
+    dealt = pieces.withColumn("stream", F.pmod(F.xxhash64(doc_id, piece, length), streams))
 
     def pack(batches):
-        for begins, run in key_runs(batches, [stream]):
+        for begins, run in key_runs(batches, ["stream"]):
             if begins:
                 bins = BestFit(settings.capacity, settings.open_bins)
-            numbers, offsets = np.array([bins.place(length) for length in run["length"].to_pylist()]).T
-            yield *run.drop_columns(stream).columns, numbers * streams + run[stream][0].as_py(), offsets
+            numbers, offsets = np.array(list(map(bins.place, run["others"].field("length").to_pylist()))).T
+            yield run["others"], numbers * streams + run["stream"][0].as_py(), offsets
 
-    ordered = clustered(dealt, [stream], F.desc("length"), "doc_id", "piece")
-    return map_batches(ordered, pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    ordered = clustered(dealt, ["stream"], length.desc(), doc_id, piece)
+    placed = map_batches(ordered, pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    return placed.select("others.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -57,13 +57,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of the schema."""
     _share_package(rows.sparkSession)
-    target = to_arrow_schema(DataType.fromDDL(schema))
+    fields = DataType.fromDDL(schema).toNullable()
+    target = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch([pa.array(*pair) for pair in zip(columns, target.types)], schema=target)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, fields)
 
 
 def map_groups(

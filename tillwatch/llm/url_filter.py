@@ -141,7 +141,7 @@ def fit_sigmoid(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
             by_slope, by_intercept = by_slope + error * score, by_intercept + error
             slope_curve, intercept_curve = slope_curve + weight * score**2, intercept_curve + weight
             mixed += weight * score
-        half_step = 0.5 / (slope_curve * intercept_curve - mixed**2)
+        half_step = 0.5 / (slope_curve * intercept_curve * (1 + 1e-9) - mixed**2)
         slope += half_step * (intercept_curve * by_slope - mixed * by_intercept)
         intercept += half_step * (slope_curve * by_intercept - mixed * by_slope)
     return slope, intercept
