@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from tests.support.settings import with_settings
 from tillwatch.features.tables import ADVANCED, BASE, build_features
-from tillwatch.queries import evaluation, features, operations, statistics
+from tillwatch.operators.payments import time_split
+from tillwatch.operators.slices import MIN_SPLIT_ROWS
+from tillwatch.queries import evaluation, features, operations, statistics, validation
 from tillwatch.queries.inputs import table
+from tillwatch.sources.scratch import materialize
 
 
 def plan_of(rows):
@@ -41,3 +45,29 @@ def test_row_features_read_only_their_columns_and_parse_the_time_once(spark, sma
     plan = plan_of(features.calendar_features(spark, small_dir))
     assert "ReadSchema: struct<payment_id:bigint,payment_date:string>" in plan
     assert "Exchange" not in plan and plan.count("RLIKE") == 1
+
+
+@pytest.mark.parametrize(("feature_set", "entities"), [(BASE, 3), (ADVANCED, 5)])
+def test_a_sliced_build_scans_the_raw_table_twice_and_shuffles_once_per_entity(
+    spark, small_dir, feature_set, entities
+):
+    stored = []
+
+    def store(rows):
+        stored.append(plan_of(rows))
+        return materialize(rows)
+
+    settings = {MIN_SPLIT_ROWS: "1", "spark.sql.shuffle.partitions": "200", "spark.sql.maxMetadataStringLength": "999"}
+    with with_settings(spark, settings):
+        plan = plan_of(build_features(table(spark, small_dir, "payments"), feature_set, store))
+    shuffles = [keys for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan) if "payment_id" not in keys]
+    assert len(shuffles) == entities and all("_slice" in keys for keys in shuffles)
+    assert sum(step.count("/payments.parquet") for step in (*stored, plan)) == 2
+
+
+def test_the_cutoff_reaches_the_scan_of_text_times(spark, small_dir):
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        earlier, _ = time_split(table(spark, small_dir, "payments"))
+        assert re.search(r"PushedFilters: .*LessThanOrEqual\(payment_date,2024-09-01", plan_of(earlier))
+        later = validation.first_holdout_payments(spark, small_dir)
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(payment_date,2024-09-01", plan_of(later))

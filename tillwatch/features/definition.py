@@ -12,6 +12,7 @@ from tillwatch.operators.measures import Measure
 from tillwatch.operators.payments import dated, with_card_keys
 from tillwatch.operators.windows import with_measures
 from tillwatch.schema import ID, TIME
+from tillwatch.sources.scratch import Store, materialize
 
 _MICROS = "_micros"
 
@@ -46,14 +47,22 @@ class FeatureSettings:
 
 @dataclass(frozen=True, eq=False)
 class Feature:
-    """An expression over a payment's own columns and over the group measures that it names."""
+    """An expression over a payment's own columns and over the group measures that it names.
+
+    If rare values need a costlier form of the feature, ``adapt`` gives the form for a stored table.
+    """
 
     column: Column
     measures: Mapping[str, Measure] = field(default_factory=dict)
+    adapt: Callable[[DataFrame], "Feature"] | None = None
+
+    def adapted(self, rows: DataFrame) -> "Feature":
+        """The form of the feature that these rows need."""
+        return self.adapt(rows) if self.adapt else self
 
     def exceeds(self, limit: float) -> "Feature":
         """A flag for values above the limit."""
-        return Feature(flag(self.column > limit), self.measures)
+        return derived(lambda value: flag(value > limit), self)
 
 
 Features = dict[str, Feature]
@@ -67,7 +76,12 @@ def measured(name: str, measure: Measure) -> Feature:
 
 def derived(formula: Callable[..., Column], *inputs: Feature) -> Feature:
     """A feature computed from other features."""
-    return Feature(formula(*(item.column for item in inputs)), _measures_of(inputs))
+
+    def adapt(rows: DataFrame) -> Feature:
+        return derived(formula, *(item.adapted(rows) for item in inputs))
+
+    is_adaptive = any(item.adapt for item in inputs)
+    return Feature(formula(*(item.column for item in inputs)), _measures_of(inputs), adapt if is_adaptive else None)
 
 
 def from_row(**columns: Column) -> Features:
@@ -76,14 +90,24 @@ def from_row(**columns: Column) -> Features:
 
 
 def compute_features(
-    payments: DataFrame, features: Mapping[str, Feature], keep: Sequence[Column | str] = (ID,)
+    payments: DataFrame,
+    features: Mapping[str, Feature],
+    keep: Sequence[Column | str] = (ID,),
+    store: Store = materialize,
 ) -> DataFrame:
     """The ``keep`` columns and the features of every dated payment, in one shuffle per entity.
 
-    Payments are ordered by time, then id, so stored row order never matters.
+    Payments are ordered by time, then id, so stored row order never matters. They are scanned and
+    parsed once: group measures read their input several times, so the columns in use are stored.
     """
     rows = with_card_keys(dated(payments)).withColumn(_MICROS, F.unix_micros(TIME))
-    rows = with_measures(rows, _measures_of(features.values()), order=(_MICROS, ID))
+    if measures := _measures_of(features.values()):
+        uses = [ID, _MICROS, *keep, *(item.column for item in features.values())]
+        uses += [part for measure in measures.values() for part in (measure.value, *measure.by)]
+        mentioned = " ".join(map(str, uses))
+        rows = store(rows.drop(*(name for name in rows.columns if name not in mentioned)))
+        features = {name: item.adapted(rows) for name, item in features.items()}
+        rows = with_measures(rows, _measures_of(features.values()), order=(_MICROS, ID), store=store)
     return rows.select(*keep, *[feature.column.alias(name) for name, feature in features.items()])
 
 

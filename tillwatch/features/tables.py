@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillwatch.features import history, profiles, row_level, velocity
 from tillwatch.features.definition import Features, FeatureSettings, compute_features, derived
 from tillwatch.schema import ID, PERSONAL_COLUMNS
+from tillwatch.sources.scratch import Store, materialize
 
 # Each interaction is the product of two flags, so it is null as soon as either is.
 INTERACTIONS = {
@@ -94,7 +95,9 @@ AS_OF = FeatureSet(FeatureSettings(first_weekend_day=5, as_of=True))
 FEATURE_SETS = {"base": BASE, "advanced": ADVANCED, "as_of": AS_OF}
 
 
-def build_features(payments: DataFrame, feature_set: FeatureSet = ADVANCED) -> DataFrame:
+def build_features(
+    payments: DataFrame, feature_set: FeatureSet = ADVANCED, store: Store = materialize
+) -> DataFrame:
     """One row per dated payment, with its id, its impersonal raw columns and the set's features.
 
     Only the few columns that entity features need go through the per-entity shuffles; the wide
@@ -105,7 +108,7 @@ def build_features(payments: DataFrame, feature_set: FeatureSet = ADVANCED) -> D
     of_entities = {name: item for name, item in features.items() if item.measures}
     of_row = {name: item for name, item in features.items() if not item.measures}
     wide = compute_features(payments, of_row, keep=raw)
-    return wide.join(compute_features(payments, of_entities), ID).select(*raw, *features)
+    return wide.join(compute_features(payments, of_entities, store=store), ID).select(*raw, *features)
 
 
 def _flatten(families: dict[str, Features]) -> Features:

@@ -4,9 +4,11 @@ A window of length w at time t holds the entity's *other* payments in (t - w, t]
 ones count and those exactly w earlier do not.
 """
 
+from dataclasses import replace
 from datetime import timedelta
+from itertools import compress
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.features.definition import Feature, Features, FeatureSettings, derived, measured
@@ -15,9 +17,11 @@ from tillwatch.functions.times import DAY, HOUR, micros
 from tillwatch.operators.measures import LaggedSum
 from tillwatch.schema import CARD, EMAIL, MERCHANT, PRICE
 
-LONGEST_WINDOW = DAY
+LONGEST_WINDOW, MERCHANT_WINDOW = DAY, HOUR
 
-_UNITS_PER_PRICE = 1e9
+# A price is a remainder below the first of these units, plus a 60-bit digit for each of them.
+_DIGIT = 2.0**60
+_UNITS = [2.0**power for power in range(33, 1024, 60)]
 
 
 def velocity(settings: FeatureSettings = FeatureSettings()) -> Features:
@@ -41,7 +45,7 @@ def trailing_windows() -> Features:
         "email_txn_last_24h": rolling_count(EMAIL, DAY),
         "card_txn_last_1h": rolling_count(CARD, HOUR),
         "card_txn_last_24h": rolling_count(CARD, DAY),
-        "merchant_txn_last_1h": rolling_count(MERCHANT, HOUR),
+        "merchant_txn_last_1h": rolling_count(MERCHANT, MERCHANT_WINDOW),
         "email_amount_last_24h": rolling_amount(EMAIL, DAY),
         "card_amount_last_1h": rolling_amount(CARD, HOUR),
     }
@@ -55,15 +59,25 @@ def rolling_count(key: str, window: timedelta) -> Feature:
 def rolling_amount(key: str, window: timedelta) -> Feature:
     """The sum of the known prices in the entity's window; null if the payment has no price.
 
-    A window is the difference of two running totals, which grow too large for a double to keep
-    cents. Prices are therefore added as whole billionths in a decimal; only those too large for
-    that are added as doubles, apart from the rest.
+    A window is the difference of two running totals, so these must be exact, or expired prices
+    would linger. Remainders are added as decimals with 18 places. Digits, which only prices in the
+    billions have, are added as integers, and only those digits that occur in the table.
     """
     price = F.col(PRICE)
-    units = (price * _UNITS_PER_PRICE).try_cast("decimal(28,0)")
-    exact = _window_sum("price_units", key, F.coalesce(units, F.lit(0)), window)
-    huge = _window_sum("huge_prices", key, F.when(units.isNull(), price).otherwise(0.0), window)
-    return derived(lambda whole, rest: whole.cast("double") / _UNITS_PER_PRICE + rest, exact, huge)
+    digits = {unit: (price / unit % _DIGIT).cast("bigint") for unit in reversed(_UNITS)}
+
+    def with_digits(units: list[float]) -> Feature:
+        parts = {unit: digits[unit].cast("decimal(28,0)") for unit in units}
+        parts[1.0] = (price % _UNITS[0]).cast("decimal(28,18)")
+        sums = [_window_sum(f"prices{n}", key, part, window) for n, part in enumerate(parts.values())]
+        return derived(lambda *totals: sum(total.cast("double") * unit for total, unit in zip(totals, parts)), *sums)
+
+    def adapt(rows: DataFrame) -> Feature:
+        huge = rows.where((price >= _UNITS[0]) | (price <= -_UNITS[0]))
+        occurs = huge.agg(*(F.bool_or(digit != 0) for digit in digits.values())).first() if huge.count() else ()
+        return with_digits(list(compress(digits, occurs)))
+
+    return replace(with_digits([]), adapt=adapt)
 
 
 def _window_sum(name: str, key: str, value: Column, window: timedelta) -> Feature:

@@ -5,7 +5,6 @@ a block of edges, however large a hub or a component is.
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import graph_blocks
 from tillwatch.operators.joins import look_up, stack
-from tillwatch.sources.scratch import Workspace, materialize
+from tillwatch.sources.scratch import Store, Workspace, materialize
 
 BLOCK_EDGES = 500_000
 
@@ -23,8 +22,6 @@ _FIRST_STEPS = 4
 # Ship the in-task code with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_blocks)
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def connected_components(
     edges: DataFrame, block_edges: int = BLOCK_EDGES, store: Store = materialize

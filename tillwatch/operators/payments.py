@@ -1,7 +1,7 @@
 """Preparing payment rows: event time, entity keys, column roles and splits."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType, TimestampType
 
 from tillwatch.functions.barrier import opaque
 from tillwatch.functions.cards import bin_prefix, card_key
-from tillwatch.functions.times import Moment, end_of_month, instant, read_time, utc_month
+from tillwatch.functions.times import Moment, end_of_month, instant, read_time, utc_datetime, utc_month
 from tillwatch.schema import BIN_PREFIX, CARD, DEFAULT_CUTOFF, ID, LABEL, PERSONAL_COLUMNS, TIME
 
 TRAIN, TEST = "train", "test"
@@ -43,6 +43,13 @@ def dated(payments: DataFrame) -> DataFrame:
     return payments.where(F.col(TIME).isNotNull())
 
 
+def require_dated(payments: DataFrame, source: str) -> DataFrame:
+    """The payments as they are; an error if there are some, but none with a readable time."""
+    if dated(payments.select(TIME)).isEmpty() and not payments.isEmpty():
+        raise ValueError(f"no payment in {source} has a readable {TIME}; is the time pattern right?")
+    return payments
+
+
 def with_card_keys(payments: DataFrame) -> DataFrame:
     """Add the card key and the two BIN prefixes."""
     keys = {CARD: card_key(), "bin_first_2": bin_prefix(2), BIN_PREFIX: bin_prefix(4)}
@@ -67,8 +74,13 @@ def side_of(cutoff: Moment = DEFAULT_CUTOFF) -> Column:
 
 def time_split(rows: DataFrame, cutoff: Moment = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """The dated rows before the cutoff, and those from it on."""
-    rows, before = dated(rows), F.col(TIME) < instant(cutoff)
-    return rows.where(before), rows.where(~before)
+    earlier = later = rows
+    if isinstance(rows.schema[TIME].dataType, StringType):
+        # Readable times sort as text, so the scan can skip most of the other side before parsing.
+        second = utc_datetime(cutoff).astimezone(UTC).isoformat(" ")[:19]
+        earlier, later = rows.where(F.col(TIME) <= f"{second}.999999"), rows.where(F.col(TIME) >= second)
+    before = F.col(TIME) < instant(cutoff)
+    return dated(earlier).where(before), dated(later).where(~before)
 
 
 def class_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

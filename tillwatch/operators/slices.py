@@ -23,9 +23,9 @@ BOUNDS = ("_slice_from", "_slice_until")
 MIN_SPLIT_ROWS = "spark.tillwatch.minSplitRows"
 
 _DEFAULT_MIN_SPLIT_ROWS = 10_000
-# Together these bound the sample to about a million rows, and a grouping to about 40,000 cuts
-# for each lag, which is what makes it safe to collect and broadcast them.
-_MAX_SHARES = 10_000
+# Together these bound the sample to about 20 million rows, which stay on the executors, and a
+# grouping to about 800,000 cuts for each lag, which makes it safe to collect and broadcast them.
+_MAX_SHARES = 200_000
 _SLICES_PER_SHARE = 4
 _SAMPLED_PER_SHARE = 100
 # A row is compared with at most this many ranges on each level of the search.

@@ -11,6 +11,7 @@ for the rows that a slice cannot see:
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tillwatch.functions.barrier import opaque
 from tillwatch.operators.joins import join_null_safe, stack
 from tillwatch.operators.measures import GroupDistinct, LaggedSum, Measure, RunningDistinct
 from tillwatch.operators.slices import SLICE, Grouping, Slices, plan_slices
+from tillwatch.session import concurrently
+from tillwatch.sources.scratch import Store
 
 Measures = Mapping[str, Measure]
 
@@ -27,13 +30,18 @@ _OWN = "_own_row"
 
 
 def with_measures(
-    rows: DataFrame, measures: Measures, order: Sequence[str], unmerged: DataFrame | None = None
+    rows: DataFrame,
+    measures: Measures,
+    order: Sequence[str],
+    unmerged: DataFrame | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """Add a column per measure. The ascending ``order`` columns must be unique within a group.
 
     ``rows`` is read several times, so it should be a scan or a stored table. If it is a
     pre-aggregation and the measures are sums, pass the rows it was summed from as ``unmerged``;
-    the additional reads then go there and the aggregation runs once.
+    the additional reads then go there and the aggregation runs once. With ``store``, the carries
+    of all groupings are computed side by side at once, and leave a plan of one shuffle per grouping.
     """
     if not measures:
         return rows
@@ -45,20 +53,24 @@ def with_measures(
     if (_ALL,) in groupings:
         rows, source = (table.withColumn(_ALL, opaque(F.lit(0))) for table in (rows, source))
     slices = plan_slices(source, {by: _lags(found) for by, found in groupings.items()}, order)
+    extras = {by: _from_hot_rows(source.where(cuts.is_split), groupings[by], cuts) for by, cuts in slices.items()}
+    if store:
+        stored = concurrently(rows.sparkSession, *(partial(store, carried) for carried, _ in extras.values()))
+        extras = {by: (carried, extras[by][1]) for by, carried in zip(extras, stored)}
 
     # Groupings that add few columns go first, which keeps the early shuffles narrow. Each shuffle
     # is explicit, so that it also serves the windows that subdivide its groups.
     for by, found in sorted(groupings.items(), key=lambda grouping: len(grouping[1])):
         if by in slices:
-            rows = _measure_in_slices(rows, source.where(slices[by].is_split), found, slices[by])
+            rows = _measure_in_slices(rows, found, slices[by], *extras[by])
         else:
             windows = {name: measure.over(measure.value, by, order) for name, measure in found.items()}
             rows = rows.repartition(*by).withColumns(windows)
     return rows.drop(_ALL)
 
 
-def _measure_in_slices(rows: DataFrame, hot: DataFrame, measures: Measures, slices: Slices) -> DataFrame:
-    """``hot`` is a separate, cheap read of the rows of the split groups."""
+def _from_hot_rows(hot: DataFrame, measures: Measures, slices: Slices) -> tuple[DataFrame, list[DataFrame]]:
+    """The carries and the visitors, from the rows of the split groups."""
     parts = (*slices.by, SLICE)
     postings = _postings(hot, measures, slices)
     sightings = [_first_sightings(hot, *named, slices) for named in _of_kind(measures, RunningDistinct)]
@@ -68,15 +80,20 @@ def _measure_in_slices(rows: DataFrame, hot: DataFrame, measures: Measures, slic
         away = postings.where(~slices.holds(slices.place()))
         visitors.append(away.select(*parts, slices.order[0], *lagged))
 
-    summaries, carries, windows, combined = [], [], {}, {}
+    summaries = [measure.summarise(F.col(name)).alias(name) for name, measure in measures.items()]
+    carries = [measure.carry(F.col(name), slices.by).alias(f"_carried_{name}") for name, measure in measures.items()]
+    carried = stack([postings, *sightings, *levels]).groupBy(*parts).agg(*summaries).select(*parts, *carries)
+    return carried, visitors
+
+
+def _measure_in_slices(
+    rows: DataFrame, measures: Measures, slices: Slices, carried: DataFrame, visitors: list[DataFrame]
+) -> DataFrame:
+    parts, windows, combined = (*slices.by, SLICE), {}, {}
     for name, measure in measures.items():
-        column = F.col(name)
-        summaries.append(measure.summarise(column).alias(name))
-        carries.append(measure.carry(column, slices.by).alias(f"_carried_{name}"))
-        windows[name] = measure.over(column, parts, slices.order)
-        combined[name] = measure.combine(F.col(f"_carried_{name}"), column)
+        windows[name] = measure.over(F.col(name), parts, slices.order)
+        combined[name] = measure.combine(F.col(f"_carried_{name}"), F.col(name))
 
-    carried = stack([postings, *sightings, *levels]).groupBy(*parts).agg(*summaries).select(*parts, *carries)
     together = stack([_own_contributions(rows, measures, slices), *visitors])
     local = together.repartition(*parts).withColumns(windows).where(_OWN)
     result = join_null_safe(local, F.broadcast(carried), parts, "left").withColumns(combined)

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.filesystem import TemporaryFolder
 
+# Makes a temporary table: ``materialize``, or the ``store`` of a ``Workspace``.
+Store = Callable[[DataFrame], DataFrame]
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
