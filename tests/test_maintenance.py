@@ -17,11 +17,18 @@ from tillwatch.plans import monthly_features
 from tillwatch.plans.entities import merge_all_months, merge_month, profile_table, store_rings
 from tillwatch.plans.feature_tables import export_payments
 from tillwatch.plans.history_repair import history_table, repair_history, store_history
-from tillwatch.plans.ingestion import ingest_lines, merge_deliveries, start_payment_table
+from tillwatch.plans.ingestion import (
+    compact_payments,
+    ingest_lines,
+    merge_deliveries,
+    payment_table,
+    start_payment_table,
+)
 from tillwatch.plans.labels import merge_labels
 from tillwatch.plans.thresholds import route_payments
 from tillwatch.queries.inputs import table
 from tillwatch.schema import ID, LABEL, PERSONAL_COLUMNS, TIME
+from tillwatch.sources import versioned_table
 
 JUNE, JULY, AUGUST, SEPTEMBER = (date(2024, month, 1) for month in range(6, 10))
 
@@ -63,6 +70,20 @@ def test_deliveries_merge_in_any_order(payments, lines, awkward_dir, folder):
     assert file_times(folder) == merged
 
 
+def test_compaction_survives_a_stop_and_keeps_merges_repeatable(spark, payments, lines, awkward_dir, folder, monkeypatch):
+    start_payment_table(payments, folder)
+    merge_deliveries(lines, folder)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(versioned_table, "write_json", lambda *_: 1 / 0)
+        compact_payments(spark, folder, "2100-01-01")
+    assert len(payment_table(spark, folder).versions) == 2
+
+    compact_payments(spark, folder, "2100-01-01")
+    compacted = file_times(folder)
+    assert_same_rows(merge_deliveries(lines, folder), stated_rows("upsert_payments", awkward_dir))
+    assert payment_table(spark, folder).versions == [0] and file_times(folder) == compacted
+
+
 def test_reviews_merge_in_any_order(spark, payments, reviews, awkward_dir, folder):
     merge_labels(payments, reviews.where("review_id >= 300"), folder)
     merge_labels(payments, reviews.where("review_id < 300"), folder)

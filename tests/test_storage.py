@@ -3,7 +3,10 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
@@ -11,9 +14,11 @@ from tests.support.rows import file_times, frame
 from tillwatch.plans.feature_tables import read_payments
 from tillwatch.queries.inputs import table
 from tillwatch.schema import PAYMENTS, SCORE_LOG
+from tillwatch.sources import versioned_table
 from tillwatch.sources.append_table import AppendTable
 from tillwatch.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from tillwatch.sources.filesystem import publishing
+from tillwatch.sources.key_ranges import merge_ranges
 from tillwatch.sources.scratch import materialize, shared_folder
 from tillwatch.sources.versioned_table import VersionedTable
 
@@ -28,6 +33,10 @@ def contents(rows):
     return {tuple(row) for row in rows.collect()}
 
 
+def rows_written(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def test_parquet_and_csv_round_trips(spark, awkward_dir, folder):
     original = table(spark, awkward_dir, "payments")
     assert_same_rows(write_parquet(original, f"{folder}/parquet"), original)
@@ -68,13 +77,65 @@ def test_the_slower_of_two_writers_fails(spark, folder):
 
 
 def test_append_table_adds_each_key_once(spark, folder):
-    stored = AppendTable(spark, folder, partition_by="shelf")
+    stored = AppendTable(spark, folder, partition_by="shelf", indexed=["key"])
     for rows in ([], [(1, "a", "x"), (5, "b", "x")], [(5, "a", "again"), (3, "a", "y")], [(3, "a", "y")]):
-        stored.append_new(frame(spark, SCHEMA, rows), "key")
+        stored.append_new(frame(spark, SCHEMA, rows))
     assert sorted(stored.read().collect()) == [(1, "a", "x"), (3, "a", "y"), (5, "b", "x")]
     assert spark.read.parquet(folder).count() == 3
 
 
+def test_a_batch_with_an_old_redelivery_reads_as_few_files_from_any_history(spark, folder):
+    stored, batch, files = AppendTable(spark, folder, indexed=["id"]), frame(spark, "id long", [(150,), (10**6,)]), []
+    for load in range(13):
+        late_booking = spark.range(-load - 1, -load, numPartitions=1)
+        stored.append(spark.range(100 * load, 100 * load + 100).union(late_booking).coalesce(1))
+        files.append(len(AppendTable(spark, folder, indexed=["id"]).unseen(batch).inputFiles()))
+    assert files == [0, *[1] * 12] and stored.unseen(batch).collect() == [(10**6,)]
+    assert stored.unseen(spark.range(-20, 1310)).count() == 7 + 10
+
+
+@given(st.lists(st.tuples(st.integers(0, 2000), st.integers(0, 5))))
+def test_merged_ranges_are_few_and_cover_every_key(spans):
+    merged = merge_ranges((low, low + width) for low, width in spans)
+    assert len(merged) <= 32
+    assert all(any(bottom <= low and low + width <= top for bottom, top in merged) for low, width in spans)
+
+
+def test_a_change_costs_its_own_rows_and_compaction_keeps_later_versions(spark, folder):
+    stored = VersionedTable(spark, folder, ["key"], F.col("shelf"))
+    stored.replace(frame(spark, SCHEMA, [(key, "abcd"[key % 4], "old") for key in range(1000)]))
+    stored.upsert(frame(spark, SCHEMA, [(key, "abcd"[key], "new") for key in range(4)]), version=10)
+    stored.upsert(frame(spark, SCHEMA, [(0, "b", "moved"), (1, "b", None)]), F.isnull("value"), version=20)
+    assert [rows_written(f"{folder}/commit-{n}") for n in range(3)] == [1000, 4, 2]
+    as_of_10, latest = contents(stored.read(as_of=10)), contents(stored.read())
+
+    stored.compact(before=20)
+    assert stored.vacuum() == [] and rows_written(folder) == 1002
+    assert (stored.versions, contents(stored.read(as_of=0)), contents(stored.read())) == ([0, 20], as_of_10, latest)
+    changed = contents(stored.history().where("key < 2"))
+    assert changed == {(0, "a", "new", 0, 20), (0, "b", "moved", 20, None), (1, "b", "new", 0, 20)}
+    compacted = file_times(folder)
+    stored.compact(before=20)
+    assert file_times(folder) == compacted
+
+
+def test_layers_that_another_run_wrote_are_listed_but_never_removed(spark, folder, monkeypatch):
+    stored = VersionedTable(spark, folder, ["key"], F.col("shelf"))
+    for value in "xy":
+        stored.upsert(frame(spark, SCHEMA, [(1, "a", value)]))
+    monkeypatch.setattr(versioned_table, "_written_here", {})
+    stored.compact()
+    assert [rows_written(obsolete) for obsolete in stored.vacuum()] == [1, 1]
+
+
+def test_frequent_changes_are_folded_and_keep_their_deletions(spark, folder):
+    stored = VersionedTable(spark, folder, ["key"], F.col("shelf"))
+    for step in range(17):
+        stored.upsert(frame(spark, SCHEMA, [(step, "a", "x"), (step - 6, "a", None)]), F.isnull("value"))
+        stored.fold_recent()
+    assert len(stored.versions) == 3 and contents(stored.read()) == {(key, "a", "x") for key in range(11, 17)}
+
+
 def test_upsert_rewrites_only_what_it_touches(spark, folder):
     def reopened():
         return VersionedTable(spark, folder, ["key"], F.col("shelf"))
@@ -86,8 +147,7 @@ def test_upsert_rewrites_only_what_it_touches(spark, folder):
 
     expected = {(1, "a", "x"), (4, "d", "x"), (None, "e", "moved"), (5, "e", "new")}
     assert contents(reopened().read()) == expected
-    current = sorted(path.removeprefix(folder) for path in reopened().folders())
-    assert current == ["/v1/part=a", "/v1/part=d", "/v2/part=e"]
+    assert rows_written(f"{folder}/commit-1") == 3
     assert first_version.items() <= file_times(folder).items()
 
 

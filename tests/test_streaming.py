@@ -1,34 +1,18 @@
 """Streams give their batch result whatever the batch boundaries, and after a replayed batch."""
 
 from functools import partial
-from pathlib import Path
 
 import pytest
 
 from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.rows import at, column, frame, keyed
+from tests.support.streams import stumbling
 from tillwatch.queries.inputs import table
 from tillwatch.schema import ANALYST_REVIEWS, PAYMENT_FEED, SCORE_LOG
 from tillwatch.streaming import admission, alerts, feedback, landing, monitor, velocity, watchlist
 from tillwatch.streaming.feeds import Recording, read_arrivals, replay
 
 
-def stumbling(job, checkpoint):
-    """The job, which loses the commit of its second batch and so must run that batch again."""
-
-    def run(*feeds):
-        stream = job(*feeds)
-        stream.awaitTermination()
-        commits = Path(checkpoint, "commits")
-        if sorted(path.name for path in commits.glob("[0-9]*")) != ["0", "1"]:
-            return stream
-        for name in ("1", ".1.crc"):
-            (commits / name).unlink()
-        return job(*feeds)
-
-    return run
-
-
 def deliver(spark, inbox, schema, rows):
     frame(spark, schema, rows).write.parquet(inbox, mode="append")
     return read_arrivals(spark, inbox, schema)
@@ -58,7 +42,7 @@ def test_velocity_survives_a_replayed_batch(spark, feed, awkward_dir, folder):
     replay([feed], stumbling(job, f"{folder}/checkpoint"), f"{folder}/inbox", deliveries=5)
     assert_same_rows(velocity.close_velocity(spark, folder), stated_rows("stream_velocity", awkward_dir))
     untimely = feed.rows.groupBy(admission.timing().alias("timing")).count().where("timing != 'on_time'")
-    assert dict(admission.Admissions(spark, folder).set_aside_counts().collect()) == dict(untimely.collect())
+    assert admission.Admissions(spark, folder).set_aside_counts() == dict(untimely.collect())
 
 
 def test_velocity_waits_until_a_row_is_final(spark, folder):
@@ -70,7 +54,7 @@ def test_velocity_waits_until_a_row_is_final(spark, folder):
     assert settled_after(message(1, 0), message(2, 60)) == []
     assert settled_after(message(3, 0, delay=60), message(4, 61)) == [1, 1]
     assert settled_after(message(5, 0)) == [1, 1]
-    assert admission.Admissions(spark, folder).set_aside_counts().collect() == [("out_of_order", 1)]
+    assert admission.Admissions(spark, folder).set_aside_counts() == {"out_of_order": 1}
 
 
 def test_old_batches_are_never_read_again(spark, folder):
@@ -82,6 +66,23 @@ def test_old_batches_are_never_read_again(spark, folder):
     assert column(velocity.close_velocity(spark, folder), "email_txn_last_1h") == [0, 0, 0, 1]
 
 
+@pytest.mark.parametrize("batches", [[[0, 1, 2, 3]], [[0], [1], [2], [3]]], ids=["one batch", "four batches"])
+def test_an_id_repeated_after_weeks_still_counts_once(spark, folder, batches):
+    day = 24 * 60
+    last_day = [message(number, 42 * day) for number in (1, *range(10, 20))]
+    days = [[message(1, 0)], [message(2, 40 * day)], [message(3, 41 * day)], last_day]
+    for batch in batches:
+        arrivals = deliver(spark, f"{folder}/inbox", PAYMENT_FEED, [sent for n in batch for sent in days[n]])
+        velocity.track_velocity(arrivals, folder).awaitTermination()
+    alerts.raise_alerts(spark, folder).awaitTermination()
+    assert sorted(keyed(velocity.close_velocity(spark, folder))) == [1, 2, 3, *range(10, 20)]
+    assert alerts.close_alerts(spark, folder).isEmpty()
+
+    for restart in (partial(velocity.track_velocity, arrivals), partial(alerts.raise_alerts, spark)):
+        with pytest.raises(RuntimeError, match="was closed"):
+            restart(folder)
+
+
 def test_alerts_survive_a_replayed_batch(spark, feed, awkward_dir, folder):
     raise_alerts = stumbling(partial(alerts.raise_alerts, spark, folder), f"{folder}/alert_checkpoint")
 
@@ -143,4 +144,9 @@ def test_feedback_waits_for_the_slower_stream_and_then_forgets(spark, folder):
     run([], [(1, 14), (1, 14), (2, 15), (9, 90)])
     held = run([(number, 0) for number in range(100)] + [(200, 100)], [(9, 95)])
     assert feedback.feedback_pairs(spark, folder).select("payment_id", "agrees").collect() == [(1, True)]
-    assert held < 10
+    assert held < 10 and feedback.late_counts(spark, folder) == {}
+
+    run([(300, 50), (301, 99)], [(200, 91), (301, 100)])
+    assert sorted(keyed(feedback.feedback_pairs(spark, folder))) == [1, 301]
+    late = keyed(feedback.late_rows(spark, folder))
+    assert {number: row["outcome"] for number, row in late.items()} == {300: "late_prediction", 200: "late_review"}

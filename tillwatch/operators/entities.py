@@ -32,7 +32,7 @@ def profile_entities(payments: DataFrame) -> DataFrame:
 
 
 def merge_profiles(known: DataFrame, new: DataFrame) -> DataFrame:
-    """The profiles of two disjoint sets of payments taken together."""
+    """The ``new`` entities' profiles, taken together with what is ``known`` from other payments."""
     merges = {
         "payments": _add,
         "frauds": _add,
@@ -42,7 +42,7 @@ def merge_profiles(known: DataFrame, new: DataFrame) -> DataFrame:
     }
     new = new.withColumnsRenamed({name: f"new_{name}" for name in merges})
     merged = [merge(F.col(name), F.col(f"new_{name}")).alias(name) for name, merge in merges.items()]
-    return join_null_safe(known, new, ENTITY, "full").select(*ENTITY, *merged)
+    return join_null_safe(new, known, ENTITY, "left").select(*ENTITY, *merged)
 
 
 def describe_profiles(profiles: DataFrame) -> DataFrame:

@@ -25,12 +25,15 @@ def profile_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def merge_month(payments: DataFrame, month: date, path: str) -> None:
-    """Merge one month's payments into the profiles, in any order of months but only once each."""
+    """Merge one month's payments into the profiles, in any order of months but only once each.
+
+    Only the profiles of the month's entities are written.
+    """
     table = profile_table(payments.sparkSession, path)
     label = month.isoformat()[:7]
     if label not in table.labels:
         new = profile_entities(in_month(payments, month))
-        table.replace(merge_profiles(table.read(), new) if table.version else new, label)
+        table.upsert(merge_profiles(table.read(), new) if table.exists else new, label=label)
 
 
 def merge_all_months(payments: DataFrame, path: str) -> DataFrame:
@@ -38,7 +41,7 @@ def merge_all_months(payments: DataFrame, path: str) -> DataFrame:
     for month in months_of(payments):
         merge_month(payments, month, path)
     table = profile_table(payments.sparkSession, path)
-    return describe_profiles(table.read() if table.version else profile_entities(payments))
+    return describe_profiles(table.read() if table.exists else profile_entities(payments))
 
 
 def store_merchant_reach(payments: DataFrame, output: str) -> DataFrame:

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.features.tables import ADVANCED, FeatureSet, build_features
-from tillwatch.operators.payments import chronological, drop_identifiers
-from tillwatch.schema import PAYMENTS
-from tillwatch.sources.files import read_parquet, read_rows, write_parquet
+from tillwatch.operators.payments import chronological, drop_identifiers, require_dated
+from tillwatch.schema import ID, LABEL, PAYMENTS, TIME
+from tillwatch.sources.exports import ExportLayout, read_export
+from tillwatch.sources.files import read_parquet, write_parquet
+from tillwatch.sources.scratch import Workspace
 
 
-def read_payments(spark: SparkSession, path: str, once: bool = False) -> DataFrame:
-    """The raw payment export, from Parquet or headed CSV."""
-    return read_rows(spark, path, PAYMENTS, "raw payments", once)
+def read_payments(
+    spark: SparkSession, path: str, layout: ExportLayout = ExportLayout(), once: bool = False
+) -> DataFrame:
+    """The raw payment export, from Parquet or headed CSV. It must have the id, the time and the label."""
+    optional = set(PAYMENTS.names) - {ID, TIME, LABEL}
+    return read_export(spark, path, PAYMENTS, "raw payments", layout, optional, once)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -19,10 +24,16 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_features(
-    spark: SparkSession, payments_path: str, output: str, feature_set: FeatureSet = ADVANCED
+    spark: SparkSession,
+    payments_path: str,
+    output: str,
+    feature_set: FeatureSet = ADVANCED,
+    layout: ExportLayout = ExportLayout(),
 ) -> DataFrame:
-    """Build a feature table from the raw payments and store it as Parquet."""
-    return write_parquet(build_features(read_payments(spark, payments_path), feature_set), output)
+    """Build a feature table from the raw payments and store it as Parquet. Further columns pass through."""
+    payments = require_dated(read_payments(spark, payments_path, layout), payments_path)
+    with Workspace() as work:
+        return write_parquet(build_features(payments, feature_set, work.store), output)
 
 
 def export_payments(payments: DataFrame, output: str) -> DataFrame:

@@ -38,7 +38,7 @@ def repair_history(payments: DataFrame, reviews: DataFrame, path: str) -> DataFr
     """Update the table for all reviews so far, and return the rows whose counts were stale.
 
     A corrected label moves the counts of the entity's later payments by one. These shifts are
-    summed from the earliest correction on; older months are neither windowed nor rewritten.
+    summed from the earliest correction on; older months are not windowed, and only stale rows written.
     """
     table = history_table(payments.sparkSession, path)
     correction = F.col("correction")

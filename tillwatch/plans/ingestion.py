@@ -2,15 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import month_text
+from tillwatch.functions.times import Moment, month_text, utc_date, utc_datetime
 from tillwatch.operators.deliveries import accepted, latest_versions, parse_lines, rejected
 from tillwatch.operators.payments import dated
-from tillwatch.schema import ID, PAYMENTS, TIME
+from tillwatch.schema import DEFAULT_CUTOFF, ID, PAYMENTS, TIME
 from tillwatch.session import concurrently
 from tillwatch.sources.append_table import AppendTable
+from tillwatch.sources.filesystem import require
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.versioned_table import VersionedTable
 
@@ -26,11 +27,11 @@ def ingest_lines(lines: DataFrame, output: str) -> Ingested:
     """Add the lines not seen before to the ``accepted`` table or to the ``quarantine``."""
     spark = lines.sparkSession
     parsed = materialize(parse_lines(lines))
-    good, bad = AppendTable(spark, f"{output}/accepted"), AppendTable(spark, f"{output}/quarantine")
+    good, bad = (AppendTable(spark, f"{output}/{name}", indexed=["line_id"]) for name in Ingested._fields)
     concurrently(
         spark,
-        lambda: good.append_new(accepted(parsed).select("line_id", *PAYMENTS.names), "line_id"),
-        lambda: bad.append_new(rejected(parsed), "line_id"),
+        lambda: good.append_new(accepted(parsed).select("line_id", *PAYMENTS.names)),
+        lambda: bad.append_new(rejected(parsed)),
     )
     return Ingested(good.read(), bad.read())
 
@@ -41,22 +42,22 @@ def payment_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def start_payment_table(payments: DataFrame, path: str) -> None:
-    """Store the dated payments as the table's first version, unless it already exists."""
+    """Store the dated payments as the table's version 0, unless it already exists."""
     table = payment_table(payments.sparkSession, path)
-    if not table.version:
+    if not table.exists:
         provenance = {
             "origin": F.lit("kept"),
             "line_id": F.lit(None).cast("bigint"),
             "delivered_at": F.lit(None).cast("timestamp_ltz"),
         }
-        table.replace(dated(payments).withColumns(provenance))
+        table.replace(dated(payments.select(*PAYMENTS.names)).withColumns(provenance))
 
 
 def merge_deliveries(lines: DataFrame, path: str) -> DataFrame:
-    """Replace or insert each delivered payment, rewriting only the months that this touches.
+    """Replace or insert each delivered payment, writing only those rows.
 
     A line counts only if it is later than the one that the stored row came from, so deliveries
-    may be merged twice or in any order.
+    may be merged twice or in any order. The version is the month of the last delivery, as YYYYMM.
     """
     table = payment_table(lines.sparkSession, path)
     delivery = F.struct("delivered_at", "line_id")
@@ -67,6 +68,28 @@ def merge_deliveries(lines: DataFrame, path: str) -> DataFrame:
         .join(stored, ID, "left")
         .where(F.isnull("origin") | (delivery > F.col("stored_delivery")))
         .withColumn("origin", F.when(was_there, "replaced").otherwise("inserted"))
-        .drop("stored_delivery")
+        .drop("stored_delivery"),
+        version=lines.agg(F.max(_delivery_month())).first()[0],
     )
     return table.read().drop("delivered_at")
+
+
+def merge_monthly(lines: DataFrame, path: str) -> None:
+    """Merge the deliveries a month at a time, oldest first, so that each month gets a version."""
+    for (month,) in sorted(lines.select(_delivery_month()).distinct().collect()):
+        merge_deliveries(lines.where(_delivery_month() == month), path)
+
+
+def compact_payments(spark: SparkSession, path: str, before: Moment = DEFAULT_CUTOFF) -> list[str]:
+    """Fold the versions of the months before a date into version 0, and free what that makes obsolete.
+
+    Folders that an earlier run wrote are never removed. They are returned, for their owner to remove.
+    """
+    table, first_kept = payment_table(spark, require(spark, path, "payment table")), utc_datetime(before)
+    table.compact(before=100 * first_kept.year + first_kept.month)
+    return table.vacuum()
+
+
+def _delivery_month() -> Column:
+    day = utc_date("delivered_at")
+    return F.coalesce(100 * F.year(day) + F.month(day), F.lit(0))

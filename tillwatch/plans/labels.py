@@ -1,6 +1,6 @@
 """Merging analyst verdicts into the stored payment labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import month_text
@@ -13,6 +13,11 @@ from tillwatch.sources.append_table import AppendTable
 from tillwatch.sources.versioned_table import VersionedTable
 
 
+def label_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The stored labels, divided by the month of the payment."""
+    return VersionedTable(spark, f"{output}/labels", key=[ID], part=F.col("payment_month"))
+
+
 def merge_labels(payments: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
     """Bring the ``labels`` table up to date with the payments and reviews, and return it.
 
@@ -20,7 +25,7 @@ def merge_labels(payments: DataFrame, reviews: DataFrame, output: str) -> DataFr
     or in any order. Reviews of unknown payments are set aside in ``unknown_reviews``.
     """
     spark = payments.sparkSession
-    table = VersionedTable(spark, f"{output}/labels", key=[ID], part=F.col("payment_month"))
+    table = label_table(spark, output)
     concurrently(
         spark,
         lambda: table.upsert(_changed_labels(payments, reviews, table)),
@@ -34,7 +39,7 @@ def _changed_labels(payments: DataFrame, reviews: DataFrame, table: VersionedTab
     offered = latest_verdicts(reviews).select(ID, ranked_verdict().alias("winner"))
     rows = payments.select(ID, month.alias("payment_month"), LABEL).join(offered, ID, "left")
 
-    if table.version:
+    if table.exists:
         standing = F.when(F.col("review_id").isNotNull(), ranked_verdict()).alias("standing")
         stored = table.read().withColumnRenamed("merged_label", FOUND_FRAUD)
         same = F.equal_null("winner", "standing") & F.equal_null(LABEL, "original_label")
@@ -59,4 +64,4 @@ def _changed_labels(payments: DataFrame, reviews: DataFrame, table: VersionedTab
 def _set_aside_unknown(payments: DataFrame, reviews: DataFrame, path: str) -> None:
     known = {ID: payments.select(ID, F.lit(True).alias("known"))}
     unknown = look_up(reviews.distinct(), known, ["review_id"]).where(F.isnull("known"))
-    AppendTable(reviews.sparkSession, path).append_new(unknown.drop("known"), "review_id")
+    AppendTable(reviews.sparkSession, path, indexed=["review_id"]).append_new(unknown.drop("known"))

@@ -16,7 +16,8 @@ from tillwatch.operators.decisions import (
 from tillwatch.schema import DECISION, ID, SCORE, SCORE_LOG, TIME
 from tillwatch.session import concurrently
 from tillwatch.sources.append_table import AppendTable
-from tillwatch.sources.files import read_rows, write_csv
+from tillwatch.sources.exports import read_export
+from tillwatch.sources.files import write_csv
 from tillwatch.sources.filesystem import publishing
 from tillwatch.sources.reports import JobResult, records, write_report
 
@@ -34,12 +35,12 @@ _OPTIMIZED_SCHEMA = StructType(
 
 def read_predictions(spark: SparkSession, path: str, once: bool = False) -> DataFrame:
     """Scores with their labels and decisions, from Parquet or headed CSV."""
-    return read_rows(spark, path, SCORE_LOG, "predictions", once).select(*SCORE_LOG.names)
+    return read_export(spark, path, SCORE_LOG, "predictions", once=once).select(*SCORE_LOG.names)
 
 
 def read_optimized_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The predictions that ``optimize_precision`` stored."""
-    return read_rows(spark, path, _OPTIMIZED_SCHEMA, "optimized predictions", once=True)
+    return read_export(spark, path, _OPTIMIZED_SCHEMA, "optimized predictions", once=True)
 
 
 def optimize_precision(
@@ -80,8 +81,8 @@ def report_business_impact(
     spark: SparkSession, baseline_path: str, optimized_path: str, costs: Costs = Costs()
 ) -> DataFrame:
     """Value the baseline and the optimized decisions, matched by payment id."""
-    optimized = read_optimized_predictions(spark, optimized_path).select(ID, OPTIMIZED)
-    both = read_predictions(spark, baseline_path, once=True).join(optimized, ID)
+    optimized = read_optimized_predictions(spark, optimized_path)
+    both = read_predictions(spark, baseline_path, once=True).join(optimized.select(ID, OPTIMIZED), ID)
     return business_impact(both, DECISION, OPTIMIZED, costs)
 
 
@@ -90,6 +91,6 @@ def route_payments(scores: DataFrame, output: str, routing: Routing = Routing())
 
     The log is divided by decision, so reading the review queue touches no other file.
     """
-    log = AppendTable(scores.sparkSession, output, partition_by="decision")
-    log.append_new(scores.select(ID, TIME, SCORE, routing.decide().alias("decision")), ID)
+    log = AppendTable(scores.sparkSession, output, partition_by="decision", indexed=[ID])
+    log.append_new(scores.select(ID, TIME, SCORE, routing.decide().alias("decision")))
     return log.read()

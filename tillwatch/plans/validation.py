@@ -6,6 +6,7 @@ from tillwatch.functions.times import Moment
 from tillwatch.operators.validation import HoldoutLimits, validate_split
 from tillwatch.plans.feature_tables import read_payments
 from tillwatch.schema import DEFAULT_CUTOFF
+from tillwatch.sources.exports import ExportLayout
 from tillwatch.sources.filesystem import publishing
 from tillwatch.sources.reports import records, write_report
 
@@ -15,9 +16,10 @@ def validate_out_of_time(
     payments_path: str,
     cutoff: Moment = DEFAULT_CUTOFF,
     limits: HoldoutLimits = HoldoutLimits(),
+    layout: ExportLayout = ExportLayout(),
 ) -> DataFrame:
     """One row on the split of the raw payments. A failed check is reported in it, not raised."""
-    return validate_split(read_payments(spark, payments_path, once=True), cutoff, limits)
+    return validate_split(read_payments(spark, payments_path, layout, once=True), cutoff, limits)
 
 
 def store_validation(
@@ -26,8 +28,9 @@ def store_validation(
     output: str,
     cutoff: Moment = DEFAULT_CUTOFF,
     limits: HoldoutLimits = HoldoutLimits(),
+    layout: ExportLayout = ExportLayout(),
 ) -> None:
     """Store that row as a report."""
     with publishing(spark, output) as folder:
-        (report,) = records(validate_out_of_time(spark, payments_path, cutoff, limits))
+        (report,) = records(validate_out_of_time(spark, payments_path, cutoff, limits, layout))
         write_report(spark, folder, report)

@@ -1,77 +1,107 @@
 """A Parquet table that only grows, one complete load at a time."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.filesystem import children, exists, publishing, read_json, write_json
+from tillwatch.sources.filesystem import count_numbered, publishing, read_json, write_json
+from tillwatch.sources.key_ranges import Ranges, key_ranges, merge_ranges, overlap, within
 
-_LOAD = "load="
 _DESCRIPTION = "_load.json"
 
 
 class AppendTable:
-    """Loads lie in ``load=<number>`` folders, which any Parquet reader sees as one table."""
+    """Loads lie in the folders ``load=0``, ``load=1``, ..., which any Parquet reader sees as one table.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    Each load notes the ranges of its ``indexed`` integer columns, and those of a run of 1, 2, 4, ...
+    loads that ends with it. So the loads that may hold some keys are found from a few small files,
+    without listing the table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, indexed: Sequence[str] = ()
+    ):
         self._spark = spark
         self._partition_by = partition_by
+        self._indexed = indexed
         self.path = path
-
-    def last_load(self) -> int | None:
-        """The highest number of a finished load."""
-        folders = children(self._spark, self.path, _LOAD)
-        return max((int(folder.removeprefix(_LOAD)) for folder in folders), default=None)
-
-    def has_load(self, load: int) -> bool:
-        """Whether that load was finished."""
-        return exists(self._spark, self._folder(load))
+        self.loads = count_numbered(spark, f"{path}/load=")
 
     def last_note(self) -> Any:
-        """What the writer noted with the last load."""
-        return self._description()["note"]
+        """What the writer noted with the last load; None without one."""
+        return self._description(self.loads - 1)["note"] if self.loads else None
 
     def read(self, loads: Collection[int] | None = None) -> DataFrame:
         """The rows of all loads, or of the given ones."""
-        schema = StructType.fromJson(self._description()["schema"])
+        if not self.loads:
+            raise FileNotFoundError(f"nothing has been stored at {self.path}")
+        schema = StructType.fromJson(self._description(self.loads - 1)["schema"])
         paths = [self.path] if loads is None else map(self._folder, loads)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def append(self, rows: DataFrame, load: int, note: Any = None) -> None:
-        """Add the rows as a load; the note is stored in the same step."""
-        with publishing(self._spark, self._folder(load)) as folder:
+    def read_near(self, rows: DataFrame, key: str, reach_back: int = 0) -> DataFrame:
+        """At least the stored rows whose indexed key equals one of the rows', or lies that far before it."""
+        runs = self._runs()
+        highest = max((high for run in runs for _, high in run["ranges"][key]), default=0)
+        wanted = merge_ranges((low - reach_back, high) for low, high in key_ranges(rows, key, highest))
+        return self.read(list(self._loads_with(runs, key, wanted))).where(within(key, wanted))
+
+    def unseen(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """The rows whose key, the first indexed column, is not stored.
+
+        ``keys_from`` may name a table with the same keys that is cheaper to scan.
+        """
+        if not self.loads:
+            return rows
+        key = self._indexed[0]
+        return rows.join(self.read_near(rows if keys_from is None else keys_from, key), key, "left_anti")
+
+    def append(self, rows: DataFrame, note: Any = None) -> None:
+        """Add the rows as the next load; the note is stored in the same step."""
+        with publishing(self._spark, self._folder(self.loads)) as folder:
             rows.write.parquet(folder, mode="append", partitionBy=self._partition_by)
-            description = {"schema": rows.schema.jsonValue(), "note": note}
+            runs, own = self._runs(), {}
+            for key in self._indexed:
+                highest = max((high for run in runs for _, high in run["ranges"][key]), default=0)
+                own[key] = key_ranges(self._spark.read.schema(rows.schema).parquet(folder), key, highest)
+
+            run, earlier = {"last": self.loads, "loads": 1, "ranges": own}, []
+            while runs and runs[-1]["loads"] == run["loads"]:
+                earlier.append(runs.pop())
+                both = {key: merge_ranges([*run["ranges"][key], *earlier[-1]["ranges"][key]]) for key in own}
+                run = {"last": self.loads, "loads": 2 * run["loads"], "ranges": both}
+            index = {"ranges": own, "earlier_in_run": earlier, "runs": [*runs, run]}
+            description = {"schema": rows.schema.jsonValue(), "note": note, **index}
             write_json(self._spark, f"{folder}/{_DESCRIPTION}", description)
+        self.loads += 1
 
-    def append_new(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose key is not stored yet, so that a rerun adds no copies."""
-        last = self.last_load()
-        if last is None:
-            self.append(rows, 1)
-        else:
-            self.append(not_among(rows, self.read(), key), last + 1)
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the ``unseen`` rows, so that a rerun adds no copies."""
+        self.append(self.unseen(rows))
 
-    def _description(self) -> dict:
-        last = self.last_load()
-        if last is None:
-            raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        return read_json(self._spark, f"{self._folder(last)}/{_DESCRIPTION}")
+    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch once. A replayed one is still computed, or its state would not be saved."""
+        if batch_id < self.loads:
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.append(batch)
 
-    def _folder(self, load: int) -> str:
-        return f"{self.path}/{_LOAD}{load}"
+    def _loads_with(self, runs: list[dict], key: str, wanted: Ranges) -> Iterator[int]:
+        for run in runs:
+            if overlap(run["ranges"][key], wanted):
+                description = self._description(run["last"])
+                if overlap(description["ranges"][key], wanted):
+                    yield run["last"]
+                yield from self._loads_with(description["earlier_in_run"], key, wanted)
 
+    def _runs(self) -> list[dict]:
+        return self._description(self.loads - 1)["runs"] if self.loads else []
 
-def not_among(rows: DataFrame, stored: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
-    """The rows whose key is not stored.
+    def _description(self, load: int) -> dict:
+        return read_json(self._spark, f"{self._folder(load)}/{_DESCRIPTION}")
 
-    Only the stored keys within the range of the new ones are read. Ids are issued in booking
-    order, so Parquet's statistics rule out most of a large table. The range is taken from
-    ``keys_from``, if that has the same keys and is cheaper to scan.
-    """
-    lowest, highest = (rows if keys_from is None else keys_from).agg(F.min(key), F.max(key)).first()
-    return rows.join(stored.where(F.col(key).between(lowest, highest)), key, "left_anti")
+    def _folder(self, load: int) -> str:
+        return f"{self.path}/load={load}"

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.filesystem import first_data_file, publishing, require
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.filesystem import publishing, require
 
 # Headed CSV with doubled quotes, untrimmed text and UTC times.
 _CSV_DIALECT = {
@@ -33,14 +32,15 @@ def read_csv(
     what: str = "CSV input",
     line_breaks: bool = False,
 ) -> DataFrame:
-    """Headed CSV. A header or a value that contradicts the schema is an error.
+    """Headed CSV. A header, a record or a value that contradicts the schema is an error.
 
     An empty field is null, and a quoted one is empty text.
 
     Without a schema the types are inferred, at the cost of a second pass. Allowing ``line_breaks``
     inside quoted fields means that each file is read by one task.
     """
-    return spark.read.options(**_CSV_DIALECT).csv(
+    # Spark notices a record with too few or too many fields only if it parses all of them.
+    return spark.read.options(**_CSV_DIALECT, columnPruning=False).csv(
         require(spark, path, what),
         schema=schema,
         inferSchema=schema is None,
@@ -51,18 +51,9 @@ def read_csv(
     )
 
 
-def read_rows(
-    spark: SparkSession, path: str, csv_schema: StructType, what: str, once: bool = False
-) -> DataFrame:
-    """Whichever lies at the path: headed CSV of the given schema, or a Parquet table.
-
-    Most jobs scan a few columns several times, so CSV is parsed into a temporary table first,
-    unless the caller will read it only ``once``.
-    """
-    if ".csv" not in (first_data_file(spark, path) or "").lower():
-        return read_parquet(spark, path, what=what)
-    rows = read_csv(spark, path, csv_schema, what)
-    return rows if once else materialize(rows)
+def csv_header(spark: SparkSession, path: str, line_breaks: bool = False) -> list[str]:
+    """The column names of headed CSV."""
+    return spark.read.options(**_CSV_DIALECT).csv(path, multiLine=line_breaks).columns
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -72,6 +63,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, extension: str = "csv") -> None:
     """Write headed CSV with nulls as empty fields; numbers and times keep their full precision."""
-    rows.write.options(**_CSV_DIALECT).csv(path, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer = rows.write.options(**_CSV_DIALECT, extension=extension)
+    writer.csv(path, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -1,14 +1,15 @@
 """Folders and small files on any file system that Spark can reach.
 
-No result is ever overwritten or deleted. Results are written under a hidden name and then renamed,
+No result is ever overwritten. Results are written under a hidden name and then renamed,
 so a folder is either complete or absent. That takes a file system whose folder rename is atomic,
 as Spark's own streaming checkpoints do.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,15 +38,24 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one visible file at or below the path."""
+def count_numbered(spark: SparkSession, prefix: str) -> int:
+    """How many of the paths ``<prefix>0``, ``<prefix>1``, ... exist, found without listing them."""
+    limit = 1
+    while exists(spark, f"{prefix}{limit - 1}"):
+        limit *= 2
+    return bisect_left(range(limit - 1), True, limit // 2, key=lambda n: not exists(spark, f"{prefix}{n}"))
+
+
+def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes | None:
+    """The first bytes of one visible file at or below the path; None if there is no such file."""
     system, location = _locate(spark, path)
     for match in system.globStatus(location) or ():
         files = system.listFiles(match.getPath(), True)
         while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            found = files.next()
+            if found.getLen() and not found.getPath().getName().startswith(("_", ".")):
+                with closing(system.open(found.getPath())) as stream:
+                    return bytes(stream.readNBytes(count))
     return None
 
 
@@ -90,21 +100,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder. It goes when the application exits, if not discarded before."""
+class OwnFolder:
+    """A folder that this process has just made under a unique name, and so may remove."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
 
     def discard(self) -> None:
-        """Remove the folder that this object made."""
+        """Remove the folder."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
 
+class TemporaryFolder(OwnFolder):
+    """A new, uniquely named folder. It goes when the application exits, if not discarded before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

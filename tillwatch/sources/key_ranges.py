@@ -1,0 +1,44 @@
+"""A few closed ranges that cover any set of integer keys, so that scans can skip the rest."""
+
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Ranges = list[tuple[int, int]]
+
+_MAX_RANGES = 32
+_BINS_PER_DOUBLING = 16
+
+
+def key_ranges(rows: DataFrame, key: str, pivot: int = 0) -> Ranges:
+    """Ranges that hold all non-null keys. They are tightest near the ``pivot``."""
+    distance = F.col(key).cast("double") - pivot
+    bins = F.signum(distance) * F.floor(_BINS_PER_DOUBLING * F.log2(1 + F.abs(distance)))
+    found = rows.where(F.isnotnull(key)).groupBy(bins).agg(F.min(key), F.max(key)).collect()
+    return merge_ranges((low, high) for _, low, high in found)
+
+
+def merge_ranges(ranges: Iterable[Sequence[int]]) -> Ranges:
+    """A bounded number of ranges that cover the given ones. The widest gaps stay open."""
+    merged: Ranges = []
+    for low, high in sorted(map(tuple, ranges)):
+        if merged and low <= merged[-1][1] + 1:
+            merged[-1] = merged[-1][0], max(high, merged[-1][1])
+        else:
+            merged.append((low, high))
+    by_gap = sorted(range(1, len(merged)), key=lambda n: merged[n - 1][1] - merged[n][0])
+    cuts = sorted(by_gap[: _MAX_RANGES - 1])
+    return [(merged[a][0], merged[b - 1][1]) for a, b in zip([0, *cuts], [*cuts, len(merged)]) if b]
+
+
+def overlap(first: Iterable[Sequence[int]], second: Sequence[Sequence[int]]) -> bool:
+    """Whether some key could lie in both."""
+    return any(low <= top and bottom <= high for low, high in first for bottom, top in second)
+
+
+def within(key: str, ranges: Ranges) -> Column:
+    """A filter for the ranges that a Parquet scan can use."""
+    return reduce(operator.or_, (F.col(key).between(low, high) for low, high in ranges), F.lit(False))

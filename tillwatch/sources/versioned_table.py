@@ -1,24 +1,38 @@
-"""A keyed Parquet table that can be updated without ever being unreadable."""
+"""A keyed Parquet table that is changed by adding files, and so is never unreadable."""
 
+import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import join_null_safe
-from tillwatch.sources.filesystem import children, publishing, read_json, write_json
+from tillwatch.operators.joins import join_null_safe, stack
+from tillwatch.sources.filesystem import (
+    OwnFolder,
+    children,
+    count_numbered,
+    exists,
+    publishing,
+    read_json,
+    write_json,
+)
 from tillwatch.sources.scratch import temporarily
 
-_PART = "part"
+_PART, _DELETED, _LAYER = "part", "_deleted", "_layer"
 _MANIFEST = "_manifest.json"
+_LAYERS_PER_FOLD = 8
+
+# The layers that this process wrote, by their unique names. No others are ever removed.
+_written_here: dict[str, OwnFolder] = {}
 
 
 class VersionedTable:
-    """Rows are divided into parts by the ``part`` expression: short, non-null text of few values.
+    """A first layer of rows, and a layer with the changed rows and delete marks of each later change.
 
-    A change writes only the parts that it touches, into a new version folder whose manifest says
-    which version holds each current part. Earlier versions stay as they are, so a stopped change
-    leaves no trace, and of two simultaneous changes the second fails.
+    Reading takes each key from its newest layer. A change becomes visible in one step, together
+    with a manifest of the current layers; a stopped change leaves no trace, and of two simultaneous
+    ones the second fails. Layers are divided by ``part``: short, non-null text of few values.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], part: Column):
@@ -26,57 +40,137 @@ class VersionedTable:
         self._key = list(key)
         self._part = part.cast("string")
         self.path = path
-        self.version = max((int(name[1:]) for name in children(spark, path, "v")), default=0)
-        self._manifest = {"parts": {}, "labels": []}
-        if self.version:
-            self._manifest = read_json(spark, f"{path}/v{self.version}/{_MANIFEST}")
+        self._commits = count_numbered(spark, f"{path}/commit-")
+        self._manifest = {"layers": [], "labels": [], "obsolete": []}
+        if self._commits:
+            self._manifest = read_json(spark, f"{path}/commit-{self._commits - 1}/{_MANIFEST}")
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return self._commits > 0
+
+    @property
+    def versions(self) -> list[int]:
+        """The numbers of the versions that can be read, oldest first."""
+        return sorted({layer["version"] for layer in self._layers})
 
     @property
     def labels(self) -> list[str]:
         """The labels of all changes so far; a label is stored in the same step as its rows."""
         return list(self._manifest["labels"])
 
-    def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows. All others are history and may be archived."""
-        return [
-            f"{self.path}/v{version}/{_PART}={part}"
-            for part, version in self._manifest["parts"].items()
-            if parts is None or part in parts
-        ]
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or of the given ones."""
-        if not self.version:
-            raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        schema = StructType.fromJson(self._manifest["schema"])
-        return self._spark.read.schema(schema).parquet(*self.folders(parts))
+    def read(self, parts: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows now, or as of a version. Name ``parts`` only if a key never changes its part."""
+        layers = [layer for layer in self._layers if as_of is None or layer["version"] <= as_of]
+        if not layers:
+            raise FileNotFoundError(f"no such version has been stored at {self.path}")
+        return self._resolve(layers, parts).where(~F.col(_DELETED)).drop(_DELETED)
+
+    def history(self) -> DataFrame:
+        """Each row of each kept ``version``, with the version that it was ``replaced_in``, if any."""
+        changes = self._newest(self._layers, [*self._key, "version"])
+        following = F.lead("version").over(Window.partitionBy(*self._key).orderBy("version"))
+        kept = changes.withColumn("replaced_in", following).where(~F.col(_DELETED))
+        return kept.select(*self._schema.names, "version", "replaced_in").drop(_DELETED)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make these rows the whole table."""
-        self._commit(rows, self._manifest["parts"], label)
-
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Replace or insert rows by key; those that meet ``delete_where`` only remove their key."""
-        if not self.version:
-            self.replace(rows if delete_where is None else rows.where(~delete_where))
-            return
-        with temporarily(rows) as changes:
-            keys = changes.select(*self._key)
-            added = changes if delete_where is None else changes.where(~delete_where)
-            displaced = join_null_safe(self.read(), keys, self._key, "left_semi")
-            parts = added.select(self._part).union(displaced.select(self._part)).distinct()
-            if touched := {part for (part,) in parts.collect()}:
-                kept = join_null_safe(self.read(touched), keys, self._key, "left_anti")
-                self._commit(kept.unionByName(added), touched)
-
-    def _commit(self, rows: DataFrame, replaced: Collection[str], label: str | None = None) -> None:
-        version = self.version + 1
-        with publishing(self._spark, f"{self.path}/v{version}") as folder:
-            rows.withColumn(_PART, self._part).write.parquet(folder, mode="append", partitionBy=_PART)
-            parts = {part: at for part, at in self._manifest["parts"].items() if part not in replaced}
-            for name in children(self._spark, folder, f"{_PART}="):
-                parts[name.partition("=")[2]] = version
-            labels = self.labels + ([label] if label else [])
-            manifest = {"parts": parts, "labels": labels, "schema": rows.schema.jsonValue()}
-            write_json(self._spark, f"{folder}/{_MANIFEST}", manifest)
-        self.version, self._manifest = version, manifest
+        """Make these rows the whole table, as version 0."""
+        self._commit(rows.withColumn(_DELETED, F.lit(False)), 0, slice(None), label)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        delete_where: Column | None = None,
+        version: int | None = None,
+        label: str | None = None,
+    ) -> None:
+        """Replace or insert rows by key; those that meet ``delete_where`` only remove their key.
+
+        Only these rows are written, and no stored row is read. They make the next version, or the
+        given one unless a higher one exists, which they then join.
+        """
+        marked = rows.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where)
+        if not self.exists:
+            return self._commit(marked, version or 0, slice(None), label)
+        latest, end = self.versions[-1], slice(len(self._layers), None)
+        with temporarily(marked.to(self._schema)) as changes:
+            if label or not changes.isEmpty():
+                self._commit(changes, latest + 1 if version is None else max(version, latest), end, label)
+
+    def compact(self, before: int | None = None) -> None:
+        """Fold all versions, or those below a number, into version 0. Later ones do not change."""
+        old = [layer for layer in self._layers if before is None or layer["version"] < before]
+        if len(old) > 1:
+            self._commit(self._resolve(old).where(~F.col(_DELETED)), 0, slice(len(old)))
+
+    def fold_recent(self) -> None:
+        """Keep the layers few in a table that changes often and needs no history.
+
+        Eight layers of as many changes each become one, so a row is rewritten ever more rarely.
+        What the previous fold left over is removed first, by when its readers are long done.
+        """
+        last = slice(-_LAYERS_PER_FOLD, None)
+        while len(self._layers) >= _LAYERS_PER_FOLD and len({n["changes"] for n in self._layers[last]}) == 1:
+            self.vacuum()
+            self._commit(self._resolve(self._layers[last]), self.versions[-1], last)
+
+    def vacuum(self) -> list[str]:
+        """Free the layers that no version needs, if this process wrote them. Returns the others' folders."""
+        for folder in self._manifest["obsolete"]:
+            if own := _written_here.pop(folder, None):
+                own.discard()
+        return [f"{self.path}/{folder}" for folder in self._still_obsolete()]
+
+    @property
+    def _layers(self) -> list[dict]:
+        return self._manifest["layers"]
+
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._manifest["schema"])
+
+    def _still_obsolete(self) -> list[str]:
+        return [folder for folder in self._manifest["obsolete"] if exists(self._spark, f"{self.path}/{folder}")]
+
+    def _scan(self, layer: dict, parts: Collection[str] | None) -> DataFrame:
+        wanted = [part for part in layer["parts"] if parts is None or part in parts]
+        folders = [f"{self.path}/{layer['folder']}/{_PART}={part}" for part in wanted]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _newest(self, layers: list[dict], by: list[str], parts: Collection[str] | None = None) -> DataFrame:
+        rows = stack(
+            self._scan(layer, parts).withColumns({_LAYER: F.lit(number), "version": F.lit(layer["version"])})
+            for number, layer in enumerate(layers)
+        )
+        if len(layers) > 1:
+            age = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(_LAYER)))
+            rows = rows.withColumn(_LAYER, age).where(F.col(_LAYER) == 1)
+        return rows.drop(_LAYER)
+
+    def _resolve(self, layers: list[dict], parts: Collection[str] | None = None) -> DataFrame:
+        """The newest row or mark of each key. The large first layer is only filtered by the later keys."""
+        first = self._scan(layers[0], parts)
+        if len(layers) == 1:
+            return first
+        changed = stack(self._scan(layer, parts) for layer in layers[1:]).select(*self._key)
+        newest = self._newest(layers[1:], self._key, parts).drop("version")
+        return join_null_safe(first, changed, self._key, "left_anti").unionByName(newest)
+
+    def _commit(self, rows: DataFrame, version: int, replaced: slice, label: str | None = None) -> None:
+        commit, name = f"commit-{self._commits}", f"rows-{uuid.uuid4().hex}"
+        layers, gone = list(self._layers), self._layers[replaced]
+        with publishing(self._spark, f"{self.path}/{commit}") as pending:
+            rows.withColumn(_PART, self._part).write.parquet(f"{pending}/{name}", partitionBy=_PART)
+            parts = [found.partition("=")[2] for found in children(self._spark, f"{pending}/{name}", f"{_PART}=")]
+            changes = sum(layer["changes"] for layer in gone) or 1
+            layers[replaced] = [{"folder": f"{commit}/{name}", "version": version, "parts": parts, "changes": changes}]
+            manifest = {
+                "layers": layers,
+                "labels": self.labels + ([label] if label else []),
+                "obsolete": self._still_obsolete() + [layer["folder"] for layer in gone],
+                "schema": rows.schema.toNullable().jsonValue(),
+            }
+            write_json(self._spark, f"{pending}/{_MANIFEST}", manifest)
+        _written_here[f"{commit}/{name}"] = OwnFolder(self._spark, f"{self.path}/{commit}/{name}")
+        self._commits, self._manifest = self._commits + 1, manifest

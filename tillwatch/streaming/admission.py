@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import DAY, HOUR, micros
 from tillwatch.schema import ID, PAYMENT_FEED, TIME
-from tillwatch.sources.append_table import AppendTable, not_among
+from tillwatch.sources.append_table import AppendTable
+from tillwatch.sources.filesystem import exists, write_json
 from tillwatch.streaming.feeds import read_arrivals, start
 
 # A delivery is on time if it arrives at most this long after its payment.
 MAX_DELAY = HOUR
-# A plain redelivery can be on time only within MAX_DELAY. Ids are remembered for much longer, in
-# case a sender repeats one under a new time.
-ID_MEMORY = 35 * DAY
+# Loads are read as context for trailing windows for this long, which exceeds the longest window.
+_RECENT = 2 * DAY
+_CLOSED = "_closed.json"
 
 ON_TIME = "on_time"
 
@@ -40,14 +41,16 @@ def earliest_deliveries(deliveries: DataFrame) -> DataFrame:
 class Admissions:
     """A log of the deliveries that count and of those that were set aside, one load per batch.
 
-    Each load notes the feed's clock after it and after the other loads within ``ID_MEMORY``. Only
-    those are ever read to process a batch, so the work stays bounded however long the log grows.
+    Each load notes the feed's clock after it and after the other loads of the last two days. A batch
+    reads those, and the ids of the loads that may hold its own, however old. So no id is ever
+    forgotten, and yet the work does not grow with the log.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._table = AppendTable(spark, f"{output}/deliveries", partition_by="timing")
-        self._clocks = {} if self._table.last_load() is None else dict(self._table.last_note())
+        self._table = AppendTable(spark, f"{output}/deliveries", partition_by="timing", indexed=[ID])
+        self._closed_mark = f"{output}/{_CLOSED}"
+        self._clocks = dict(self._table.last_note() or ())
 
     @property
     def clock(self) -> int | None:
@@ -55,7 +58,7 @@ class Admissions:
         return max(self._clocks.values(), default=None)
 
     def counted(self, paid_after: int | None = None) -> DataFrame:
-        """The remembered payments, or those of them that were paid after a microsecond."""
+        """The payments of the recent loads, or those of them that were paid after a microsecond."""
         loads = [load for load, clock in self._clocks.items() if paid_after is None or clock > paid_after]
         rows = self._table.read(loads).where(F.col("timing") == ON_TIME)
         return rows if paid_after is None else rows.where(F.col(TIME) > F.timestamp_micros(F.lit(paid_after)))
@@ -72,9 +75,19 @@ class Admissions:
         """Every delivery that did not arrive on time."""
         return self._table.read().where(F.col("timing") != ON_TIME)
 
-    def set_aside_counts(self) -> DataFrame:
+    def set_aside_counts(self) -> dict[str, int]:
         """The number of those deliveries by ``timing``."""
-        return self.set_aside().groupBy("timing").agg(F.count("*").alias("deliveries"))
+        return dict(self.set_aside().groupBy("timing").count().collect()) if self._table.loads else {}
+
+    def close(self) -> None:
+        """Declare that the feed has ended for good."""
+        if not exists(self._spark, self._closed_mark):
+            write_json(self._spark, self._closed_mark, {"clock": self.clock})
+
+    def require_open(self) -> None:
+        """Refuse to go on after ``close``, since results were settled that new deliveries would change."""
+        if exists(self._spark, self._closed_mark):
+            raise RuntimeError(f"the feed of {self._table.path} was closed; start afresh in a new folder")
 
     def admit(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt did.
@@ -82,28 +95,30 @@ class Admissions:
         Results may be settled up to ``MAX_DELAY`` before the clock. If the feed breaks its order,
         a delivery can be on time and yet fall before that; it is set aside as ``out_of_order``.
         """
-        if self._table.has_load(batch_id):
+        self.require_open()
+        if batch_id < self._table.loads:
             return
         judged = batch.withColumn("timing", timing())
         on_time = judged.where(F.col("timing") == ON_TIME)
         first, clocks = earliest_deliveries(on_time), {}
         if self.clock is not None:
             overtaken = F.unix_micros(TIME) < self.clock - micros(MAX_DELAY)
-            first = not_among(first, self.counted(), ID, keys_from=on_time)
+            first = self._table.unseen(first, keys_from=on_time)
             first = first.withColumn("timing", F.when(overtaken, "out_of_order").otherwise(ON_TIME))
-            horizon = self.clock - micros(ID_MEMORY)
+            horizon = self.clock - micros(_RECENT)
             clocks = {load: clock for load, clock in self._clocks.items() if clock >= horizon}
 
         (latest,) = batch.agg(F.max(F.unix_micros("received_at"))).first()
         if latest is not None:
             clocks[batch_id] = latest
         untimely = judged.where(F.col("timing") != ON_TIME)
-        self._table.append(first.unionByName(untimely), batch_id, note=list(clocks.items()))
+        self._table.append(first.unionByName(untimely), note=list(clocks.items()))
         self._clocks = clocks
 
 
 def admit_deliveries(feed: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
     """Keep the ``Admissions`` of a feed up to date."""
+    Admissions(feed.sparkSession, output).require_open()
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         Admissions(batch.sparkSession, output).admit(batch, batch_id)

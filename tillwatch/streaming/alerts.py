@@ -45,31 +45,22 @@ def raise_alerts(
     The watermark closes an hour, and drops its state, as soon as none of its payments can still
     arrive on time.
     """
-    admitted = Admissions(spark, output).counted_stream().withWatermark(TIME, interval(MAX_DELAY))
+    admissions = Admissions(spark, output)
+    admissions.require_open()
+    admitted = admissions.counted_stream().withWatermark(TIME, interval(MAX_DELAY))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table = alert_table(batch.sparkSession, output)
-        if table.has_load(batch_id):
-            # A replayed batch must still be computed, or its state would not be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, batch_id)
+        admissions.require_open()
+        alert_table(batch.sparkSession, output).append_batch(batch, batch_id)
 
     writer = busy_hours(admitted, max_per_hour).writeStream.foreachBatch(store)
     return start(writer, f"{output}/alert_checkpoint", every)
 
 
 def close_alerts(spark: SparkSession, output: str, max_per_hour: int = MAX_PER_HOUR) -> DataFrame:
-    """After the feed has ended for good: alert on the hours still open, and return all alerts."""
-    counted = Admissions(spark, output).all_counted().where(F.col(EMAIL).isNotNull())
-    (latest,) = counted.agg(F.max(F.unix_micros(TIME))).first()
-    watermark = (latest or 0) - micros(MAX_DELAY)
-    first_open_hour = F.timestamp_micros(F.lit(watermark - watermark % micros(HOUR)))
-    alerts = busy_hours(counted.where(F.col(TIME) >= first_open_hour), max_per_hour)
-
-    table = alert_table(spark, output)
-    last = table.last_load()
-    if last is not None:
-        alerts = alerts.join(table.read(), [EMAIL, "hour_start"], "left_anti")
-    table.append(alerts, load=(last or 0) + 1)
+    """After the feed has ended for good: raise every alert that is still due, and return them all."""
+    admissions, table = Admissions(spark, output), alert_table(spark, output)
+    alerts = busy_hours(admissions.all_counted(), max_per_hour)
+    admissions.close()
+    table.append(alerts.join(table.read(), [EMAIL, "hour_start"], "left_anti") if table.loads else alerts)
     return table.read()

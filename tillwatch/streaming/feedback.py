@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import DAY, micros
+from tillwatch.operators.joins import stack
 from tillwatch.operators.reviews import FOUND_FRAUD, decisive
 from tillwatch.schema import DECISION, ID, SCORE, TIME
-from tillwatch.sources.files import read_parquet
-from tillwatch.streaming.feeds import interval, start
+from tillwatch.sources.append_table import AppendTable
+from tillwatch.streaming.feeds import interval, lateness_limit, start
+
+DISORDER = DAY
+
+_PAIR = ("review_id", ID, TIME, "reviewed_at", SCORE, DECISION, "verdict", "agrees")
+_PAIRED = "paired"
 
 
 def join_feedback(
@@ -18,20 +24,22 @@ def join_feedback(
     reviews: DataFrame,
     output: str,
     within: timedelta = 14 * DAY,
-    disorder: timedelta = DAY,
+    disorder: timedelta = DISORDER,
     salts: int = 1,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append a row for each decisive review that comes ``within`` a span after its payment.
 
     Each stream may be out of order by ``disorder``, and either may run any way ahead: the slower
-    watermark decides when a prediction can no longer be reviewed and leaves the state.
+    watermark decides when a prediction can no longer be reviewed and leaves the state. A row that
+    comes too late to be paired is stored as a ``late_prediction`` or a ``late_review``.
 
     ``salts`` spreads each payment's reviews over that many tasks. It also multiplies the
     predictions held in state, which far outnumber reviews, so raise it only for a flooded payment.
     """
-    scores = predictions.select(ID, TIME, SCORE, DECISION).withWatermark(TIME, interval(disorder))
-    verdicts = decisive(reviews).withWatermark("reviewed_at", interval(disorder))
+    predictions, reviews = predictions.select(ID, TIME, SCORE, DECISION), decisive(reviews)
+    scores = predictions.withWatermark(TIME, interval(disorder))
+    verdicts = reviews.withWatermark("reviewed_at", interval(disorder))
     verdicts = verdicts.dropDuplicates(["review_id", "reviewed_at"])
     verdicts = verdicts.withColumn("salt", F.pmod(F.hash("review_id"), salts))
     scores = scores.withColumn("salt", F.explode(F.lit(list(range(salts)))))
@@ -41,16 +49,35 @@ def join_feedback(
     paid, reviewed = F.col(TIME), F.col("reviewed_at")
     bounded = reviewed.between(paid, paid + F.lit(within + DAY))
     in_time = F.unix_micros(reviewed) - F.unix_micros(paid) <= micros(within)
-    pairs = (
-        verdicts.join(scores, [ID, "salt"])
-        .where(bounded & in_time)
-        .withColumn("agrees", F.col(DECISION) == F.col(FOUND_FRAUD))
-        .select("review_id", ID, TIME, "reviewed_at", SCORE, DECISION, "verdict", "agrees")
-    )
-    writer = pairs.writeStream.format("parquet").option("path", f"{output}/feedback")
-    return start(writer, f"{output}/checkpoint", every)
+    pairs = verdicts.join(scores, [ID, "salt"]).where(bounded & in_time)
+    pairs = pairs.withColumn("agrees", F.col(DECISION) == F.col(FOUND_FRAUD))
+
+    # The inputs also go around the join, so that each batch can store those that the join ignores.
+    outcomes = {_PAIRED: pairs, "late_prediction": predictions, "late_review": reviews}
+    rows = stack(found.withColumn("outcome", F.lit(name)) for name, found in outcomes.items())
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        is_late = F.coalesce(reviewed, paid) <= lateness_limit(batch.sparkSession, f"{output}/checkpoint", batch_id)
+        kept = batch.where((F.col("outcome") == _PAIRED) | is_late)
+        _table(batch.sparkSession, output).append_batch(kept, batch_id)
+
+    return start(rows.select(*_PAIR, "outcome").writeStream.foreachBatch(store), f"{output}/checkpoint", every)
 
 
 def feedback_pairs(spark: SparkSession, output: str) -> DataFrame:
     """The pairs that have been stored."""
-    return read_parquet(spark, f"{output}/feedback", what="feedback table")
+    return _table(spark, output).read().where(F.col("outcome") == _PAIRED).select(*_PAIR)
+
+
+def late_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The predictions and reviews that came too late to be paired, with that as their ``outcome``."""
+    return _table(spark, output).read().where(F.col("outcome") != _PAIRED)
+
+
+def late_counts(spark: SparkSession, output: str) -> dict[str, int]:
+    """The number of those rows by outcome."""
+    return dict(late_rows(spark, output).groupBy("outcome").count().collect()) if _table(spark, output).loads else {}
+
+
+def _table(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/feedback", partition_by="outcome")

@@ -1,5 +1,6 @@
 """Reading arriving files as a stream, starting a job on it, and replaying a stored table."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.session import concurrently
 from tillwatch.sources.files import write_parquet
+from tillwatch.sources.filesystem import read_text
 
 # The fewest deliveries with which a replay includes a restart.
 DELIVERIES = 2
@@ -33,6 +35,14 @@ def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) ->
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def lateness_limit(spark: SparkSession, checkpoint: str, batch_id: int) -> Column:
+    """The time up to which a batch's stateful steps ignore rows: the watermark of the batch before."""
+    if batch_id == 0:
+        return F.timestamp_millis(F.lit(0))
+    _, metadata, *_ = read_text(spark, f"{checkpoint}/offsets/{batch_id - 1}").splitlines()
+    return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))
+
+
 @dataclass(frozen=True, eq=False)
 class Recording:
     """A stored table to replay, in the order of its ``arrival`` time or else in no order."""

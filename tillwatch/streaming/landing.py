@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.joins import look_up
 from tillwatch.schema import ID, MERCHANT
-from tillwatch.sources.append_table import AppendTable, not_among
+from tillwatch.sources.append_table import AppendTable
 from tillwatch.streaming.admission import earliest_deliveries, timing
 from tillwatch.streaming.feeds import start
 
 
 def landed_payments(spark: SparkSession, output: str) -> AppendTable:
     """The table that ``land_payments`` fills, divided by arrival date."""
-    return AppendTable(spark, f"{output}/payments", partition_by="arrival_date")
+    return AppendTable(spark, f"{output}/payments", partition_by="arrival_date", indexed=[ID])
 
 
 def land_payments(
@@ -24,20 +24,18 @@ def land_payments(
 ) -> StreamingQuery:
     """Store each payment's first delivery, with its timing and its merchant's city and segment.
 
-    A redelivery may come at any later time, so new ids are checked against the table itself and
-    not against stream state, which would have to forget them or grow for ever.
+    A redelivery may come at any later time, so new ids are checked against the loads that may
+    hold them, and not against stream state, which would have to forget them or grow for ever.
     """
     register = merchants.select(MERCHANT, "merchant_city", "merchant_segment")
     register = register.withColumn("merchant_known", F.lit(True))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         table = landed_payments(batch.sparkSession, output)
-        if table.has_load(batch_id):
+        if batch_id < table.loads:
             return
         rows = look_up(batch.withColumn("timing", timing()), {MERCHANT: register}, [ID, "received_at"])
         rows = earliest_deliveries(rows).fillna({"merchant_known": False})
-        if table.last_load() is not None:
-            rows = not_among(rows, table.read(), ID, keys_from=batch)
-        table.append(rows.withColumn("arrival_date", utc_date("received_at")), batch_id)
+        table.append(table.unseen(rows, keys_from=batch).withColumn("arrival_date", utc_date("received_at")))
 
     return start(feed.writeStream.foreachBatch(land), f"{output}/checkpoint", every)

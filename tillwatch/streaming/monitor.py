@@ -46,7 +46,9 @@ def monitor_daily(
     )
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        metrics_table(changed.sparkSession, output).upsert(changed)
+        table = metrics_table(changed.sparkSession, output)
+        table.upsert(changed)
+        table.fold_recent()
 
     writer = days.writeStream.outputMode("update").foreachBatch(store)
     return start(writer, f"{output}/checkpoint", every)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillwatch.functions.metrics import Routing
 from tillwatch.models.boosting import FraudModel
 from tillwatch.schema import ID, SCORE, SCORE_LOG, TIME
-from tillwatch.sources.files import read_parquet
+from tillwatch.sources.append_table import AppendTable
 from tillwatch.streaming.feeds import start
 
 
@@ -25,12 +25,18 @@ def shadow_score(
     routing: Routing = Routing(),
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Score a stream with a fitted model. The file sink logs each row exactly once."""
-    log = model.score(features).select(ID, TIME, SCORE, routing.decide().alias("decision"))
-    writer = log.writeStream.format("parquet").option("path", f"{output}/log")
-    return start(writer, f"{output}/checkpoint", every)
+    """Score a stream with a fitted model, and log each row exactly once.
+
+    Each batch is scored as a table, so that hot category levels are salted as in any other job.
+    """
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        decided = model.score(batch).select(ID, TIME, SCORE, routing.decide().alias("decision"))
+        AppendTable(batch.sparkSession, f"{output}/log").append_batch(decided, batch_id)
+
+    return start(features.writeStream.foreachBatch(log), f"{output}/checkpoint", every)
 
 
 def shadow_decisions(spark: SparkSession, output: str) -> DataFrame:
     """The scores and decisions that have been logged."""
-    return read_parquet(spark, f"{output}/log", what="shadow log")
+    return AppendTable(spark, f"{output}/log").read()

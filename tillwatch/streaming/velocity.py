@@ -8,26 +8,30 @@ and a hot entity is spread over many tasks where keyed state would pin it to one
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.features.definition import compute_features
-from tillwatch.features.velocity import LONGEST_WINDOW, trailing_windows
+from tillwatch.features.velocity import LONGEST_WINDOW, MERCHANT_WINDOW, trailing_windows
 from tillwatch.functions.times import micros
-from tillwatch.schema import ID, TIME
+from tillwatch.operators.joins import join_null_safe
+from tillwatch.operators.payments import with_card_keys
+from tillwatch.schema import CARD, EMAIL, ID, TIME
 from tillwatch.sources.append_table import AppendTable
+from tillwatch.sources.scratch import Workspace
 from tillwatch.streaming.admission import MAX_DELAY, Admissions
 from tillwatch.streaming.feeds import start
 
 
 def velocity_table(spark: SparkSession, output: str) -> AppendTable:
-    """The final rows. A load is numbered by the microsecond before which it settles payments."""
+    """The final rows. A load notes the microsecond before which it settles payments."""
     return AppendTable(spark, f"{output}/velocity")
 
 
 def track_velocity(feed: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
     """Admit the feed's deliveries, and append each counted payment's row once it is final."""
+    Admissions(feed.sparkSession, output).require_open()
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         admissions = Admissions(batch.sparkSession, output)
@@ -42,17 +46,30 @@ def track_velocity(feed: DataFrame, output: str, every: timedelta | None = None)
 def close_velocity(spark: SparkSession, output: str) -> DataFrame:
     """After the feed has ended for good: settle its last payments too, and return the table."""
     admissions, table = Admissions(spark, output), velocity_table(spark, output)
+    admissions.close()
     _settle(admissions, table, until=(admissions.clock or 0) + 1)
     return table.read()
 
 
 def _settle(admissions: Admissions, table: AppendTable, until: int) -> None:
-    since, paid = table.last_load(), F.unix_micros(TIME)
+    since, paid = table.last_note(), F.unix_micros(TIME)
     if since is None:
         context, due = admissions.counted(), paid < until
     elif since < until:
-        context, due = admissions.counted(since - micros(LONGEST_WINDOW)), (paid >= since) & (paid < until)
+        due = (paid >= since) & (paid < until)
+        context = _neighbours(admissions.counted(since - micros(LONGEST_WINDOW)), due, since)
     else:
         return
-    rows = compute_features(context, trailing_windows(), keep=[ID, TIME])
-    table.append(rows.where(due).drop(TIME), load=until)
+    with Workspace() as work:
+        rows = compute_features(context, trailing_windows(), keep=[ID, TIME], store=work.store)
+        table.append(rows.where(due).drop(TIME), note=until)
+
+
+def _neighbours(recent: DataFrame, due: Column, since: int) -> DataFrame:
+    """All payments within a merchant's window, and older ones only of the emails and cards that are due."""
+    rows = recent = with_card_keys(recent)
+    needed = F.unix_micros(TIME) > since - micros(MERCHANT_WINDOW)
+    for key in (EMAIL, CARD):
+        due_keys = recent.where(due).select(key, F.lit(True).alias(f"due_{key}")).distinct()
+        rows, needed = join_null_safe(rows, due_keys, [key], "left"), needed | F.col(f"due_{key}")
+    return rows.where(needed)

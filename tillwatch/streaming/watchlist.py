@@ -10,10 +10,15 @@ from tillwatch.functions.cards import card_key
 from tillwatch.functions.times import month_text
 from tillwatch.operators.reviews import FOUND_FRAUD, latest_verdicts, ranked_verdict
 from tillwatch.schema import CARD, ID
+from tillwatch.sources.files import read_parquet, write_parquet
+from tillwatch.sources.filesystem import exists, publishing, read_json, write_json
+from tillwatch.sources.key_ranges import key_ranges, within
 from tillwatch.sources.scratch import temporarily
 from tillwatch.sources.versioned_table import VersionedTable
 from tillwatch.streaming.feeds import start
 
+CARD_BUCKETS = 32
+
 
 def watchlist_table(spark: SparkSession, output: str) -> VersionedTable:
     """The stored list, one row per card, divided by the month of its last confirmation."""
@@ -21,22 +26,38 @@ def watchlist_table(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def watch_cards(
-    reviews: DataFrame, payments: DataFrame, output: str, every: timedelta | None = None
+    reviews: DataFrame,
+    payments: DataFrame,
+    output: str,
+    every: timedelta | None = None,
+    card_buckets: int = CARD_BUCKETS,
 ) -> StreamingQuery:
     """Insert, update and delete cards as verdicts arrive, in any order and however late.
 
-    A second table keeps each reviewed payment's winning verdict. The cards that a batch touches
-    are recounted from those verdicts, never incremented, so replaying a batch changes nothing.
+    The payments' cards are stored once in id order, so that a batch reads only its own id ranges.
+    A further table keeps each reviewed payment's winning verdict, in ``card_buckets`` parts, a
+    number that is fixed at the first start. The cards that a batch touches are recounted from their
+    parts, never incremented, so replaying a batch changes nothing.
     """
-    cards = payments.select(ID, card_key().alias(CARD)).where(F.col(CARD).isNotNull())
+    spark = reviews.sparkSession
+    if not exists(spark, f"{output}/cards"):
+        with publishing(spark, f"{output}/cards") as folder:
+            write_parquet(payments.select(ID, card_key().alias(CARD)).dropna().orderBy(ID), f"{folder}/rows")
+            write_json(spark, f"{folder}/buckets.json", card_buckets)
+    cards = read_parquet(spark, f"{output}/cards/rows")
+    bucket = F.pmod(F.xxhash64(CARD), read_json(spark, f"{output}/cards/buckets.json")).cast("string")
+    newest_id = cards.agg(F.max(ID)).first()[0] or 0
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        verdicts = VersionedTable(spark, f"{output}/verdicts", [ID], month_text("reviewed_at"))
-        with temporarily(latest_verdicts(batch).drop("first_reviewed_at").join(cards, ID)) as offered:
-            verdicts.upsert(_newer(offered, verdicts.read()) if verdicts.version else offered)
-            recounted = _recount(verdicts.read()).join(offered.select(CARD).distinct(), CARD, "left_semi")
-            watchlist_table(spark, output).upsert(recounted, delete_where=F.col("confirmed_frauds") == 0)
+        verdicts, listed = VersionedTable(spark, f"{output}/verdicts", [ID], bucket), watchlist_table(spark, output)
+        nearby = cards.where(within(ID, key_ranges(batch, ID, newest_id)))
+        with temporarily(latest_verdicts(batch).drop("first_reviewed_at").join(nearby, ID)) as offered:
+            parts = {part for (part,) in offered.select(bucket).distinct().collect()}
+            verdicts.upsert(_newer(offered, verdicts.read(parts)) if verdicts.exists else offered)
+            touched = verdicts.read(parts).join(offered.select(CARD).distinct(), CARD, "left_semi")
+            listed.upsert(_recount(touched), delete_where=F.col("confirmed_frauds") == 0)
+        verdicts.fold_recent()
+        listed.fold_recent()
 
     return start(reviews.writeStream.foreachBatch(update), f"{output}/checkpoint", every)
 
