@@ -1,5 +1,6 @@
 """Class-weighted gradient-boosted trees: training, scoring, saving and inspecting."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillwatch.functions.metrics import class_counts
+from tillwatch.functions.numbers import hash_fraction
 from tillwatch.models.encoding import Encoding, code_of
 from tillwatch.operators.payments import columns_of_type
 from tillwatch.schema import ID, LABEL, MERCHANT, SCORE, TIME
@@ -24,8 +26,19 @@ INPUTS = "_inputs"
 
 # MLlib's trees refuse missing values. One far below all real ones lets a split set them apart.
 _MISSING = -1e30
-# Every level of every tree is a job over all partitions, so tiny partitions only cost time.
-_MIN_ROWS_PER_PARTITION = 25_000
+
+
+@dataclass(frozen=True)
+class FittingRows:
+    """Which labelled rows a learner sees, and how they are laid out. Both shape the model.
+
+    Learners pass over their rows thousands of times, so they see about ``max_rows`` at most; None
+    means all. Rows are drawn by a hash of their id, the rarer class keeping up to half of the
+    places. MLlib samples by position, so the number of partitions follows from these settings alone.
+    """
+
+    max_rows: int | None = 100_000
+    rows_per_partition: int = 25_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +56,7 @@ class BoostingSettings:
     bins: int = 32
     min_leaf_rows: int = 20
     predictor_share: float = 1.0
+    fitting: FittingRows = FittingRows()
 
 
 class ClassBalance(NamedTuple):
@@ -134,13 +148,18 @@ def train_model(
     predictors: Sequence[str] | None = None,
     encoding: Encoding | None = None,
 ) -> FraudModel:
-    """Fit codes, class weight and trees on the rows. Models on the same rows can share codes."""
+    """Fit codes and class weight on all rows, and trees on the ``FittingRows`` among them.
+
+    Drawn rows stand in for those left out, so each class keeps its total weight. Models on the
+    same rows can share codes.
+    """
     balance = training_balance(training)
     predictors = predictors or select_predictors(training)
     encoding = encoding or fit_encoding(training, predictors)
     predictors = sorted(predictors, key=lambda name: name in encoding.columns)
-    examples = _with_inputs(training, predictors, encoding).select(ID, LABEL, INPUTS)
-    examples = in_training_order(examples, balance).withColumn("weight", balance.weight())
+    drawn, share = draw_examples(training, balance, settings.fitting)
+    examples = _with_inputs(drawn, predictors, encoding).select(ID, LABEL, INPUTS)
+    examples = in_training_order(examples, balance, settings.fitting).withColumn("weight", balance.weight() / share)
     learner = GBTClassifier(
         featuresCol=INPUTS,
         labelCol=LABEL,
@@ -164,14 +183,24 @@ def training_balance(training: DataFrame) -> ClassBalance:
     return balance
 
 
-def in_training_order(examples: DataFrame, balance: ClassBalance) -> DataFrame:
+def draw_examples(training: DataFrame, balance: ClassBalance, fitting: FittingRows) -> tuple[DataFrame, Column]:
+    """The rows to fit on, and the share of a row's class that was drawn."""
+    if fitting.max_rows is None or balance.payments <= fitting.max_rows:
+        return training, F.lit(1.0)
+    legitimate = balance.payments - balance.frauds
+    frauds = min(balance.frauds, max(fitting.max_rows / 2, fitting.max_rows - legitimate))
+    share = F.when(F.col(LABEL) == 1, frauds / balance.frauds).otherwise((fitting.max_rows - frauds) / legitimate)
+    return training.where(hash_fraction(ID) < share), share
+
+
+def in_training_order(examples: DataFrame, balance: ClassBalance, fitting: FittingRows) -> DataFrame:
     """Lay the rows out by their ids alone.
 
     MLlib samples by position. A fixed layout makes the model independent of how the input was
     stored, and lets a lost partition be rebuilt exactly.
     """
-    most = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, balance.payments // _MIN_ROWS_PER_PARTITION + 2)
+    rows = min(balance.payments, fitting.max_rows or balance.payments)
+    partitions = math.ceil(rows / fitting.rows_per_partition)
     return checkpoint(examples.repartition(partitions, ID).sortWithinPartitions(ID))
 
 

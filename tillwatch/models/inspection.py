@@ -1,5 +1,6 @@
 """What a fitted model has learned, and how quickly."""
 
+import math
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -14,14 +15,21 @@ from tillwatch.operators.separation import rank_features
 from tillwatch.schema import LABEL, SCORE
 from tillwatch.sources.scratch import materialize
 
+STAGES = 5
 
-def learning_curve(model: FraudModel, holdout: DataFrame, stages: int = 5) -> DataFrame:
+
+def stage_rounds(model: FraudModel, stages: int = STAGES) -> list[int]:
+    """The rounds after each of so many nearly equal parts of the boosting; fewer if it has fewer rounds."""
+    return sorted({math.ceil(model.trees.getNumTrees * stage / stages) for stage in range(1, stages + 1)})
+
+
+def learning_curve(model: FraudModel, holdout: DataFrame, stages: int = STAGES) -> DataFrame:
     """The holdout's average precision after each of ``stages`` equal parts of the boosting."""
     step, remainder = divmod(model.trees.getNumTrees, stages)
     if remainder:
         raise ValueError(f"{model.trees.getNumTrees} trees do not divide into {stages} stages")
-    rounds = [step * stage for stage in range(1, stages + 1)]
-    scores = materialize(model.score_in_stages(holdout, rounds).select("rounds", LABEL, SCORE))
+    scores = model.score_in_stages(holdout, stage_rounds(model, stages))
+    scores = materialize(scores.select("rounds", LABEL, SCORE))
     stage = F.col("id").cast("int")
     return (
         holdout.sparkSession.range(1, stages + 1, numPartitions=1)

@@ -1,20 +1,24 @@
 """From the raw export to decisions, in four stages that can be resumed."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.features.tables import ADVANCED, FeatureSet
 from tillwatch.functions.metrics import PRECISION_TARGET
-from tillwatch.functions.times import Moment
+from tillwatch.functions.times import Moment, utc_datetime
 from tillwatch.models.boosting import BoostingSettings
 from tillwatch.plans.feature_tables import store_features
 from tillwatch.plans.thresholds import optimize_precision, read_optimized_predictions
 from tillwatch.plans.training import train_and_score
 from tillwatch.plans.validation import store_validation
 from tillwatch.schema import DEFAULT_CUTOFF
-from tillwatch.sources.filesystem import exists
+from tillwatch.sources.exports import ExportLayout
+from tillwatch.sources.filesystem import count_numbered, exists, read_json, write_json
 from tillwatch.sources.reports import read_report
 
 _log = logging.getLogger(__name__)
@@ -28,28 +32,42 @@ def raw_to_decisions(
     cutoff: Moment = DEFAULT_CUTOFF,
     settings: BoostingSettings = BoostingSettings(),
     target: float = PRECISION_TARGET,
+    layout: ExportLayout = ExportLayout(),
 ) -> DataFrame:
     """Build features, train and score, choose the precision threshold, and validate the split.
 
     Each stage reads stored input, and its folder appears only once it is complete. Running again
-    therefore skips the finished stages and redoes an interrupted one. Use a new work folder for
-    other input or other settings.
+    therefore skips the finished stages and redoes an interrupted one. A finished stage that was
+    made from another path or with other settings is an error.
     """
     features, training, optimized, validation = (
         f"{work_folder}/{stage}" for stage in ("features", "training", "optimized", "validation")
     )
+    source, split = {"payments": payments_path, **asdict(layout)}, {"cutoff": utc_datetime(cutoff)}
+    definition = {**asdict(feature_set.settings), "without": sorted(feature_set.without)}
     stages = {
-        features: lambda: store_features(spark, payments_path, features, feature_set),
-        training: lambda: train_and_score(spark, features, training, cutoff, settings),
-        optimized: lambda: optimize_precision(spark, f"{training}/predictions", optimized, target),
-        validation: lambda: store_validation(spark, payments_path, validation, cutoff),
+        features: (source | definition, partial(store_features, spark, payments_path, features, feature_set, layout)),
+        training: (split | asdict(settings), partial(train_and_score, spark, features, training, cutoff, settings)),
+        optimized: ({"target": target}, partial(optimize_precision, spark, f"{training}/predictions", optimized, target)),
+        validation: (source | split, partial(store_validation, spark, payments_path, validation, cutoff, layout=layout)),
     }
-    for output, run in stages.items():
-        if exists(spark, output):
-            _log.info("keeping %s", output)
-        else:
-            _log.info("building %s", output)
-            run()
+    for output, (chosen, run) in stages.items():
+        _run_once(spark, output, {name: str(value) for name, value in chosen.items()}, run)
 
     decisions = read_optimized_predictions(spark, f"{optimized}/predictions").drop("target_met")
     return decisions.withColumn("split_valid", F.lit(read_report(spark, validation)["valid"]))
+
+
+def _run_once(spark: SparkSession, output: str, chosen: dict[str, str], run: Callable[[], object]) -> None:
+    """Each attempt notes its settings first, so the last note is that of the attempt that finished."""
+    notes = f"{output}.settings/attempt-"
+    attempts = count_numbered(spark, notes)
+    if not exists(spark, output):
+        _log.info("building %s", output)
+        write_json(spark, f"{notes}{attempts}", chosen)
+        run()
+        return
+    stored = read_json(spark, f"{notes}{attempts - 1}") if attempts else {}
+    if differing := [name for name in chosen if stored.get(name) != chosen[name]]:
+        raise ValueError(f"{output} was made with other {', '.join(differing)}; use a new work folder")
+    _log.info("keeping %s", output)
