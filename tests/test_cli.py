@@ -1,14 +1,73 @@
 """The command line."""
 
 import json
+from functools import partial
 
 import pytest
 
 from tests.support.compare import assert_same_rows, stated_rows
+from tillwatch import cli
 from tillwatch.cli import main
 from tillwatch.queries.inputs import table
+from tillwatch.schema import TABLES
+from tillwatch.session import concurrently
 from tillwatch.sources.files import write_csv
 
+# Commands that build on each other. "<" marks a path that is read, and ">" one that is written.
+SESSIONS = [
+    [
+        "run <payments >run --rounds 1 --feature-set base",
+        "score <run/features <run/training/model >scores",
+        "stream-score <run/features <run/training/model >shadow",
+    ],
+    [
+        "train-live <payments <analyst_reviews <merchants >live --rounds 1",
+        "stream-decide <payment_feed <live >decided",
+    ],
+    [
+        "build-features <payments >features --feature-set base",
+        "rank-features <features >ranked",
+        "train <features >trained --rounds 1 --max-rows 500",
+        "retrain-monthly <features >monthly --rounds 1",
+    ],
+    ["promote <payments <payment_lines <analyst_reviews <score_log >store --rounds 1"],
+    [
+        "stream-velocity <payment_feed >velocity --close",
+        "stream-admit <payment_feed >admitted",
+        "stream-alerts >admitted --close",
+        "stream-land <payment_feed <merchants >landed",
+    ],
+    [
+        "stream-monitor <score_log >daily",
+        "stream-feedback <score_log <analyst_reviews >feedback --salts 2 --disorder-hours 72",
+        "stream-watchlist <analyst_reviews <payments >watched",
+    ],
+    [
+        "import-exports <listing >imported",
+        "validate <imported/payments",
+        "ingest <payment_lines >ingested",
+        "merge-deliveries <payments <payment_lines >merged",
+        "compact >merged --before 2100-01-01",
+        "export <payments >exported",
+    ],
+    [
+        "merge-labels <payments <analyst_reviews >labelled",
+        "compact-table >labelled",
+        "repair-history <payments <analyst_reviews >history",
+        "compact-table >history --kind history",
+        "append-month <payments 2024-06 >appended",
+        "merge-profiles <payments 2024-06 >profiles",
+    ],
+    [
+        "optimize <score_log >optimized",
+        "impact <score_log <optimized/predictions",
+        "route <score_log >routed",
+        "fit-calibration <score_log >mapping",
+        "calibrate <score_log <mapping >calibrated",
+        "find-rings <payments >rings",
+    ],
+]
+
 
 def test_jobs_run_on_a_csv_export(spark, small_dir, folder, capsys):
     write_csv(table(spark, small_dir, "payments"), f"{folder}/export")
@@ -24,3 +83,18 @@ def test_an_unknown_feature_set_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["build-features", "in", "out", "--feature-set", "deluxe"])
     assert "invalid choice" in capsys.readouterr().err
+
+
+def test_every_command_runs_and_leaves_its_output(spark, small_dir, tmp_path):
+    for name in TABLES:
+        table(spark, small_dir, name).write.parquet(str(tmp_path / name))
+    (tmp_path / "listing").write_text(json.dumps([{"path": str(tmp_path / "payments")}]))
+
+    def run(lines):
+        for line in lines:
+            main([str(tmp_path / word[1:]) if word[0] in "<>" else word for word in line.split()])
+            for output in (word[1:] for word in line.split() if word[0] == ">"):
+                assert any((tmp_path / output).rglob("part-*")), line
+
+    assert {line.split()[0] for lines in SESSIONS for line in lines} == set(cli._COMMANDS)
+    concurrently(spark, *(partial(run, lines) for lines in SESSIONS), limit=6)

@@ -1,8 +1,12 @@
 """Training, scoring and the jobs around them, judged on held-out payments."""
 
+import inspect
 import json
 from datetime import date
+from functools import partial
+from itertools import groupby
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,20 +16,32 @@ from tests.support.rows import column, dicts, file_times, frame, keyed
 from tests.support.settings import with_settings
 from tillwatch.cli import main
 from tillwatch.features.tables import BASE
-from tillwatch.models.boosting import BoostingSettings, FraudModel, train_model
+from tillwatch.models.boosting import (
+    BoostingSettings,
+    ClassBalance,
+    FittingRows,
+    FraudModel,
+    draw_examples,
+    train_model,
+)
+from tillwatch.models.calibration import CALIBRATED, calibrate, fit_calibration
 from tillwatch.models.encoding import MAX_BROADCAST_BYTES, Encoding
 from tillwatch.models.fallback import ResilientScorer
 from tillwatch.models.inspection import importance_table, learning_curve
 from tillwatch.operators.payments import time_split
-from tillwatch.plans import thresholds, training
+from tillwatch.plans import promotion, thresholds, training
 from tillwatch.plans.end_to_end import raw_to_decisions
 from tillwatch.plans.retraining import walk_forward
 from tillwatch.queries import models, streams
-from tillwatch.queries.inputs import feature_rows
+from tillwatch.queries.inputs import feature_rows, table
 from tillwatch.schema import ID, LABEL, SCORE, TIME
+from tillwatch.session import concurrently
+from tillwatch.sources.reports import write_report
 
-# Enough trees to exercise a job. The quality of the full quick model is checked once, below.
+# Enough trees to exercise a job. The quality of a larger model is checked once, below.
 BRIEF = BoostingSettings(rounds=3)
+# Steps so large that six trees already reach the scores that are blocked.
+BOLD = BoostingSettings(rounds=6, learning_rate=1.0)
 
 
 def curve(rows, score=SCORE):
@@ -52,6 +68,11 @@ def precision_threshold(rows):
     return min((threshold for threshold, tp, flagged in curve(rows) if 10 * tp >= 7 * flagged), default=0.5)
 
 
+def assert_all_routes(rows, score, decision):
+    expected = ["block" if row[score] > 0.98 else "review" if row[score] >= 0.5 else "allow" for row in rows]
+    assert [row[decision] for row in rows] == expected and set(expected) == {"block", "review", "allow"}
+
+
 @pytest.fixture(scope="module")
 def features(spark, medium_dir):
     return feature_rows(spark, medium_dir, BASE)
@@ -64,7 +85,7 @@ def holdout(features):
 
 @pytest.fixture(scope="module")
 def model(features):
-    return train_model(time_split(features)[0], models.QUICK)
+    return train_model(time_split(features)[0], BoostingSettings(rounds=20))
 
 
 def test_codes_follow_code_points_and_mark_the_unseen(spark):
@@ -88,6 +109,29 @@ def test_the_model_finds_later_fraud(model, holdout):
     assert lift(dicts(model.score(holdout).select(LABEL, SCORE))) >= 5
 
 
+def test_the_learner_gets_the_depth_the_rate_and_the_bins(model):
+    assert {tree.depth for tree in model.trees.trees} == {6}
+    assert model.trees.treeWeights[1:] == [0.05] * 19
+    assert (model.trees.getSeed(), model.trees.getMaxBins()) == (42, BoostingSettings.bins)
+
+
+@pytest.mark.parametrize("max_rows", [None, 4000])
+def test_both_classes_weigh_the_same_however_many_rows_are_drawn(spark, max_rows):
+    rows = spark.range(20_000).toDF(ID).withColumns({LABEL: (F.col(ID) % 50 == 0).cast("int"), "x": F.lit(1)})
+    fitted = train_model(rows, BoostingSettings(rounds=1, fitting=FittingRows(max_rows)))
+    assert fitted.score(rows).first()[SCORE] == pytest.approx(0.5, abs=0.01)
+    drawn = ClassBalance.of(draw_examples(rows, ClassBalance.of(rows), FittingRows(max_rows))[0])
+    assert drawn == (pytest.approx(max_rows or 20_000, rel=0.05), 400)
+
+
+def test_scores_do_not_depend_on_the_shuffle_partitions(spark, features, holdout):
+    settings, scores = BoostingSettings(rounds=2, fitting=FittingRows(rows_per_partition=2000)), []
+    for partitions in ("4", "8"):
+        with with_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            scores.append(column(train_model(time_split(features)[0], settings).score(holdout), SCORE))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
 def test_a_saved_model_scores_alike_without_labels(spark, model, holdout, folder):
     model.save(f"{folder}/model")
     stored = training.score_features(holdout.drop(LABEL), f"{folder}/model", f"{folder}/scores")
@@ -156,10 +200,14 @@ def test_the_whole_run_resumes_after_a_failure(spark, medium_dir, folder, monkey
         assert row["optimized_prediction"] == (row[SCORE] >= targeted)
         assert (row["optimized_threshold"], row["split_valid"]) == (targeted, split["valid"])
 
-    main(["run", payments, folder])
+    with pytest.raises(ValueError, match="training was made with other rounds"):
+        main(["run", payments, folder])
+    main(["run", payments, folder, "--rounds", "3"])
     report = json.loads(capsys.readouterr().out)["training"]
     assert report["average_precision"] == pytest.approx(average_precision(rows))
     assert (report["threshold"], len(report["classes"])) == (best_f1, 5)
+    assert [point["rounds"] for point in report["learning_curve"]] == [1, 2, 3]
+    assert report["learning_curve"][-1]["average_precision"] == pytest.approx(report["average_precision"])
 
 
 def test_each_month_is_judged_by_its_past(features, folder):
@@ -190,8 +238,10 @@ def test_the_standby_takes_over_only_where_live_features_are_missing(features, h
 
 
 def test_scores_during_an_outage_still_find_fraud(spark, medium_dir, holdout):
-    rows = dicts(models.score_without_live_features(spark, medium_dir, BRIEF))
+    rows = dicts(models.score_without_live_features(spark, medium_dir, BOLD))
     assert len(rows) == holdout.count() and lift(rows, "fallback_probability") >= 5
+    assert_all_routes(rows, SCORE, "decision")
+    assert_all_routes(rows, "fallback_probability", "fallback_decision")
 
 
 def test_the_blend_is_a_fixed_mean_of_varied_members(spark, medium_dir):
@@ -222,7 +272,87 @@ def test_links_and_sequences_alone_predict_fraud(spark, medium_dir, holdout, que
 
 
 def test_streamed_scores_equal_batch_scores(spark, medium_dir, holdout):
-    rows = list(keyed(streams.stream_shadow_scoring(spark, medium_dir, settings=BRIEF)).values())
+    rows = list(keyed(streams.stream_shadow_scoring(spark, medium_dir, settings=BOLD)).values())
     assert len(rows) == holdout.count()
     assert all(row[SCORE] == row["batch_probability"] for row in rows)
-    assert all((row["decision"] == "allow") == (row[SCORE] < 0.5) for row in rows)
+    assert_all_routes(rows, SCORE, "decision")
+
+
+def test_live_decisions_find_fraud(spark, medium_dir):
+    decided = streams.stream_live_decisions(spark, medium_dir, deliveries=1, settings=BOLD)
+    rows = dicts(decided.join(table(spark, medium_dir, "payments").select(ID, LABEL), ID))
+    assert lift(rows) >= 5
+    assert_all_routes(rows, SCORE, "decision")
+
+
+def test_only_a_candidate_that_meets_the_targets_goes_into_service(spark, medium_dir, folder):
+    tables = [table(spark, medium_dir, name) for name in ("payments", "payment_lines", "analyst_reviews")]
+    guessing = table(spark, medium_dir, "score_log").withColumn(SCORE, F.lit(0.5))
+    assert promotion.serving_model(spark, folder) is None
+    easy = promotion.Targets(precision=0.1, recall=0.1)
+    scores, verdict = promotion.retrain_and_promote(*tables, guessing, folder, targets=easy, settings=BRIEF)
+    assert verdict["beats_live"] and verdict["promoted"] and lift(dicts(scores)) >= 5
+
+    scores = scores.select(LABEL, SCORE, promotion.LIVE_SCORE)
+    rejections = [
+        promotion.judge_candidate(scores, False, easy),
+        promotion.judge_candidate(scores, True, promotion.Targets(precision=0.1, recall=1.01)),
+        promotion.judge_candidate(scores.withColumn(promotion.LIVE_SCORE, F.col(SCORE)), True, easy),
+    ]
+    for number, rejection in enumerate(rejections, start=1):
+        write_report(spark, f"{folder}/candidate-{number}", rejection)
+    serving = promotion.serving_model(spark, folder)
+    assert (serving.candidate, serving.threshold, len(serving.model.predictors)) == (0, verdict["threshold"], 88)
+
+
+def test_corrections_apply_deliveries_and_then_verdicts(spark, awkward_dir):
+    tables = [table(spark, awkward_dir, name) for name in ("payments", "payment_lines", "analyst_reviews")]
+    verdicts = {row[ID]: int(row["verdict"] == "fraud") for row in stated_rows("winning_reviews", awkward_dir).to_pylist()}
+    merged = stated_rows("upsert_payments", awkward_dir).sort_by(ID).to_pylist()
+    assert column(promotion.corrected_payments(*tables), LABEL) == [verdicts.get(row[ID], row[LABEL]) for row in merged]
+
+
+def test_calibration_is_the_isotonic_fit_of_the_earlier_scores(spark, small_dir):
+    earlier = dicts(time_split(table(spark, small_dir, "score_log"))[0].where(F.isnotnull(SCORE)))
+    steps = []
+    for score, tied in groupby(sorted(earlier, key=lambda row: row[SCORE]), lambda row: row[SCORE]):
+        steps.append((score, [row[LABEL] for row in tied]))
+        while len(steps) > 1 and fmean(steps[-2][1]) >= fmean(steps[-1][1]):
+            steps[-2][1].extend(steps.pop()[1])
+
+    def expected(score):
+        return fmean(next((labels for start, labels in reversed(steps) if start <= score), steps[0][1]))
+
+    rows = dicts(models.calibrate_scores(spark, small_dir))
+    assert len(steps) > 2 and len(rows) > 100
+    assert [row[CALIBRATED] for row in rows] == [None if row[SCORE] is None else pytest.approx(expected(row[SCORE])) for row in rows]
+
+
+def test_calibration_below_the_first_step_and_without_any(spark):
+    def rows(*scored):
+        return frame(spark, f"{ID} long, {SCORE} double, {LABEL} long", [(n, *row) for n, row in enumerate(scored)])
+
+    later = rows((0.0, 0), (0.59, 0), (0.6, 0), (1.0, 0), (None, 0))
+    fitted = fit_calibration(rows((0.2, 1), (0.2, 0), (0.4, 0), (0.4, 0), (0.6, 1)))
+    assert column(calibrate(later, fitted), CALIBRATED) == [0.25, 0.25, 1, 1, None]
+    assert column(calibrate(later, fit_calibration(rows())), CALIBRATED) == [None] * 5
+
+
+def test_the_ready_made_model_queries_boost_fully_by_default_and_return_their_rows(spark, small_dir):
+    payments = table(spark, small_dir, "payments")
+    past, holdout = (side.count() for side in time_split(payments))
+    sizes = {
+        models.compare_feature_sets: 3,
+        models.raw_to_decisions: holdout,
+        models.monthly_retraining: time_split(payments, "2024-07-01")[1].count(),
+        models.train_and_score: holdout,
+        models.feature_importance: 88,
+        models.score_with_saved_model: past + holdout,
+        models.learning_curve: 5,
+    }
+
+    def rows_of(query):
+        assert inspect.signature(query).parameters["settings"].default.rounds == 500
+        return query(spark, small_dir, BoostingSettings(rounds=5, depth=1)).toArrow().num_rows
+
+    assert concurrently(spark, *(partial(rows_of, query) for query in sizes)) == list(sizes.values())

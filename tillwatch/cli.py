@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.features.tables import FEATURE_SETS
-from tillwatch.functions.metrics import PRECISION_TARGET, Costs, Routing
-from tillwatch.models.boosting import BoostingSettings, FraudModel
+from tillwatch.functions.metrics import PRECISION_TARGET, RECALL_TARGET, Costs, Routing
+from tillwatch.functions.times import HOUR
+from tillwatch.models import calibration
+from tillwatch.models.boosting import BoostingSettings, FittingRows, FraudModel
+from tillwatch.operators.payments import time_split
 from tillwatch.operators.validation import HoldoutLimits
 from tillwatch.plans import (
     end_to_end,
     entities,
     feature_tables,
     history_repair,
+    importing,
     ingestion,
     labels,
     monthly_features,
+    promotion,
     retraining,
     separation,
     thresholds,
@@ -31,13 +36,31 @@ from tillwatch.plans import (
 from tillwatch.plans.feature_tables import read_features, read_payments
 from tillwatch.schema import ANALYST_REVIEWS, DEFAULT_CUTOFF, PAYMENT_FEED, SCORE_LOG
 from tillwatch.session import build_session
-from tillwatch.sources.files import read_parquet
+from tillwatch.sources.exports import ExportLayout
+from tillwatch.sources.files import read_parquet, write_parquet
+from tillwatch.sources.filesystem import read_json, require
 from tillwatch.sources.reports import read_report, records
-from tillwatch.streaming import admission, alerts, feedback, landing, monitor, scoring, velocity, watchlist
+from tillwatch.streaming import (
+    admission,
+    alerts,
+    decisions,
+    feedback,
+    landing,
+    monitor,
+    scoring,
+    velocity,
+    watchlist,
+)
 from tillwatch.streaming.feeds import read_arrivals
 
 _COMMANDS: dict[str, Callable] = {}
-_CHOICES = {"feature_set": list(FEATURE_SETS)}
+_UPDATED_TABLES = {
+    "labels": labels.label_table,
+    "history": history_repair.history_table,
+    "profiles": entities.profile_table,
+}
+_CHOICES = {"feature_set": list(FEATURE_SETS), "kind": list(_UPDATED_TABLES)}
+_PLAIN = ExportLayout()
 
 
 def command(job: Callable) -> Callable:
@@ -54,20 +77,22 @@ def run(
     feature_set="advanced",
     cutoff=DEFAULT_CUTOFF,
     rounds=BoostingSettings.rounds,
+    max_rows=FittingRows.max_rows,
     precision=PRECISION_TARGET,
+    layout=_PLAIN,
 ):
     """Go from raw payments to decisions; run it again to resume."""
-    settings = BoostingSettings(rounds=rounds)
+    settings = _boosting(rounds, max_rows)
     chosen = FEATURE_SETS[feature_set]
-    end_to_end.raw_to_decisions(spark, payments, work_folder, chosen, cutoff, settings, precision)
+    end_to_end.raw_to_decisions(spark, payments, work_folder, chosen, cutoff, settings, precision, layout)
     stages = ("training", "optimized", "validation")
     return {stage: read_report(spark, f"{work_folder}/{stage}") for stage in stages}
 
 
 @command
-def build_features(spark, payments, output, feature_set="advanced"):
+def build_features(spark, payments, output, feature_set="advanced", layout=_PLAIN):
     """Build and store a feature table."""
-    feature_tables.store_features(spark, payments, output, FEATURE_SETS[feature_set])
+    feature_tables.store_features(spark, payments, output, FEATURE_SETS[feature_set], layout)
 
 
 @command
@@ -77,9 +102,11 @@ def rank_features(spark, features, output):
 
 
 @command
-def train(spark, features, output, cutoff=DEFAULT_CUTOFF, rounds=BoostingSettings.rounds):
+def train(
+    spark, features, output, cutoff=DEFAULT_CUTOFF, rounds=BoostingSettings.rounds, max_rows=FittingRows.max_rows
+):
     """Train before the cutoff and score the later payments."""
-    return training.train_and_score(spark, features, output, cutoff, BoostingSettings(rounds=rounds)).report
+    return training.train_and_score(spark, features, output, cutoff, _boosting(rounds, max_rows)).report
 
 
 @command
@@ -89,6 +116,40 @@ def retrain_monthly(spark, features, output, rounds=BoostingSettings.rounds, pre
     retraining.walk_forward(read_features(spark, features), output, settings, precision)
 
 
+@command
+def promote(
+    spark,
+    payments,
+    lines,
+    reviews,
+    live_scores,
+    model_store,
+    cutoff=DEFAULT_CUTOFF,
+    rounds=BoostingSettings.rounds,
+    precision=PRECISION_TARGET,
+    recall=RECALL_TARGET,
+    layout=_PLAIN,
+):
+    """Retrain on the corrected payments, and put the model into service if it meets the targets."""
+    inputs = read_payments(spark, payments, layout), read_parquet(spark, lines), read_parquet(spark, reviews)
+    live, targets = thresholds.read_predictions(spark, live_scores), promotion.Targets(precision, recall)
+    settings = BoostingSettings(rounds=rounds)
+    return promotion.retrain_and_promote(*inputs, live, model_store, cutoff, targets, settings).report
+
+
+@command
+def fit_calibration(spark, predictions, mapping, cutoff=DEFAULT_CUTOFF):
+    """Store a mapping from scores to chances of fraud, fitted before the cutoff."""
+    past, _ = time_split(thresholds.read_predictions(spark, predictions), cutoff)
+    write_parquet(calibration.fit_calibration(past), mapping)
+
+
+@command
+def calibrate(spark, scores, mapping, output):
+    """Add the chance of fraud to a table of scores, by a stored mapping."""
+    write_parquet(calibration.calibrate(read_parquet(spark, scores), read_parquet(spark, mapping)), output)
+
+
 @command
 def score(spark, features, model, output):
     """Score a feature table with a saved model."""
@@ -115,10 +176,11 @@ def validate(
     min_days=HoldoutLimits.min_days,
     min_frauds=HoldoutLimits.min_frauds,
     rate_tolerance=HoldoutLimits.rate_tolerance,
+    layout=_PLAIN,
 ):
     """Check that the holdout is later, long enough and stable."""
     limits = HoldoutLimits(min_days, min_frauds, rate_tolerance)
-    return records(validation.validate_out_of_time(spark, payments, cutoff, limits))[0]
+    return records(validation.validate_out_of_time(spark, payments, cutoff, limits, layout))[0]
 
 
 @command
@@ -128,6 +190,13 @@ def route(spark, predictions, output, block_above=Routing.block_above, review_fr
     thresholds.route_payments(scores, output, Routing(block_above, review_from))
 
 
+@command
+def import_exports(spark, listing, output):
+    """Load exports into one table. The listing is a JSON array of {path, time_pattern, line_breaks}."""
+    exports = [importing.Export(entry.pop("path"), ExportLayout(**entry)) for entry in read_json(spark, listing)]
+    return importing.import_exports(spark, exports, output).report
+
+
 @command
 def ingest(spark, lines, output):
     """Type delivered CSV lines and quarantine the bad ones."""
@@ -135,49 +204,63 @@ def ingest(spark, lines, output):
 
 
 @command
-def merge_deliveries(spark, payments, lines, table):
+def merge_deliveries(spark, payments, lines, table, layout=_PLAIN):
     """Merge delivered lines into the payment table, which starts from the given payments."""
-    ingestion.start_payment_table(read_payments(spark, payments), table)
+    ingestion.start_payment_table(read_payments(spark, payments, layout), table)
     ingestion.merge_deliveries(read_parquet(spark, lines), table)
 
 
 @command
-def merge_labels(spark, payments, reviews, output):
+def compact(spark, table, before=DEFAULT_CUTOFF):
+    """Fold the payment table's versions of the months before a date into one."""
+    return {"obsolete_folders": ingestion.compact_payments(spark, table, before)}
+
+
+@command
+def compact_table(spark, table, kind="labels"):
+    """Fold all versions of the stored labels, fraud history or profiles into one."""
+    stored = _UPDATED_TABLES[kind](spark, require(spark, table, "table"))
+    stored.compact()
+    return {"obsolete_folders": stored.vacuum()}
+
+
+@command
+def merge_labels(spark, payments, reviews, output, layout=_PLAIN):
     """Merge analyst verdicts into the stored labels."""
-    labels.merge_labels(read_payments(spark, payments), read_parquet(spark, reviews), output)
+    labels.merge_labels(read_payments(spark, payments, layout), read_parquet(spark, reviews), output)
 
 
 @command
-def repair_history(spark, payments, reviews, table):
+def repair_history(spark, payments, reviews, table, layout=_PLAIN):
     """Correct the stored fraud history for analyst verdicts, building it first if it is absent."""
-    raw = read_payments(spark, payments)
-    if not history_repair.history_table(spark, table).version:
+    raw = read_payments(spark, payments, layout)
+    if not history_repair.history_table(spark, table).exists:
         history_repair.store_history(raw, table)
     return {"repaired_rows": history_repair.repair_history(raw, read_parquet(spark, reviews), table).count()}
 
 
 @command
-def append_month(spark, payments, month, output):
+def append_month(spark, payments, month, output, layout=_PLAIN):
     """Append one month (YYYY-MM) to the history and velocity features."""
-    monthly_features.append_month(read_payments(spark, payments), date.fromisoformat(f"{month}-01"), output)
+    monthly_features.append_month(read_payments(spark, payments, layout), date.fromisoformat(f"{month}-01"), output)
 
 
 @command
-def merge_profiles(spark, payments, month, table):
+def merge_profiles(spark, payments, month, table, layout=_PLAIN):
     """Merge one month (YYYY-MM) into the email, card and merchant profiles."""
-    entities.merge_month(read_payments(spark, payments), date.fromisoformat(f"{month}-01"), table)
+    entities.merge_month(read_payments(spark, payments, layout), date.fromisoformat(f"{month}-01"), table)
 
 
 @command
-def find_rings(spark, payments, output):
+def find_rings(spark, payments, output, layout=_PLAIN):
     """Store the ring that every email and card belongs to."""
-    entities.store_rings(read_payments(spark, payments), output)
+    entities.store_rings(read_payments(spark, payments, layout), output)
 
 
 @command
-def export(spark, payments, output):
+def export(spark, payments, output, layout=_PLAIN):
     """Export the payments in time order, without identifiers."""
-    feature_tables.export_payments(read_payments(spark, payments), output)
+    feature_tables.export_payments(read_payments(spark, payments, layout), output)
 
 
 @command
@@ -188,21 +271,42 @@ def stream_land(spark, inbox, merchants, output, every_minutes=0.0):
 
 
 @command
-def stream_velocity(spark, inbox, output, every_minutes=0.0):
-    """Keep the velocity of live payments."""
+def stream_velocity(spark, inbox, output, every_minutes=0.0, close=False):
+    """Keep the velocity of live payments. Close a feed that has ended, to settle its last rows."""
     _await(velocity.track_velocity(_feed(spark, inbox), output, _every(every_minutes)))
+    if close:
+        velocity.close_velocity(spark, output)
+    return {"set_aside": admission.Admissions(spark, output).set_aside_counts()}
 
 
 @command
 def stream_admit(spark, inbox, output, every_minutes=0.0):
     """Admit each live payment's first on-time delivery, for stream-alerts to follow."""
     _await(admission.admit_deliveries(_feed(spark, inbox), output, _every(every_minutes)))
+    return {"set_aside": admission.Admissions(spark, output).set_aside_counts()}
 
 
 @command
-def stream_alerts(spark, output, max_per_hour=alerts.MAX_PER_HOUR, every_minutes=0.0):
-    """Alert on emails that pay too often, in the output folder of stream-admit."""
+def stream_alerts(spark, output, max_per_hour=alerts.MAX_PER_HOUR, every_minutes=0.0, close=False):
+    """Alert on emails that pay too often, in the folder of stream-admit. Close a feed that has ended."""
     _await(alerts.raise_alerts(spark, output, max_per_hour, _every(every_minutes)))
+    if close:
+        alerts.close_alerts(spark, output, max_per_hour)
+
+
+@command
+def train_live(
+    spark, payments, reviews, merchants, model, cutoff=DEFAULT_CUTOFF, rounds=BoostingSettings.rounds, layout=_PLAIN
+):
+    """Train and store the model that stream-decide uses."""
+    inputs = read_payments(spark, payments, layout), read_parquet(spark, reviews), read_parquet(spark, merchants)
+    decisions.prepare_live_model(*inputs, model, cutoff, BoostingSettings(rounds=rounds))
+
+
+@command
+def stream_decide(spark, inbox, model, output, every_minutes=0.0):
+    """Block, review or allow each live payment as it arrives."""
+    _await(decisions.decide_live(_feed(spark, inbox), model, output, every=_every(every_minutes)))
 
 
 @command
@@ -220,23 +324,35 @@ def stream_monitor(spark, inbox, output, every_minutes=0.0):
 
 
 @command
-def stream_feedback(spark, predictions_inbox, reviews_inbox, output, every_minutes=0.0):
+def stream_feedback(
+    spark,
+    predictions_inbox,
+    reviews_inbox,
+    output,
+    disorder_hours=feedback.DISORDER / HOUR,
+    salts=1,
+    every_minutes=0.0,
+):
     """Pair arriving predictions with the verdicts that follow them."""
     predictions = read_arrivals(spark, predictions_inbox, SCORE_LOG)
     reviews = read_arrivals(spark, reviews_inbox, ANALYST_REVIEWS)
-    _await(feedback.join_feedback(predictions, reviews, output, every=_every(every_minutes)))
+    options = {"disorder": disorder_hours * HOUR, "salts": salts, "every": _every(every_minutes)}
+    _await(feedback.join_feedback(predictions, reviews, output, **options))
+    return {"set_aside": feedback.late_counts(spark, output)}
 
 
 @command
-def stream_watchlist(spark, inbox, payments, output, every_minutes=0.0):
+def stream_watchlist(spark, inbox, payments, output, every_minutes=0.0, layout=_PLAIN):
     """Keep the list of cards with confirmed fraud."""
     reviews = read_arrivals(spark, inbox, ANALYST_REVIEWS)
-    _await(watchlist.watch_cards(reviews, read_payments(spark, payments), output, _every(every_minutes)))
+    _await(watchlist.watch_cards(reviews, read_payments(spark, payments, layout), output, _every(every_minutes)))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print its report if it has one."""
     options = vars(_parser().parse_args(arguments))
+    if "time_pattern" in options:
+        options["layout"] = ExportLayout(options.pop("time_pattern"), options.pop("line_breaks"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     report = _COMMANDS[options.pop("job")](build_session(), **options)
@@ -250,19 +366,29 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in _COMMANDS.items():
         usage = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                usage.add_argument(parameter.name)
-            else:
-                usage.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=type(parameter.default),
-                    default=parameter.default,
-                    choices=_CHOICES.get(parameter.name),
-                    help="default: %(default)s",
-                )
+            _add_argument(usage, parameter.name, parameter.default)
     return parser
 
 
+def _add_argument(usage: argparse.ArgumentParser, name: str, default: object) -> None:
+    option = f"--{name.replace('_', '-')}"
+    if default is inspect.Parameter.empty:
+        usage.add_argument(name)
+    elif default is _PLAIN:
+        usage.add_argument("--time-pattern", help="Spark pattern of the payments' times")
+        usage.add_argument("--line-breaks", action="store_true", help="quoted CSV fields may span lines")
+    elif default is False:
+        usage.add_argument(option, action="store_true")
+    else:
+        choices = _CHOICES.get(name)
+        usage.add_argument(option, type=type(default), default=default, choices=choices, help="default: %(default)s")
+
+
+def _boosting(rounds: int, max_rows: int) -> BoostingSettings:
+    """With a ``max_rows`` of 0 the trees are fitted on all rows."""
+    return BoostingSettings(rounds=rounds, fitting=FittingRows(max_rows or None))
+
+
 def _feed(spark: SparkSession, inbox: str) -> DataFrame:
     return read_arrivals(spark, inbox, PAYMENT_FEED)
 

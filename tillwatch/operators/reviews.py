@@ -12,7 +12,7 @@ from tillwatch.sources.scratch import materialize
 
 FOUND_FRAUD = "found_fraud"
 
-_KNOWN_FRAUDS = {
+KNOWN_FRAUDS = {
     "email_known_frauds": EMAIL,
     "card_known_frauds": CARD,
     "merchant_known_frauds": MERCHANT,
@@ -47,22 +47,27 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def known_fraud_history(payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per payment: how many of its email's, card's and merchant's payments stood confirmed as fraud.
+    """Per payment: how many of its email's, card's and merchant's payments stood confirmed as fraud."""
+    return known_frauds_at(with_card_keys(dated(payments)), materialize(verdict_changes(payments, reviews)))
+
+
+def known_frauds_at(payments: DataFrame, changes: DataFrame) -> DataFrame:
+    """Those counts for dated payments with card keys, from stored ``verdict_changes``.
 
     Confirmations and withdrawals are put on the same timeline as the payments and summed along
     it. At equal times the payment comes first, so it knows strictly earlier reviews only.
     """
-    made = with_card_keys(dated(payments)).select(ID, TIME, *_KNOWN_FRAUDS.values())
-    timeline = stack([made, materialize(_changes_of_verdict(made, reviews))]).withColumns(
+    timeline = stack([payments.select(ID, TIME, *KNOWN_FRAUDS.values()), changes]).withColumns(
         {"at": F.unix_micros(TIME), "is_review": F.col("change").isNotNull()}
     )
-    totals = {name: RunningSum((key,), F.col("change")) for name, key in _KNOWN_FRAUDS.items()}
+    totals = {name: RunningSum((key,), F.col("change")) for name, key in KNOWN_FRAUDS.items()}
     known = with_measures(timeline, totals, order=("at", "is_review", ID))
     return known.where(~F.col("is_review")).select(ID, *totals)
 
 
-def _changes_of_verdict(payments: DataFrame, reviews: DataFrame) -> DataFrame:
+def verdict_changes(payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """+1 when a payment becomes known fraud and -1 when that is withdrawn, dated by the review."""
+    payments = with_card_keys(dated(payments)).select(ID, TIME, *KNOWN_FRAUDS.values())
     verdicts = decisive(reviews).groupBy(ID, F.unix_micros("reviewed_at").alias("at"))
     verdicts = verdicts.agg(F.max_by(FOUND_FRAUD, "review_id").alias(FOUND_FRAUD))
     previous = {"previous": EarlierMax((ID,), F.struct("at", FOUND_FRAUD))}

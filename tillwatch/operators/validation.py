@@ -201,6 +201,37 @@ def category_drift(
     return for_every_column(summary, columns).fillna(0, counts)
 
 
+def numeric_drift(
+    rows: DataFrame, columns: Sequence[str], cutoff: Moment = DEFAULT_CUTOFF, steps: int = 1000
+) -> DataFrame:
+    """Per numeric column: each side's values and share of nulls, and the Kolmogorov-Smirnov ``shift``.
+
+    One scan reduces each side to ``steps`` quantiles, from mergeable sketches, so the shift is off
+    by at most 3 / ``steps``. Values are rounded to five decimals, so that noise breaks no tie.
+    """
+    inexact = {name: F.round(name, 5) for name in columns_of_type(rows.select(*columns), FractionalType)}
+    values = melt(dated(rows).withColumns(inexact), columns, "double", side_of(cutoff).alias("side"))
+    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")
+    sides = values.groupBy(PLACE, "side").agg(
+        F.count(VALUE).alias("values"),
+        F.avg(F.isnull(VALUE).cast("int")).alias("null_share"),
+        F.percentile_approx(VALUE, shares, steps).alias("quantiles"),
+    )
+    measures = [
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+        for name in ("values", "null_share", "quantiles")
+        for side in (TRAIN, TEST)
+    ]
+
+    def gap(limit: Column) -> Column:
+        train, test = (F.size(F.filter(f"{side}_quantiles", lambda at: at <= limit)) for side in (TRAIN, TEST))
+        return F.abs(train - test) / steps
+
+    shift = F.array_max(F.transform(F.array_union("train_quantiles", "test_quantiles"), gap))
+    summary = sides.groupBy(PLACE).agg(*measures).withColumn("shift", shift).drop("train_quantiles", "test_quantiles")
+    return for_every_column(summary, columns).fillna(0, ["train_values", "test_values"])
+
+
 def _side_counts(side: str, cutoff: Moment) -> list[Column]:
     on_side = side_of(cutoff) == side
     return [

@@ -27,10 +27,9 @@ def feature_rows(spark: SparkSession, data_dir: str, feature_set: FeatureSet) ->
     return materialize(build_features(table(spark, data_dir, "payments"), feature_set))
 
 
-def category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_categories(payments: DataFrame) -> DataFrame:
     """The dated payments with all text columns of a feature table, none of which needs a shuffle."""
-    payments = with_card_keys(dated(table(spark, data_dir, "payments")))
-    return drop_identifiers(payments, keep_row_key=True)
+    return drop_identifiers(with_card_keys(dated(payments)), keep_row_key=True)
 
 
 def text_predictors(rows: DataFrame) -> list[str]:

@@ -2,14 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.times import Moment
 from tillwatch.operators.deliveries import audit_deliveries
 from tillwatch.plans.entities import merge_all_months
 from tillwatch.plans.feature_tables import export_payments
 from tillwatch.plans.history_repair import repair_history, store_history
-from tillwatch.plans.ingestion import ingest_lines, merge_deliveries, start_payment_table
+from tillwatch.plans.ingestion import (
+    compact_payments,
+    ingest_lines,
+    merge_deliveries,
+    merge_monthly,
+    payment_table,
+    start_payment_table,
+)
 from tillwatch.plans.labels import merge_labels
 from tillwatch.plans.monthly_features import append_all_months
 from tillwatch.queries.inputs import table
+from tillwatch.schema import DEFAULT_CUTOFF, PAYMENTS
 from tillwatch.sources.scratch import new_work_folder
 
 
@@ -58,3 +67,12 @@ def upsert_entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_deidentified_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments as exported in time order, without anything that identifies a buyer or card."""
     return export_payments(table(spark, data_dir, "payments"), new_work_folder(spark, "export"))
+
+
+def compact_payment_table(spark: SparkSession, data_dir: str, before: Moment = DEFAULT_CUTOFF) -> DataFrame:
+    """The history of the payment table, merged month by month, after its older versions were folded."""
+    folder = new_work_folder(spark, "payments")
+    start_payment_table(table(spark, data_dir, "payments"), folder)
+    merge_monthly(table(spark, data_dir, "payment_lines"), folder)
+    compact_payments(spark, folder, before)
+    return payment_table(spark, folder).history().select(*PAYMENTS.names, "version", "replaced_in", "line_id")

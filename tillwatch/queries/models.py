@@ -1,8 +1,4 @@
-"""Encoding, training and scoring.
-
-These queries are for a first look, so they boost for ``QUICK.rounds`` unless given other
-settings. The jobs in ``plans`` train the full ``BoostingSettings()``.
-"""
+"""Encoding, training and scoring. For a quick look, pass settings with fewer rounds than the 500."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,33 +7,35 @@ from tillwatch.features.tables import ADVANCED, BASE
 from tillwatch.functions.metrics import Routing
 from tillwatch.models import inspection
 from tillwatch.models.boosting import BoostingSettings, train_model
+from tillwatch.models.calibration import calibrate, fit_calibration
 from tillwatch.models.encoding import Encoding, fit_codes
 from tillwatch.models.ensemble import WEIGHTS, Ensemble
 from tillwatch.models.fallback import ResilientScorer
 from tillwatch.models.ring_risk import ring_risk
 from tillwatch.operators.payments import side_of, time_split
-from tillwatch.plans import end_to_end, training
+from tillwatch.plans import end_to_end, promotion, training
 from tillwatch.plans.feature_tables import store_features
 from tillwatch.plans.retraining import walk_forward
-from tillwatch.queries.inputs import category_rows, feature_rows, table, table_path, text_predictors
+from tillwatch.queries.inputs import feature_rows, table, table_path, text_predictors, with_categories
 from tillwatch.schema import ID, LABEL, SCORE, TIME
 from tillwatch.session import tuned
 from tillwatch.sources.files import write_parquet
 from tillwatch.sources.scratch import materialize, new_work_folder
 
-QUICK = BoostingSettings(rounds=20)
+FULL = BoostingSettings()
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored integer code of every text predictor's training levels."""
-    past, _ = time_split(category_rows(spark, data_dir))
+    past = with_categories(time_split(table(spark, data_dir, "payments"))[0])
     return write_parquet(fit_codes(past, text_predictors(past)), new_work_folder(spark, "codes"))
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text predictors of both sides as training codes, with -1 for unseen values."""
-    rows = category_rows(spark, data_dir)
-    encoding = Encoding.fit(time_split(rows)[0], text_predictors(rows))
+    payments = table(spark, data_dir, "payments")
+    rows = with_categories(payments)
+    encoding = Encoding.fit(with_categories(time_split(payments)[0]), text_predictors(rows))
     return encoding.apply(rows.select(ID, side_of().alias("side"), *encoding.columns))
 
 
@@ -47,7 +45,7 @@ def weighted_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.store_weighted_split(payments, new_work_folder(spark, "split"))
 
 
-def train_and_score(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def train_and_score(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
     """The stored holdout predictions of a model of the base features, decided at the best F1."""
     folder = new_work_folder(spark, "training")
     features, output = f"{folder}/features", f"{folder}/training"
@@ -55,20 +53,20 @@ def train_and_score(spark: SparkSession, data_dir: str, settings: BoostingSettin
     return training.train_and_score(spark, features, output, settings=settings).rows
 
 
-def raw_to_decisions(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def raw_to_decisions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
     """The whole run: advanced features, training, precision threshold and out-of-time check."""
     payments, folder = table_path(data_dir, "payments"), new_work_folder(spark, "decisions")
     return end_to_end.raw_to_decisions(tuned(spark), payments, folder, settings=settings)
 
 
-def learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
     """Holdout average precision after each fifth of the boosting, to see if more would help."""
     past, holdout = time_split(feature_rows(spark, data_dir, BASE))
     return inspection.learning_curve(train_model(past, settings), holdout)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL
 ) -> DataFrame:
     """The advanced predictors, and the families of them, that a trained model relies on."""
     past, _ = time_split(feature_rows(spark, data_dir, ADVANCED))
@@ -76,7 +74,7 @@ def feature_importance(
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL
 ) -> DataFrame:
     """Every payment's stored score from a reloaded model, beside its score before saving."""
     features, folder = feature_rows(spark, data_dir, BASE), new_work_folder(spark, "scoring")
@@ -88,7 +86,7 @@ def score_with_saved_model(
 
 
 def compare_feature_sets(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL
 ) -> DataFrame:
     """What the advanced features add, and what is left of that without a view of the future."""
     payments, folder = table(spark, data_dir, "payments"), new_work_folder(spark, "comparison")
@@ -96,7 +94,7 @@ def compare_feature_sets(
 
 
 def monthly_retraining(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL
 ) -> DataFrame:
     """Each month's predictions from a model of all earlier months, at last month's threshold."""
     features = feature_rows(spark, data_dir, BASE)
@@ -104,7 +102,7 @@ def monthly_retraining(
 
 
 def score_without_live_features(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL
 ) -> DataFrame:
     """Holdout scores and decisions as usual, and as they would be without velocity features."""
     past, holdout = time_split(feature_rows(spark, data_dir, BASE))
@@ -120,21 +118,33 @@ def score_without_live_features(
     )
 
 
-def ensemble_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def ensemble_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
     """Holdout scores of two boosted-tree models and a neural network, and their blend."""
     past, holdout = time_split(feature_rows(spark, data_dir, BASE))
     return Ensemble.train(past, settings).score(holdout).select(ID, LABEL, *WEIGHTS, SCORE)
 
 
-def learned_ring_risk(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def learned_ring_risk(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
     """Each holdout payment's risk of belonging to a fraud ring, learned from the link graph."""
     return ring_risk(table(spark, data_dir, "payments"), settings=settings)
 
 
 def learned_sequence_risk(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL
 ) -> DataFrame:
     """Each holdout payment's risk, learned from how its card's and email's payments follow on."""
     past, holdout = time_split(materialize(sequence_features(table(spark, data_dir, "payments"))))
     scored = train_model(past, settings).score(holdout, into="sequence_risk")
     return scored.select(ID, TIME, LABEL, "sequence_risk")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later logged scores as actual chances of fraud, by a stored mapping fitted on the earlier ones."""
+    past, later = time_split(table(spark, data_dir, "score_log").select(ID, TIME, LABEL, SCORE))
+    return calibrate(later, write_parquet(fit_calibration(past), new_work_folder(spark, "calibration")))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
+    """The holdout scores of a model of the corrected payments, and whether it went into service."""
+    inputs = (table(spark, data_dir, name) for name in ("payments", "payment_lines", "analyst_reviews", "score_log"))
+    return promotion.retrain_and_promote(*inputs, new_work_folder(spark, "models"), settings=settings).rows

@@ -17,7 +17,7 @@ from tillwatch.plans.separation import (
     best_feature_boxes,
     rank_measurements,
 )
-from tillwatch.queries.inputs import category_rows, feature_rows, table, table_path
+from tillwatch.queries.inputs import feature_rows, table, table_path, with_categories
 from tillwatch.schema import ID, LABEL, MERCHANT, PRICE, TIME
 from tillwatch.session import tuned
 from tillwatch.sources.files import read_parquet
@@ -79,13 +79,13 @@ def risk_flag_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text feature's levels against the label."""
-    rows = category_rows(spark, data_dir)
+    rows = with_categories(table(spark, data_dir, "payments"))
     return separation.contingency(rows, columns_of_type(rows, StringType))
 
 
 def chi_square_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text features, ranked by a chi-square test of independence from the label."""
-    rows = category_rows(spark, data_dir)
+    rows = with_categories(table(spark, data_dir, "payments"))
     ranking = separation.rank_features(separation.chi_square(rows, columns_of_type(rows, StringType)))
     return ranking.select(FEATURE, RANK, "statistic", "dof", "p_value", "unique_levels")
 

@@ -9,10 +9,20 @@ from tillwatch.features.tables import BASE
 from tillwatch.models.boosting import BoostingSettings, FraudModel, train_model
 from tillwatch.operators.payments import time_split
 from tillwatch.queries.inputs import feature_rows, table
-from tillwatch.queries.models import QUICK
+from tillwatch.queries.models import FULL
 from tillwatch.schema import ID, LABEL, SCORE, TIME
 from tillwatch.sources.scratch import new_work_folder
-from tillwatch.streaming import admission, alerts, feedback, landing, monitor, scoring, velocity, watchlist
+from tillwatch.streaming import (
+    admission,
+    alerts,
+    decisions,
+    feedback,
+    landing,
+    monitor,
+    scoring,
+    velocity,
+    watchlist,
+)
 from tillwatch.streaming.feeds import DELIVERIES, Recording, replay
 
 
@@ -45,7 +55,7 @@ def stream_email_alerts(spark: SparkSession, data_dir: str, deliveries: int = DE
 
 
 def stream_shadow_scoring(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, settings: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, settings: BoostingSettings = FULL
 ) -> DataFrame:
     """What a saved model would decide on the arriving holdout, beside its score in a batch."""
     past, holdout = time_split(feature_rows(spark, data_dir, BASE))
@@ -68,14 +78,16 @@ def stream_daily_monitor(spark: SparkSession, data_dir: str, deliveries: int = D
     return monitor.metrics_table(spark, folder).read()
 
 
-def stream_feedback_join(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_feedback_join(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, salts: int = 1
+) -> DataFrame:
     """Each decisive review that came within fourteen days, paired with the prediction it judges."""
     folder = new_work_folder(spark, "feedback")
     feeds = [
         Recording(table(spark, data_dir, "score_log"), TIME),
         Recording(table(spark, data_dir, "analyst_reviews"), "reviewed_at"),
     ]
-    replay(feeds, partial(feedback.join_feedback, output=folder), f"{folder}/inbox", deliveries)
+    replay(feeds, partial(feedback.join_feedback, output=folder, salts=salts), f"{folder}/inbox", deliveries)
     return feedback.feedback_pairs(spark, folder)
 
 
@@ -87,5 +99,17 @@ def stream_card_watchlist(spark: SparkSession, data_dir: str, deliveries: int =
     return watchlist.watchlist_table(spark, folder).read()
 
 
+def stream_live_decisions(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, settings: BoostingSettings = FULL
+) -> DataFrame:
+    """A decision on every live payment, taken on its arrival from the counts known by then."""
+    folder = new_work_folder(spark, "live")
+    fixed = (table(spark, data_dir, name) for name in ("payments", "analyst_reviews", "merchants"))
+    decisions.prepare_live_model(*fixed, f"{folder}/model", settings=settings)
+    job = partial(decisions.decide_live, model_folder=f"{folder}/model", output=folder)
+    replay([_payment_feed(spark, data_dir)], job, f"{folder}/inbox", deliveries)
+    return decisions.live_decisions(spark, folder)
+
+
 def _payment_feed(spark: SparkSession, data_dir: str) -> Recording:
     return Recording(table(spark, data_dir, "payment_feed"), "received_at")

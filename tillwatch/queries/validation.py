@@ -3,12 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from tillwatch.features.tables import ADVANCED, BASE, FeatureSet, build_features
+from tillwatch.models.boosting import NOT_PREDICTORS
 from tillwatch.operators import validation
-from tillwatch.operators.payments import time_split
+from tillwatch.operators.payments import columns_of_type, time_split
 from tillwatch.plans import validation as validation_job
-from tillwatch.queries.inputs import category_rows, table, table_path, text_predictors
+from tillwatch.queries.inputs import feature_rows, table, table_path, text_predictors, with_categories
 from tillwatch.schema import ID, LABEL, MERCHANT, PRICE, TIME
 
 
@@ -44,5 +46,11 @@ def merchant_fraud_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each text predictor shifts across the split, and how much of it is new."""
-    rows = category_rows(spark, data_dir)
+    rows = with_categories(table(spark, data_dir, "payments"))
     return validation.category_drift(rows, text_predictors(rows))
+
+
+def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric predictor's distribution and missing share move across the split."""
+    rows = feature_rows(spark, data_dir, ADVANCED)
+    return validation.numeric_drift(rows, columns_of_type(rows, NumericType, ignore=NOT_PREDICTORS))
