@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType
 
 BLOCK_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Sequence[Sequence]
 
 
@@ -45,7 +47,7 @@ def map_texts(
 
 def map_columns(columns: Sequence[Column | str], function: Callable[..., Sequence], kind: str) -> Column:
     """A column of type ``kind``, from a function that gives one value for each row of Arrow arrays."""
-    _share_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
     call = F.arrow_udf(lambda *arrays: pa.array(function(*arrays), arrow_type), kind)
     # The function is deterministic; the mark only stops Spark from running it again for a filter.
@@ -56,7 +58,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of the schema."""
-    _share_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = DataType.fromDDL(schema).toNullable()
     target = to_arrow_schema(fields)
 
@@ -120,8 +122,13 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield pa.concat_batches(parts)
 
 
-def _share_package(spark: SparkSession) -> None:
-    """Let Python workers on this machine find the package even if it is not installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches of long texts small, unless the session says otherwise, and share the package.
+
+    Workers on this machine then find the package even if it is not installed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
