@@ -23,6 +23,14 @@ def other_columns(rows: DataFrame, *left_out: str) -> Column:
     return F.struct(*quoted).alias("others")
 
 
+def hashed(table: DataFrame) -> DataFrame:
+    """The narrow side of a join, which grows with the corpus and has no hot key.
+
+    It is shuffled and hashed at every size: never broadcast, and the wide side is never sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add column ``name`` from a stored table of (key, value); null where the key is absent.
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import document_key, unused_name
+from tillwatch.llm.columns import document_key, hashed, unused_name
 from tillwatch.llm.kernels import shingles
 from tillwatch.llm.tasks import map_batches, map_groups, map_texts, text_blocks
 from tillwatch.llm.tiles import TILE, place_in_tiles, random_block, tile_sides, with_smallest_id
@@ -96,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
     key, copy = unused_name(docs, "doc_key"), unused_name(docs, "copy")
     numbered = docs.withColumn(key, document_key())
     numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-    kept = numbered.where(F.col(copy) == 1).join(keepers.toDF(key), key, "left_semi")
+    kept = numbered.where(F.col(copy) == 1).join(hashed(keepers.toDF(key)), key, "left_semi")
     return kept.drop(key, copy)
 
 
@@ -110,7 +110,7 @@ def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()
         found = _candidates(docs, settings, work)
         placed = place_in_tiles(found.members, random_block(F.col("blocks")), F.col("blocks"))
         compare = partial(_all_links, percent=settings.percent)
-        links = map_groups(placed.join(found.sets, "node"), TILE, compare, "a long, b long, jaccard double")
+        links = map_groups(found.sets.join(hashed(placed), "node"), TILE, compare, "a long, b long, jaccard double")
         links = work.store(links.distinct())
         for end in "ab":
             links = links.join(found.nodes.select("node", "first_id").toDF(end, f"id_{end}"), end)
@@ -128,7 +128,7 @@ def _groups(docs: DataFrame, settings: JaccardSettings, work: Workspace) -> Data
     found = _candidates(docs, settings, work)
 
     def edges_in(placed: DataFrame) -> DataFrame:
-        tiles = placed.select(*TILE, "block", "node", "component").join(found.sets, "node")
+        tiles = found.sets.join(hashed(placed.select(*TILE, "block", "node", "component")), "node")
         link = partial(_spanning_links, percent=settings.percent)
         return work.store(map_groups(tiles, TILE, link, "a long, b long"))
 
@@ -139,7 +139,7 @@ def _groups(docs: DataFrame, settings: JaccardSettings, work: Workspace) -> Data
         edges = edges.union(edges_in(_across_blocks(crowded, components, work)))
 
     nodes = work.store(with_smallest_id(found.nodes, edges, work))
-    rows = found.profiles.select("doc_id", "doc_key", "digest", "n_shingles").join(nodes, "digest", "left")
+    rows = found.profiles.select("doc_id", "doc_key", "digest", "n_shingles").join(hashed(nodes), "digest", "left")
     return rows.withColumns(
         {"component_id": F.least("component_id", "doc_id"), "n_copies": F.coalesce("n_copies", F.lit(1))}
     )
@@ -152,17 +152,17 @@ def _candidates(docs: DataFrame, settings: JaccardSettings, work: Workspace) ->
     nodes = work.store(
         nodes.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
     )
-    members = work.store(_bucket_members(profiles.join(nodes, "node", "left_semi"), settings, work))
+    members = work.store(_bucket_members(profiles.join(hashed(nodes), "node", "left_semi"), settings, work))
 
     roomy = place_in_tiles(members.where(F.col("blocks") == 1), F.lit(0), F.col("blocks"))
-    signed = roomy.join(profiles.select("node", "n_shingles", "bitmap"), "node")
+    signed = profiles.select("node", "n_shingles", "bitmap").join(hashed(roomy), "node")
     screen = partial(_members_with_candidates, percent=settings.percent)
     passed = map_groups(signed, TILE, screen, "bucket long, node long, capacity long, blocks long")
     members = work.store(passed.unionByName(members.where(F.col("blocks") > 1)))
 
-    wanted = work.store(profiles.select("node", "doc_key").join(members, "node", "left_semi"))
+    wanted = work.store(profiles.select("node", "doc_key").join(hashed(members), "node", "left_semi"))
     as_set = map_texts("text", partial(shingles.shingle_sets, width=settings.width), "array<long>")
-    sets = texts.join(wanted, "doc_key").select("node", "text").dropDuplicates(["node"])
+    sets = texts.join(hashed(wanted), "doc_key").select("node", "text").dropDuplicates(["node"])
     return _Candidates(profiles, nodes, members, work.store(sets.select("node", as_set.alias("shingles"))))
 
 
@@ -206,7 +206,7 @@ def _bucket_members(nodes: DataFrame, settings: JaccardSettings, work: Workspace
     named = nodes.select("node", "band", F.explode("probes").alias("shingle"))
     leaders = named.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
     leaders = work.store(leaders.where(F.col("nodes") > 1).drop("nodes"))
-    led = named.join(leaders, "shingle").select("leader", "node", "band").distinct()
+    led = named.join(hashed(leaders), "shingle").select("leader", "node", "band").distinct()
     visits = led.withColumn("visited", F.explode(F.array("band", F.col("band") - 1)))
     visits = work.store(visits.withColumn("bucket", F.xxhash64("leader", "visited")))
 
@@ -218,7 +218,7 @@ def _bucket_members(nodes: DataFrame, settings: JaccardSettings, work: Workspace
         ((F.count("*") > 1) & F.bool_or(F.col("visited") == F.col("band"))).alias("has_pairs"),
     )
     buckets = work.store(buckets.where("has_pairs").drop("has_pairs"))
-    return visits.select("bucket", "node").join(buckets, "bucket")
+    return visits.select("bucket", "node").join(hashed(buckets), "bucket")
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
