@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import attach, document_key, unused_name, with_fields
+from tillwatch.llm.columns import attach, document_key, hashed, unused_name, with_fields
 from tillwatch.llm.kernels.perfect_hash import PerfectHash
 from tillwatch.llm.tasks import clustered, each_text, key_runs, map_batches, map_columns, map_groups
 from tillwatch.sources.scratch import materialize
@@ -113,7 +113,8 @@ def _with_cleaned(docs: DataFrame, settings: LineSettings, name: str) -> DataFra
     index = build_line_index(docs, settings)
     if index.n_keys * _BYTES_PER_KEY <= settings.broadcast_bytes:
         return docs.withColumn(name, _probe_in_place(index, settings))
-    marked = attach(docs, document_key(), materialize(_probe_at_shards(docs, index, settings)), name)
+    dropped = materialize(_probe_at_shards(docs, index, settings))
+    marked = attach(docs, document_key(), hashed(dropped), name)
     cut = map_columns(["text", name], lambda texts, lines: _cleaned(texts, lines.to_pylist()), _CLEANED)
     return marked.withColumn(name, cut)
 
@@ -141,13 +142,13 @@ def _hash_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, ...]:
 
 
 def _line_hashes(docs: DataFrame, settings: LineSettings) -> DataFrame:
-    def hashed(batches):
+    def lines(batches):
         for batch in batches:
             rows, *line = _hash_keys(batch["text"], settings.min_chars)
             yield batch["doc_id"].take(rows), batch["doc_key"].take(rows), *line
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key(), "text")
-    return map_batches(texts, hashed, "doc_id long, doc_key string, line long, high long, low long")
+    return map_batches(texts, lines, "doc_id long, doc_key string, line long, high long, low long")
 
 
 def _cleaned(texts: pa.Array, drops: list[list[int] | None]) -> list[tuple]:

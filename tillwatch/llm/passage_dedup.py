@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import attach, unused_name
+from tillwatch.llm.columns import attach, hashed, unused_name
 from tillwatch.llm.kernels.words import code_points, letter_words, run_hashes, run_starts, span_hashes
 from tillwatch.llm.tasks import map_batches, map_columns, text_blocks
 from tillwatch.sources.scratch import materialize
@@ -62,7 +62,7 @@ def drop_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageS
     cuts = materialize(cuts.select(F.struct("doc_id", "version").alias("id"), "spans"))
 
     name = unused_name(docs, "cut")
-    marked = attach(docs, identity, cuts, name)
+    marked = attach(docs, identity, hashed(cuts), name)
     affected = F.when(F.isnotnull(name), F.col("text"))
     cut = map_columns([affected, F.sort_array(name)], _cut, f"text string, removed {_SPANS}, chars long")
     results = {
