@@ -108,8 +108,8 @@ class WalkTable:
 class ItemIndex:
     """Walk tables over normalised items, repeated until they reach a target recall.
 
-    Recall is measured on copies of the items with as many random edits as ``edit_rate`` allows. A
-    copy without edits is always found.
+    Recall is measured where it is lowest: on the shortest tenth of each class of items, in copies
+    with as many random edits as ``edit_rate`` allows. A copy without edits is always found.
     """
 
     def __init__(self, items: Sequence[str], edit_rate: float, target_recall: float, seed: int):
@@ -152,7 +152,8 @@ class ItemIndex:
         self, items: dict[int, str], size_class: int, edit_rate: float, target_recall: float, seed: int
     ) -> None:
         chance = random.Random(seed)
-        sought = np.array(chance.choices(list(items), k=_TRIALS))
+        shortest = sorted(items, key=lambda number: len(items[number]))[: len(items) // 10 + 1]
+        sought = np.array(chance.choices(shortest, k=_TRIALS))
         originals = [items[number][:_TRIAL_CHARS] for number in sought]
         copies = [mutate(item, int(len(item) * edit_rate), chance) for item in originals]
         ends, symbols = np.cumsum([len(copy) for copy in copies]), as_symbols("".join(copies))
