@@ -46,8 +46,3 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     rows = rows.withColumn(name, record)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def hash_fraction(*values: Column | str) -> Column:
-    """A number in [0, 1) that looks random, but is the same when a lost task is run again."""
-    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import hash_fraction
 from tillwatch.llm.columns import attach, unused_name
 from tillwatch.llm.kernels.itq import Quantiser, fit_quantiser, unit_vectors
 from tillwatch.llm.tasks import map_columns, map_groups
@@ -91,11 +92,12 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 def _fit(nodes: DataFrame, settings: EmbeddingSettings) -> Quantiser | None:
     """A quantiser whose substrings are wide enough to keep buckets small in the largest scope."""
-    (largest,) = nodes.groupBy("scope").count().agg(F.max("count")).first()
+    largest, total = nodes.groupBy("scope").count().agg(F.max("count"), F.sum("count")).first()
     if not largest:
         return None
     width = min(max(8, (largest // _VECTORS_PER_BUCKET).bit_length()), _MAX_WIDTH)
-    drawn = nodes.orderBy(F.col("digest")[0]).limit(settings.sample_vectors)
+    draw = hash_fraction("digest")
+    drawn = nodes.where(draw < 2 * settings.sample_vectors / total).orderBy(draw).limit(settings.sample_vectors)
     vectors = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     sample = unit_vectors(vectors, dimension=pc.mode(vectors.value_lengths())[0]["mode"].as_py())
     return fit_quantiser(sample, width, settings.min_cosine, settings.target_recall, settings.seed)

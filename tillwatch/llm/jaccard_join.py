@@ -177,8 +177,11 @@ def _common_shingles(texts: DataFrame, settings: JaccardSettings) -> pd.Index:
 
     counts = map_batches(texts.select("text"), repeated, "shingle long, texts long")
     counts = counts.groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    top = counts.orderBy(F.desc("texts"), F.xxhash64("shingle")).limit(settings.common_shingles)
-    return pd.Index(top.select("shingle").toArrow()["shingle"].to_numpy()[::-1].copy())
+    # The most frequent are taken from each of many shares, so that no task ranks them all.
+    shares, share_size = -(-settings.common_shingles // 1000), min(settings.common_shingles, 1000)
+    rank = F.row_number().over(Window.partitionBy(F.pmod("shingle", shares)).orderBy(F.desc("texts")))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= share_size).drop("rank")
+    return pd.Index(top.toArrow().sort_by("texts")["shingle"].to_numpy())
 
 
 def _profiles(texts: DataFrame, settings: JaccardSettings) -> DataFrame:

@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import hash_fraction, unused_name, with_fields
+from tillwatch.functions.numbers import hash_fraction
+from tillwatch.llm.columns import unused_name, with_fields
 from tillwatch.llm.kernels.crf import WordTagger, tagger_words, train_tagger
 from tillwatch.llm.kernels.words import run_starts
 from tillwatch.llm.tasks import map_texts
