@@ -52,12 +52,27 @@ def table_page(n):
     <DIV>{"<BR><BR>".join(body)}</DIV><TD>{prose(15, f"teaser {n}")}</TABLE><DIV>{prose(20, "imprint")}"""
 
 
+def div_page(n):
+    """Paragraphs are plain divs, and the comments lie beside them."""
+    title, body = article(n)
+    comments = [f"<div class='u'>Reader {n} {k}</div><p>{prose(60, f'reader {n} {k}')}</p>" for k in range(n % 4)]
+    return f"""<div class="header"><h1>Site</h1></div><div class="a">{prose(35, f"offer {n}")}</div>
+    <div class="post-header"><h1>{title}</h1>{n} May</div>
+    <div class="b no-sidebar">{tagged("div", body)}{tagged("div class='e'", comments)}</div>"""
+
+
+def sectioned_page(n):
+    title, (lead, *body) = article(n)
+    return f"""<article>{prose(6, f"teaser {n}")}</article><div><h1>{title}</h1><div class="i">By someone {n}</div>
+    <div class="j">{lead}</div><div class="k">{tagged("section", [f"<p>{part}</p>" for part in body])}</div></div>"""
+
+
 def expected(n):
     title, body = article(n)
     return " ".join([title, *body])
 
 
-@pytest.mark.parametrize("layout", [semantic_page, opaque_page, table_page])
+@pytest.mark.parametrize("layout", [semantic_page, opaque_page, table_page, div_page, sectioned_page])
 def test_a_hosts_pages_reveal_their_template(layout):
     assert extract_articles([layout(n) for n in range(8)]) == [expected(n) for n in range(8)]
 

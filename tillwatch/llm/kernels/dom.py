@@ -38,6 +38,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as ``has-sidebar`` says what lies near an element, and not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 
 
 class Label(NamedTuple):
@@ -150,7 +152,7 @@ class _TreeBuilder:
 def _label(tag: str, attributes: str) -> Label:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = frozenset(word.lower() for word in _NAME_WORD.findall(named))
+    names = frozenset(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", named)))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
     is_furniture = tag in _FURNITURE or (bool(names & _FURNITURE_WORDS) and tag not in ("h1", "main"))
     return Label(tag, names, is_furniture, is_hidden or tag in _UNDISPLAYED)

@@ -11,7 +11,7 @@ Adverts, menus and comments vary too. They are told from content by their markup
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import dropwhile, groupby
 
 from tillwatch.llm.kernels.dom import PROSE, TEXT, Block, Label, Node, parse
 
@@ -19,9 +19,14 @@ from tillwatch.llm.kernels.dom import PROSE, TEXT, Block, Label, Node, parse
 _MAX_SIBLINGS = 48
 _LIST_ITEMS = frozenset({"article", "section", "tr"})
 _MAX_LINK_SHARE = 0.6
+# Between headline and body, this much varying text is a lead; less is a byline or a date.
+_LEAD_CHARS = 80
 # Inside the body, a constant block is template only on strong evidence: it is on nearly all of at
 # least so many pages, and most other text there is distinct, so the pages are not mere copies.
-_BODY_PAGES, _BODY_SHARE, _BODY_DISTINCT = 4, 0.9, 0.7
+_BODY_PAGES, _BODY_SHARE, _BODY_DISTINCT = 6, 0.9, 0.7
+
+# The nodes from the root down to one node.
+Path = list[Node]
 
 
 @dataclass(slots=True, eq=False)
@@ -62,7 +67,7 @@ def extract_articles(pages: list[str]) -> list[str]:
         for node, slot in zip(tree.descendants(), by_shape[shape]):
             slot.observe(node)
             slots[node] = slot
-    articles = {html: " ".join(block.text for block in _article(tree, slots)) for html, tree in trees.items()}
+    articles = {html: _PageReader(tree, slots).article() for html, tree in trees.items()}
     return [articles[html] for html in pages]
 
 
@@ -116,7 +121,8 @@ def _fold_repeats(node: Node) -> Node:
     """Make one node of each run of like records, such as comments or table rows."""
 
     def record_kind(child: Node) -> Hashable:
-        is_record = child.label.names or child.label.tag in _LIST_ITEMS
+        is_paragraph = child.label.tag == "div" and [len(part.blocks) for part in child.children] == [1]
+        is_record = child.label.names or child.label.tag in _LIST_ITEMS or is_paragraph
         return (child.label, *(part.label for part in child.children)) if is_record else child
 
     if node.repeats > 1:
@@ -147,89 +153,116 @@ def _merge(nodes: list[Node]) -> Node:
     return first
 
 
-def _article(tree: Node, slots: dict[Node, Slot]) -> list[Block]:
-    """The blocks of the body, of what belongs around it, and the headline, without the template's."""
-    paths = list(_content_paths([tree]))
-    in_landmark = [path for path in paths if any(_is_landmark(node) for node in path)]
-    containers = [path for path in in_landmark or paths if path[-1].label.tag not in PROSE]
-    body = max(containers or paths, key=lambda path: _body_weight(path, slots))
-    prose = set(_own_prose(body[-1]))
-    distinct = sum(slots[leaf].varying_chars + slots[leaf].link_chars for leaf in prose)
-    are_copies = distinct < _BODY_DISTINCT * sum(slots[leaf].chars for leaf in prose)
-
-    def is_content(path: list[Node], block: Block) -> bool:
-        slot = slots[path[-1]]
-        if path[-1] in prose or path[-2].label.tag == "h1":
-            return are_copies or not slot.is_constant(block.text, _BODY_PAGES, _BODY_SHARE)
-        return slot.link_chars <= _MAX_LINK_SHARE * slot.chars and (are_copies or not slot.is_constant(block.text))
-
-    region = _region(body)
-    placed = [(path, block) for path in paths for block in path[-1].blocks]
-    blocks = {block for path, block in placed if not region.isdisjoint(path) and is_content(path, block)}
-    headlines = [
-        block
-        for path, block in placed
-        if path[-2].label.tag == "h1" and (block in blocks or not slots[path[-1]].is_constant(block.text))
-    ]
-    if blocks and blocks.isdisjoint(headlines):
-        blocks.update(sorted(filter(min(blocks).__gt__, headlines))[-1:])
-    return sorted(blocks)
-
-
-def _content_paths(path: list[Node]) -> Iterator[list[Node]]:
-    """The path to each node that is displayed and is no furniture. An article's header keeps its title."""
-    yield path
-    for child in path[-1].children:
-        if child.label.is_hidden:
-            continue
-        if not child.label.is_furniture or _wraps_content(child):
-            yield from _content_paths([*path, child])
-        elif "header" in (child.label.tag, *child.label.names) and any(map(_is_landmark, path)):
-            yield from (inner for inner in _content_paths([*path, child]) if inner[-2].label.tag == "h1")
+class _PageReader:
+    """Finds the article of one page whose nodes have their slots."""
+
+    def __init__(self, tree: Node, slots: dict[Node, Slot]):
+        self._slots = slots
+        self._paths = list(self._content_paths([tree]))
+
+    def article(self) -> str:
+        """The body's blocks, those that belong around it, and the headline, without the template's."""
+        body = self._body()
+        region, prose = self._region(body), set(self._own_prose(body[-1]))
+        body_slots = [self._slots[leaf] for leaf in prose]
+        distinct = sum(slot.varying_chars + slot.link_chars for slot in body_slots)
+        are_copies = distinct < _BODY_DISTINCT * sum(slot.chars for slot in body_slots)
+
+        def is_content(path: Path, block: Block) -> bool:
+            slot = self._slots[path[-1]]
+            if path[-1] in prose or _is_headline(path):
+                return are_copies or not slot.is_constant(block.text, _BODY_PAGES, _BODY_SHARE)
+            in_thread = any(self._is_post(node) for node in path if node not in body)
+            is_menu = slot.link_chars > _MAX_LINK_SHARE * slot.chars
+            return not in_thread and not is_menu and (are_copies or not slot.is_constant(block.text))
+
+        placed = [(path, block) for path in self._paths for block in path[-1].blocks]
+        blocks = {block for path, block in placed if not region.isdisjoint(path) and is_content(path, block)}
+        headlines = {block: self._slots[path[-1]] for path, block in placed if _is_headline(path)}
+        if blocks and blocks.isdisjoint(headlines):
+            first = min(blocks)
+            above = [block for block, slot in headlines.items() if block < first and not slot.is_constant(block.text)]
+            blocks.update(sorted(above)[-1:])
+        return " ".join(block.text for block in sorted(blocks))
+
+    def _content_paths(self, path: Path) -> Iterator[Path]:
+        """The path to each node that is displayed and is no furniture.
+
+        A header keeps its title, if it heads an article or other pages show that the title varies.
+        """
+        yield path
+        for child in (child for child in path[-1].children if not child.label.is_hidden):
+            if not child.label.is_furniture or _wraps_content(child):
+                yield from self._content_paths([*path, child])
+            elif "header" in (child.label.tag, *child.label.names):
+                for title in filter(_is_headline, self._content_paths([*path, child])):
+                    if len(self._slots[title[-1]].texts) > 1 or any(map(self._is_landmark, path)):
+                        yield title
+
+    def _body(self) -> Path:
+        """The container of most weight; if a landmark holds the headline, the best one inside it."""
+        titled = {node for path in filter(_is_headline, self._paths) for node in path if self._is_landmark(node)}
+        containers = [path for path in self._paths if path[-1].label.tag not in PROSE]
+        return max([path for path in containers if titled.intersection(path)] or containers, key=self._weight)
+
+    def _weight(self, path: Path) -> float:
+        by_headline = 4 if _has_headline(path[-1]) else 2 if any(map(_has_headline, path[-2:-1])) else 1
+        return self._varying_chars(path[-1]) * by_headline * (3 if any(map(self._is_landmark, path)) else 1)
+
+    def _varying_chars(self, node: Node) -> float:
+        """The varying text that lies directly in one such container, on an average page."""
+        return sum(self._slots[leaf].varying_chars for leaf in self._own_prose(node)) / self._slots[node].repeats
+
+    def _own_prose(self, node: Node) -> Iterator[Node]:
+        """The leaves of text in a container's paragraphs. Any repeated element of only text is one."""
+        for child in node.children:
+            if child.label is TEXT:
+                yield child
+            elif child.label.tag in PROSE or (self._is_record(child) and _is_only_text(child)):
+                yield from () if child.label.is_furniture or child.label.is_hidden else self._own_prose(child)
+
+    def _region(self, body: Path) -> set[Node]:
+        """The nodes that hold the article: its own element, or the body with its lead and further parts."""
+        for node in reversed(body):
+            if node.label.tag == "article" and self._is_landmark(node):
+                return {node}
+        while len(body) > 1 and (self._is_record(body[-1]) or body[-1].label == Label("section")):
+            body = body[:-1]
+        main, region = body[-1], {body[-1]}
+        for parent in body[-2:-1]:
+            if main.label.names:
+                region.update(child for child in parent.children if child.label == main.label)
+            if _has_headline(parent):
+                leads = dropwhile(lambda child: child.label.tag != "h1", parent.children[: parent.children.index(main)])
+                region.update(self._own_prose(parent), (n for n in leads if self._varying_chars(n) >= _LEAD_CHARS))
+        return region
+
+    def _is_record(self, node: Node) -> bool:
+        return self._slots[node].repeats > self._slots[node].pages
+
+    def _is_post(self, node: Node) -> bool:
+        """Whether it is one of several records with parts, as a comment has an author and a text."""
+        return node.label.tag in ("article", "div") and len(node.children) > 1 and self._is_record(node)
+
+    def _is_landmark(self, node: Node) -> bool:
+        return node.label.tag in ("article", "main") and not self._is_record(node)
 
 
 def _wraps_content(node: Node) -> bool:
-    """Whether something named like furniture, such as ``has-sidebar``, holds the article itself."""
+    """Whether something that looks like furniture, such as a form, holds the article itself."""
     if node.label.tag not in ("article", "div", "form", "section"):
         return False
     tags = {inner.label.tag for inner in node.descendants()}
     return "main" in tags or ("h1" in tags and node.label.names.isdisjoint(("banner", "header", "masthead")))
 
 
-def _is_landmark(node: Node) -> bool:
-    return node.label.tag in ("article", "main") and node.repeats == 1
+def _is_only_text(node: Node) -> bool:
+    return all(child.label is TEXT for child in node.children)
 
 
-def _own_prose(node: Node) -> Iterator[Node]:
-    """The leaves of text that lie in a container with no other container between."""
-    for child in node.children:
-        if child.label is TEXT:
-            yield child
-        elif child.label.tag in PROSE and not child.label.is_furniture:
-            yield from _own_prose(child)
+def _is_headline(path: Path) -> bool:
+    return len(path) > 1 and path[-2].label.tag == "h1"
 
 
 def _has_headline(node: Node) -> bool:
     return any(child.label.tag == "h1" for child in node.children)
-
-
-def _body_weight(path: list[Node], slots: dict[Node, Slot]) -> float:
-    """The varying text that a container has on an average page, worth more next to the headline."""
-    varying = sum(slots[leaf].varying_chars for leaf in _own_prose(path[-1])) / slots[path[-1]].repeats
-    return varying * (4 if _has_headline(path[-1]) else 2 if any(map(_has_headline, path[-2:-1])) else 1)
-
-
-def _region(body: list[Node]) -> set[Node]:
-    """The nodes that hold the article: its own element, or the body with the parts that continue it."""
-    for node in reversed(body):
-        if node.label.tag == "article" and node.repeats == 1:
-            return {node}
-    while len(body) > 1 and (body[-1].repeats > 1 or body[-1].label == Label("section")):
-        body = body[:-1]
-    region = {body[-1]}
-    for parent in body[-2:-1]:
-        if body[-1].label.names:
-            region.update(child for child in parent.children if child.label == body[-1].label)
-        if _has_headline(parent):
-            region.update(_own_prose(parent))
-    return region
