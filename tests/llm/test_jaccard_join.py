@@ -79,7 +79,8 @@ def test_pairs_lose_no_link_between_different_sets(spark, rows):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(80, 1), prose(80, 2)
-    rows = [(5, text), (3, f"{text} x"), (3, f"{text} x"), (None, text), (None, other), (None, other), (7, ""), (8, None)]
+    rows = [(5, text), (3, f"{text} x"), (3, f"{text} x"), (None, text)]
+    rows += [(None, other), (None, other), (7, ""), (8, None)]
     docs = with_clashing_columns(frame(spark, DOCS, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -51,7 +51,8 @@ def test_frequent_lines_stay_only_with_their_keeper(spark, settings):
     styles = [str, str.upper, " \t{}\r".format]
     texts = ["\n".join(pick.choice(styles)(pick.choice(pool[: n + 1])) for _ in range(5)) for n in range(100)]
     rows = [(n - 30, text + f"\n{prose(9, 'hot')}" * (n % 3)) for n, text in enumerate(texts)]
-    rows += [*[(500, prose(9, "repeated"))] * 3, (None, texts[50]), (0, texts[60]), (501, None), (502, ""), (None, None)]
+    rows += [*[(500, prose(9, "repeated"))] * 3, (None, texts[50]), (0, texts[60])]
+    rows += [(501, None), (502, ""), (None, None)]
     rows += [(2**60 + n, "\n".join([prose(8, "long")] * 20_000)) for n in range(3)]
     result = drop_frequent_lines(with_clashing_columns(frame(spark, DOCS, rows), "n_lines", "cleaned"), settings)
     assert bag(result.select("doc_id", "text", "n_lines", "n_dropped")) == Counter(cleaned(rows))

@@ -78,7 +78,8 @@ def test_packing_wastes_hardly_a_sequence(spark, medium_dir, docs):
     ],
 )
 def test_a_query_returns_every_row_once(spark, small_dir, query, table, key):
-    assert keyed(query(spark, small_dir), key).keys() == keyed(queries.corpus_table(spark, small_dir, table), key).keys()
+    rows = queries.corpus_table(spark, small_dir, table)
+    assert keyed(query(spark, small_dir), key).keys() == keyed(rows, key).keys()
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
