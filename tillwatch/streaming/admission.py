@@ -103,7 +103,8 @@ class Admissions:
         first, clocks = earliest_deliveries(on_time), {}
         if self.clock is not None:
             overtaken = F.unix_micros(TIME) < self.clock - micros(MAX_DELAY)
-            first = self._table.unseen(first, keys_from=on_time)
+            counted = self._table.read_near(on_time, ID).where(F.col("timing") == ON_TIME)
+            first = first.join(counted, ID, "left_anti")
             first = first.withColumn("timing", F.when(overtaken, "out_of_order").otherwise(ON_TIME))
             horizon = self.clock - micros(_RECENT)
             clocks = {load: clock for load, clock in self._clocks.items() if clock >= horizon}
