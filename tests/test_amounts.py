@@ -26,7 +26,7 @@ DAYS = {
 @pytest.mark.parametrize("min_split_rows", ["1000000", "1"], ids=["whole", "sliced"])
 def test_amounts_are_within_a_millionth(spark, min_split_rows):
     dated = [(day, price) for day, prices in DAYS.items() for price in prices]
-    rows = [payment(n, f"{day} 12:00:00", price=price, buyer_email="a@x.example") for n, (day, price) in enumerate(dated)]
+    rows = [payment(n, f"{day} 12:00:00", price=price, buyer_email="a") for n, (day, price) in enumerate(dated)]
     others = {(day, price): math.fsum([-price, *DAYS[day]]) for day, price in set(dated)}
     with with_settings(spark, {MIN_SPLIT_ROWS: min_split_rows}):
         amounts = column(compute_features(payments(spark, rows), {"amount": rolling_amount(EMAIL, DAY)}), "amount")

@@ -58,7 +58,8 @@ def test_a_quoted_line_break_is_read_if_allowed_and_else_refused(spark, tmp_path
 
 def test_timestamps_without_a_zone_keep_their_microseconds(spark, tmp_path, folder):
     times = [datetime(2024, 9, 8, 0, 30, 0, 123456)] * 2
-    scores = pa.table({SCORE: [0.9, 0.1], ID: pa.array([1, 2], pa.int32()), TIME: times, LABEL: [1, 0], DECISION: [1, 1]})
+    ids = pa.array([1, 2], pa.int32())
+    scores = pa.table({SCORE: [0.9, 0.1], ID: ids, TIME: times, LABEL: [1, 0], DECISION: [1, 1]})
     pq.write_table(scores, path := str(tmp_path / "scores"))
     assert column(optimize_precision(spark, path, folder).rows, TIME) == [at("2024-09-08 00:30:00.123456")] * 2
     assert sorted(row["fp"] for row in report_business_impact(spark, path, f"{folder}/predictions").collect()) == [0, 1]

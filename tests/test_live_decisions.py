@@ -28,7 +28,8 @@ def test_a_window_holds_only_what_arrived_earlier(spark):
         rows.append((number, at("2024-09-01", minutes=paid), at("2024-09-01", minutes=received), key))
     schema = f"{ID} long, {TIME} timestamp, received_at timestamp, shop string"
     windows = {"short": ("shop", HOUR), "long": ("shop", 3 * HOUR)}
-    counts = counts_on_arrival(frame(spark, schema, rows[:200]), frame(spark, schema, rows[200:]), windows, block_payments=16)
+    new, known = frame(spark, schema, rows[:200]), frame(spark, schema, rows[200:])
+    counts = counts_on_arrival(new, known, windows, block_payments=16)
 
     def count(own, length):
         return sum(key == own[3] and own[1] - length < paid <= own[1] and came < own[2] for _, paid, came, key in rows)

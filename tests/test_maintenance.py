@@ -70,7 +70,7 @@ def test_deliveries_merge_in_any_order(payments, lines, awkward_dir, folder):
     assert file_times(folder) == merged
 
 
-def test_compaction_survives_a_stop_and_keeps_merges_repeatable(spark, payments, lines, awkward_dir, folder, monkeypatch):
+def test_compaction_survives_a_stop_and_a_repeated_merge(spark, payments, lines, awkward_dir, folder, monkeypatch):
     start_payment_table(payments, folder)
     merge_deliveries(lines, folder)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

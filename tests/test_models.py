@@ -119,8 +119,8 @@ def test_the_learner_gets_the_depth_the_rate_and_the_bins(model):
 def test_both_classes_weigh_the_same_however_many_rows_are_drawn(spark, max_rows):
     rows = spark.range(20_000).toDF(ID).withColumns({LABEL: (F.col(ID) % 50 == 0).cast("int"), "x": F.lit(1)})
     fitted = train_model(rows, BoostingSettings(rounds=1, fitting=FittingRows(max_rows)))
-    assert fitted.score(rows).first()[SCORE] == pytest.approx(0.5, abs=0.01)
-    drawn = ClassBalance.of(draw_examples(rows, ClassBalance.of(rows), FittingRows(max_rows))[0])
+    assert fitted.score(rows).first()[SCORE] == pytest.approx(0.5)
+    drawn = ClassBalance.of(draw_examples(rows, ClassBalance.of(rows), FittingRows(max_rows)))
     assert drawn == (pytest.approx(max_rows or 20_000, rel=0.05), 400)
 
 
@@ -307,7 +307,8 @@ def test_only_a_candidate_that_meets_the_targets_goes_into_service(spark, medium
 
 def test_corrections_apply_deliveries_and_then_verdicts(spark, awkward_dir):
     tables = [table(spark, awkward_dir, name) for name in ("payments", "payment_lines", "analyst_reviews")]
-    verdicts = {row[ID]: int(row["verdict"] == "fraud") for row in stated_rows("winning_reviews", awkward_dir).to_pylist()}
+    winners = stated_rows("winning_reviews", awkward_dir).to_pylist()
+    verdicts = {row[ID]: int(row["verdict"] == "fraud") for row in winners}
     merged = stated_rows("upsert_payments", awkward_dir).sort_by(ID).to_pylist()
     assert column(promotion.corrected_payments(*tables), LABEL) == [verdicts.get(row[ID], row[LABEL]) for row in merged]
 
@@ -321,11 +322,13 @@ def test_calibration_is_the_isotonic_fit_of_the_earlier_scores(spark, small_dir)
             steps[-2][1].extend(steps.pop()[1])
 
     def expected(score):
-        return fmean(next((labels for start, labels in reversed(steps) if start <= score), steps[0][1]))
+        if score is None:
+            return None
+        return pytest.approx(fmean(next((labels for start, labels in reversed(steps) if start <= score), steps[0][1])))
 
     rows = dicts(models.calibrate_scores(spark, small_dir))
     assert len(steps) > 2 and len(rows) > 100
-    assert [row[CALIBRATED] for row in rows] == [None if row[SCORE] is None else pytest.approx(expected(row[SCORE])) for row in rows]
+    assert [row[CALIBRATED] for row in rows] == [expected(row[SCORE]) for row in rows]
 
 
 def test_calibration_below_the_first_step_and_without_any(spark):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from tillwatch.functions.tails import chi_square_tail, f_tail
 from tillwatch.operators.distributions import box_stats
 from tillwatch.operators.profiling import sample_rows
 from tillwatch.operators.separation import anova, chi_square, class_means, rank_features
+from tillwatch.operators.validation import numeric_drift
 from tillwatch.plans.separation import analyse_separation
-from tillwatch.queries import statistics
+from tillwatch.queries import statistics, validation
 from tillwatch.queries.inputs import table
 from tillwatch.schema import LABEL
 from tillwatch.sources.files import write_parquet
@@ -183,3 +185,28 @@ def test_sample_is_exact_uniform_and_repeatable(spark, medium_dir):
     shuffled = table(spark, medium_dir, "payments").select("payment_id").repartition(5)
     assert set(keyed(sample_rows(shuffled, 3000))) == set(sample)
     assert set(keyed(sample_rows(shuffled, 3000, seed=1))) != set(sample)
+
+
+def test_numeric_drift_is_close_to_the_exact_distance(spark):
+    random, size = np.random.default_rng(1), 20_000
+    in_test = np.arange(size) % 4 == 0
+    values = {
+        "shifted": random.standard_normal(size) + 0.3 * in_test,
+        "tied": random.poisson(1 + in_test),
+        "constant": np.where(in_test, 0.1 + 0.2, 0.3),
+        "gone": pa.array(np.ones(size), mask=in_test),
+    }
+    rows = spark.createDataFrame(pa.table({"payment_date": np.where(in_test, "2024-09-02", "2024-08-02"), **values}))
+    rows = rows.withColumn("payment_date", F.concat("payment_date", F.lit(" 00:00:00")))
+    drift = keyed(numeric_drift(rows, list(values)), "feature")
+    for name in ("shifted", "tied"):
+        sides = np.sort(values[name][~in_test]), np.sort(values[name][in_test])
+        train, test = (np.searchsorted(side, values[name], "right") / len(side) for side in sides)
+        assert drift[name]["shift"] == pytest.approx(np.abs(train - test).max(), abs=0.003)
+    assert drift["constant"]["shift"] == 0
+    assert list(drift["gone"].values()) == ["gone", 15_000, 0, 0, 1, None]
+
+
+def test_the_ready_made_rankings_and_drift_cover_their_features(spark, small_dir):
+    assert len(keyed(validation.numeric_drift(spark, small_dir), "feature")) == 70
+    assert {"price", "buyer_city"} <= keyed(statistics.separation_analysis(spark, small_dir), "feature").keys()

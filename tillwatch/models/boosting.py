@@ -79,9 +79,11 @@ class ClassBalance(NamedTuple):
         """The weight at which the frauds weigh as much as the legitimate rows."""
         return (self.payments - self.frauds) / max(self.frauds, 1)
 
-    def weight(self) -> Column:
-        """Each row's training weight."""
-        return F.when(F.col(LABEL) == 1, self.fraud_weight).otherwise(1.0)
+    def weight(self, drawn: "ClassBalance | None" = None) -> Column:
+        """Each row's training weight. If only some were ``drawn``, they share the weight of their class."""
+        drawn = drawn or self
+        legitimate = (self.payments - self.frauds) / max(drawn.payments - drawn.frauds, 1)
+        return F.when(F.col(LABEL) == 1, legitimate * drawn.fraud_weight).otherwise(legitimate)
 
 
 @dataclass(frozen=True, eq=False)
@@ -157,9 +159,10 @@ def train_model(
     predictors = predictors or select_predictors(training)
     encoding = encoding or fit_encoding(training, predictors)
     predictors = sorted(predictors, key=lambda name: name in encoding.columns)
-    drawn, share = draw_examples(training, balance, settings.fitting)
+    drawn = draw_examples(training, balance, settings.fitting)
     examples = _with_inputs(drawn, predictors, encoding).select(ID, LABEL, INPUTS)
-    examples = in_training_order(examples, balance, settings.fitting).withColumn("weight", balance.weight() / share)
+    examples = in_training_order(examples, balance, settings.fitting)
+    examples = examples.withColumn("weight", balance.weight(None if drawn is training else ClassBalance.of(examples)))
     learner = GBTClassifier(
         featuresCol=INPUTS,
         labelCol=LABEL,
@@ -183,14 +186,14 @@ def training_balance(training: DataFrame) -> ClassBalance:
     return balance
 
 
-def draw_examples(training: DataFrame, balance: ClassBalance, fitting: FittingRows) -> tuple[DataFrame, Column]:
-    """The rows to fit on, and the share of a row's class that was drawn."""
+def draw_examples(training: DataFrame, balance: ClassBalance, fitting: FittingRows) -> DataFrame:
+    """The rows to fit on."""
     if fitting.max_rows is None or balance.payments <= fitting.max_rows:
-        return training, F.lit(1.0)
+        return training
     legitimate = balance.payments - balance.frauds
     frauds = min(balance.frauds, max(fitting.max_rows / 2, fitting.max_rows - legitimate))
     share = F.when(F.col(LABEL) == 1, frauds / balance.frauds).otherwise((fitting.max_rows - frauds) / legitimate)
-    return training.where(hash_fraction(ID) < share), share
+    return training.where(hash_fraction(ID) < share)
 
 
 def in_training_order(examples: DataFrame, balance: ClassBalance, fitting: FittingRows) -> DataFrame:

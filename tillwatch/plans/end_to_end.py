@@ -43,15 +43,16 @@ def raw_to_decisions(
     features, training, optimized, validation = (
         f"{work_folder}/{stage}" for stage in ("features", "training", "optimized", "validation")
     )
+    predictions = f"{training}/predictions"
     source, split = {"payments": payments_path, **asdict(layout)}, {"cutoff": utc_datetime(cutoff)}
     definition = {**asdict(feature_set.settings), "without": sorted(feature_set.without)}
-    stages = {
-        features: (source | definition, partial(store_features, spark, payments_path, features, feature_set, layout)),
-        training: (split | asdict(settings), partial(train_and_score, spark, features, training, cutoff, settings)),
-        optimized: ({"target": target}, partial(optimize_precision, spark, f"{training}/predictions", optimized, target)),
-        validation: (source | split, partial(store_validation, spark, payments_path, validation, cutoff, layout=layout)),
-    }
-    for output, (chosen, run) in stages.items():
+    stages = (
+        (features, source | definition, partial(store_features, spark, payments_path, features, feature_set, layout)),
+        (training, split | asdict(settings), partial(train_and_score, spark, features, training, cutoff, settings)),
+        (optimized, {"target": target}, partial(optimize_precision, spark, predictions, optimized, target)),
+        (validation, source | split, partial(store_validation, spark, payments_path, validation, cutoff, layout)),
+    )
+    for output, chosen, run in stages:
         _run_once(spark, output, {name: str(value) for name, value in chosen.items()}, run)
 
     decisions = read_optimized_predictions(spark, f"{optimized}/predictions").drop("target_met")
