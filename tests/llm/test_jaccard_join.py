@@ -15,12 +15,14 @@ from tests.llm.corpus import (
     DOCS,
     assert_clashing_columns_survive,
     bag,
+    documents,
     prose,
     smallest_reachable,
     with_clashing_columns,
     words,
 )
-from tests.support.rows import frame
+from tests.support.rows import column, frame
+from tillwatch.llm import jaccard_join
 from tillwatch.llm.jaccard_join import JaccardSettings, drop_near_duplicates, similar_pairs, similarity_groups
 from tillwatch.llm.kernels import shingles
 
@@ -88,6 +90,21 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_a_crowd_costs_linear_work_whether_it_is_near_copies_or_mostly_boilerplate(spark, monkeypatch):
+    placed, map_groups = [], jaccard_join.map_groups
+
+    def counting(rows, *rest):
+        placed.append(rows.count())
+        return map_groups(rows, *rest)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    near_copies = [f"{prose(100, 'copied')} {n}" for n in range(600)]
+    boilerplate = [f"{prose(100, 'notice')} {n} {prose(20, n)}" for n in range(600)]
+    groups = similarity_groups(documents(spark, near_copies + boilerplate), JaccardSettings(tile_sets=20))
+    assert column(groups, "component_id", "doc_id") == [0] * 600 + list(range(600, 1200))
+    assert sum(placed) <= 2 * 600
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similarity_groups(frame(spark, DOCS, [])).collect() == []
 

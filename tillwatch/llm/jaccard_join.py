@@ -206,10 +206,14 @@ def _bucket_members(nodes: DataFrame, settings: JaccardSettings, work: Workspace
     The lowest node that names a shingle leads it. Shingles with one leader share a bucket, so near
     copies meet once and not once per shingle. A node also visits the size band below its own.
     """
-    named = nodes.select("node", "band", F.explode("probes").alias("shingle"))
-    leaders = named.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-    leaders = work.store(leaders.where(F.col("nodes") > 1).drop("nodes"))
-    led = named.join(hashed(leaders), "shingle").select("leader", "node", "band").distinct()
+    named = nodes.select("node", "band", "n_shingles", F.posexplode("probes").alias("place", "shingle"))
+    leaders = named.groupBy("shingle").agg(F.min("node"), F.min("place"), F.count("*").alias("nodes"))
+    leaders = work.store(leaders.where(F.col("nodes") > 1).drop("nodes").toDF("shingle", "leader", "best_place"))
+    # Two sets share nothing before their first common shingle. If that alone keeps a set from the
+    # threshold with the best partner there could be, as with most boilerplate, it stays away.
+    size = F.col("n_shingles")
+    has_a_chance = 100 * (size - F.col("place")) >= settings.percent * (size + F.col("best_place"))
+    led = named.join(hashed(leaders), "shingle").where(has_a_chance).select("leader", "node", "band").distinct()
     visits = led.withColumn("visited", F.explode(F.array("band", F.col("band") - 1)))
     visits = work.store(visits.withColumn("bucket", F.xxhash64("leader", "visited")))
 
