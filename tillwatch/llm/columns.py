@@ -31,6 +31,11 @@ def hashed(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session asks for after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add column ``name`` from a stored table of (key, value); null where the key is absent.
 

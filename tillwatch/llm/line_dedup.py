@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import attach, document_key, hashed, unused_name, with_fields
+from tillwatch.llm.columns import attach, document_key, hashed, shuffle_partitions, unused_name, with_fields
 from tillwatch.llm.kernels.perfect_hash import PerfectHash
 from tillwatch.llm.tasks import clustered, each_text, key_runs, map_batches, map_columns, map_groups
 from tillwatch.sources.scratch import materialize
@@ -34,8 +34,8 @@ class LineSettings:
     """A key of at least ``min_chars`` code points in at least ``min_documents`` documents is boilerplate.
 
     The other settings only shape the work. A shard holds about ``shard_keys`` keys. An index of up
-    to ``broadcast_bytes`` goes to the documents. For a larger one the probes go to the shards, and
-    a shard is copied once for every ``task_probes`` probes of its hot keys.
+    to ``broadcast_bytes`` goes to the documents. For a larger one the probes go to the shards, which
+    are copied to occupy all tasks, and once more for every ``task_probes`` probes of their hot keys.
     """
 
     min_chars: int = 20
@@ -180,10 +180,11 @@ def _probe_in_place(index: LineIndex, settings: LineSettings) -> Column:
 
 def _probe_at_shards(docs: DataFrame, index: LineIndex, settings: LineSettings) -> DataFrame:
     """The numbers of the lines to drop, by ``doc_key``. Probes stream past one shard at a time."""
-    shards = index.shards.withColumn("copies", F.ceil(F.col("probes") / settings.task_probes))
-    busy = materialize(shards.where(F.col("copies") > 1).select("shard", "copies"))
+    fewest = math.ceil(shuffle_partitions(docs) / index.n_shards)
+    shards = index.shards.withColumn("copies", fewest + F.floor(F.col("probes") / settings.task_probes))
+    busy = materialize(shards.where(F.col("copies") > fewest).select("shard", "copies"))
     probes = _line_hashes(docs, settings).withColumn("shard", F.pmod("high", index.n_shards))
-    salt = F.pmod(F.xxhash64("doc_key", "line"), F.coalesce("copies", F.lit(1)))
+    salt = F.pmod(F.xxhash64("doc_key", "line"), F.coalesce("copies", F.lit(fewest)))
     probes = probes.join(busy, "shard", "left").withColumn("copy", salt).drop("copies")
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy")
     mixed = probes.unionByName(shards.select("shard", copies, *_ARRAYS), allowMissingColumns=True)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillwatch.llm.columns import shuffle_partitions
+
 BLOCK_BYTES = 1 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -96,8 +98,7 @@ def clustered(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Dat
     The number of partitions is given, since Spark would merge them by bytes, and few bytes can be
     much work here.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *order)
+    return rows.repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys, *order)
 
 
 def key_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[bool, pa.RecordBatch]]:
