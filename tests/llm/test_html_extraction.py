@@ -100,6 +100,7 @@ def test_copies_of_one_article_are_not_taken_for_the_template():
         ("<p>seen <span hidden>unseen</span> too<style>p{}</style><script>never closed", "seen too"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("plain text", "plain text"),
+        pytest.param("&#" + "9" * 5000, "\ufffd", id="huge reference"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<article>" + "<div>w</div>" * 20_000, " ".join("w" * 20_000), id="wide"),
     ],

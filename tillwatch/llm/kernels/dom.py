@@ -37,6 +37,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_BEYOND_UNICODE = re.compile(r"&#\d{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as ``has-sidebar`` says what lies near an element, and not what it is.
 _MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
@@ -103,7 +104,7 @@ class _TreeBuilder:
         self._in_link, self._link_chars, self._blocks = False, 0, 0
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_BEYOND_UNICODE.sub("\ufffd", raw)) if "&" in raw else raw)
         if self._in_link:
             self._link_chars += len(self._pieces[-1].strip())
 
