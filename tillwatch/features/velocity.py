@@ -64,7 +64,7 @@ def rolling_amount(key: str, window: timedelta) -> Feature:
     billions have, are added as integers, and only those digits that occur in the table.
     """
     price = F.col(PRICE)
-    digits = {unit: (price / unit % _DIGIT).cast("bigint") for unit in reversed(_UNITS)}
+    digits = {unit: (price / unit % _DIGIT).try_cast("bigint") for unit in reversed(_UNITS)}
 
     def with_digits(units: list[float]) -> Feature:
         parts = {unit: digits[unit].cast("decimal(28,0)") for unit in units}
