@@ -25,7 +25,7 @@ from tillwatch.llm.packing import BestFit, PackingSettings, assemble_sequences,
 from tillwatch.llm.queries import tokenizer_path
 
 SMALL = PackingSettings(capacity=64, open_bins=16, stream_pieces=300)
-AWKWARD = [*" \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000aé7!'😀", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000asé7!.'😀", "'s", "'ll", "  ", "the", "<|endoftext|>"]
 
 
 def definition(name):

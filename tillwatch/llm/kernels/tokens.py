@@ -6,17 +6,18 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_CHUNKS_PER_CALL = 256
+_PUNCTUATION = ".,;:!?)#$%&*"
+_WORDS_PER_CALL = 256
 # Words whose ids a worker remembers from one block to the next; beyond that it starts afresh.
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_500_000
 
 
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives with ``add_special_tokens=False``.
 
     Under byte-level pre-tokenisation no token runs from a visible character into the white space
-    after it. Texts are cut there into words, whose ids are looked up. Any other kind of tokenizer
-    sees whole texts.
+    after it, from a letter into punctuation, or on from a lone line feed. Texts are cut there into
+    words, whose ids are looked up. Any other kind of tokenizer sees whole texts.
     """
 
     def __init__(self, definition: str):
@@ -24,8 +25,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_white_space(json.loads(definition))
-        self._forget()
+        self._by_word = _keeps_words_apart(json.loads(definition))
+        self._known: dict[bytes, bytes] = {}
 
     def __reduce__(self):
         return Encoder, (self._definition,)
@@ -45,16 +46,13 @@ class Encoder:
         text_ends = ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts[1:-1])]
         return np.split(ids.values.to_numpy(), text_ends)
 
-    def _forget(self) -> None:
-        self._known: dict[bytes, bytes] = {}
-
     def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._forget()
+            self._known.clear()
         words = words.to_numpy(zero_copy_only=False).tolist()
         new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _CHUNKS_PER_CALL):
-            self._learn(new[start : start + _CHUNKS_PER_CALL])
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            self._learn(new[start : start + _WORDS_PER_CALL])
         packed = list(map(self._known.__getitem__, words))
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.uint32))
@@ -67,7 +65,7 @@ class Encoder:
         self._known.update((word, packed[start:end]) for word, start, end in zip(words, [0, *ends], ends))
 
 
-def _splits_before_white_space(definition: dict) -> bool:
+def _keeps_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -75,18 +73,22 @@ def _splits_before_white_space(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
+            set(token["content"]).isdisjoint(f" \n{_PUNCTUATION}")
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", ())
         )
     )
 
 
 def _word_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """The ends of all texts, and the spaces and line feeds that follow a visible character."""
+    """The ends of all texts, and places in them that no token spans."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     # White space beyond ASCII has two bytes from 0xC2, or three from 0xE1, 0xE2 or 0xE3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == 0x0A) & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & np.logical_or.reduce([data[1:] == mark for mark in _PUNCTUATION.encode()])
     is_cut[text_starts] = True
     return np.flatnonzero(is_cut)
