@@ -1,11 +1,15 @@
 """Token ids of many texts, with each distinct word tokenised only once."""
 
 import json
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillwatch.llm.kernels.words import span_hashes
+
 _PUNCTUATION = ".,;:!?)#$%&*"
 _WORDS_PER_CALL = 256
 # Words whose ids a worker remembers from one block to the next; beyond that it starts afresh.
@@ -26,7 +30,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def __reduce__(self):
         return Encoder, (self._definition,)
@@ -43,26 +47,38 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
+        pa.default_memory_pool().release_unused()
         text_ends = ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts[1:-1])]
         return np.split(ids.values.to_numpy(), text_ends)
 
-    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        packed = list(map(self._known.__getitem__, words))
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.uint32))
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
+    def _forget(self) -> None:
+        """Know only the empty word. ``_rows`` leads from the sorted ``_hashes`` to ``_words`` and ``_ids``."""
+        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], pa.large_list(pa.uint32()))
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def _ids_of(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
+        lengths, data = pc.binary_length(words).to_numpy(), np.frombuffer(words.buffers()[2], np.uint8)
+        hashes = span_hashes(data, np.cumsum(lengths) - lengths, np.cumsum(lengths))
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(places, mode="clip")
+
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        new = new[np.argsort(hashes[new])]
+        rows[new] = len(self._words) + np.arange(len(new))
+        learned = (self._tokenise(words.take(new[at:][:_WORDS_PER_CALL])) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        return self._ids.take(rows)
+
+    def _tokenise(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.uint32).tobytes()
-        ends = (4 * np.cumsum(np.bincount(encoding.word_ids, minlength=len(words)))).tolist()
-        self._known.update((word, packed[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -89,6 +105,6 @@ def _word_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == 0x0A) & is_letter[1:]
-    is_cut[1:-1] |= is_letter[:-1] & np.logical_or.reduce([data[1:] == mark for mark in _PUNCTUATION.encode()])
+    is_cut[1:-1] |= is_letter[:-1] & reduce(np.logical_or, (data[1:] == mark for mark in _PUNCTUATION.encode()))
     is_cut[text_starts] = True
     return np.flatnonzero(is_cut)
