@@ -7,12 +7,18 @@ WITH RECURSIVE worded AS MATERIALIZED (
   SELECT row_number() OVER () AS row_no, doc_id,
          regexp_extract_all(translate(coalesce(text, ''), {_ASCII_LOWER}), '[^\x20\x09-\x0D]+') AS words
   FROM documents),
-sets AS (
-  SELECT row_no, doc_id,
-         list_sort(list_distinct(list_transform(
-           range(least(len(words), greatest(len(words) - 4, 1))),
-           lambda i: array_to_string(words[i + 1:i + 5], ' ')))) AS shingles
+placed AS (
+  SELECT row_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
   FROM worded),
+shingled AS (
+  SELECT DISTINCT row_no,
+         concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                   lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+  FROM placed WINDOW text AS (PARTITION BY row_no ORDER BY place)
+  QUALIFY place <= greatest(n_words - 4, 1)),
+sets AS MATERIALIZED (
+  SELECT row_no, doc_id, coalesce(list(shingle ORDER BY shingle) FILTER (shingle IS NOT NULL), []) AS shingles
+  FROM worded LEFT JOIN shingled USING (row_no) GROUP BY row_no, doc_id),
 postings AS (SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
   SELECT a.row_no AS a, b.row_no AS b
