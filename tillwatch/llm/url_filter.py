@@ -16,7 +16,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import attach, unused_name, with_fields
+from tillwatch.llm.columns import attach, shuffle_partitions, unused_name, with_fields
 from tillwatch.llm.urls import ascii_lower, url_host, url_path
 from tillwatch.sources.scratch import Workspace, materialize
 
@@ -96,7 +96,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: UrlSettings =
     pages = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
     pages = with_fields(pages, _fitting_rule(rules))
     with Workspace() as work:
-        urls = work.store(pages.select("url", "verdict").distinct())
+        # Each URL becomes a row per character, so the table is spread wider than its bytes suggest.
+        urls = work.store(pages.select("url", "verdict").distinct().repartition(shuffle_partitions(pages), "url"))
         model = train_url_model(urls, settings)
         scores = materialize(model.scores(urls))
 
