@@ -67,7 +67,8 @@ def test_the_longest_fitting_rule_decides(spark):
     assert not any(kind in plan_of(judged) for kind in ("Python", "Pandas", "Arrow"))
 
 
-def test_scores_are_the_log_ratio_and_carry_over_to_unruled_hosts(spark):
+@pytest.mark.parametrize("broadcast_grams", [200_000, 300])
+def test_scores_are_the_log_ratio_and_carry_over_to_unruled_hosts(spark, broadcast_grams):
     # Made-up addresses: those in one invented language are blocked, those in another allowed.
     def urls(lang, domain, count):
         return [f"https://{a}.{domain}/{b}/{c}" for a, b, c in (words(3, f"{domain}{n}", lang) for n in range(count))]
@@ -75,7 +76,8 @@ def test_scores_are_the_log_ratio_and_carry_over_to_unruled_hosts(spark):
     allowed, blocked = urls("en", "example.com", 150), urls("de", "example.net", 150)
     unruled = urls("en", "example.org", 40) + urls("de", "example.org", 40)
     rules = [Rule(ALLOW, "com", "/"), Rule(BLOCK, "net", "/")]
-    judged = judge_urls(pages(spark, unruled + allowed + blocked), rules, UrlSettings(max_order=3, min_count=1))
+    settings = UrlSettings(max_order=3, min_count=1, broadcast_grams=broadcast_grams)
+    judged = judge_urls(pages(spark, unruled + allowed + blocked), rules, settings)
     rows = keyed(judged.withColumn("held_out", F.pmod(F.xxhash64("url"), 5) == 0), "url")
 
     good, bad = (witten_bell([url for url in side if not rows[url]["held_out"]], 3) for side in (allowed, blocked))

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import attach, shuffle_partitions, unused_name, with_fields
+from tillwatch.llm.columns import attach, hashed, shuffle_partitions, unused_name, with_fields
 from tillwatch.llm.urls import ascii_lower, url_host, url_path
 from tillwatch.sources.scratch import Workspace, materialize
 
@@ -40,16 +40,16 @@ class Rule(NamedTuple):
 class UrlSettings:
     """Contexts have up to ``max_order`` characters, and one ruled URL in ``folds`` is held out.
 
-    All n-grams are counted. The ``max_grams`` most frequent of those seen ``min_count`` times make
-    up the model, which bounds its broadcast; the others' counts go to the shorter contexts. A URL
-    is blocked if its probability of that is above ``block_above``.
+    The models keep every n-gram seen ``min_count`` times, however many there are; the counts of
+    rarer ones go to the shorter contexts. A URL is blocked if its probability of that is above
+    ``block_above``. At most ``broadcast_grams`` n-grams are broadcast, which changes no score.
     """
 
     max_order: int = 4
     min_count: int = 2
-    max_grams: int = 200_000
     folds: int = 5
     block_above: float = 0.5
+    broadcast_grams: int = 200_000
 
 
 class UrlModel(NamedTuple):
@@ -61,29 +61,54 @@ class UrlModel(NamedTuple):
 
     grams: DataFrame
     escapes: DataFrame
-    max_order: int
+    settings: UrlSettings
     slope: float = 1.0
     intercept: float = 0.0
 
     def scores(self, urls: DataFrame) -> DataFrame:
-        """By ``url_key``, a hash of the ``url``: the mean log-ratio per character, positive for blocked."""
-        characters = _top_grams(urls.select("url"), self.max_order)
-        chance = dict.fromkeys(VERDICTS, F.lit(_UNSEEN))
-        for order in range(self.max_order + 1):
-            for kind, table, length in (("gram", self.grams, order + 1), ("escape", self.escapes, order)):
-                names = [f"{kind}_{order}", *(f"{kind}_{order}_{verdict}" for verdict in VERDICTS)]
-                is_entry = F.substring("top_gram", self.max_order - order + 1, length) == F.col(names[0])
-                characters = characters.join(F.broadcast(table.toDF(*names)), is_entry, "left")
-            for verdict, shorter in chance.items():
-                escape = F.coalesce(f"escape_{order}_{verdict}", F.lit(1.0))
-                chance[verdict] = F.coalesce(f"gram_{order}_{verdict}", F.lit(0.0)) + escape * shorter
-        ratio = F.avg(F.log(chance[BLOCK] / chance[ALLOW]))
-        return characters.groupBy("url_key").agg(F.round(ratio, _SCORE_DIGITS).alias("score"))
+        """By ``url_key``, a hash of the ``url``: the mean log-ratio per character, positive for blocked.
+
+        Each distinct n-gram is rated once. Fewer than k of them can each have over a k-th of all uses.
+        Those are broadcast, which leaves no hot key in the join with the others.
+        """
+        characters, bound = _top_grams(urls.select("url"), self.settings.max_order), self.settings.broadcast_grams
+        with Workspace() as work:
+            uses = work.store(characters.groupBy("top_gram").agg(F.count("*").alias("uses")))
+            ratios = work.store(self._log_ratios(uses, work))
+            n_grams, n_uses = uses.agg(F.count("*"), F.sum("uses")).first()
+            is_frequent = F.col("uses") > (n_uses / bound if n_grams > bound else 0)
+            frequent = F.broadcast(ratios.where(is_frequent))
+            rated = characters.join(frequent, "top_gram")
+            if n_grams > bound:
+                rare = characters.join(frequent, "top_gram", "left_anti")
+                rated = rated.unionByName(rare.join(hashed(ratios.where(~is_frequent)), "top_gram"))
+            return materialize(rated.groupBy("url_key").agg(F.round(F.avg("ratio"), _SCORE_DIGITS).alias("score")))
 
     def block_probability(self, score: Column) -> Column:
         """The calibrated probability that the rules would block a URL with this score."""
         return 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
 
+    def _log_ratios(self, uses: DataFrame, work: Workspace) -> DataFrame:
+        """Add each ``top_gram``'s ``ratio``.
+
+        Contexts grow by one character per join, so no key has more rows than the alphabet has characters.
+        """
+        suffixes = _suffix_sums(uses, self.settings.max_order, ["uses"])
+        escapes = self.escapes.withColumnsRenamed({verdict: f"{verdict}_escape" for verdict in VERDICTS})
+        terms = work.store(suffixes.join(self.grams, "gram", "left").join(escapes, "context", "left"))
+        shorter = [f"{verdict}_shorter" for verdict in VERDICTS]
+        blended = {
+            verdict: F.coalesce(verdict, F.lit(0.0)) + F.coalesce(f"{verdict}_escape", F.lit(1.0)) * F.col(name)
+            for verdict, name in zip(VERDICTS, shorter)
+        }
+        chances = terms.where(F.length("gram") == 1).withColumns(dict.fromkeys(shorter, F.lit(_UNSEEN)))
+        for order in range(1, self.settings.max_order + 1):
+            known = chances.withColumns(blended).select("gram", *VERDICTS).toDF("suffix", *shorter)
+            longer = terms.where(F.length("gram") == order + 1).withColumn("suffix", F.right("gram", F.lit(order)))
+            chances = longer.join(known, "suffix")
+        ratio = F.log(blended[BLOCK] / blended[ALLOW]).alias("ratio")
+        return chances.select(F.col("gram").alias("top_gram"), "uses", ratio)
+
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: UrlSettings = UrlSettings()) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, ``rule``, ``verdict``, ``score`` and ``block_probability``.
@@ -98,8 +123,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: UrlSettings =
     with Workspace() as work:
         # Each URL becomes a row per character, so the table is spread wider than its bytes suggest.
         urls = work.store(pages.select("url", "verdict").distinct().repartition(shuffle_partitions(pages), "url"))
-        model = train_url_model(urls, settings)
-        scores = materialize(model.scores(urls))
+        model, scores = train_url_model(urls, settings)
 
     name = unused_name(pages, "url_score")
     probability = model.block_probability(F.col(name))
@@ -108,17 +132,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: UrlSettings =
     return attach(pages, F.xxhash64("url"), scores, name).withColumns(results).drop(name)
 
 
-def train_url_model(urls: DataFrame, settings: UrlSettings = UrlSettings()) -> UrlModel:
-    """Count and calibrate the two models on every ``url`` whose ``verdict`` is not null."""
+def train_url_model(urls: DataFrame, settings: UrlSettings = UrlSettings()) -> tuple[UrlModel, DataFrame]:
+    """The model of every ``url`` whose ``verdict`` is not null, and its stored scores for all the URLs."""
     labelled = urls.select("url", "verdict").where(F.isnotnull("verdict"))
     is_held_out = F.pmod(F.xxhash64("url"), settings.folds) == 0
-    model, held_out = _count_model(labelled.where(~is_held_out), settings), labelled.where(is_held_out)
+    model = _count_model(labelled.where(~is_held_out), settings)
+    scores = model.scores(urls)
 
-    scored = held_out.join(model.scores(held_out), F.xxhash64("url") == F.col("url_key"))
+    scored = labelled.where(is_held_out).join(scores, F.xxhash64("url") == F.col("url_key"))
     # Scores lie within a few dozen of zero, so their rounded values are few.
     bins = scored.groupBy(F.round("score", _CALIBRATION_DIGITS)).agg(*_per_verdict(F.count_if)).collect()
     slope, intercept = fit_sigmoid(sorted(bins))
-    return model._replace(slope=slope, intercept=intercept)
+    return model._replace(slope=slope, intercept=intercept), scores
 
 
 def fit_sigmoid(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
@@ -170,21 +195,20 @@ def _top_grams(urls: DataFrame, max_order: int) -> DataFrame:
     return urls.withColumn("url_key", F.xxhash64("url")).withColumn("top_gram", F.explode(grams)).drop("url")
 
 
+def _suffix_sums(counts: DataFrame, max_order: int, names: Sequence[str]) -> DataFrame:
+    """Each ``gram`` that some ``top_gram`` ends in, with its ``context`` and the sums of the named counts."""
+    suffixes = F.array(*(F.right("top_gram", F.lit(order + 1)) for order in range(max_order + 1)))
+    sums = counts.withColumn("gram", F.explode(suffixes)).groupBy("gram").agg(*(F.sum(n).alias(n) for n in names))
+    return sums.withColumn("context", F.left("gram", F.length("gram") - 1))
+
+
 def _count_model(labelled: DataFrame, settings: UrlSettings) -> UrlModel:
-    sums = [F.sum(verdict).alias(verdict) for verdict in VERDICTS]
-    suffixes = F.array(*(F.right("top_gram", F.lit(order + 1)) for order in range(settings.max_order + 1)))
     counts = _top_grams(labelled, settings.max_order).groupBy("top_gram").agg(*_per_verdict(F.count_if))
-    counts = counts.withColumn("gram", F.explode(suffixes)).groupBy("gram").agg(*sums)
-    with Workspace() as work:
-        counts = work.store(counts.withColumn("context", F.left("gram", F.length("gram") - 1)))
-        seen = F.col(ALLOW) + F.col(BLOCK)
-        kept = counts.where(seen >= settings.min_count).orderBy(seen.desc(), F.length("gram"), "gram")
-        kept = work.store(kept.limit(settings.max_grams))
-
-        # Witten-Bell: a context's mass is its count, plus one for each distinct character after it.
-        masses = [F.sum(F.col(v) + (F.col(v) > 0).cast("long")).alias(f"{v}_mass") for v in VERDICTS]
-        masses = counts.groupBy("context").agg(*masses)
-        weights = [F.coalesce(F.try_divide(v, f"{v}_mass"), F.lit(0.0)).alias(v) for v in VERDICTS]
-        grams = materialize(kept.join(masses, "context").select("context", "gram", *weights))
+    # Witten-Bell: a context's mass is its count, plus one for each distinct character after it.
+    masses = {v: F.sum(F.col(v) + (F.col(v) > 0).cast("long")).over(Window.partitionBy("context")) for v in VERDICTS}
+    weights = [F.coalesce(F.try_divide(v, masses[v]), F.lit(0.0)).alias(v) for v in VERDICTS]
+    seen = (F.col(ALLOW) + F.col(BLOCK)).alias("seen")
+    grams = _suffix_sums(counts, settings.max_order, VERDICTS).select("context", "gram", seen, *weights)
+    grams = materialize(grams.where(F.col("seen") >= settings.min_count).drop("seen"))
     escapes = materialize(grams.groupBy("context").agg(*((1 - F.sum(v)).alias(v) for v in VERDICTS)))
-    return UrlModel(grams.drop("context"), escapes, settings.max_order)
+    return UrlModel(grams.drop("context"), escapes, settings)
