@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support.rows import column, frame
+from tillwatch.llm import html_extraction
 from tillwatch.llm.html_extraction import WrapperSettings, extract_main_text
 from tillwatch.llm.kernels.wrappers import extract_articles
 
@@ -137,3 +138,18 @@ def test_a_large_host_is_split_and_odd_rows_all_stay(spark):
     assert column(texts, "text", "page_id") == [text for _, _, text in rows]
     assert_clashing_columns_survive(texts)
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
+
+
+def test_a_flood_of_one_page_is_extracted_once_and_does_not_scatter_its_host(spark, monkeypatch):
+    dealt, clustered = [], html_extraction.clustered
+
+    def counting(rows, *rest):
+        dealt.append(rows.count())
+        return clustered(rows, *rest)
+
+    monkeypatch.setattr(html_extraction, "clustered", counting)
+    rows = [(f"https://a.example/{n}", opaque_page(n), expected(n)) for n in range(10)]
+    rows += [rows[0]] * 1000 + [(None, None, "")] * 1000
+    pages = frame(spark, PAGES, [(n, url, html) for n, (url, html, _) in enumerate(rows)])
+    assert column(extract_main_text(pages), "text", "page_id") == [text for _, _, text in rows]
+    assert dealt == [11]

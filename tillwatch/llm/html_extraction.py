@@ -1,7 +1,8 @@
 """Extracting the main text of web pages, by comparing each with other pages of its host.
 
 A host's pages are dealt into cohorts of bounded size, so a huge host is spread over many tasks. All
-pages of a cohort induce its wrapper together, and each page is parsed and shuffled only once.
+pages of a cohort induce its wrapper together, and each page is parsed and shuffled only once. A page
+with enough copies to flood a cohort is extracted once, and its copies take that text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,14 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import attach, other_columns
+from tillwatch.llm.columns import other_columns
 from tillwatch.llm.kernels.wrappers import extract_articles
 from tillwatch.llm.tasks import clustered, each_text, key_runs, map_batches
 from tillwatch.llm.urls import url_host
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, temporarily
 
-# Hosts with several cohorts are broadcast up to this many, which is 32 MB of keys and counts.
-_BROADCAST_HOSTS = 2_000_000
+_PAGE = ["host", "page"]
+# Large hosts and flooding pages are broadcast up to this many, which is 32 MB at two numbers each.
+_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -36,26 +38,43 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by one space. A page that is null, empty or has no article gives the empty
     text. Pages without a host in their ``url`` form one host, and a host's only page is judged by
-    its own markup. Other columns pass through, unless they have the result's name.
+    its own markup. Repeated rows all stay. Other columns pass through, unless they have the result's name.
     """
-    host = F.xxhash64(url_host("url"))
-    sizes = pages.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / settings.cohort_pages).alias("cohorts"))
-    large_hosts = materialize(sizes.where(F.col("cohorts") > 1))
-    if large_hosts.count() <= _BROADCAST_HOSTS:
-        large_hosts = F.broadcast(large_hosts)
-
-    dealt = attach(pages.select(other_columns(pages, "html", "text"), "url", "html"), host, large_hosts, "cohorts")
-    page = F.xxhash64("url", "html")
-    cohort = F.xxhash64(host, F.pmod(page, F.coalesce("cohorts", F.lit(1))))
-    dealt = dealt.select("others", "html", cohort.alias("cohort"), page.alias("page"))
+    keys = F.xxhash64(url_host("url")).alias("host"), F.xxhash64("url", "html").alias("page")
+    keyed = pages.select(other_columns(pages, "html", "text"), "html", *keys)
+    with temporarily(keyed.groupBy(*_PAGE).agg(F.count("*").alias("copies"))) as distinct:
+        floods = F.col("copies") > settings.cohort_pages
+        cohorts = F.ceil(F.sum(F.when(floods, 1).otherwise(F.col("copies"))) / settings.cohort_pages)
+        large_hosts = _side_table(distinct.groupBy("host").agg(cohorts.alias("cohorts")).where(F.col("cohorts") > 1))
+        flooding = _side_table(distinct.where(floods).select(*_PAGE))
+    if flooding.isEmpty():
+        return _articles(keyed, large_hosts, settings).select("others.*", "text")
+
+    originals = keyed.join(flooding, _PAGE, "left_semi").dropDuplicates(_PAGE)
+    thinned = keyed.join(flooding, _PAGE, "left_anti").unionByName(originals)
+    articles = materialize(_articles(thinned, large_hosts, settings))
+    shared = materialize(articles.join(flooding, _PAGE, "left_semi").drop("others"))
+    copies = keyed.drop("html").join(shared, _PAGE)
+    return articles.join(flooding, _PAGE, "left_anti").unionByName(copies).select("others.*", "text")
+
+
+def _side_table(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
+
+
+def _articles(keyed: DataFrame, large_hosts: DataFrame, settings: WrapperSettings) -> DataFrame:
+    """The rows with ``text`` in place of ``html``, each under the wrapper of its cohort."""
+    cohort = F.xxhash64("host", F.pmod("page", F.coalesce("cohorts", F.lit(1))))
+    dealt = keyed.join(large_hosts, "host", "left").withColumn("cohort", cohort).drop("cohorts")
+    carried = keyed.drop("html").schema
 
     def extract(batches):
         for members in _cohorts(batches, settings):
             sources = [html.decode(errors="replace") for html in each_text(members["html"])]
-            yield members["others"], extract_articles(sources)
+            yield *(members[name] for name in carried.names), extract_articles(sources)
 
-    schema = f"{dealt.select('others').schema.toDDL()}, text string"
-    return map_batches(clustered(dealt, ["cohort"], "page"), extract, schema).select("others.*", "text")
+    return map_batches(clustered(dealt, ["cohort"], "page"), extract, f"{carried.toDDL()}, text string")
 
 
 def _cohorts(batches: Iterable[pa.RecordBatch], settings: WrapperSettings) -> Iterator[pa.RecordBatch]:
