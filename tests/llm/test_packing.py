@@ -20,6 +20,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.rows import frame, keyed
+from tillwatch.llm import packing
 from tillwatch.llm.kernels.tokens import Encoder
 from tillwatch.llm.packing import BestFit, PackingSettings, assemble_sequences, pack_pieces, token_pieces
 from tillwatch.llm.queries import tokenizer_path
@@ -88,3 +89,19 @@ def test_repeated_rows_are_all_packed_whatever_the_partitioning(spark):
     ]
     assert places == [Counter([(1, 0, 0), (1, 0, 3), (2**60 + 1, 0, 6), (None, 0, 8)])] * 2
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_path())).collect() == []
+
+
+def test_a_flood_of_one_repeated_piece_is_spread_over_the_streams(spark, monkeypatch):
+    stream_sizes, clustered = [], packing.clustered
+
+    def counting(rows, *rest):
+        stream_sizes.extend(size for _, size in rows.groupBy("stream").count().collect())
+        return clustered(rows, *rest)
+
+    monkeypatch.setattr(packing, "clustered", counting)
+    pieces = frame(spark, "doc_id long, piece int, length long", [(None, 0, 4)] * 900 + [(n, 0, 4) for n in range(100)])
+    placed = pack_pieces(pieces, PackingSettings(capacity=16, stream_pieces=100)).collect()
+    assert len(stream_sizes) == 10 and max(stream_sizes) < 150
+    assert len(placed) == len({(row.sequence_id, row.offset) for row in placed}) == 1000
+    assert {row.offset for row in placed} == {0, 4, 8, 12}
+    assert len({row.sequence_id for row in placed}) <= 260

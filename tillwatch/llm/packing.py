@@ -11,10 +11,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import other_columns
+from tillwatch.llm.columns import attach, other_columns
 from tillwatch.llm.kernels.tokens import Encoder
 from tillwatch.llm.tasks import clustered, key_runs, map_batches, text_blocks
 from tillwatch.sources.filesystem import read_text
@@ -110,12 +110,14 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
 
     Needs ``doc_id``, ``piece`` and ``length``; other columns pass through, unless they have a
     result's name. Each stream is fed its longest pieces first, and ties in order of id, so the
-    result does not depend on partitioning. No pieces give no rows.
+    result does not depend on partitioning, unless more pieces tie in all three than a stream holds:
+    those are spread over all streams by their position. No pieces give no rows.
     """
-    pieces = materialize(pieces.select(other_columns(pieces, "sequence_id", "offset")))
+    position = F.monotonically_increasing_id().alias("position")
+    pieces = materialize(pieces.select(other_columns(pieces, "sequence_id", "offset"), position))
     streams = max(1, math.ceil(pieces.count() / settings.stream_pieces))
     doc_id, piece, length = (F.col("others")[name] for name in ("doc_id", "piece", "length"))
-    dealt = pieces.withColumn("stream", F.pmod(F.xxhash64(doc_id, piece, length), streams))
+    dealt = _deal(pieces, F.xxhash64(doc_id, piece, length), streams, settings)
 
     def pack(batches):
         for begins, run in key_runs(batches, ["stream"]):
@@ -125,7 +127,7 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
             yield run["others"], numbers * streams + run["stream"][0].as_py(), offsets
 
     ordered = clustered(dealt, ["stream"], length.desc(), doc_id, piece)
-    placed = map_batches(ordered, pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    placed = map_batches(ordered, pack, f"{pieces.select('others').schema.toDDL()}, sequence_id long, offset long")
     return placed.select("others.*", "sequence_id", "offset")
 
 
@@ -143,3 +145,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def _deal(pieces: DataFrame, key: Column, streams: int, settings: PackingSettings) -> DataFrame:
+    """Each piece with its ``stream``: by its key, or by its ``position`` if that key would flood one."""
+    repeats = pieces.groupBy(key.alias("key")).agg(F.count("*").alias("repeats"))
+    flooding = materialize(repeats.where(F.col("repeats") > settings.stream_pieces))
+    draw = F.when(F.isnull("repeats"), key).otherwise(F.xxhash64("position"))
+    return attach(pieces, key, flooding, "repeats").select("others", F.pmod(draw, streams).alias("stream"))
