@@ -8,9 +8,16 @@ from tests.llm.corpus import assert_clashing_columns_survive, prose, with_clashi
 from tests.support.rows import column, frame
 from tillwatch.llm import html_extraction
 from tillwatch.llm.html_extraction import WrapperSettings, extract_main_text
+from tillwatch.llm.kernels.dom import Label, Node
+from tillwatch.llm.kernels.tree_matching import simple_tree_matching
 from tillwatch.llm.kernels.wrappers import extract_articles
 
 PAGES = "page_id long, url string, html string"
+BOXES = {
+    "example": "<div class='example'><div class='title'>{0}</div><pre>{1}</pre></div>",
+    "figure": "<div class='figure'><div class='frame'><div class='label'>{0}</div><p>{1}</p></div></div>",
+    "named quote": "<div class='quote' id='{name}'><blockquote>{0}</blockquote><div class='by'>{1}</div></div>",
+}
 
 
 def article(n):
@@ -68,6 +75,16 @@ def sectioned_page(n):
     <div class="j">{lead}</div><div class="k">{tagged("section", [f"<p>{part}</p>" for part in body])}</div></div>"""
 
 
+def boxed_page(n, boxes, box=BOXES["example"], ending=""):
+    """An article whose paragraphs alternate with boxes of two parts, and its text."""
+    title, markup, texts = prose(5, f"title {n}"), [], []
+    for k in range(boxes):
+        paragraph, *parts = (prose(size, f"box {n} {k} {size}") for size in (20, 4, 9))
+        markup.append(f"<p>{paragraph}</p>{box.format(*parts, name=parts[0].replace(' ', ''))}")
+        texts += [paragraph, *parts]
+    return f"<article><h1>{title}</h1>{''.join(markup)}{ending}</article>", " ".join([title, *texts])
+
+
 def expected(n):
     title, body = article(n)
     return " ".join([title, *body])
@@ -83,6 +100,46 @@ def test_one_host_may_have_several_layouts():
     assert extract_articles([layouts[n % 3](n) for n in range(24)]) == [expected(n) for n in range(24)]
 
 
+@pytest.mark.parametrize("box", BOXES)
+@pytest.mark.parametrize("sizes", [[10], [24], [200], [10, 24, 200, 23]], ids=str)
+def test_an_article_keeps_all_its_boxes_however_long_it_is(sizes, box):
+    pages, texts = zip(*(boxed_page(n, boxes, BOXES[box]) for n, boxes in enumerate(sizes)))
+    assert extract_articles(list(pages)) == list(texts)
+
+
+def test_a_long_article_still_loses_its_template_links_and_comments():
+    def ending(n):
+        posts = [f"<div class='u'>Reader {n} {k}</div><p>{prose(30, f'reader {n} {k}')}</p>" for k in range(n % 4)]
+        return f"<div class='z'>Join us!</div><div class='r'>{links(n)}</div>" + tagged("div class='e'", posts)
+
+    pages, texts = zip(*(boxed_page(n, boxes, ending=ending(n)) for n, boxes in enumerate([5, 30, 2000, 60, 1900])))
+    assert extract_articles(list(pages)) == list(texts)
+
+
+def plain_matching(ours, theirs):
+    """The size and the matching below two nodes, from the whole table of every pair of children."""
+    best = [[(0, {})] * (len(theirs.children) + 1)]
+    for row, a in enumerate(ours.children):
+        best.append([(0, {})])
+        for place, b in enumerate(theirs.children):
+            choices = [best[row][place + 1], best[-1][place]]
+            if a.label == b.label or a.label.names & b.label.names:
+                (size, below), (before, pairs) = plain_matching(a, b), best[row][place]
+                choices.append((before + size + 1 + (a.label == b.label), pairs | {place: (row, below)}))
+            best[-1].append(max(choices, key=lambda choice: choice[0]))
+    return best[-1][-1]
+
+
+LABELS = st.builds(Label, st.just("div"), st.frozensets(st.sampled_from("ab")), st.just(False), st.just(False))
+TREES = st.recursive(LABELS.map(Node), lambda below: st.tuples(LABELS, st.lists(below)).map(lambda pair: Node(*pair)))
+
+
+@given(st.lists(TREES, max_size=3), st.lists(TREES, max_size=12), st.lists(TREES, max_size=12))
+def test_trees_are_matched_as_by_the_whole_table(shared, first, second):
+    ours, theirs = (Node(Label("#page"), shared + rest) for rest in (first, second))
+    assert simple_tree_matching(ours, theirs) == plain_matching(ours, theirs)[1]
+
+
 def test_constant_text_is_known_only_from_other_pages():
     assert "Join us today!" in extract_articles([opaque_page(2)])[0]
     assert extract_articles([semantic_page(1)]) == [expected(1)]

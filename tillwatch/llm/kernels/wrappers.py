@@ -9,14 +9,13 @@ Adverts, menus and comments vary too. They are told from content by their markup
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, field
 from itertools import dropwhile, groupby
 
 from tillwatch.llm.kernels.dom import PROSE, TEXT, Block, Label, Node, parse
+from tillwatch.llm.kernels.tree_matching import simple_tree_matching
 
-# Matching is quadratic in the number of siblings, so beyond this many they are treated as a list.
-_MAX_SIBLINGS = 48
 _LIST_ITEMS = frozenset({"article", "section", "tr"})
 _MAX_LINK_SHARE = 0.6
 # Between headline and body, this much varying text is a lead; less is a byline or a date.
@@ -63,7 +62,7 @@ def extract_articles(pages: list[str]) -> list[str]:
     template, by_shape, slots = Slot(Label("#page")), {}, {}
     for tree in trees.values():
         if (shape := _shape(tree)) not in by_shape:
-            by_shape[shape] = list(_align(template, tree, simple_tree_matching(template, tree)[1]))
+            by_shape[shape] = list(_align(template, tree, simple_tree_matching(template, tree)))
         for node, slot in zip(tree.descendants(), by_shape[shape]):
             slot.observe(node)
             slots[node] = slot
@@ -71,34 +70,6 @@ def extract_articles(pages: list[str]) -> list[str]:
     return [articles[html] for html in pages]
 
 
-def simple_tree_matching(slot: Slot, node: Node) -> tuple[int, dict]:
-    """The size of the largest matching that keeps parents and sibling order, and the matching itself.
-
-    It maps the number of a node's child to that of the slot's child and to the matching below them.
-    Equal labels count double, so they win over labels that merely share a name.
-    """
-    ours, theirs = slot.label, node.label
-    if ours.tag != theirs.tag or (ours.names != theirs.names and ours.names.isdisjoint(theirs.names)):
-        return 0, {}
-    below = [[simple_tree_matching(known, child) for child in node.children] for known in slot.children]
-    best = [[0] * (len(node.children) + 1)]
-    for pairs in below:
-        best.append(row := [0])
-        for column, (size, _) in enumerate(pairs):
-            row.append(max(row[column], best[-2][column + 1], best[-2][column] + size))
-
-    matching, known, child = {}, len(slot.children), len(node.children)
-    while best[known][child]:
-        if best[known][child] == best[known - 1][child]:
-            known -= 1
-        elif best[known][child] == best[known][child - 1]:
-            child -= 1
-        else:
-            known, child = known - 1, child - 1
-            matching[child] = known, below[known][child][1]
-    return best[-1][-1] + 1 + (ours == theirs), matching
-
-
 def _align(slot: Slot, node: Node, matching: dict) -> Iterator[Slot]:
     """The slot of each node in page order. A node without one gets a new slot after its sibling's."""
     yield slot
@@ -126,21 +97,18 @@ def _fold_repeats(node: Node) -> Node:
         return (child.label, *(part.label for part in child.children)) if is_record else child
 
     if node.repeats > 1:
-        node.children = _merge_all(node.children, lambda child: child.label)
+        node.children = _merge_by_label(node.children)
     elif len(node.children) > 1:
         node.children = [_merge(list(run)) for _, run in groupby(node.children, record_kind)]
-    for kind in (lambda child: child.label), (lambda child: (child.label is TEXT, *child.label[2:])):
-        if len(node.children) > _MAX_SIBLINGS:
-            node.children = _merge_all(node.children, kind)
     for child in node.children:
         _fold_repeats(child)
     return node
 
 
-def _merge_all(nodes: list[Node], kind: Callable[[Node], Hashable]) -> list[Node]:
+def _merge_by_label(nodes: list[Node]) -> list[Node]:
     alike = defaultdict(list)
     for node in nodes:
-        alike[kind(node)].append(node)
+        alike[node.label].append(node)
     return [_merge(group) for group in alike.values()]
 
 
@@ -159,6 +127,7 @@ class _PageReader:
     def __init__(self, tree: Node, slots: dict[Node, Slot]):
         self._slots = slots
         self._paths = list(self._content_paths([tree]))
+        self._headed = {path[-1] for path in self._paths if _has_headline(path[-1])}
 
     def article(self) -> str:
         """The body's blocks, those that belong around it, and the headline, without the template's."""
@@ -206,7 +175,7 @@ class _PageReader:
         return max([path for path in containers if titled.intersection(path)] or containers, key=self._weight)
 
     def _weight(self, path: Path) -> float:
-        by_headline = 4 if _has_headline(path[-1]) else 2 if any(map(_has_headline, path[-2:-1])) else 1
+        by_headline = 4 if path[-1] in self._headed else 2 if self._headed.intersection(path[-2:-1]) else 1
         return self._varying_chars(path[-1]) * by_headline * (3 if any(map(self._is_landmark, path)) else 1)
 
     def _varying_chars(self, node: Node) -> float:
