@@ -53,6 +53,43 @@ def test_a_passage_inside_lines_goes_and_the_offsets_restore_the_text(spark):
         assert row["n_removed_chars"] == len(gone)
 
 
+@pytest.mark.usefixtures("small_batches")
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    passages = [words(49 + 7 * n, f"passage {n}") for n in range(10)]
+    # The earliest occurrences lack the ends, which only the two later ones share.
+    texts = [" ".join(passage[2:-2]) for passage in passages]
+    texts += [f"before{n} {' '.join(passages[n % 10])} after{n}" for n in range(20)]
+    cleaned = column(drop_repeated_passages(documents(spark, texts)), "text", "doc_id")
+    assert cleaned[:10] == texts[:10] and cleaned[20:] == [f"before{n}  after{n}" for n in range(10, 20)]
+
+
+@pytest.mark.usefixtures("small_batches")
+@pytest.mark.parametrize(("run_words", "run_gap"), [(40, 10), (12, 2), (5, 9)])
+def test_every_word_of_a_long_repeat_goes_and_no_word_outside_a_repeated_run(spark, run_words, run_gap):
+    pick, source = random.Random(2), [f"w{n}" for n in range(3000)]
+    places = [[pick.randrange(len(source)) for _ in range(3)] for _ in range(40)]
+    docs = [[word for at in (*some, some[0]) for word in source[at : at + pick.randint(1, 120)]] for some in places]
+
+    def repeated_words(length):
+        seen, found = set(), set()
+        for doc_id, doc in enumerate(docs):
+            for first in range(len(doc) - length + 1):
+                if (run := tuple(doc[first : first + length])) in seen:
+                    found.update((doc_id, first + n) for n in range(length))
+                seen.add(run)
+        return found
+
+    texts, settings = list(map(" ".join, docs)), PassageSettings(run_words=run_words, run_gap=run_gap)
+    removed = column(drop_repeated_passages(documents(spark, texts), settings), "removed", "doc_id")
+    gone = {
+        (doc_id, word)
+        for doc_id, text in enumerate(texts)
+        for span in removed[doc_id]
+        for word in range(text.count(" ", 0, span["start"]), text.count(" ", 0, span["end"]) + 1)
+    }
+    assert repeated_words(run_words + run_gap - 1) <= gone <= repeated_words(run_words)
+
+
 def test_paragraphs_are_units_whatever_their_line_breaks(spark):
     docs = documents(spark, ["a b\nc d\n\ne f", "x\n \r\nA B C\nD\n\na b c"])
     cleaned = drop_repeated_passages(docs, PassageSettings("paragraph", min_words=2, run_words=None))

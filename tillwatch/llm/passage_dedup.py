@@ -6,10 +6,11 @@ are cut from their texts.
 
 A passage pasted into the middle of a line leaves no whole line to match. Some runs of words are
 therefore units too. They are chosen by their content alone (winnowing; Schleimer et al., 2003), so
-every copy of a long passage has the same ones.
+every copy of a long passage has the same ones. They may miss a few words at its ends, so a second
+pass compares all runs around the outermost ones, wherever those occur.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,16 +18,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.columns import attach, hashed, unused_name
-from tillwatch.llm.kernels.words import code_points, letter_words, run_hashes, run_starts, span_hashes
+from tillwatch.llm.kernels.words import Words, code_points, letter_words, ranges, run_hashes, run_starts, span_hashes
 from tillwatch.llm.tasks import map_batches, map_columns, text_blocks
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import Store, Workspace, materialize
 
 _SPANS = "array<struct<start: int, end: int>>"
+_UNITS = "doc_id long, version long, word int, start int, end int, digest long, beaten boolean, twinned boolean"
 _NO_RUN = np.iinfo(np.uint64).max
+# A run has the number of its first word in its text; a line or a paragraph has this instead.
+_NO_WORD = -1
+
+# The text, first word, start, end and digest of each unit in a block of texts.
+_Found = tuple[np.ndarray, ...]
 
 
 @dataclass(frozen=True)
@@ -34,8 +41,8 @@ class PassageSettings:
     """A ``unit`` counts if it has ``min_words`` words; shorter ones repeat innocently.
 
     Of any ``run_gap`` consecutive runs of ``run_words`` words, one is a unit. So a repeated passage
-    of ``run_words + run_gap - 1`` words is found wherever it stands, and is removed but for fewer
-    than ``run_gap`` words at each end. ``run_words=None`` hashes whole lines or paragraphs only.
+    of ``run_words + run_gap - 1`` words is found wherever it stands, and is removed from its first
+    word to its last. ``run_words=None`` hashes whole lines or paragraphs only.
     """
 
     unit: Literal["line", "paragraph"] = "line"
@@ -54,12 +61,12 @@ def drop_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageS
     name. An empty table gives an empty result.
     """
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
-    units = _units(docs.select(identity.alias("id"), "text").select("id.*", "text"), settings)
-    # Occurrences already beaten within their batch are spread out, so a hot unit fills no task.
-    rivals = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "version", "start")
-    later = units.withColumn("rank", F.rank().over(rivals)).where(F.col("beaten") | (F.col("rank") > 1))
-    cuts = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cuts = materialize(cuts.select(F.struct("doc_id", "version").alias("id"), "spans"))
+    texts = docs.select(identity.alias("id"), "text")
+    with Workspace() as work:
+        repeated = work.store(_repeated(_units(texts, lambda block, _: _hash_units(block, settings))))
+        if settings.run_words and settings.run_gap > 1:
+            repeated = repeated.unionByName(_repeated(_runs_at_ends(texts, repeated, settings, work.store)))
+        cuts = materialize(_by_document(repeated.where("later"), F.struct("start", "end")))
 
     name = unused_name(docs, "cut")
     marked = attach(docs, identity, hashed(cuts), name)
@@ -73,23 +80,55 @@ def drop_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageS
     return marked.withColumn(name, cut).withColumns(results).drop(name)
 
 
-def _units(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Every unit. One that is ``beaten`` by an earlier one in its batch gets a digest of its own."""
+def _units(texts: DataFrame, find: Callable[[list[bytes], pa.RecordBatch], _Found]) -> DataFrame:
+    """The units found in each block of rows. Equal ones in a batch are ``twinned``, and the later ``beaten``."""
 
     def units(batches):
         for batch in filter(len, batches):
             batch = _distinct_in_rank_order(batch)
             found, first_row = [], 0
             for block in text_blocks(batch["text"]):
-                rows, *rest = _hash_units(block, settings)
+                rows, *rest = find(block, batch.slice(first_row, len(block)))
                 found.append((rows + first_row, *rest))
                 first_row += len(block)
-            rows, starts, ends, digests = map(np.concatenate, zip(*found))
-            beaten, versions = pd.Index(digests).duplicated(), batch["version"].to_numpy()[rows]
-            spread = np.where(beaten, digests + versions + starts + 1, digests)
-            yield batch["doc_id"].take(rows), versions, starts, ends, spread, beaten
+            rows, *places, digests = map(np.concatenate, zip(*found))
+            beaten, twinned = (pd.Index(digests).duplicated(keep) for keep in ("first", False))
+            yield batch["doc_id"].take(rows), batch["version"].take(rows), *places, digests, beaten, twinned
+
+    return map_batches(texts.select("id.*", *texts.drop("id").columns), units, _UNITS)
+
+
+def _repeated(units: DataFrame) -> DataFrame:
+    """The units that occur more than once. All but the earliest occurrence are ``later``."""
+    # Occurrences already beaten within their batch are spread out, so a hot unit fills no task.
+    spread = F.when(F.col("beaten"), F.xxhash64("doc_id", "version"))
+    rivals = Window.partitionBy("digest", "spread").orderBy(F.asc_nulls_last("doc_id"), "version", "start")
+    later = F.col("beaten") | (F.rank().over(rivals) > 1)
+    twinned = F.col("twinned") | F.isnotnull(F.lead("digest").over(rivals))
+    ranked = units.withColumn("spread", spread).withColumns({"later": later, "twinned": twinned})
+    return ranked.where(F.col("later") | F.col("twinned")).drop("spread", "beaten", "twinned")
+
+
+def _runs_at_ends(texts: DataFrame, repeated: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
+    """All runs around each occurrence of a run that lies near an end of a cut.
+
+    The earliest occurrence alone would not do: a passage may share more words with another one.
+    """
+    runs, reach = repeated.where(F.col("word") != _NO_WORD), settings.run_gap - 1
+    ends = runs.where("later").dropDuplicates(["doc_id", "version", "word"])
+    if reach <= settings.run_words:
+        along = Window.partitionBy("doc_id", "version").orderBy("word")
+        cut_before = F.count("*").over(along.rangeBetween(-settings.run_words, -reach)) > 0
+        cut_after = F.count("*").over(along.rangeBetween(reach, settings.run_words)) > 0
+        ends = ends.withColumn("inner", cut_before & cut_after).where(~F.col("inner"))
+    anchors = runs.join(hashed(store(ends.select("digest").distinct())), "digest", "left_semi")
+    anchored = texts.join(hashed(store(_by_document(anchors, F.col("word")))).toDF("id", "anchors"), "id")
+    return _units(anchored, lambda block, rows: _hash_runs_around(block, rows["anchors"], settings))
 
-    return map_batches(texts, units, "doc_id long, version long, start int, end int, digest long, beaten boolean")
+
+def _by_document(units: DataFrame, value: Column) -> DataFrame:
+    found = units.groupBy("doc_id", "version").agg(F.collect_set(value).alias("values"))
+    return found.select(F.struct("doc_id", "version").alias("id"), "values")
 
 
 def _distinct_in_rank_order(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -98,8 +137,8 @@ def _distinct_in_rank_order(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.take(order[run_starts(ids[order]) | run_starts(versions[order])])
 
 
-def _hash_units(texts: list[bytes], settings: PassageSettings) -> tuple[np.ndarray, ...]:
-    """The text, start, end and digest of each unit: first the lines or paragraphs, then the runs."""
+def _hash_units(texts: list[bytes], settings: PassageSettings) -> _Found:
+    """First the lines or paragraphs, then the winnowed runs."""
     points, offsets = code_points(texts)
     words = letter_words(points, offsets, digits=True)
     hashes, owners = words.hashes(), np.repeat(np.arange(len(texts)), np.diff(words.bounds))
@@ -108,17 +147,35 @@ def _hash_units(texts: list[bytes], settings: PassageSettings) -> tuple[np.ndarr
     edges = np.append(np.flatnonzero(run_starts(sections) | run_starts(owners)), len(hashes))
     long_enough = np.diff(edges) >= settings.min_words
     firsts, lasts = edges[:-1][long_enough], edges[1:][long_enough]
-    digests = span_hashes(hashes, firsts, lasts)
+    rows, digests = owners[firsts], span_hashes(hashes, firsts, lasts).view(np.int64)
+    found = rows, np.full(len(rows), _NO_WORD), *_spans(words, rows, firsts, lasts), digests
+    if not settings.run_words:
+        return found
+
+    runs = run_hashes(hashes, settings.run_words)
+    runs[np.arange(len(runs)) + settings.run_words > words.bounds[owners + 1]] = _NO_RUN
+    chosen = _winnow(runs, owners, settings.run_gap)
+    return tuple(map(np.append, found, _run_units(words, runs, chosen, settings.run_words)))
+
+
+def _hash_runs_around(texts: list[bytes], anchors: pa.ListArray, settings: PassageSettings) -> _Found:
+    """The runs that begin fewer than ``run_gap`` words from one of their text's anchor words."""
+    words = letter_words(*code_points(texts), digits=True)
+    rows = np.repeat(np.arange(len(texts)), anchors.value_lengths().to_numpy())
+    places = words.bounds[rows] + anchors.flatten().to_numpy()
+    lows = np.maximum(places - settings.run_gap + 1, words.bounds[rows])
+    highs = np.minimum(places + settings.run_gap, words.bounds[rows + 1] - settings.run_words + 1)
+    chosen = np.unique(ranges(lows, highs - lows))
+    return _run_units(words, run_hashes(words.hashes(), settings.run_words), chosen, settings.run_words)
+
+
+def _run_units(words: Words, runs: np.ndarray, chosen: np.ndarray, length: int) -> _Found:
+    rows = np.searchsorted(words.bounds, chosen, "right") - 1
+    return rows, chosen - words.bounds[rows], *_spans(words, rows, chosen, chosen + length), runs[chosen].view(np.int64)
 
-    if settings.run_words:
-        runs = run_hashes(hashes, settings.run_words)
-        runs[np.arange(len(runs)) + settings.run_words > words.bounds[owners + 1]] = _NO_RUN
-        chosen = _winnow(runs, owners, settings.run_gap)
-        firsts, lasts = np.append(firsts, chosen), np.append(lasts, chosen + settings.run_words)
-        digests = np.append(digests, runs[chosen])
 
-    rows = owners[firsts]
-    return rows, words.starts[firsts] - offsets[rows], words.ends[lasts - 1] - offsets[rows], digests.view(np.int64)
+def _spans(words: Words, rows: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return words.starts[firsts] - words.offsets[rows], words.ends[lasts - 1] - words.offsets[rows]
 
 
 def _breaks(points: np.ndarray, unit: str) -> np.ndarray:
