@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.byte_bpe import ByteBpe
 from tillwatch.llm.decontamination import find_benchmark_items
 from tillwatch.llm.embedding_dedup import group_near_duplicates
 from tillwatch.llm.html_extraction import extract_main_text
@@ -30,10 +31,10 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE definition in the folder that ``TOKENIZER_DIR`` names."""
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     folder = os.environ["TOKENIZER_DIR"]
-    return f"{folder if '://' in folder else 'file://' + os.path.abspath(folder)}/byte_bpe_50k.json"
+    return f"{folder if '://' in folder else 'file://' + os.path.abspath(folder)}/{name}"
 
 
 def is_held_out() -> Column:
@@ -119,3 +120,11 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     """The placed pieces of the documents. A checksum stands in for the ids, which are thus not shuffled."""
     pieces = token_pieces(docs, tokenizer_path())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its number of tokens, and digests of its ids and of the text that they decode to."""
+    vocabulary = ByteBpe.from_rank_file(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
+    both_ways = vocabulary.decode(vocabulary.encode(corpus_table(spark, data_dir, "documents")).drop("text"))
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return both_ways.select("doc_id", "n_tokens", *digests)
