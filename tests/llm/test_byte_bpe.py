@@ -3,7 +3,7 @@
 import os
 import random
 import struct
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -21,9 +21,9 @@ ODD_TEXTS = [
     None,
     "",
     " ",
-    "it's  they'LL \t\r\n\n  x  y\x1c\x1f\x85 \0",
+    "it's  they'LL \t\r\n\n  x\u00a0\u2003y\x1c\x1f\x85 \0",
     "<|endoftext|> 1234567 ½ Ⅻ",
-    "日本語のテキスト 👩‍👩‍👧 é \U0010ffff",
+    "日本語のテキスト 👩\u200d👩\u200d👧 e\u0301 \U0010ffff",
     "=" * 5000 + "a" * 5001 + " " * 300,
     "ab" * 20_000,
 ]
@@ -45,10 +45,10 @@ def ranks(request):
 def test_odd_texts_get_the_ids_of_plain_merging_and_come_back(spark, ranks):
     pick = random.Random(0)
     glued = b"".join(pick.choices([token for token in ranks if token.isalpha()], k=20_000)).decode()
-    texts = [*ODD_TEXTS, glued, *(prose(300, 1, lang) for lang in ("en", "de", "ru"))]
-    vocabulary = ByteBpe(spark, ranks, BpeSettings(max_moves=5000, remembered_pieces=10))
+    texts = [*ODD_TEXTS, glued, *(prose(20_000, 1, lang) for lang in ("en", "de", "ru"))]
+    vocabulary = ByteBpe(spark, ranks, BpeSettings(max_moves=5000))
     rows = vocabulary.decode(vocabulary.encode(documents(spark, texts))).orderBy("doc_id").collect()
-    expected = [library(ranks).encode_ordinary(text or "") for text in texts]
+    expected = library(ranks).encode_ordinary_batch([text or "" for text in texts])
     assert [unpacked(row["ids"]) for row in rows] == expected
     assert [(row["n_tokens"], row["decoded"]) for row in rows] == [(len(a), b or "") for a, b in zip(expected, texts)]
 
@@ -61,18 +61,20 @@ def test_every_short_piece_under_small_vocabularies_with_overlapping_merges(seed
         at = pick.randrange(len(parts) - 1)
         ranks[parts[at] + parts[at + 1]] = len(ranks)
     ranks[b"cacb"] = len(ranks)
-    encoder, plain = Encoder(Merges(ranks), max_moves=50), library(ranks, ".+")
-    for piece in ["cacb", "acacb", *("".join(letters) for n in range(11) for letters in product("ab", repeat=n))]:
-        assert unpacked(encoder.encode(piece.encode())) == plain.encode_ordinary(piece)
+    pieces = ["cacb", "acacb", *("".join(letters) for n in range(11) for letters in product("ab", repeat=n))]
+    pieces += ["".join(pick.choices("ab", k=200)) for _ in range(20)]
+    emitted, starts = Encoder(Merges(ranks), max_moves=500).encode([piece.encode() for piece in pieces])
+    found = [unpacked(b"".join(emitted[start:end])) for start, end in pairwise(starts)]
+    assert found == list(map(library(ranks, ".+").encode_ordinary, pieces))
 
 
 def test_tokens_leave_after_a_lookahead_that_does_not_grow_with_the_piece(ranks):
     merges = Merges(ranks)
     for piece in (b"a" * 5000, b"-" * 5000, prose(2000, 0).replace(" ", "").encode()):
-        encoder, state, held = Encoder(merges, 100_000), 0, []
-        for at in range(len(piece)):
-            state, _ = encoder.read(state, piece[at : at + 1])
-            held.append(sum(len(merges.tokens[token]) for token in unpacked(encoder.finish(state))))
+        encoder, state, held = Encoder(merges, 100_000), 0, [0]
+        for byte in piece:
+            state, certain = encoder.read(state, [byte])
+            held.append(held[-1] + 1 - sum(len(merges.tokens[token]) for token in unpacked(certain)))
         assert max(held) <= 200
 
 
@@ -89,10 +91,10 @@ def test_odd_ids_and_invalid_text_have_a_defined_result(spark):
     vocabulary = ByteBpe(spark, BYTES)
     ids = [None, b"", struct.pack("<3I", 0xC3, 999, 0x61) + b"x", struct.pack("<I", 0xE2)]
     decoded = vocabulary.decode(frame(spark, "n long, ids binary", list(enumerate(ids)))).orderBy("n")
-    assert [row["decoded"] for row in decoded.collect()] == ["", "", "��a", "�"]
+    assert [row["decoded"] for row in decoded.collect()] == ["", "", "\ufffd\ufffda", "\ufffd"]
     # A byte that is no UTF-8, made up for the test.
     broken = spark.sql("SELECT string(X'61FF') AS text")
-    assert vocabulary.decode(vocabulary.encode(broken)).select("decoded").first()[0] == "a�"
+    assert vocabulary.decode(vocabulary.encode(broken)).select("decoded").first()[0] == "a\ufffd"
 
 
 def test_rows_and_columns_stay_and_nothing_is_shuffled(spark):

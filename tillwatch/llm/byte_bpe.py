@@ -7,15 +7,15 @@ little-endian unsigned 32-bit integers, the form in which training jobs read the
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.kernels.transducer import Decoder, Encoder, Merges, parse_ranks
-from tillwatch.llm.tasks import each_text, map_columns
+from tillwatch.llm.tasks import map_texts
 from tillwatch.sources.filesystem import read_text
 
 # The pieces of the public 50k vocabularies: contractions, letters, numbers, other signs and white space.
@@ -23,19 +23,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _ID_BYTES = 4
 _IDS_PER_READ = 1 << 16
+_PIECES_PER_RUN = 1 << 14
 
 
 @dataclass(frozen=True)
 class BpeSettings:
-    """How texts are split into pieces, and the bounds on a worker's memory, which change no result.
+    """How texts are split into pieces, and two bounds on a worker's memory, which change no result.
 
-    A worker keeps ``max_moves`` moves of the transducer and the ids of the last ``remembered_pieces``
-    pieces. The vocabulary is broadcast, so one of more than ``max_tokens`` is refused.
+    A worker keeps about ``max_moves`` moves of the transducer, of some 300 bytes each. The vocabulary
+    is broadcast, so one of more than ``max_tokens`` is refused.
     """
 
     pattern: str = SPLIT_PATTERN
     max_moves: int = 400_000
-    remembered_pieces: int = 100_000
     max_tokens: int = 1_000_000
 
 
@@ -45,10 +45,8 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], settings: BpeSettings = BpeSettings()):
         if len(ranks) > settings.max_tokens:
             raise ValueError(f"{len(ranks)} tokens are more than max_tokens = {settings.max_tokens}")
-        merges = Merges(ranks)
         self._settings = settings
-        self._encoder = spark.sparkContext.broadcast(Encoder(merges, settings.max_moves))
-        self._decoder = spark.sparkContext.broadcast(Decoder(merges.tokens))
+        self._merges = spark.sparkContext.broadcast(Merges(ranks))
 
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str, settings: BpeSettings = BpeSettings()) -> "ByteBpe":
@@ -63,12 +61,12 @@ class ByteBpe:
         length of a text, even if it is one piece. Of two equal merges the left one comes first.
         Every row stays with its other columns, so repeated rows repeat and an empty table stays empty.
         """
-        encoder, settings = self._encoder, self._settings
+        merges, settings = self._merges, self._settings
 
-        def ids_of(texts: pa.Array) -> list[bytearray]:
-            return list(_encode_texts(texts, encoder.value, settings))
+        def ids_of(texts: list[bytes]) -> list[bytearray]:
+            return _encode_texts(texts, _encoder_of(merges.value, settings.max_moves), settings.pattern)
 
-        encoded = docs.withColumn("ids", map_columns(["text"], ids_of, "binary"))
+        encoded = docs.withColumn("ids", map_texts("text", ids_of, "binary"))
         return encoded.withColumn("n_tokens", (F.octet_length("ids") / _ID_BYTES).cast("long"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -77,22 +75,46 @@ class ByteBpe:
         Null or empty ids give the empty text. Unknown ids, and bytes that are no character, become
         U+FFFD; bytes after the last whole id are ignored. Rows are treated as in ``encode``.
         """
-        decoder = self._decoder
+        merges = self._merges
 
-        def texts_of(ids: pa.Array) -> list[str]:
-            return [_decode_ids(packed, decoder.value) for packed in each_text(ids)]
+        def texts_of(ids: list[bytes]) -> list[str]:
+            return [_decode_ids(packed, _decoder_of(merges.value)) for packed in ids]
 
-        return rows.withColumn("decoded", map_columns(["ids"], texts_of, "string"))
+        return rows.withColumn("decoded", map_texts("ids", texts_of, "string"))
 
 
-def _encode_texts(texts: pa.Array, encoder: Encoder, settings: BpeSettings) -> Iterator[bytearray]:
-    pieces = regex.compile(settings.pattern).finditer
-    ids_of = lru_cache(settings.remembered_pieces)(lambda piece: encoder.encode(piece.encode()))
-    for text in each_text(texts):
-        ids = bytearray()
-        for piece in pieces(text.decode(errors="replace"), concurrent=False):
-            ids += ids_of(piece[0])
-        yield ids
+@lru_cache(maxsize=1)
+def _encoder_of(merges: Merges, max_moves: int) -> Encoder:
+    """A worker keeps its transducer from task to task."""
+    return Encoder(merges, max_moves)
+
+
+@lru_cache(maxsize=1)
+def _decoder_of(merges: Merges) -> Decoder:
+    return Decoder(merges.tokens)
+
+
+def _encode_texts(texts: list[bytes], encoder: Encoder, pattern: str) -> list[bytearray]:
+    ids = [bytearray() for _ in texts]
+    for pieces, spans in _runs_of_pieces(texts, regex.compile(pattern)):
+        emitted, starts = encoder.encode(pieces)
+        for owner, first, end in spans:
+            ids[owner] += b"".join(filter(None, emitted[starts[first] : starts[end]].tolist()))
+    return ids
+
+
+def _runs_of_pieces(texts: list[bytes], pattern: regex.Pattern) -> Iterator[tuple[list[bytes], list[tuple]]]:
+    """A bounded number of pieces at a time, with the span of them that each text has."""
+    pieces, spans = [], []
+    for owner, text in enumerate(texts):
+        matches = pattern.finditer(text.decode(errors="replace"), concurrent=False)
+        while more := [match[0].encode() for match in islice(matches, _PIECES_PER_RUN - len(pieces))]:
+            spans.append((owner, len(pieces), len(pieces) + len(more)))
+            pieces += more
+            if len(pieces) == _PIECES_PER_RUN:
+                yield pieces, spans
+                pieces, spans = [], []
+    yield pieces, spans
 
 
 def _decode_ids(packed: bytes, decoder: Decoder) -> str:

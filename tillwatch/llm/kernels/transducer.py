@@ -9,14 +9,19 @@ holding back the tokens on which they differ, makes it deterministic (Mohri, 199
 import base64
 import math
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
-from os.path import commonprefix
 
-# Tokens that are complete but not yet emitted, and the bytes read of the next one.
-Guess = tuple[tuple[int, ...], bytes]
+import numpy as np
 
-_REPLACEMENT = "�"
+# The symbol that follows the last byte of a piece.
+END = 256
+
+_SYMBOLS = END + 1
+_SLOTS = 1 << 20
+_LONGEST_IN_LOCKSTEP = 32
+
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _CONTINUATION = range(0x80, 0xC0)
 # The lead bytes of UTF-8 that allow only some second bytes: no overlong forms, surrogates or excess code points.
 _SECOND_BYTES = {0xE0: range(0xA0, 0xC0), 0xED: range(0x80, 0xA0), 0xF0: range(0x90, 0xC0), 0xF4: range(0x80, 0x90)}
@@ -77,71 +82,117 @@ class Merges:
 class Encoder:
     """A deterministic transducer from the bytes of a piece to its ids, as little-endian 32-bit integers.
 
-    A state is a set of guesses. States and moves are made when the input first reaches them, and are
-    forgotten once there are ``max_moves``. A token is emitted as soon as all guesses agree on it,
-    which takes a lookahead that depends on the vocabulary and not on the length of the piece.
+    A state is the bytes whose tokens are not yet certain. Each of its suffixes that begins some token
+    is a guess at where the current token starts. Tokens are emitted as soon as all guesses agree on
+    them, which takes a lookahead that depends on the vocabulary and not on the length of the piece.
+    States and moves are made when the input first reaches them, and forgotten beyond ``max_moves``.
     """
 
     def __init__(self, merges: Merges, max_moves: int):
         self._merges, self._max_moves = merges, max_moves
-        # States are multiples of 256, so that a state plus a byte names a move.
-        self._moves: dict[int, tuple[int, bytes]] = {}
-        self._numbers: dict[tuple[Guess, ...], int] = {}
-        self._states: dict[int, tuple[tuple[Guess, ...], tuple[int, ...], bytes]] = {}
-        self._state_of(())
-
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of one piece."""
-        if piece in self._merges.unmerged:
-            return _packed([self._merges.unmerged[piece]])
-        state, emitted = self.read(0, piece)
-        return emitted + self.finish(state)
-
-    def read(self, state: int, more: bytes) -> tuple[int, bytes]:
-        """The state after more bytes, and the ids that they make certain. A piece starts in state 0."""
-        known, emitted = self._moves.get, bytearray()
-        for byte in more:
-            state, certain = known(state + byte) or self._add_move(state, byte)
-            if certain:
-                emitted += certain
+        self._forget()
+
+    def read(self, state: int, symbols: Iterable[int]) -> tuple[int, bytes]:
+        """The state after more bytes, and the ids that they make certain. It is 0 at first and after ``END``."""
+        emitted = bytearray()
+        for symbol in symbols:
+            if len(self._moves) > self._max_moves:
+                state = self._forget(*self._states[state // _SYMBOLS])
+            state, certain = self._move(state + symbol)
+            emitted += certain
         return state, bytes(emitted)
 
-    def finish(self, state: int) -> bytes:
-        """The ids that are still held back if the piece ends in this state."""
-        return self._states[state][2]
-
-    def _add_move(self, state: int, byte: int) -> tuple[int, bytes]:
-        guesses, ending, _ = self._states[state]
-        if len(self._moves) >= self._max_moves:
-            for table in (self._moves, self._numbers, self._states):
-                table.clear()
-            self._state_of(())
-            state = self._state_of(guesses)
-
-        letter, prefixes = bytes([byte]), self._merges.prefixes
-        following = [(held, begun + letter) for held, begun in guesses if begun + letter in prefixes]
-        following.append((ending, letter))
-        certain = commonprefix([held for held, _ in following])
-        target = self._state_of(tuple((held[len(certain) :], begun) for held, begun in following))
-        move = self._moves[state + byte] = target, _packed(certain)
+    def encode(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What each byte and ``END`` of the pieces emits, and the places there at which pieces begin or end.
+
+        Short pieces take their steps together, as arrays. The few long ones are read one by one.
+        """
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        symbols = np.insert(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int16), np.cumsum(sizes), END)
+        starts = np.concatenate([[0], np.cumsum(sizes + 1)])
+        emitted = np.full(len(symbols), b"", object)
+
+        whole = self._merges.unmerged
+        alone = sizes > _LONGEST_IN_LOCKSTEP
+        if whole:
+            alone |= np.fromiter(map(whole.__contains__, pieces), bool, len(pieces))
+        for number in np.flatnonzero(alone).tolist():
+            emitted[starts[number]] = self._encode_alone(pieces[number])
+        if len(self._moves) > self._max_moves:
+            self._forget()
+
+        places = starts[:-1][~alone]
+        states = np.zeros(len(places), np.int64)
+        while len(places):
+            states, emitted[places] = self._step(states + symbols[places])
+            goes_on = symbols[places] != END
+            states, places = states[goes_on], places[goes_on] + 1
+        return emitted, starts
+
+    def _encode_alone(self, piece: bytes) -> bytes:
+        if piece in self._merges.unmerged:
+            return _packed([self._merges.unmerged[piece]])
+        state, ids = self.read(0, piece)
+        return ids + self.read(state, [END])[1]
+
+    def _step(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The targets and outputs of many moves, from arrays in which each slot holds the last move put there."""
+        slots = names % _SLOTS
+        targets, outputs = self._slot_targets[slots], self._slot_outputs[slots]
+        absent = np.flatnonzero(self._slot_names[slots] != names)
+        for place, name in zip(absent.tolist(), names[absent].tolist()):
+            slot = name % _SLOTS
+            targets[place], outputs[place] = self._slot_targets[slot], self._slot_outputs[slot] = self._move(name)
+            self._slot_names[slot] = name
+        return targets, outputs
+
+    def _move(self, name: int) -> tuple[int, bytes]:
+        """The target and output of a move, which is named by the sum of its state and its symbol."""
+        move = self._moves.get(name)
+        if move is None:
+            number, symbol = divmod(name, _SYMBOLS)
+            move = self._moves[name] = self._determinise(*self._states[number], symbol)
         return move
 
-    def _state_of(self, guesses: tuple[Guess, ...]) -> int:
-        state = self._numbers.get(guesses)
-        if state is None:
-            state = self._numbers[guesses] = 256 * len(self._states)
-            ending = self._ending(guesses)
-            self._states[state] = guesses, ending, _packed(ending)
-        return state
-
-    def _ending(self, guesses: tuple[Guess, ...]) -> tuple[int, ...]:
-        """The tokens of the one guess whose last token may end here."""
-        merges = self._merges
-        for held, begun in guesses:
-            token = None if begun in merges.unmerged else merges.ranks.get(begun)
-            if token is not None and (not held or merges.stay_apart(held[-1], token)):
-                return (*held, token)
-        return ()
+    def _determinise(self, held: bytes, lasts: tuple[int, ...], symbol: int) -> tuple[int, bytes]:
+        """``lasts`` has, for each of the held bytes, the last token if the piece ended with that byte."""
+        if symbol == END:
+            return 0, self._ids_before(len(held), lasts)
+        merges, held = self._merges, held + bytes([symbol])
+        guesses = {start for start in range(len(held)) if held[start:] in merges.prefixes}
+        for start in guesses:
+            token = None if held[start:] in merges.unmerged else merges.ranks.get(held[start:])
+            if token is not None and (start == 0 or merges.stay_apart(lasts[start - 1], token)):
+                lasts += (token,)
+                break
+        # Going back token by token, the guesses meet at the last boundary that they all share.
+        while len(guesses) > 1:
+            guesses.remove(latest := max(guesses))
+            guesses.add(latest - len(merges.tokens[lasts[latest - 1]]))
+        (certain,) = guesses
+        return self._state_of(held[certain:], lasts[certain:]), self._ids_before(certain, lasts)
+
+    def _ids_before(self, end: int, lasts: tuple[int, ...]) -> bytes:
+        ids = []
+        while end:
+            ids.append(lasts[end - 1])
+            end -= len(self._merges.tokens[ids[-1]])
+        packed = _packed(ids[::-1])
+        return self._outputs.setdefault(packed, packed)
+
+    def _state_of(self, held: bytes, lasts: tuple[int, ...]) -> int:
+        if held not in self._numbers:
+            self._numbers[held] = _SYMBOLS * len(self._states)
+            self._states.append((held, lasts))
+        return self._numbers[held]
+
+    def _forget(self, held: bytes = b"", lasts: tuple[int, ...] = ()) -> int:
+        """Start afresh with the first state and the given one, and return the latter."""
+        self._moves, self._numbers, self._outputs, self._states = {}, {}, {}, []
+        self._slot_names = np.full(_SLOTS, -1)
+        self._slot_targets, self._slot_outputs = np.zeros(_SLOTS, np.int64), np.empty(_SLOTS, object)
+        self._state_of(b"", ())
+        return self._state_of(held, lasts)
 
 
 class Decoder:
@@ -192,5 +243,5 @@ def _next_byte(begun: bytes, byte: int) -> tuple[bytes, str]:
     return (b"", begun.decode()) if is_complete else (begun, "")
 
 
-def _packed(ids) -> bytes:
+def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
