@@ -47,7 +47,7 @@ def leaf_digest(fields: Sequence[Column | str]) -> Column:
 def build_manifest(
     rows: DataFrame, settings: ManifestSettings = ManifestSettings(), note: Column | None = None
 ) -> DataFrame:
-    """For each row: its key and part, its ``position`` and ``leaf``, its part's ``subroot``, the ``root`` and a ``proof``.
+    """Each row's key, part, ``position`` and ``leaf``, with its part's ``subroot``, the ``root`` and a ``proof``.
 
     Leaves ascend by key, and subroots bytewise by part; nulls come first in both. Rows that tie are ordered
     by leaf, and repeated rows each get a leaf. The last run of a level is hashed even if it has one node,
@@ -95,12 +95,14 @@ def fold_proof(leaf: Column, proof: Column | str = "proof") -> Column:
 
 
 def verify_leaves(manifest: DataFrame, presented: Column) -> DataFrame:
-    """Add the ``folded_root`` of each entry with a ``presented`` leaf in its place, and whether that is ``verified``."""
+    """Add the ``folded_root`` of each entry's proof with a ``presented`` leaf, and whether it is ``verified``."""
     folded = manifest.withColumn("folded_root", fold_proof(presented))
     return folded.withColumn("verified", F.equal_null("folded_root", "root"))
 
 
-def verify_rows(rows: DataFrame, manifest: DataFrame, root: str, settings: ManifestSettings = ManifestSettings()) -> DataFrame:
+def verify_rows(
+    rows: DataFrame, manifest: DataFrame, root: str, settings: ManifestSettings = ManifestSettings()
+) -> DataFrame:
     """Add ``verified``: whether the manifest proves that the row belongs to the table with this trusted root.
 
     The manifest itself need not be trusted. All rows and other columns stay, and copies of a row share its verdict.
