@@ -1,9 +1,10 @@
 """The figures that a job reports, stored as JSON beside its output."""
 
 import json
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.sources.filesystem import read_json, require, write_json
@@ -31,6 +32,16 @@ def records(summary: DataFrame) -> list[Report]:
     return [json.loads(line) for (line,) in lines]
 
 
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], Report]]:
+    """The rows, and a function that gives their aggregates once an action has read them all.
+
+    The aggregates are gathered on the way, so they cost no scan and no job of their own.
+    """
+    observation = Observation()
+    watched = rows.observe(observation, F.to_json(F.struct(*aggregates), _JSON_OPTIONS).alias("record"))
+    return watched, lambda: json.loads(observation.get["record"])
+
+
 def write_report(spark: SparkSession, folder: str, report: Report) -> None:
     """Store a job's report in its output folder."""
     write_json(spark, f"{folder}/{_REPORT_FILE}", report)
