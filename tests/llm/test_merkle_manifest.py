@@ -62,7 +62,8 @@ def plain_manifest(rows, fan_out=2):
 @pytest.mark.parametrize(("rows", "fan_out"), [(ODD_ROWS, 2), (ODD_ROWS, 4), (ODD_ROWS[:1], 2), (ODD_ROWS[:2], 3)])
 def test_the_manifest_equals_plain_trees(spark, rows, fan_out, eager_slicing):
     table = with_clashing_columns(frame(spark, SCHEMA, rows[::-1]), "tree", "key", "position", "leaf", "proof", "note")
-    manifest = verify_leaves(build_manifest(table, ManifestSettings(fan_out=fan_out)), F.col("leaf"))
+    settings = ManifestSettings(fan_out=fan_out, single_task_nodes=8)
+    manifest = verify_leaves(build_manifest(table, settings), F.col("leaf"))
     found = manifest.select("doc_id", "lang", "leaf", "subroot", "root", proof_digest(), "verified")
     assert bag(found) == Counter(
         (row[0], row[2], plain_leaf(row), subroot, root, digest(*map("".join, steps)), True)

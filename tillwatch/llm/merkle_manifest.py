@@ -3,7 +3,8 @@
 Each part of the table gets a tree of its rows, and the parts' roots get a tree of their own. A level is
 joined with itself on computed sibling positions, and the first node of each run emits the parent. Proofs
 are then handed down level by level. Every join key occurs a bounded number of times and levels shrink
-geometrically, so the work is linear in the rows, however many of them one part holds.
+geometrically, so the work is linear in the rows, however many of them one part holds. The last
+levels are so small that one task joins each, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from tillwatch.llm.columns import attach, hashed, unused_name
 from tillwatch.operators.joins import stack
 from tillwatch.operators.measures import GroupSum, RunningSum
 from tillwatch.operators.windows import with_measures
+from tillwatch.sources.reports import observed
 from tillwatch.sources.scratch import Store, materialize
 
 # A step holds the concatenated digests to the left and to the right of a node in its run.
@@ -25,12 +27,16 @@ _NODE = ["tree", "position"]
 
 @dataclass(frozen=True)
 class ManifestSettings:
-    """The ``fields`` that a leaf covers, the columns that divide and order the rows, and the nodes per run."""
+    """The ``fields`` that a leaf covers, the columns that divide and order the rows, and the nodes per run.
+
+    A level of at most ``single_task_nodes`` is joined in one task, which changes no result.
+    """
 
     fields: Sequence[str] = ("doc_id", "source", "lang", "n_chars", "text")
     part: str = "lang"
     key: str = "doc_id"
     fan_out: int = 2
+    single_task_nodes: int = 16_384
 
     def __post_init__(self):
         if self.fan_out < 2:
@@ -45,7 +51,10 @@ def leaf_digest(fields: Sequence[Column | str]) -> Column:
 
 
 def build_manifest(
-    rows: DataFrame, settings: ManifestSettings = ManifestSettings(), note: Column | None = None
+    rows: DataFrame,
+    settings: ManifestSettings = ManifestSettings(),
+    note: Column | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Each row's key, part, ``position`` and ``leaf``, with its part's ``subroot``, the ``root`` and a ``proof``.
 
@@ -53,7 +62,8 @@ def build_manifest(
     by leaf, and repeated rows each get a leaf. The last run of a level is hashed even if it has one node,
     but a lone leaf is its own subroot, and a lone subroot the root. Texts of any length are hashed where
     they are read, and null differs from empty. Other columns are ignored, except that an expression over
-    them may be kept as ``note``. An empty table has no root and gives no row.
+    them may be kept as ``note``. An empty table has no root and gives no row. The result reads tables
+    that ``store`` made.
     """
     leaves = rows.select(
         F.coalesce(F.concat(F.lit("+"), F.col(settings.part).cast("string")), F.lit("")).alias("tree"),
@@ -62,9 +72,9 @@ def build_manifest(
         F.col(settings.part).alias("part"),
         *(() if note is None else (note.alias("note"),)),
     )
-    parts = _Forest(leaves, settings.fan_out, materialize)
+    parts = _Forest(leaves, settings, store)
     subroots = parts.tops().select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest", "height")
-    whole = _Forest(subroots.withColumnRenamed("height", "part_height"), settings.fan_out, materialize)
+    whole = _Forest(subroots.withColumnRenamed("height", "part_height"), settings, store)
 
     root = whole.tops().select("tree", "height", F.struct(F.col("digest").alias("root")).alias("above"), _no_steps())
     to_root = whole.leaves_with_proofs(root).select(
@@ -117,29 +127,30 @@ def verify_rows(
 class _Forest:
     """The stored levels of one hash tree per ``tree``, over leaves with a ``key`` and a ``digest``."""
 
-    def __init__(self, leaves: DataFrame, fan_out: int, store: Store):
-        self._fan_out, self._store = fan_out, store
+    def __init__(self, leaves: DataFrame, settings: ManifestSettings, store: Store):
+        self._fan_out, self._single_task_nodes, self._store = settings.fan_out, settings.single_task_nodes, store
         # Equal leaves are interchangeable, so any stored numbering may tell them apart.
-        leaves = store(leaves.withColumn("copy", F.monotonically_increasing_id()))
-        one = F.lit(1)
+        leaves, size = self._store_and_count(leaves.withColumn("copy", F.monotonically_increasing_id()), F.lit(True))
+        one, width = F.lit(1), F.col("width")
         places = {"position": RunningSum(("tree",), one, inclusive=False), "width": GroupSum(("tree",), one)}
-        self._leaves = store(with_measures(leaves, places, order=("key", "digest", "copy")).drop("copy"))
+        placed = with_measures(leaves, places, order=("key", "digest", "copy"), size=size).drop("copy")
+        self._leaves, size = self._store_and_count(placed, width > 1)
 
-        # Each level has the nodes that will get a parent, with their siblings.
-        self._levels: list[DataFrame] = []
+        # Each level has the nodes that will get a parent, with their siblings, and their number.
+        self._levels: list[tuple[DataFrame, int]] = []
         self._nodes = [self._leaves]
-        (width,) = self._leaves.agg(F.max("width")).first()
-        while (width or 0) > fan_out ** len(self._levels):
-            self._levels.append(store(self._with_siblings(self._nodes[-1].where(F.col("width") > 1))))
-            self._nodes.append(self._parents(self._levels[-1]))
+        while size:
+            paired = self._with_siblings(self._spread(self._nodes[-1].where(width > 1), size))
+            level, continuing = self._store_and_count(paired, self._leads_run() & (width > self._fan_out))
+            self._levels.append((level, size))
+            self._nodes.append(self._parents(level))
+            size = continuing
 
     def tops(self) -> DataFrame:
         """The ``digest`` at the top of each ``tree``, and its ``height`` above the leaves."""
-        return self._store(
-            stack(
-                nodes.where(F.col("width") == 1).select("tree", "digest", F.lit(height).alias("height"))
-                for height, nodes in enumerate(self._nodes)
-            ).hint("rebalance")
+        return stack(
+            nodes.where(F.col("width") == 1).select("tree", "digest", F.lit(height).alias("height"))
+            for height, nodes in enumerate(self._nodes)
         )
 
     def leaves_with_proofs(self, tops: DataFrame) -> DataFrame:
@@ -150,9 +161,10 @@ class _Forest:
             return tops.where(F.col("height") == height).select(*_NODE, "above", "proof")
 
         paths, proven = ending_at(len(self._levels)), []
-        for height, level in reversed(list(enumerate(self._levels))):
-            parents = hashed(paths.withColumnRenamed("position", "parent"))
-            children = level.withColumn("parent", self._run_of(F.col("position"))).join(parents, ["tree", "parent"])
+        for height, (level, size) in reversed(list(enumerate(self._levels))):
+            parents = hashed(self._spread(self._store(paths), size).withColumnRenamed("position", "parent"))
+            children = self._spread(level, size).withColumn("parent", self._run_of(F.col("position")))
+            children = children.join(parents, ["tree", "parent"])
             proven = [children.withColumn("proof", F.concat(F.array("step"), "proof")).drop("parent", "step")]
             paths = proven[0].select(*paths.columns).union(ending_at(height))
         lone = self._leaves.where(F.col("width") == 1).join(hashed(ending_at(0)), _NODE)
@@ -173,13 +185,23 @@ class _Forest:
         return rows.withColumn("step", F.struct("before", "after")).drop("before", "after")
 
     def _parents(self, level: DataFrame) -> DataFrame:
-        return level.where(F.col("position") % self._fan_out == 0).select(
+        return level.where(self._leads_run()).select(
             "tree",
             self._run_of(F.col("position")).alias("position"),
             self._run_of(F.col("width") + self._fan_out - 1).alias("width"),
             _digest(F.col("digest"), F.col("step.after")).alias("digest"),
         )
 
+    def _store_and_count(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        rows, seen = observed(rows, F.count_if(condition).alias("count"))
+        return self._store(rows), seen()["count"]
+
+    def _spread(self, nodes: DataFrame, size: int) -> DataFrame:
+        return nodes.coalesce(1) if size <= self._single_task_nodes else nodes
+
+    def _leads_run(self) -> Column:
+        return F.col("position") % self._fan_out == 0
+
     def _run_of(self, position: Column) -> Column:
         return F.call_function("div", position, F.lit(self._fan_out))
 
