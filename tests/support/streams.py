@@ -1,7 +1,16 @@
-"""Making a streaming job repeat a batch, as it would after a failure."""
+"""Feeding a streaming job, and making it repeat a batch as it would after a failure."""
 
 from pathlib import Path
 
+from tests.support.rows import frame
+from tillwatch.streaming.feeds import read_arrivals
+
+
+def deliver(spark, inbox, schema, rows):
+    """Add the rows to an inbox, and return it as a stream."""
+    frame(spark, schema, rows).write.parquet(inbox, mode="append")
+    return read_arrivals(spark, inbox, schema)
+
 
 def stumbling(job, checkpoint):
     """The job, which loses the commit of its second batch and so must run that batch again."""

@@ -8,12 +8,15 @@ import pytest
 from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.rows import at, dicts, frame, keyed
 from tests.support.streams import stumbling
+from tests.support.work import rows_scanned
 from tillwatch.functions.metrics import Routing
 from tillwatch.functions.times import HOUR
 from tillwatch.models.boosting import BoostingSettings
 from tillwatch.operators.arrivals import counts_on_arrival
+from tillwatch.operators.reviews import known_fraud_totals, known_frauds_from_totals
 from tillwatch.queries.inputs import table
-from tillwatch.schema import ID, SCORE, TIME
+from tillwatch.schema import CARD, EMAIL, ID, MERCHANT, SCORE, TIME
+from tillwatch.sources.lookup_table import lookup_writer
 from tillwatch.streaming import decisions
 from tillwatch.streaming.feeds import Recording, replay
 
@@ -48,3 +51,17 @@ def test_decisions_survive_a_replayed_batch(spark, awkward_dir, folder):
     assert_same_rows(decided.drop(SCORE, "decision"), stated_rows("counts_on_arrival", awkward_dir))
     queue = keyed(spark.read.parquet(f"{folder}/decisions/load=*/decision=review"))
     assert queue.keys() == {row[ID] for row in dicts(decided)}
+
+
+def test_a_small_batch_scans_no_more_verdicts_for_a_long_history(spark, folder):
+    def scanned_after(history):
+        entities = f"string(id) AS {EMAIL}", f"string(id) AS {CARD}", f"1L AS {MERCHANT}"
+        one_a_second = f"timestamp_seconds(id) AS {TIME}"
+        changes = spark.range(history).selectExpr(f"id AS {ID}", one_a_second, *entities, "1 AS change")
+        lookup_writer(known_fraud_totals(changes).orderBy("entity", "at"), "entity").parquet(f"{folder}/{history}")
+        batch = changes.where(f"{ID} = 7").withColumn(TIME, changes[TIME] + HOUR)
+        known = known_frauds_from_totals(batch, spark.read.parquet(f"{folder}/{history}"))
+        assert known.collect() == [(7, 1, 1, 3607)]
+        return rows_scanned(known)
+
+    assert 0 < scanned_after(80_000) <= 1.5 * scanned_after(5000) < 5000

@@ -5,12 +5,11 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import file_times, frame
+from tests.support.work import rows_scanned
 from tillwatch.plans.feature_tables import read_payments
 from tillwatch.queries.inputs import table
 from tillwatch.schema import PAYMENTS, SCORE_LOG
@@ -18,7 +17,7 @@ from tillwatch.sources import versioned_table
 from tillwatch.sources.append_table import AppendTable
 from tillwatch.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from tillwatch.sources.filesystem import publishing
-from tillwatch.sources.key_ranges import merge_ranges
+from tillwatch.sources.lookup_table import Lookup, LookupTable
 from tillwatch.sources.scratch import materialize, shared_folder
 from tillwatch.sources.versioned_table import VersionedTable
 
@@ -77,7 +76,7 @@ def test_the_slower_of_two_writers_fails(spark, folder):
 
 
 def test_append_table_adds_each_key_once(spark, folder):
-    stored = AppendTable(spark, folder, partition_by="shelf", indexed=["key"])
+    stored = AppendTable(spark, folder, partition_by="shelf", lookups=[Lookup("key")])
     for rows in ([], [(1, "a", "x"), (5, "b", "x")], [(5, "a", "again"), (3, "a", "y")], [(3, "a", "y")]):
         stored.append_new(frame(spark, SCHEMA, rows))
     assert sorted(stored.read().collect()) == [(1, "a", "x"), (3, "a", "y"), (5, "b", "x")]
@@ -85,20 +84,45 @@ def test_append_table_adds_each_key_once(spark, folder):
 
 
 def test_a_batch_with_an_old_redelivery_reads_as_few_files_from_any_history(spark, folder):
-    stored, batch, files = AppendTable(spark, folder, indexed=["id"]), frame(spark, "id long", [(150,), (10**6,)]), []
+    def reopened():
+        return AppendTable(spark, folder, lookups=[Lookup("id", width=100)])
+
+    batch, files = frame(spark, "id long", [(150,), (10**6,)]), []
     for load in range(13):
         late_booking = spark.range(-load - 1, -load, numPartitions=1)
-        stored.append(spark.range(100 * load, 100 * load + 100).union(late_booking).coalesce(1))
-        files.append(len(AppendTable(spark, folder, indexed=["id"]).unseen(batch).inputFiles()))
-    assert files == [0, *[1] * 12] and stored.unseen(batch).collect() == [(10**6,)]
-    assert stored.unseen(spark.range(-20, 1310)).count() == 7 + 10
+        reopened().append(spark.range(100 * load, 100 * load + 100).union(late_booking).coalesce(1))
+        files.append(len(reopened().unseen(batch).inputFiles()))
+    assert files == [0, *[1] * 12] and reopened().unseen(batch).collect() == [(10**6,)]
+    assert reopened().unseen(spark.range(-20, 3310)).count() == 7 + 2010
+
+
+def test_within_a_range_pages_and_bloom_filters_skip_the_other_ids(spark, folder):
+    stored = AppendTable(spark, folder, lookups=[Lookup("id")])
+    stored.append(spark.range(0, 600_000, 2))
+    known, new = (spark.range(first, 600_000, 40_000) for first in (0, 1))
+    assert stored.unseen(known).isEmpty() and stored.unseen(new).count() == 15
+    assert rows_scanned(stored.unseen(known)) < 10_000 and rows_scanned(stored.unseen(new.limit(2))) == 0
+
 
+def test_extreme_keys_and_reaching_back_across_a_range(spark, folder):
+    keys = [-(2**63), -1, 0, 99, 100, 205, 100 * 4096, 2**63 - 1]
+    stored = AppendTable(spark, folder, lookups=[Lookup("id", width=100)])
+    stored.append(rows := frame(spark, "id long", [(key,) for key in [*keys, None]]))
+    assert stored.unseen(rows).collect() == [(None,)]
+    assert contents(stored.read_near(frame(spark, "id long", [(150,)]), "id", reach_back=60)) == {(99,), (100,)}
 
-@given(st.lists(st.tuples(st.integers(0, 2000), st.integers(0, 5))))
-def test_merged_ranges_are_few_and_cover_every_key(spans):
-    merged = merge_ranges((low, low + width) for low, width in spans)
-    assert len(merged) <= 32
-    assert all(any(bottom <= low and low + width <= top for bottom, top in merged) for low, width in spans)
+
+def test_no_key_is_forgotten_if_a_writer_stops_between_load_and_lookup(spark, folder, monkeypatch):
+    def reopened():
+        return AppendTable(spark, folder, lookups=[Lookup("key")])
+
+    rows = frame(spark, SCHEMA, [(1, "a", "x"), (2, "a", "x")])
+    with pytest.raises(Exception, match="executor lost"):
+        reopened().append(failing(rows))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(LookupTable, "add", lambda *_: 1 / 0)
+        reopened().append(rows.where("key = 1"))
+    assert reopened().unseen(rows).collect() == [(2, "a", "x")]
 
 
 def test_a_change_costs_its_own_rows_and_compaction_keeps_later_versions(spark, folder):
@@ -132,7 +156,8 @@ def test_frequent_changes_are_folded_and_keep_their_deletions(spark, folder):
     stored = VersionedTable(spark, folder, ["key"], F.col("shelf"))
     for step in range(17):
         stored.upsert(frame(spark, SCHEMA, [(step, "a", "x"), (step - 6, "a", None)]), F.isnull("value"))
-        stored.fold_recent()
+        if len(stored.versions) == 8:
+            stored.compact()
     assert len(stored.versions) == 3 and contents(stored.read()) == {(key, "a", "x") for key in range(11, 17)}
 
 

@@ -5,19 +5,15 @@ from functools import partial
 import pytest
 
 from tests.support.compare import assert_same_rows, stated_rows
-from tests.support.rows import at, column, frame, keyed
-from tests.support.streams import stumbling
+from tests.support.rows import at, column, keyed
+from tests.support.streams import deliver, stumbling
+from tests.support.work import rows_scanned
 from tillwatch.queries.inputs import table
 from tillwatch.schema import ANALYST_REVIEWS, PAYMENT_FEED, SCORE_LOG
 from tillwatch.streaming import admission, alerts, feedback, landing, monitor, velocity, watchlist
 from tillwatch.streaming.feeds import Recording, read_arrivals, replay
 
 
-def deliver(spark, inbox, schema, rows):
-    frame(spark, schema, rows).write.parquet(inbox, mode="append")
-    return read_arrivals(spark, inbox, schema)
-
-
 def message(number, minute, delay=0):
     time = at("2024-09-01 10:00", minutes=minute)
     received = at("2024-09-01 10:00", minutes=minute + delay)
@@ -115,12 +111,30 @@ def test_monitor_survives_a_replayed_batch(spark, awkward_dir, folder):
     assert_same_rows(days, stated_rows("stream_daily_monitor", awkward_dir))
 
 
-def test_watchlist_survives_a_replayed_batch(spark, awkward_dir, folder):
-    job = partial(watchlist.watch_cards, payments=table(spark, awkward_dir, "payments"), output=folder)
+def test_watchlist_survives_a_replayed_batch_and_compactions(spark, awkward_dir, folder):
+    payments = table(spark, awkward_dir, "payments")
+    job = partial(watchlist.watch_cards, payments=payments, output=folder, compact_after=2)
     reviews = Recording(table(spark, awkward_dir, "analyst_reviews"))
     replay([reviews], stumbling(job, f"{folder}/checkpoint"), f"{folder}/inbox", deliveries=3)
     cards = watchlist.watchlist_table(spark, folder).read()
     assert_same_rows(cards, stated_rows("stream_card_watchlist", awkward_dir))
+    assert watchlist.watchlist_table(spark, folder).versions == [0]
+
+
+def test_a_small_batch_of_reviews_scans_no_more_for_a_long_history(spark, folder, monkeypatch):
+    scanned, recount = [], watchlist._recount
+    monkeypatch.setattr(watchlist, "_recount", lambda rows: scanned.append(rows_scanned(rows)) or recount(rows))
+
+    def scanned_after(history):
+        cards = spark.range(history).selectExpr("id AS payment_id", "id DIV 2 AS bin_number", "1L AS last_four_digits")
+        reviews = cards.selectExpr("*", "payment_id AS review_id", "now() AS reviewed_at", "'fraud' AS verdict")
+        for batch in (reviews, reviews.where("payment_id IN (7, 4001)")):
+            batch.write.parquet(inbox := f"{folder}/{history}/inbox", mode="append")
+            arrivals = read_arrivals(spark, inbox, ANALYST_REVIEWS)
+            watchlist.watch_cards(arrivals, cards, f"{folder}/{history}", card_buckets=2).awaitTermination()
+        return scanned[-1]
+
+    assert 0 < scanned_after(80_000) <= 1.5 * scanned_after(5000) < 2500
 
 
 def test_salting_changes_no_feedback_pair(spark, awkward_dir, folder):

@@ -1,14 +1,18 @@
 """Analyst verdicts: which ones count, which one wins, and what was known when."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.operators.joins import look_up, stack
 from tillwatch.operators.measures import EarlierMax, RunningSum
 from tillwatch.operators.payments import dated, with_card_keys
 from tillwatch.operators.windows import with_measures
 from tillwatch.schema import CARD, EMAIL, ID, MERCHANT, TIME
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.lookup_table import among_keys
+from tillwatch.sources.scratch import Store, materialize
 
 FOUND_FRAUD = "found_fraud"
 
@@ -81,3 +85,31 @@ def verdict_changes(payments: DataFrame, reviews: DataFrame) -> DataFrame:
         .withColumn(TIME, F.timestamp_micros("at"))
         .select(*payments.columns, "change")
     )
+
+
+def known_fraud_totals(changes: DataFrame, store: Store = materialize) -> DataFrame:
+    """Each ``entity``'s ``total`` of known frauds after the microsecond ``at``, up to and including ``until``."""
+    entity, at = ("kind", "entity"), F.col("at")
+    steps = store(_by_entity(changes, "change").groupBy(*entity, at).agg(F.sum("change").alias("change")))
+    totals = store(with_measures(steps, {"total": RunningSum(entity, F.col("change"))}, order=["at"]))
+    backwards = with_measures(totals.withColumn("back", -at), {"next": EarlierMax(entity, F.col("back"))}, ["back"])
+    return backwards.select(*entity, at, F.coalesce(-F.col("next"), F.lit(sys.maxsize)).alias("until"), "total")
+
+
+def known_frauds_from_totals(payments: DataFrame, totals: DataFrame) -> DataFrame:
+    """``known_frauds_at`` from stored totals, of which only those of the payments' entities and times are read."""
+    asked = _by_entity(payments, ID)
+    first, last = asked.agg(F.min("at"), F.max("at")).first()
+    totals = totals.where(among_keys(asked, "entity") & (F.col("at") < last) & (F.col("until") >= first))
+    totals = totals.join(asked.select("entity").distinct(), "entity", "left_semi").drop("until")
+    timeline = stack([asked, totals]).withColumn("is_review", F.isnotnull("total"))
+    latest = {"latest": EarlierMax(("entity",), F.when(F.col("is_review"), F.struct("at", "total")))}
+    known = with_measures(timeline, latest, order=("at", "is_review", ID)).where(~F.col("is_review"))
+    counts = (sum_or_zero(F.when(F.col("kind") == n, F.col("latest.total"))) for n in range(len(KNOWN_FRAUDS)))
+    return known.groupBy(ID).agg(*(count.alias(name) for count, name in zip(counts, KNOWN_FRAUDS)))
+
+
+def _by_entity(rows: DataFrame, *keep: str) -> DataFrame:
+    """A row for each ``kind`` of entity, with its name as ``entity`` and the time as microseconds ``at``."""
+    names = (F.concat_ws("=", F.lit(key), F.col(key).cast("string")) for key in KNOWN_FRAUDS.values())
+    return rows.select(*keep, F.unix_micros(TIME).alias("at"), F.posexplode(F.array(*names)).alias("kind", "entity"))

@@ -12,6 +12,7 @@ from tillwatch.schema import DEFAULT_CUTOFF, ID, PAYMENTS, TIME
 from tillwatch.session import concurrently
 from tillwatch.sources.append_table import AppendTable
 from tillwatch.sources.filesystem import require
+from tillwatch.sources.lookup_table import Lookup
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.versioned_table import VersionedTable
 
@@ -27,7 +28,7 @@ def ingest_lines(lines: DataFrame, output: str) -> Ingested:
     """Add the lines not seen before to the ``accepted`` table or to the ``quarantine``."""
     spark = lines.sparkSession
     parsed = materialize(parse_lines(lines))
-    good, bad = (AppendTable(spark, f"{output}/{name}", indexed=["line_id"]) for name in Ingested._fields)
+    good, bad = (AppendTable(spark, f"{output}/{name}", lookups=[Lookup("line_id")]) for name in Ingested._fields)
     concurrently(
         spark,
         lambda: good.append_new(accepted(parsed).select("line_id", *PAYMENTS.names)),

@@ -10,6 +10,7 @@ from tillwatch.operators.reviews import FOUND_FRAUD, latest_verdicts, ranked_ver
 from tillwatch.schema import ID, LABEL
 from tillwatch.session import concurrently
 from tillwatch.sources.append_table import AppendTable
+from tillwatch.sources.lookup_table import Lookup
 from tillwatch.sources.versioned_table import VersionedTable
 
 
@@ -64,4 +65,4 @@ def _changed_labels(payments: DataFrame, reviews: DataFrame, table: VersionedTab
 def _set_aside_unknown(payments: DataFrame, reviews: DataFrame, path: str) -> None:
     known = {ID: payments.select(ID, F.lit(True).alias("known"))}
     unknown = look_up(reviews.distinct(), known, ["review_id"]).where(F.isnull("known"))
-    AppendTable(reviews.sparkSession, path, indexed=["review_id"]).append_new(unknown.drop("known"))
+    AppendTable(reviews.sparkSession, path, lookups=[Lookup("review_id")]).append_new(unknown.drop("known"))

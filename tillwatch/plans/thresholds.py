@@ -19,6 +19,7 @@ from tillwatch.sources.append_table import AppendTable
 from tillwatch.sources.exports import read_export
 from tillwatch.sources.files import write_csv
 from tillwatch.sources.filesystem import publishing
+from tillwatch.sources.lookup_table import Lookup
 from tillwatch.sources.reports import JobResult, records, write_report
 
 OPTIMIZED = "optimized_prediction"
@@ -91,6 +92,6 @@ def route_payments(scores: DataFrame, output: str, routing: Routing = Routing())
 
     The log is divided by decision, so reading the review queue touches no other file.
     """
-    log = AppendTable(scores.sparkSession, output, partition_by="decision", indexed=[ID])
+    log = AppendTable(scores.sparkSession, output, partition_by="decision", lookups=[Lookup(ID)])
     log.append_new(scores.select(ID, TIME, SCORE, routing.decide().alias("decision")))
     return log.read()

@@ -1,82 +1,66 @@
 """A Parquet table that only grows, one complete load at a time."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.filesystem import count_numbered, publishing, read_json, write_json
-from tillwatch.sources.key_ranges import Ranges, key_ranges, merge_ranges, overlap, within
+from tillwatch.sources.filesystem import count_numbered, exists, publishing, read_json, write_json
+from tillwatch.sources.lookup_table import Lookup, LookupTable
 
-_DESCRIPTION = "_load.json"
+_DESCRIPTION, _COPIED = "_load.json", "_copied.json"
 
 
 class AppendTable:
     """Loads lie in the folders ``load=0``, ``load=1``, ..., which any Parquet reader sees as one table.
 
-    Each load notes the ranges of its ``indexed`` integer columns, and those of a run of 1, 2, 4, ...
-    loads that ends with it. So the loads that may hold some keys are found from a few small files,
-    without listing the table.
+    For each of the ``lookups``, a load's keys are also copied to a table that is partitioned by key range.
+    That happens once the load is complete, and again at the next use if it was interrupted. So a lookup
+    knows every stored key and no other, though perhaps twice.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, indexed: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, lookups: Sequence[Lookup] = ()):
         self._spark = spark
         self._partition_by = partition_by
-        self._indexed = indexed
+        self._lookups = {lookup.key: lookup for lookup in lookups}
         self.path = path
         self.loads = count_numbered(spark, f"{path}/load=")
 
     def last_note(self) -> Any:
         """What the writer noted with the last load; None without one."""
-        return self._description(self.loads - 1)["note"] if self.loads else None
+        return self._last_description()["note"] if self.loads else None
 
     def read(self, loads: Collection[int] | None = None) -> DataFrame:
         """The rows of all loads, or of the given ones."""
-        if not self.loads:
-            raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        schema = StructType.fromJson(self._description(self.loads - 1)["schema"])
+        schema = self._schema()
         paths = [self.path] if loads is None else map(self._folder, loads)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
     def read_near(self, rows: DataFrame, key: str, reach_back: int = 0) -> DataFrame:
-        """At least the stored rows whose indexed key equals one of the rows', or lies that far before it."""
-        runs = self._runs()
-        highest = max((high for run in runs for _, high in run["ranges"][key]), default=0)
-        wanted = merge_ranges((low - reach_back, high) for low, high in key_ranges(rows, key, highest))
-        return self.read(list(self._loads_with(runs, key, wanted))).where(within(key, wanted))
+        """``LookupTable.near`` for the lookup of a key."""
+        self._copy_keys()
+        return self._lookup_table(key).near(rows, reach_back)
 
     def unseen(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-        """The rows whose key, the first indexed column, is not stored.
+        """The rows whose key, that of the first lookup, is not stored.
 
         ``keys_from`` may name a table with the same keys that is cheaper to scan.
         """
         if not self.loads:
             return rows
-        key = self._indexed[0]
+        key = next(iter(self._lookups))
         return rows.join(self.read_near(rows if keys_from is None else keys_from, key), key, "left_anti")
 
     def append(self, rows: DataFrame, note: Any = None) -> None:
         """Add the rows as the next load; the note is stored in the same step."""
         with publishing(self._spark, self._folder(self.loads)) as folder:
             rows.write.parquet(folder, mode="append", partitionBy=self._partition_by)
-            runs, own = self._runs(), {}
-            for key in self._indexed:
-                highest = max((high for run in runs for _, high in run["ranges"][key]), default=0)
-                own[key] = key_ranges(self._spark.read.schema(rows.schema).parquet(folder), key, highest)
-
-            run, earlier = {"last": self.loads, "loads": 1, "ranges": own}, []
-            while runs and runs[-1]["loads"] == run["loads"]:
-                earlier.append(runs.pop())
-                both = {key: merge_ranges([*run["ranges"][key], *earlier[-1]["ranges"][key]]) for key in own}
-                run = {"last": self.loads, "loads": 2 * run["loads"], "ranges": both}
-            index = {"ranges": own, "earlier_in_run": earlier, "runs": [*runs, run]}
-            description = {"schema": rows.schema.jsonValue(), "note": note, **index}
-            write_json(self._spark, f"{folder}/{_DESCRIPTION}", description)
+            write_json(self._spark, f"{folder}/{_DESCRIPTION}", {"schema": rows.schema.jsonValue(), "note": note})
         self.loads += 1
+        self._copy_keys()
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the ``unseen`` rows, so that a rerun adds no copies."""
@@ -89,19 +73,25 @@ class AppendTable:
         else:
             self.append(batch)
 
-    def _loads_with(self, runs: list[dict], key: str, wanted: Ranges) -> Iterator[int]:
-        for run in runs:
-            if overlap(run["ranges"][key], wanted):
-                description = self._description(run["last"])
-                if overlap(description["ranges"][key], wanted):
-                    yield run["last"]
-                yield from self._loads_with(description["earlier_in_run"], key, wanted)
+    def _copy_keys(self) -> None:
+        """Bring the lookups up to date with the loads after the last one that is marked as copied."""
+        newest_first = reversed(range(self.loads if self._lookups else 0))
+        loads = list(takewhile(lambda load: not exists(self._spark, f"{self._folder(load)}/{_COPIED}"), newest_first))
+        if loads:
+            for key in self._lookups:
+                self._lookup_table(key).add(self.read(loads))
+            write_json(self._spark, f"{self._folder(loads[0])}/{_COPIED}", list(self._lookups))
+
+    def _lookup_table(self, key: str) -> LookupTable:
+        return LookupTable(self._spark, f"{self.path}/_by_{key}", self._lookups[key], self._schema())
 
-    def _runs(self) -> list[dict]:
-        return self._description(self.loads - 1)["runs"] if self.loads else []
+    def _schema(self) -> StructType:
+        if not self.loads:
+            raise FileNotFoundError(f"nothing has been stored at {self.path}")
+        return StructType.fromJson(self._last_description()["schema"])
 
-    def _description(self, load: int) -> dict:
-        return read_json(self._spark, f"{self._folder(load)}/{_DESCRIPTION}")
+    def _last_description(self) -> dict:
+        return read_json(self._spark, f"{self._folder(self.loads - 1)}/{_DESCRIPTION}")
 
     def _folder(self, load: int) -> str:
         return f"{self.path}/load={load}"

@@ -46,6 +46,12 @@ def count_numbered(spark: SparkSession, prefix: str) -> int:
     return bisect_left(range(limit - 1), True, limit // 2, key=lambda n: not exists(spark, f"{prefix}{n}"))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below the path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes | None:
     """The first bytes of one visible file at or below the path; None if there is no such file."""
     system, location = _locate(spark, path)

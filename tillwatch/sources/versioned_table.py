@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,11 +17,11 @@ from tillwatch.sources.filesystem import (
     read_json,
     write_json,
 )
+from tillwatch.sources.lookup_table import lookup_writer
 from tillwatch.sources.scratch import temporarily
 
 _PART, _DELETED, _LAYER = "part", "_deleted", "_layer"
 _MANIFEST = "_manifest.json"
-_LAYERS_PER_FOLD = 8
 
 # The layers that this process wrote, by their unique names. No others are ever removed.
 _written_here: dict[str, OwnFolder] = {}
@@ -33,10 +33,12 @@ class VersionedTable:
     Reading takes each key from its newest layer. A change becomes visible in one step, together
     with a manifest of the current layers; a stopped change leaves no trace, and of two simultaneous
     ones the second fails. Layers are divided by ``part``: short, non-null text of few values.
+    If a few keys at a time are ``looked_up``, files are sorted by key so that scans can skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], part: Column):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], part: Column, looked_up: bool = False):
         self._spark = spark
+        self._looked_up = looked_up
         self._key = list(key)
         self._part = part.cast("string")
         self.path = path
@@ -60,12 +62,17 @@ class VersionedTable:
         """The labels of all changes so far; a label is stored in the same step as its rows."""
         return list(self._manifest["labels"])
 
-    def read(self, parts: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
-        """The rows now, or as of a version. Name ``parts`` only if a key never changes its part."""
+    def read(
+        self, parts: Collection[str] | None = None, as_of: int | None = None, keys: Column | None = None
+    ) -> DataFrame:
+        """The rows now, or as of a version. Name ``parts`` only if a key never changes its part.
+
+        ``keys`` is a filter on the key columns, which is given to the scan of every layer.
+        """
         layers = [layer for layer in self._layers if as_of is None or layer["version"] <= as_of]
         if not layers:
             raise FileNotFoundError(f"no such version has been stored at {self.path}")
-        return self._resolve(layers, parts).where(~F.col(_DELETED)).drop(_DELETED)
+        return self._resolve(layers, parts, keys).where(~F.col(_DELETED)).drop(_DELETED)
 
     def history(self) -> DataFrame:
         """Each row of each kept ``version``, with the version that it was ``replaced_in``, if any."""
@@ -104,17 +111,6 @@ class VersionedTable:
         if len(old) > 1:
             self._commit(self._resolve(old).where(~F.col(_DELETED)), 0, slice(len(old)))
 
-    def fold_recent(self) -> None:
-        """Keep the layers few in a table that changes often and needs no history.
-
-        Eight layers of as many changes each become one, so a row is rewritten ever more rarely.
-        What the previous fold left over is removed first, by when its readers are long done.
-        """
-        last = slice(-_LAYERS_PER_FOLD, None)
-        while len(self._layers) >= _LAYERS_PER_FOLD and len({n["changes"] for n in self._layers[last]}) == 1:
-            self.vacuum()
-            self._commit(self._resolve(self._layers[last]), self.versions[-1], last)
-
     def vacuum(self) -> list[str]:
         """Free the layers that no version needs, if this process wrote them. Returns the others' folders."""
         for folder in self._manifest["obsolete"]:
@@ -133,14 +129,17 @@ class VersionedTable:
     def _still_obsolete(self) -> list[str]:
         return [folder for folder in self._manifest["obsolete"] if exists(self._spark, f"{self.path}/{folder}")]
 
-    def _scan(self, layer: dict, parts: Collection[str] | None) -> DataFrame:
+    def _scan(self, layer: dict, parts: Collection[str] | None, keys: Column | None) -> DataFrame:
         wanted = [part for part in layer["parts"] if parts is None or part in parts]
         folders = [f"{self.path}/{layer['folder']}/{_PART}={part}" for part in wanted]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return rows if keys is None else rows.where(keys)
 
-    def _newest(self, layers: list[dict], by: list[str], parts: Collection[str] | None = None) -> DataFrame:
+    def _newest(
+        self, layers: list[dict], by: list[str], parts: Collection[str] | None = None, keys: Column | None = None
+    ) -> DataFrame:
         rows = stack(
-            self._scan(layer, parts).withColumns({_LAYER: F.lit(number), "version": F.lit(layer["version"])})
+            self._scan(layer, parts, keys).withColumns({_LAYER: F.lit(number), "version": F.lit(layer["version"])})
             for number, layer in enumerate(layers)
         )
         if len(layers) > 1:
@@ -148,23 +147,29 @@ class VersionedTable:
             rows = rows.withColumn(_LAYER, age).where(F.col(_LAYER) == 1)
         return rows.drop(_LAYER)
 
-    def _resolve(self, layers: list[dict], parts: Collection[str] | None = None) -> DataFrame:
+    def _resolve(
+        self, layers: list[dict], parts: Collection[str] | None = None, keys: Column | None = None
+    ) -> DataFrame:
         """The newest row or mark of each key. The large first layer is only filtered by the later keys."""
-        first = self._scan(layers[0], parts)
+        first = self._scan(layers[0], parts, keys)
         if len(layers) == 1:
             return first
-        changed = stack(self._scan(layer, parts) for layer in layers[1:]).select(*self._key)
-        newest = self._newest(layers[1:], self._key, parts).drop("version")
+        changed = stack(self._scan(layer, parts, keys) for layer in layers[1:]).select(*self._key)
+        newest = self._newest(layers[1:], self._key, parts, keys).drop("version")
         return join_null_safe(first, changed, self._key, "left_anti").unionByName(newest)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._looked_up:
+            return rows.write
+        return lookup_writer(rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._key), self._key[0])
+
     def _commit(self, rows: DataFrame, version: int, replaced: slice, label: str | None = None) -> None:
         commit, name = f"commit-{self._commits}", f"rows-{uuid.uuid4().hex}"
         layers, gone = list(self._layers), self._layers[replaced]
         with publishing(self._spark, f"{self.path}/{commit}") as pending:
-            rows.withColumn(_PART, self._part).write.parquet(f"{pending}/{name}", partitionBy=_PART)
+            self._writer(rows.withColumn(_PART, self._part)).parquet(f"{pending}/{name}", partitionBy=_PART)
             parts = [found.partition("=")[2] for found in children(self._spark, f"{pending}/{name}", f"{_PART}=")]
-            changes = sum(layer["changes"] for layer in gone) or 1
-            layers[replaced] = [{"folder": f"{commit}/{name}", "version": version, "parts": parts, "changes": changes}]
+            layers[replaced] = [{"folder": f"{commit}/{name}", "version": version, "parts": parts}]
             manifest = {
                 "layers": layers,
                 "labels": self.labels + ([label] if label else []),

@@ -10,6 +10,7 @@ from tillwatch.functions.times import DAY, HOUR, micros
 from tillwatch.schema import ID, PAYMENT_FEED, TIME
 from tillwatch.sources.append_table import AppendTable
 from tillwatch.sources.filesystem import exists, write_json
+from tillwatch.sources.lookup_table import Lookup
 from tillwatch.streaming.feeds import read_arrivals, start
 
 # A delivery is on time if it arrives at most this long after its payment.
@@ -42,13 +43,13 @@ class Admissions:
     """A log of the deliveries that count and of those that were set aside, one load per batch.
 
     Each load notes the feed's clock after it and after the other loads of the last two days. A batch
-    reads those, and the ids of the loads that may hold its own, however old. So no id is ever
+    reads those, and the stored ids of its own id ranges, however old. So no id is ever
     forgotten, and yet the work does not grow with the log.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._table = AppendTable(spark, f"{output}/deliveries", partition_by="timing", indexed=[ID])
+        self._table = AppendTable(spark, f"{output}/deliveries", "timing", [Lookup(ID, carried=["timing"])])
         self._closed_mark = f"{output}/{_CLOSED}"
         self._clocks = dict(self._table.last_note() or ())
 

@@ -10,13 +10,14 @@ from tillwatch.functions.times import utc_date
 from tillwatch.operators.joins import look_up
 from tillwatch.schema import ID, MERCHANT
 from tillwatch.sources.append_table import AppendTable
+from tillwatch.sources.lookup_table import Lookup
 from tillwatch.streaming.admission import earliest_deliveries, timing
 from tillwatch.streaming.feeds import start
 
 
 def landed_payments(spark: SparkSession, output: str) -> AppendTable:
     """The table that ``land_payments`` fills, divided by arrival date."""
-    return AppendTable(spark, f"{output}/payments", partition_by="arrival_date", indexed=[ID])
+    return AppendTable(spark, f"{output}/payments", partition_by="arrival_date", lookups=[Lookup(ID)])
 
 
 def land_payments(
@@ -24,8 +25,8 @@ def land_payments(
 ) -> StreamingQuery:
     """Store each payment's first delivery, with its timing and its merchant's city and segment.
 
-    A redelivery may come at any later time, so new ids are checked against the loads that may
-    hold them, and not against stream state, which would have to forget them or grow for ever.
+    A redelivery may come at any later time, so new ids are checked against the stored ids of
+    their ranges, and not against stream state, which would have to forget them or grow for ever.
     """
     register = merchants.select(MERCHANT, "merchant_city", "merchant_segment")
     register = register.withColumn("merchant_known", F.lit(True))

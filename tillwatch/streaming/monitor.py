@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.metrics import COUNTS, PRECISION_TARGET, RECALL_TARGET
 from tillwatch.functions.times import utc_date
+from tillwatch.operators.joins import join_null_safe
 from tillwatch.operators.monitoring import period_metrics
 from tillwatch.schema import TIME
+from tillwatch.sources.scratch import temporarily
 from tillwatch.sources.versioned_table import VersionedTable
 from tillwatch.streaming.feeds import start
 
@@ -31,7 +33,8 @@ def monitor_daily(
     """Upsert the days that each batch changes.
 
     The state is a few counts per day, so it needs no watermark and no row is too late. A batch
-    carries its days' totals, not increments, which makes replaying it harmless.
+    carries its days' totals, not increments, which makes replaying it harmless. The table has a row
+    per day, so it is written anew each time; a version is freed a batch after it was replaced.
     """
     days = period_metrics(decisions, utc_date(TIME).alias(_DAY), precision_target, recall_target)
     days = days.select(
@@ -47,8 +50,9 @@ def monitor_daily(
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         table = metrics_table(changed.sparkSession, output)
-        table.upsert(changed)
-        table.fold_recent()
+        table.vacuum()
+        with temporarily(changed) as days:
+            table.replace(days.union(join_null_safe(table.read(), days, [_DAY], "left_anti")) if table.exists else days)
 
     writer = days.writeStream.outputMode("update").foreachBatch(store)
     return start(writer, f"{output}/checkpoint", every)

@@ -1,6 +1,7 @@
 """A live list of the cards on which analysts have confirmed fraud."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,15 @@ from tillwatch.functions.cards import card_key
 from tillwatch.functions.times import month_text
 from tillwatch.operators.reviews import FOUND_FRAUD, latest_verdicts, ranked_verdict
 from tillwatch.schema import CARD, ID
-from tillwatch.sources.files import read_parquet, write_parquet
 from tillwatch.sources.filesystem import exists, publishing, read_json, write_json
-from tillwatch.sources.key_ranges import key_ranges, within
+from tillwatch.sources.lookup_table import Lookup, LookupTable, among_keys
 from tillwatch.sources.scratch import temporarily
 from tillwatch.sources.versioned_table import VersionedTable
 from tillwatch.streaming.feeds import start
 
-CARD_BUCKETS = 32
+CARD_BUCKETS, COMPACT_AFTER = 32, 32
+
+_CARD_OF_PAYMENT = Lookup(ID, carried=[CARD])
 
 
 def watchlist_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -31,33 +33,38 @@ def watch_cards(
     output: str,
     every: timedelta | None = None,
     card_buckets: int = CARD_BUCKETS,
+    compact_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
     """Insert, update and delete cards as verdicts arrive, in any order and however late.
 
-    The payments' cards are stored once in id order, so that a batch reads only its own id ranges.
-    A further table keeps each reviewed payment's winning verdict, in ``card_buckets`` parts, a
-    number that is fixed at the first start. The cards that a batch touches are recounted from their
-    parts, never incremented, so replaying a batch changes nothing.
+    The payments' cards are stored once by id range. A further table keeps each reviewed payment's
+    winning verdict, sorted by card in ``card_buckets`` parts, a number that is fixed at the first
+    start. A batch hands its ids and cards to the scans of these, which skip the rest. Its cards are
+    recounted, never incremented, so replaying a batch changes nothing. A table is compacted whenever
+    it has ``compact_after`` versions, which is the only step that reads all of it.
     """
-    spark = reviews.sparkSession
+    spark, known = reviews.sparkSession, payments.select(ID, card_key().alias(CARD)).dropna()
     if not exists(spark, f"{output}/cards"):
         with publishing(spark, f"{output}/cards") as folder:
-            write_parquet(payments.select(ID, card_key().alias(CARD)).dropna().orderBy(ID), f"{folder}/rows")
-            write_json(spark, f"{folder}/buckets.json", card_buckets)
-    cards = read_parquet(spark, f"{output}/cards/rows")
-    bucket = F.pmod(F.xxhash64(CARD), read_json(spark, f"{output}/cards/buckets.json")).cast("string")
-    newest_id = cards.agg(F.max(ID)).first()[0] or 0
+            LookupTable(spark, f"{folder}/rows", _CARD_OF_PAYMENT, known.schema).add(known)
+            write_json(spark, f"{folder}/layout.json", {"card_buckets": card_buckets})
+    cards = LookupTable(spark, f"{output}/cards/rows", _CARD_OF_PAYMENT, known.schema)
+    bucket = F.pmod(F.xxhash64(CARD), read_json(spark, f"{output}/cards/layout.json")["card_buckets"]).cast("string")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        verdicts, listed = VersionedTable(spark, f"{output}/verdicts", [ID], bucket), watchlist_table(spark, output)
-        nearby = cards.where(within(ID, key_ranges(batch, ID, newest_id)))
-        with temporarily(latest_verdicts(batch).drop("first_reviewed_at").join(nearby, ID)) as offered:
+        verdicts = VersionedTable(spark, f"{output}/verdicts", [CARD, ID], bucket, looked_up=True)
+        listed = watchlist_table(spark, output)
+        with temporarily(latest_verdicts(batch).drop("first_reviewed_at").join(cards.near(batch), ID)) as offered:
             parts = {part for (part,) in offered.select(bucket).distinct().collect()}
-            verdicts.upsert(_newer(offered, verdicts.read(parts)) if verdicts.exists else offered)
-            touched = verdicts.read(parts).join(offered.select(CARD).distinct(), CARD, "left_semi")
+            standing = partial(verdicts.read, parts, keys=among_keys(offered, CARD))
+            verdicts.upsert(_newer(offered, standing()) if verdicts.exists else offered)
+            touched = standing().join(offered.select(CARD).distinct(), CARD, "left_semi")
             listed.upsert(_recount(touched), delete_where=F.col("confirmed_frauds") == 0)
-        verdicts.fold_recent()
-        listed.fold_recent()
+        for table in (verdicts, listed):
+            if len(table.versions) >= compact_after:
+                # What the previous compaction replaced has no readers any more.
+                table.vacuum()
+                table.compact()
 
     return start(reviews.writeStream.foreachBatch(update), f"{output}/checkpoint", every)
 
