@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, stated_rows
+from tests.support.quality import average_precision, curve, lift, precision_threshold
 from tests.support.rows import column, dicts, file_times, frame, keyed
 from tests.support.settings import with_settings
 from tillwatch.cli import main
@@ -44,30 +45,6 @@ BRIEF = BoostingSettings(rounds=3)
 BOLD = BoostingSettings(rounds=6, learning_rate=1.0)
 
 
-def curve(rows, score=SCORE):
-    """(threshold, tp, flagged) at every distinct score, from the highest down."""
-    points, tp = {}, 0
-    for flagged, row in enumerate(sorted(rows, key=lambda row: -row[score]), start=1):
-        tp += row[LABEL]
-        points[row[score]] = (row[score], tp, flagged)
-    return list(points.values())
-
-
-def average_precision(rows, score=SCORE):
-    precision_at = {threshold: tp / flagged for threshold, tp, flagged in curve(rows, score)}
-    frauds = [row for row in rows if row[LABEL]]
-    return sum(precision_at[row[score]] for row in frauds) / len(frauds)
-
-
-def lift(rows, score=SCORE):
-    assert all(0 <= row[score] <= 1 for row in rows)
-    return average_precision(rows, score) * len(rows) / sum(row[LABEL] for row in rows)
-
-
-def precision_threshold(rows):
-    return min((threshold for threshold, tp, flagged in curve(rows) if 10 * tp >= 7 * flagged), default=0.5)
-
-
 def assert_all_routes(rows, score, decision):
     expected = ["block" if row[score] > 0.98 else "review" if row[score] >= 0.5 else "allow" for row in rows]
     assert [row[decision] for row in rows] == expected and set(expected) == {"block", "review", "allow"}
@@ -229,7 +206,7 @@ def test_each_month_is_judged_by_its_past(features, folder):
 
 def test_the_standby_takes_over_only_where_live_features_are_missing(features, holdout, model):
     stored_only = [name for name in model.predictors if "_last_" not in name]
-    standby = train_model(time_split(features)[0], BRIEF, stored_only, model.encoding)
+    standby = train_model(time_split(features)[0], BRIEF, stored_only, model.preparation)
     scorer = ResilientScorer(model, standby)
     blanked = {name: F.when(F.col(ID) % 2 == 0, F.col(name)) for name in scorer.live_columns}
     both = scorer.standby.score(model.score(holdout, "primary"), "standby")

@@ -1,31 +1,40 @@
-"""Class-weighted gradient-boosted trees: training, scoring, saving and inspecting."""
+"""Class-weighted gradient-boosted trees: training, scoring, saving and inspecting.
+
+A model is an MLlib pipeline of three stages: fills for the numbers, codes for the text, and the trees.
+"""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
+from typing import Any, Literal, NamedTuple
 
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol, HasWeightCol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillwatch.functions.metrics import class_counts
 from tillwatch.functions.numbers import hash_fraction
-from tillwatch.models.encoding import Encoding, code_of
+from tillwatch.models.encoding import CategoryEncoder, CategoryEncoderModel
+from tillwatch.models.imputation import Fill, ImputerModel, MedianImputer
+from tillwatch.models.stages import Stage, param
 from tillwatch.operators.payments import columns_of_type
 from tillwatch.schema import ID, LABEL, MERCHANT, SCORE, TIME
-from tillwatch.sources.files import read_parquet, write_parquet
-from tillwatch.sources.filesystem import publishing, read_json, require, write_json
+from tillwatch.session import concurrently
+from tillwatch.sources.filesystem import publishing, require
 from tillwatch.sources.scratch import checkpoint
 
 NOT_PREDICTORS = (ID, TIME, LABEL, MERCHANT, "merchant_register_date")
 
 INPUTS = "_inputs"
 
-# MLlib's trees refuse missing values. One far below all real ones lets a split set them apart.
-_MISSING = -1e30
+_NUMBERS, _CODES, _WEIGHT = "_numbers", "_codes", "_weight"
+_FAR_BELOW_ALL = -1e30
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,9 @@ class BoostingSettings:
     """The size of the ensemble and of its trees.
 
     ``min_leaf_rows`` keeps a few heavily weighted frauds from getting a leaf to themselves.
-    ``predictor_share`` is the share of the predictors that each split chooses among.
+    ``predictor_share`` is the share of the predictors that each split chooses among. MLlib's trees
+    refuse ``missing`` numbers, so these become the training ``median`` with an indicator beside it, or one
+    ``lowest`` value, which saves fitting medians but lets a split group them only with low values.
     """
 
     rounds: int = 500
@@ -57,6 +68,7 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     predictor_share: float = 1.0
     fitting: FittingRows = FittingRows()
+    missing: Literal["median", "lowest"] = "median"
 
 
 class ClassBalance(NamedTuple):
@@ -86,52 +98,184 @@ class ClassBalance(NamedTuple):
         return F.when(F.col(LABEL) == 1, legitimate * drawn.fraud_weight).otherwise(legitimate)
 
 
+class BoostedTrees(Stage, Estimator, HasInputCols, HasOutputCol, HasWeightCol):
+    """Fits trees to the arrays in ``inputCols``. The Params are those of ``BoostingSettings`` and ``FittingRows``.
+
+    The classes get equal weight, and drawn rows stand in for those left out. With a ``weightCol`` the
+    caller has drawn instead: all rows of positive weight are fitted as they are.
+    """
+
+    predictors = param("predictors", "the columns that the inputs stem from")
+    rounds = param("rounds", "the number of trees")
+    depth = param("depth", "the greatest depth of a tree")
+    learning_rate = param("learning_rate", "the weight of each tree after the first")
+    seed = param("seed", "the seed of MLlib's sampling")
+    bins = param("bins", "the number of bins per input")
+    min_leaf_rows = param("min_leaf_rows", "the fewest rows in a leaf")
+    predictor_share = param("predictor_share", "the share of the inputs that a split chooses among")
+    max_rows = param("max_rows", "about how many rows are fitted at most; None for all")
+    rows_per_partition = param("rows_per_partition", "the fitted rows per partition")
+
+    def __init__(self, **values: Any):
+        super().__init__(**values)
+        defaults = {declared.name: value for declared, value in self.params_of(BoostingSettings()).items()}
+        self._setDefault(**defaults, predictors=[], outputCol=SCORE)
+
+    def params_of(self, settings: BoostingSettings) -> dict[Param, Any]:
+        """The settings as a map that ``fit`` and ``copy`` take."""
+        values = asdict(settings) | asdict(settings.fitting)
+        return {self.getParam(name): value for name, value in values.items() if self.hasParam(name)}
+
+    def fit_balanced(self, rows: DataFrame, balance: ClassBalance) -> "BoostedTreesModel":
+        """``fit`` without a ``weightCol``, for a caller that has counted the classes."""
+        drawn = draw_examples(rows, balance, self._fitting())
+        examples = in_training_order(drawn.select(ID, LABEL, _vector_of(self)), balance, self._fitting())
+        weight = balance.weight(None if drawn is rows else ClassBalance.of(examples))
+        return self._boost(examples.withColumn(_WEIGHT, weight), rows)
+
+    def _fit(self, rows: DataFrame) -> "BoostedTreesModel":
+        if not self.isSet(self.weightCol):
+            return self.fit_balanced(rows, training_balance(rows))
+        weight = F.col(self.getWeightCol())
+        examples = rows.where(weight > 0).select(ID, LABEL, _vector_of(self), weight.alias(_WEIGHT))
+        whole = replace(self._fitting(), max_rows=None)
+        return self._boost(in_training_order(examples, training_balance(examples), whole), rows)
+
+    def _fitting(self) -> FittingRows:
+        return FittingRows(*(self.getOrDefault(field.name) for field in fields(FittingRows)))
+
+    def _boost(self, examples: DataFrame, source: DataFrame) -> "BoostedTreesModel":
+        chosen = self.getOrDefault
+        learner = GBTClassifier(
+            featuresCol=INPUTS,
+            labelCol=LABEL,
+            weightCol=_WEIGHT,
+            maxIter=chosen(self.rounds),
+            maxDepth=chosen(self.depth),
+            stepSize=chosen(self.learning_rate),
+            seed=chosen(self.seed),
+            maxBins=chosen(self.bins),
+            minInstancesPerNode=chosen(self.min_leaf_rows),
+            featureSubsetStrategy=str(float(chosen(self.predictor_share))),
+        )
+        schema = source.select(*chosen(self.predictors)).schema.jsonValue()
+        return self._copyValues(BoostedTreesModel(learner.fit(examples), schema=schema))
+
+
+class BoostedTreesModel(Stage, Model, HasInputCols, HasOutputCol):
+    """Replaces the ``inputCols`` by ``outputCol``, the probability of fraud."""
+
+    schema = param("schema", "the names and types of the predictors")
+
+    def __init__(self, trees: GBTClassificationModel | None = None, **values: Any):
+        super().__init__(**values)
+        self.trees = trees
+
+    def with_inputs(self, prepared: DataFrame) -> DataFrame:
+        """The rows with the vector that the trees read in place of the ``inputCols``."""
+        return prepared.withColumn(INPUTS, _vector_of(self)).drop(*self.getInputCols())
+
+    def save_files(self, folder: str) -> None:
+        self.trees.save(f"{folder}/trees")
+
+    def load_files(self, spark: SparkSession, folder: str) -> None:
+        self.trees = GBTClassificationModel.load(f"{folder}/trees")
+
+    def _transform(self, prepared: DataFrame) -> DataFrame:
+        return with_probability(self.trees, self.with_inputs(prepared), self.getOutputCol()).drop(INPUTS)
+
+
+class Preparation(NamedTuple):
+    """The fitted stages before the trees. Models of the same rows can share them."""
+
+    imputer: ImputerModel
+    encoder: CategoryEncoderModel
+
+    @property
+    def predictors(self) -> list[str]:
+        """The columns that they read: numbers, then text."""
+        return [name for stage in self for name in stage.getInputCols()]
+
+    def only(self, predictors: Sequence[str]) -> "Preparation":
+        """The stages for some of their columns."""
+        kept = ([name for name in stage.getInputCols() if name in predictors] for stage in self)
+        return Preparation(*(stage.copy({stage.inputCols: names}) for stage, names in zip(self, kept)))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add both arrays. Numbers go first, so that the joins for the codes carry one column, not dozens."""
+        return self.encoder.transform(self.imputer.transform(rows))
+
+
 @dataclass(frozen=True, eq=False)
 class FraudModel:
-    """Fitted trees together with the predictors and category codes that they expect."""
+    """A fitted ``fraud_pipeline``, with names for its parts."""
+
+    pipeline: PipelineModel
+
+    @property
+    def preparation(self) -> Preparation:
+        """The fills and codes."""
+        return Preparation(*self.pipeline.stages[:-1])
 
-    schema: StructType
-    encoding: Encoding
-    trees: GBTClassificationModel
+    @property
+    def trees(self) -> GBTClassificationModel:
+        """MLlib's own model."""
+        return self.pipeline.stages[-1].trees
+
+    @property
+    def schema(self) -> StructType:
+        """The predictors with their types."""
+        return StructType.fromJson(self.pipeline.stages[-1].getOrDefault("schema"))
 
     @property
     def predictors(self) -> list[str]:
         """The columns that the model reads, in its order: numbers, then text."""
-        return self.schema.names
+        return self.preparation.predictors
 
-    def score(self, rows: DataFrame, into: str = SCORE) -> DataFrame:
-        """Add the probability of fraud to a table or stream. No label is needed, no row dropped."""
-        inputs = _with_inputs(rows, self.predictors, self.encoding)
-        return with_probability(self.trees, inputs, into).drop(INPUTS)
+    @property
+    def sources(self) -> list[str]:
+        """For each input of the trees, the predictor that it stems from."""
+        return [*self.preparation.imputer.sources(), *self.preparation.encoder.getInputCols()]
+
+    def score(self, rows: DataFrame, into: str = SCORE, leaves: str | None = None) -> DataFrame:
+        """Add the probability of fraud to a table or stream. No label is needed, no row dropped.
+
+        ``leaves`` names a further column for the number of the leaf that the row reaches in each tree.
+        """
+        if not leaves:
+            return self.pipeline.transform(rows, {self.pipeline.stages[-1].outputCol: into})
+        scored = with_probability(self.trees.copy({self.trees.leafCol: leaves}), self._with_inputs(rows), into)
+        return scored.withColumn(leaves, vector_to_array(leaves)).drop(INPUTS)
 
     def score_in_stages(self, rows: DataFrame, rounds: Sequence[int]) -> DataFrame:
         """A copy of each row per number of ``rounds``, scored by that many leading trees."""
-        scored = _with_inputs(rows, self.predictors, self.encoding)
+        scored = self._with_inputs(rows)
         for count in rounds:
             scored = with_probability(_leading_trees(self.trees, count), scored, f"_after_{count}")
         stages = F.map_from_arrays(F.lit(list(rounds)), F.array(*[f"_after_{n}" for n in rounds]))
         return scored.select(*rows.columns, F.explode(stages).alias("rounds", SCORE))
 
     def importances(self) -> dict[str, float]:
-        """Each predictor's share of the gain from all splits."""
-        return dict(zip(self.predictors, self.trees.featureImportances.toArray().tolist()))
+        """Each predictor's share of the gain from all splits, with that of its missing indicator."""
+        shares = dict.fromkeys(self.predictors, 0.0)
+        for name, share in zip(self.sources, self.trees.featureImportances.toArray().tolist()):
+            shares[name] += share
+        return shares
 
     def save(self, folder: str) -> None:
-        """Store trees, codes and predictor list together, or not at all."""
-        spark = self.encoding.codes.sparkSession
-        layout = {"predictors": self.schema.jsonValue(), "text": self.encoding.columns}
+        """Store all stages together, or not at all. ``PipelineModel.load`` alone can score with the folder."""
+        spark = self.preparation.encoder.encoding.codes.sparkSession
         with publishing(spark, folder) as pending:
-            self.trees.save(f"{pending}/trees")
-            write_parquet(self.encoding.codes, f"{pending}/codes")
-            write_json(spark, f"{pending}/predictors.json", layout)
+            self.pipeline.write().session(spark).save(pending)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
         """Read a saved model back."""
-        layout = read_json(spark, require(spark, f"{folder}/predictors.json", "saved model"))
-        encoding = Encoding(read_parquet(spark, f"{folder}/codes"), layout["text"])
-        trees = GBTClassificationModel.load(f"{folder}/trees")
-        return cls(StructType.fromJson(layout["predictors"]), encoding, trees)
+        require(spark, f"{folder}/stages", "saved model")
+        return cls(PipelineModel.load(folder))
+
+    def _with_inputs(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.stages[-1].with_inputs(self.preparation.transform(rows))
 
 
 def select_predictors(features: DataFrame) -> list[str]:
@@ -139,43 +283,53 @@ def select_predictors(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name not in NOT_PREDICTORS]
 
 
-def fit_encoding(training: DataFrame, predictors: Sequence[str]) -> Encoding:
-    """Codes for those predictors that are text."""
-    return Encoding.fit(training, columns_of_type(training.select(*predictors), StringType))
+def fraud_pipeline(
+    features: DataFrame, settings: BoostingSettings = BoostingSettings(), predictors: Sequence[str] | None = None
+) -> Pipeline:
+    """The unfitted stages for tables with these columns. No row is read."""
+    predictors = predictors or select_predictors(features)
+    text = columns_of_type(features.select(*predictors), StringType)
+    numeric = [name for name in predictors if name not in text]
+    imputers = {
+        "median": MedianImputer,
+        "lowest": partial(ImputerModel, fills=dict.fromkeys(numeric, Fill(_FAR_BELOW_ALL))),
+    }
+    imputer = imputers[settings.missing](inputCols=numeric, outputCol=_NUMBERS)
+    encoder = CategoryEncoder(inputCols=text, outputCol=_CODES)
+    return Pipeline(stages=[imputer, encoder, _learner(settings, numeric + text)])
+
+
+def prepare_predictors(
+    training: DataFrame, settings: BoostingSettings = BoostingSettings(), predictors: Sequence[str] | None = None
+) -> Preparation:
+    """Fit the fills and the codes on all rows, side by side."""
+    stages = fraud_pipeline(training, settings, predictors).getStages()[:-1]
+    fitted = concurrently(training.sparkSession, *(partial(Pipeline(stages=[stage]).fit, training) for stage in stages))
+    return Preparation(*(alone.stages[0] for alone in fitted))
 
 
 def train_model(
     training: DataFrame,
     settings: BoostingSettings = BoostingSettings(),
     predictors: Sequence[str] | None = None,
-    encoding: Encoding | None = None,
+    preparation: Preparation | None = None,
+    weight: str | None = None,
 ) -> FraudModel:
-    """Fit codes and class weight on all rows, and trees on the ``FittingRows`` among them.
+    """The model that ``fraud_pipeline`` would give, but with independent steps overlapping.
 
-    Drawn rows stand in for those left out, so each class keeps its total weight. Models on the
-    same rows can share codes.
+    Fills, codes and class weight are fitted on all rows, and the trees on the ``FittingRows`` among them,
+    or else on those with a positive ``weight``.
     """
-    balance = training_balance(training)
-    predictors = predictors or select_predictors(training)
-    encoding = encoding or fit_encoding(training, predictors)
-    predictors = sorted(predictors, key=lambda name: name in encoding.columns)
-    drawn = draw_examples(training, balance, settings.fitting)
-    examples = _with_inputs(drawn, predictors, encoding).select(ID, LABEL, INPUTS)
-    examples = in_training_order(examples, balance, settings.fitting)
-    examples = examples.withColumn("weight", balance.weight(None if drawn is training else ClassBalance.of(examples)))
-    learner = GBTClassifier(
-        featuresCol=INPUTS,
-        labelCol=LABEL,
-        weightCol="weight",
-        maxIter=settings.rounds,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        seed=settings.seed,
-        maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(float(settings.predictor_share)),
+    predictors = predictors or [name for name in select_predictors(training) if name != weight]
+    balance, preparation = concurrently(
+        training.sparkSession,
+        lambda: None if weight else training_balance(training),
+        lambda: preparation or prepare_predictors(training, settings, predictors),
     )
-    return FraudModel(training.select(*predictors).schema, encoding, learner.fit(examples))
+    preparation = preparation.only(predictors)
+    learner, prepared = _learner(settings, preparation.predictors), preparation.transform(training)
+    trees = learner.fit(prepared, {learner.weightCol: weight}) if weight else learner.fit_balanced(prepared, balance)
+    return FraudModel(PipelineModel([*preparation, trees]))
 
 
 def training_balance(training: DataFrame) -> ClassBalance:
@@ -207,12 +361,6 @@ def in_training_order(examples: DataFrame, balance: ClassBalance, fitting: Fitti
     return checkpoint(examples.repartition(partitions, ID).sortWithinPartitions(ID))
 
 
-def number_array(columns: Sequence[str], missing: float, function: str = "double") -> Column:
-    """An array of a SQL function of each column, with ``missing`` for null and NaN."""
-    numbers = [f"nanvl(coalesce({function}(`{name}`), {missing}D), {missing}D)" for name in columns]
-    return F.expr(f"array({', '.join(numbers)})")
-
-
 def with_probability(classifier: ProbabilisticClassificationModel, rows: DataFrame, into: str) -> DataFrame:
     """Add a fitted MLlib classifier's probability of the fraud class, and nothing else."""
     outputs = {
@@ -224,15 +372,13 @@ def with_probability(classifier: ProbabilisticClassificationModel, rows: DataFra
     return scored.withColumn(into, vector_to_array("_probabilities")[1]).drop("_probabilities")
 
 
-def _with_inputs(rows: DataFrame, predictors: Sequence[str], encoding: Encoding) -> DataFrame:
-    if missing := [name for name in predictors if name not in rows.columns]:
-        raise ValueError(f"the rows lack these predictors: {', '.join(missing)}")
-    # The numbers are packed first, so that the joins for the codes carry one column, not dozens.
-    numbers = number_array([name for name in predictors if name not in encoding.columns], _MISSING)
-    codes = F.array(*[code_of(name) for name in predictors if name in encoding.columns])
-    vector = array_to_vector(F.concat(INPUTS, codes).cast("array<double>"))
-    coded = encoding.attach(rows.withColumn(INPUTS, numbers))
-    return coded.withColumn(INPUTS, vector).drop(*map(code_of, encoding.columns))
+def _learner(settings: BoostingSettings, predictors: list[str]) -> BoostedTrees:
+    learner = BoostedTrees(inputCols=[_NUMBERS, _CODES], predictors=predictors)
+    return learner.copy(learner.params_of(settings))
+
+
+def _vector_of(stage: HasInputCols) -> Column:
+    return array_to_vector(F.concat(*stage.getInputCols())).alias(INPUTS)
 
 
 def _leading_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import join_null_safe, look_up
+from tillwatch.models.stages import Stage, require_predictors
+from tillwatch.operators.joins import SALTS, join_null_safe, look_up, look_up_salted
 from tillwatch.operators.measures import RunningSum
 from tillwatch.operators.melting import FEATURE, PLACE, VALUE, column_name, melt, text_array
 from tillwatch.operators.windows import with_measures
 from tillwatch.schema import ID
+from tillwatch.sources.files import read_parquet, write_parquet
 from tillwatch.sources.scratch import materialize
 
 UNSEEN = -1
@@ -21,17 +25,19 @@ _DEFAULT_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_ROW = 32
 # A column with this few levels is coded by a list in the plan, without a join.
 _MAX_INLINE_LEVELS = 32
+# A column's rows are dealt over so many salts per task. Fewer levels than all those salts get more than one.
+_SALTS_PER_TASK = 4
 
 
 def fit_codes(training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``feature``, ``level`` and ``code``: each column's levels from 0 by code point, null last."""
-    levels = materialize(melt(training, columns, "string").distinct())
+    """``feature``, ``level``, ``code`` and ``count``: each column's levels from 0 by code point, null last."""
+    levels = materialize(melt(training, columns, "string").groupBy(PLACE, VALUE).count())
     numbered = with_measures(
         levels.withColumn("is_null", F.isnull(VALUE)),
         {"code": RunningSum((PLACE,), F.lit(1), inclusive=False)},
         order=("is_null", VALUE),
     )
-    return numbered.select(column_name(columns), F.col(VALUE).alias("level"), F.col("code").cast("int"))
+    return numbered.select(column_name(columns), F.col(VALUE).alias("level"), F.col("code").cast("int"), "count")
 
 
 class Encoding:
@@ -43,9 +49,10 @@ class Encoding:
         size = F.sum(F.coalesce(F.octet_length("level"), F.lit(0)) + _BYTES_PER_ROW)
         leading = F.when(F.col("code") < _MAX_INLINE_LEVELS, F.struct("code", "level"))
         inline = F.when(F.count("*") <= _MAX_INLINE_LEVELS, F.sort_array(F.collect_list(leading)))
-        summary = codes.groupBy(FEATURE).agg(size, inline["level"]).collect()
-        self._bytes = {name: size for name, size, _ in summary}
-        self._levels = {name: [] for name in columns} | {name: found for name, _, found in summary}
+        summary = codes.groupBy(FEATURE).agg(size, F.sum("count"), inline["level"]).collect()
+        self._bytes = {name: size for name, size, _, _ in summary}
+        self._training_rows = max((rows for _, _, rows, _ in summary), default=0)
+        self._levels = {name: found for name, _, _, found in summary}
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str]) -> "Encoding":
@@ -57,22 +64,58 @@ class Encoding:
         sources = [code_of(name) if name in self.columns else name for name in rows.columns]
         return self.attach(rows).select(*sources).toDF(*rows.columns)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the code of each text column under the name that ``code_of`` gives it."""
-        inline = {name: levels for name, levels in self._levels.items() if levels is not None}
+    def attach(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Add the code of each text column, or of some, under the name that ``code_of`` gives it."""
+        columns = self.columns if columns is None else columns
+        inline = {name: levels for name in columns if (levels := self._levels.get(name, [])) is not None}
         rows = rows.withColumns({code_of(name): _place_in(levels, name) for name, levels in inline.items()})
 
         limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-        tables = {name: self._table(name) for name in self.columns if name not in inline}
-        if large := {name: table for name, table in tables.items() if self._bytes[name] > limit}:
+        tables = {name: self._table(name) for name in columns if name not in inline}
+        large = {name: table for name, table in tables.items() if self._bytes[name] > limit}
+        if large and not rows.isStreaming:
             rows = look_up(rows, large, row_key=[ID])
         for name, table in tables.items():
             if name not in large:
                 rows = join_null_safe(rows, F.broadcast(table), [name], "left")
+            elif rows.isStreaming:
+                rows = look_up_salted(rows, name, self._salted_table(name), row_key=[ID])
         return rows.fillna(UNSEEN, [code_of(name) for name in tables])
 
-    def _table(self, name: str) -> DataFrame:
-        return self.codes.where(F.col(FEATURE) == name).select("level", "code").toDF(name, code_of(name))
+    def _table(self, name: str, *more: Column) -> DataFrame:
+        coded = F.col("level").alias(name), F.col("code").alias(code_of(name))
+        return self.codes.where(F.col(FEATURE) == name).select(*coded, *more)
+
+    def _salted_table(self, name: str) -> DataFrame:
+        """A stream cannot be sampled, so a level gets as many salts as its share of the training rows calls for."""
+        salts = _SALTS_PER_TASK * int(self.codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self._table(name, F.ceil(salts * F.col("count") / self._training_rows).alias(SALTS))
+
+
+class CategoryEncoder(Stage, Estimator, HasInputCols, HasOutputCol):
+    """Fits the codes of the ``inputCols``. Unlike MLlib's ``StringIndexer`` it keeps them in a table of any size."""
+
+    def _fit(self, training: DataFrame) -> "CategoryEncoderModel":
+        return self._copyValues(CategoryEncoderModel(Encoding.fit(training, self.getInputCols())))
+
+
+class CategoryEncoderModel(Stage, Model, HasInputCols, HasOutputCol):
+    """Adds ``outputCol``, an array of the codes of the ``inputCols``."""
+
+    def __init__(self, encoding: Encoding | None = None, **values):
+        super().__init__(**values)
+        self.encoding = encoding
+
+    def save_files(self, folder: str) -> None:
+        write_parquet(self.encoding.codes, f"{folder}/codes")
+
+    def load_files(self, spark: SparkSession, folder: str) -> None:
+        self.encoding = Encoding(read_parquet(spark, f"{folder}/codes"), self.getInputCols())
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        columns = self.getInputCols()
+        coded, codes = self.encoding.attach(require_predictors(rows, columns), columns), list(map(code_of, columns))
+        return coded.withColumn(self.getOutputCol(), F.array(*codes).cast("array<double>")).drop(*codes)
 
 
 def code_of(column: str) -> str:

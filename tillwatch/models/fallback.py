@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.features.tables import INTERACTIONS
 from tillwatch.features.velocity import velocity
-from tillwatch.models.boosting import (
-    BoostingSettings,
-    FraudModel,
-    fit_encoding,
-    select_predictors,
-    train_model,
-)
+from tillwatch.models.boosting import BoostingSettings, FraudModel, prepare_predictors, select_predictors, train_model
 from tillwatch.schema import SCORE
 from tillwatch.session import concurrently
 
@@ -34,11 +28,11 @@ class ResilientScorer:
         live |= {name for name, flags in INTERACTIONS.items() if live.intersection(flags)}
         predictors = select_predictors(training)
         stored_only = [name for name in predictors if name not in live]
-        encoding = fit_encoding(training, predictors)
+        shared = prepare_predictors(training, settings)
         primary, standby = concurrently(
             training.sparkSession,
-            lambda: train_model(training, settings, predictors, encoding),
-            lambda: train_model(training, settings, stored_only, encoding),
+            lambda: train_model(training, settings, predictors, shared),
+            lambda: train_model(training, settings, stored_only, shared),
         )
         return cls(primary, standby)
 

@@ -1,4 +1,4 @@
-"""Per-class distributions of numeric features: exact box-plot numbers and cheap quantiles."""
+"""Distributions of numeric features: exact medians and box-plot numbers, and cheap quantiles."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from tillwatch.operators.measures import GroupSum, RunningSum
 from tillwatch.operators.melting import PLACE, VALUE, column_name, melt
 from tillwatch.operators.windows import with_measures
 from tillwatch.schema import LABEL
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, temporarily
 
 _GROUP = (PLACE, LABEL)
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -77,6 +77,32 @@ def approx_quantiles(
     )
 
 
+def exact_medians(
+    rows: DataFrame, columns: Sequence[str], accuracy: int = 1000
+) -> tuple[int, dict[str, tuple[float | None, int]]]:
+    """The number of rows, and per column the exact median and the number of its values other than null and NaN.
+
+    A sketch first brackets each median, with five times its rank error to spare. That settles flags and counts.
+    The other columns' values are clamped to their bracket, which moves no median and leaves few distinct ones.
+    """
+    known = rows.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in columns))
+    shares = f"array({0.5 - 5 / accuracy}D, {0.5 + 5 / accuracy}D)"
+    sketches = (f"struct(count(`{name}`), percentile_approx(`{name}`, {shares}, {accuracy}))" for name in columns)
+    size, *summaries = known.selectExpr("count(*)", *sketches).first()
+    brackets = {name: bracket for name, (_, bracket) in zip(columns, summaries) if bracket}
+    medians = {name: low for name, (low, high) in brackets.items() if low == high}
+
+    if unsettled := [name for name in brackets if name not in medians]:
+        clamped = {n: F.greatest(F.lit(brackets[n][0]), F.least(n, F.lit(brackets[n][1]))) for n in unsettled}
+        inside = known.select(*(F.when(F.isnotnull(name), value).alias(name) for name, value in clamped.items()))
+        repeats = F.col("count")
+        counts = {"up_to": RunningSum((PLACE,), repeats), "size": GroupSum((PLACE,), repeats)}
+        with temporarily(melt(inside, unsettled, "double").dropna().groupBy(PLACE, VALUE).count()) as values:
+            found = with_measures(values, counts, order=[VALUE]).groupBy(PLACE).agg(_quantile(0.5)).collect()
+        medians |= {unsettled[place]: median for place, median in found}
+    return size, {name: (medians.get(name), values) for name, (values, _) in zip(columns, summaries)}
+
+
 def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return melt(rows, columns, "double", LABEL).where(F.col(VALUE).isNotNull())
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.slices import BOUNDS, SLICE, plan_slices
 
+SALTS = "_salts"
+
 _SALT = "_salt"
 
 
@@ -29,7 +31,7 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], row_key: Sequence[
     that key's table row is copied to each.
     """
     salted = rows.withColumn(_SALT, F.xxhash64(*row_key))
-    hot = {} if rows.isStreaming else plan_slices(salted, {(key,): () for key in tables}, [_SALT])
+    hot = plan_slices(salted, {(key,): () for key in tables}, [_SALT])
     for key, table in tables.items():
         if slices := hot.get((key,)):
             spread, copies = slices.assign(salted), slices.copy_to_all(table)
@@ -39,6 +41,22 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], row_key: Sequence[
     return salted.drop(_SALT)
 
 
+def look_up_salted(rows: DataFrame, key: str, table: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """``look_up`` for a table that says in ``SALTS`` over how many tasks to spread each key. This works on streams.
+
+    Two numbers are broadcast for each key with several salts, so there must be a bounded number of those.
+    """
+    hot = table.where(F.col(SALTS) > 1).groupBy(F.xxhash64(key).alias("_hot")).agg(F.max(SALTS).alias(SALTS))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        found = side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot"), "left")
+        return found.fillna({SALTS: 1}).drop("_hot")
+
+    spread = with_salts(rows).withColumn(_SALT, F.pmod(F.xxhash64(*row_key), SALTS))
+    copies = with_salts(table.drop(SALTS)).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
+    return join_null_safe(spread.drop(SALTS), copies.drop(SALTS), [key, _SALT], "left").drop(_SALT)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with null for columns that one lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
