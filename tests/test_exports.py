@@ -7,14 +7,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.rows import at, column, keyed
-from tillwatch.features.tables import BASE
-from tillwatch.plans.feature_tables import read_payments, store_features
-from tillwatch.plans.importing import Export, import_exports
+from tests.support.rows import at, column, dicts, frame, keyed
+from tests.support.work import jobs_run
+from tillwatch.features.tables import BASE, build_features
+from tillwatch.models.boosting import BoostingSettings
+from tillwatch.plans.feature_tables import build_summary, read_payments, store_features
+from tillwatch.plans.importing import Export, import_exports, import_unknown_exports, imported_times
 from tillwatch.plans.thresholds import optimize_precision, report_business_impact
+from tillwatch.plans.training import train_from_export
 from tillwatch.plans.validation import validate_out_of_time
 from tillwatch.schema import DECISION, ID, LABEL, PAYMENTS, SCORE, TIME
-from tillwatch.sources.exports import ExportLayout
+from tillwatch.sources.exports import DETECT, ExportLayout
+from tillwatch.sources.files import write_parquet
+from tillwatch.sources.time_layouts import detect_times
 
 ISO = ExportLayout(time_pattern="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
 REORDERED = f"""risk.v2,price,{TIME},postcode,{LABEL},visits,{ID},buyer_email
@@ -83,3 +88,60 @@ def test_differing_exports_become_one_table(spark, tmp_path, folder):
     assert validate_out_of_time(spark, f"{folder}/payments").first()["train_rows"] == 3
     with pytest.raises(ValueError, match="no row of these exports"):
         import_exports(spark, [Export(exports[0].path)], f"{folder}-again")
+
+
+def test_layouts_are_told_from_the_text(spark):
+    cases = {
+        "2024-09-08 00:30:00.5": ("plain", at("2024-09-08 00:30:00.5")),
+        "2024-02-29T23:59:59.123456": ("iso", at("2024-02-29 23:59:59.123456")),
+        "2024-06-01T01:00:00+03:00": ("iso_offset", at("2024-05-31 22:00")),
+        "2024-06-01 01:00:00.25-0130": ("iso_offset", at("2024-06-01 02:30:00.25")),
+        "2024-06-01T01:00:00Z": ("iso_offset", at("2024-06-01 01:00")),
+        "2024/06/07 08:00:00": ("year_slash", at("2024-06-07 08:00")),
+        "06.07.2024 08:00:00": ("day_first", at("2024-07-06 08:00")),
+    }
+    unreadable = [None, "", "n/a", "31/06/2024 08:00:00", "2024-06-01T24:00:00", "2024-06-01T01:00:00+25:00"]
+    cases |= dict.fromkeys([*unreadable, "01/01/0000 00:00:00", "2024-06-01 10:00:00\n"], (None, None))
+    found = detect_times(frame(spark, "written string, at string", [(text, text) for text in cases]), "at", "layout")
+    assert {row["written"]: (row["layout"], row["at"]) for row in dicts(found)} == cases
+
+
+def test_each_export_gets_the_order_of_day_and_month_that_reads_more(spark, tmp_path, folder):
+    dates = [["06/07", "06/13", "06/14", "13/06"], ["06/07", "06/13", "13/06"], ["06/07"], []]
+    header, paths = f"{ID},{TIME},{LABEL},time_layout", []
+    for number, days in enumerate(dates):
+        lines = [f"{10 * number + n},{day}/2024 08:00:00,{n % 2},x" for n, day in enumerate(days)]
+        paths.append(written(tmp_path, str(number), "\n".join([header, *lines])))
+    rows, report = import_unknown_exports(spark, paths, folder)
+
+    assert [f"{time:%m-%d}" for time in column(rows, TIME)] == ["06-07", "06-13", "06-14", "07-06", "06-13", "07-06"]
+    assert set(column(rows, "time_layout")) == {"x"}
+    assert [tuple(export.values()) for export in report["exports"]] == [
+        (0, 4, 2, 3, 1, {"month_first": 3}),
+        (1, 3, 1, 2, 1, {"day_first": 2}),
+        (2, 1, 0, 1, 0, {"day_first": 1}),
+    ]
+    assert column(spark.read.parquet(f"{folder}/unreadable"), TIME) == ["13/06/2024 08:00:00", "06/13/2024 08:00:00"]
+    assert column(imported_times(spark, folder), "unreadable_rows") == [1] * 7 + [0]
+    assert validate_out_of_time(spark, f"{folder}/payments", "2024-07-01").first()["test_rows"] == 2
+    assert validate_out_of_time(spark, paths[0], layout=ExportLayout(DETECT)).first()["train_rows"] == 3
+
+
+def test_a_build_reports_what_it_lost_without_a_job_for_that(spark, awkward_dir, folder, caplog):
+    path = f"{awkward_dir}/payments.parquet"
+    reporting = jobs_run(spark, lambda: store_features(spark, path, f"{folder}/reported", BASE))
+    silent = jobs_run(spark, lambda: write_parquet(build_features(read_payments(spark, path), BASE), f"{folder}/plain"))
+    assert 0 < reporting <= silent
+    summary, stored = build_summary(spark, f"{folder}/reported"), spark.read.parquet(f"{folder}/reported")
+    assert (summary["payments"], summary["frauds"]) == (stored.count(), sum(column(stored, LABEL)))
+    assert summary["unreadable_rows"] == 12 and "12 rows" in caplog.text
+
+
+def test_further_columns_become_predictors_whatever_their_names(spark, small_dir, folder):
+    names = ["fraud_probability", "rounds", "Stage", "month", "_inputs", "export_month"]
+    export = spark.read.parquet(f"{small_dir}/payments.parquet").selectExpr("*", *(f"{ID} AS {name}" for name in names))
+    export.write.parquet(f"{folder}/export")
+    row = train_from_export(spark, f"{folder}/export", folder, settings=BoostingSettings(rounds=1, depth=1)).first()
+    renamed = build_summary(spark, f"{folder}/features")["renamed_columns"]
+    assert row["predictors"] == 66 and list(renamed) == names[:-1] and renamed["month"] == "export_export_month"
+    assert {row[renamed.get(name, name)] for name in names} == {row[ID]}

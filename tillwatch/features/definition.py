@@ -1,6 +1,6 @@
 """How a feature is described, and how any selection of features is computed at once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -11,7 +11,8 @@ from tillwatch.functions.numbers import flag
 from tillwatch.operators.measures import Measure
 from tillwatch.operators.payments import dated, with_card_keys
 from tillwatch.operators.windows import with_measures
-from tillwatch.schema import ID, TIME
+from tillwatch.schema import ID, PRICE, TIME
+from tillwatch.sources.reports import observed
 from tillwatch.sources.scratch import Store, materialize
 
 _MICROS = "_micros"
@@ -49,16 +50,18 @@ class FeatureSettings:
 class Feature:
     """An expression over a payment's own columns and over the group measures that it names.
 
-    If rare values need a costlier form of the feature, ``adapt`` gives the form for a stored table.
+    One with measures declares the columns that it and they read as ``inputs``. If huge prices need a
+    costlier form of the feature, ``adapt`` gives the form for a stored table and its largest price.
     """
 
     column: Column
     measures: Mapping[str, Measure] = field(default_factory=dict)
-    adapt: Callable[[DataFrame], "Feature"] | None = None
+    inputs: frozenset[str] = frozenset()
+    adapt: Callable[[DataFrame, float], "Feature"] | None = None
 
-    def adapted(self, rows: DataFrame) -> "Feature":
+    def adapted(self, rows: DataFrame, largest_price: float) -> "Feature":
         """The form of the feature that these rows need."""
-        return self.adapt(rows) if self.adapt else self
+        return self.adapt(rows, largest_price) if self.adapt else self
 
     def exceeds(self, limit: float) -> "Feature":
         """A flag for values above the limit."""
@@ -68,20 +71,25 @@ class Feature:
 Features = dict[str, Feature]
 
 
-def measured(name: str, measure: Measure) -> Feature:
-    """A group measure as a feature. Measures of one name and grouping are computed once."""
+def measured(name: str, measure: Measure, *reads: str) -> Feature:
+    """A group measure, whose value ``reads`` some columns. Those of one name and grouping are computed once."""
     column = "_".join(("", name, "by", *measure.by))
-    return Feature(F.col(column), {column: measure})
+    return Feature(F.col(column), {column: measure}, frozenset((*measure.by, *reads)))
 
 
-def derived(formula: Callable[..., Column], *inputs: Feature) -> Feature:
+def own(name: str) -> Feature:
+    """One of the payment's own columns, for a ``derived`` feature to use."""
+    return Feature(F.col(name), inputs=frozenset([name]))
+
+
+def derived(formula: Callable[..., Column], *parts: Feature) -> Feature:
     """A feature computed from other features."""
 
-    def adapt(rows: DataFrame) -> Feature:
-        return derived(formula, *(item.adapted(rows) for item in inputs))
+    def adapt(rows: DataFrame, largest_price: float) -> Feature:
+        return derived(formula, *(item.adapted(rows, largest_price) for item in parts))
 
-    is_adaptive = any(item.adapt for item in inputs)
-    return Feature(formula(*(item.column for item in inputs)), _measures_of(inputs), adapt if is_adaptive else None)
+    column, is_adaptive = formula(*(item.column for item in parts)), any(item.adapt for item in parts)
+    return Feature(column, _measures_of(parts), _inputs_of(parts), adapt if is_adaptive else None)
 
 
 def from_row(**columns: Column) -> Features:
@@ -98,18 +106,28 @@ def compute_features(
     """The ``keep`` columns and the features of every dated payment, in one shuffle per entity.
 
     Payments are ordered by time, then id, so stored row order never matters. They are scanned and
-    parsed once: group measures read their input several times, so the columns in use are stored.
+    parsed once: group measures read their input several times, so the columns in use are stored. What
+    the plan needs to know of them is observed while they are written.
     """
     rows = with_card_keys(dated(payments)).withColumn(_MICROS, F.unix_micros(TIME))
-    if measures := _measures_of(features.values()):
-        uses = [ID, _MICROS, *keep, *(item.column for item in features.values())]
-        uses += [part for measure in measures.values() for part in (measure.value, *measure.by)]
-        mentioned = " ".join(map(str, uses))
-        rows = store(rows.drop(*(name for name in rows.columns if name not in mentioned)))
-        features = {name: item.adapted(rows) for name, item in features.items()}
-        rows = with_measures(rows, _measures_of(features.values()), order=(_MICROS, ID), store=store)
-    return rows.select(*keep, *[feature.column.alias(name) for name, feature in features.items()])
+    of_row = [item.column.alias(name) for name, item in features.items() if not item.measures]
+    of_groups = {name: item for name, item in features.items() if item.measures}
+    if not of_groups:
+        return rows.select(*keep, *of_row)
+
+    kept = rows.select(*keep).columns
+    rows = rows.select(*keep, *of_row, *sorted({ID, _MICROS, *_inputs_of(of_groups.values())}.difference(kept)))
+    largest = F.max(F.abs(PRICE)) if PRICE in rows.columns else F.lit(None)
+    rows, seen = observed(rows, F.count("*").alias("rows"), F.coalesce(largest, F.lit(0.0)).alias("largest_price"))
+    rows, facts = store(rows), seen()
+    of_groups = {name: item.adapted(rows, float(facts["largest_price"])) for name, item in of_groups.items()}
+    rows = with_measures(rows, _measures_of(of_groups.values()), (_MICROS, ID), store=store, size=facts["rows"])
+    return rows.select(*kept, *(of_groups[name].column.alias(name) if name in of_groups else name for name in features))
+
+
+def _measures_of(features: Iterable[Feature]) -> dict[str, Measure]:
+    return {name: measure for item in features for name, measure in item.measures.items()}
 
 
-def _measures_of(features) -> dict[str, Measure]:
-    return {name: measure for item in features for name, measure in item.measures.items()}
+def _inputs_of(features: Iterable[Feature]) -> frozenset[str]:
+    return frozenset().union(*(item.inputs for item in features))

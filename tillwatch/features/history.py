@@ -40,7 +40,7 @@ def prior_fraud_counts(settings: FeatureSettings = FeatureSettings(), label: str
 
 def prior_sum(key: str, column: str, settings: FeatureSettings = FeatureSettings()) -> Feature:
     """The sum of a column over the entity's earlier payments whose label is known by now."""
-    return _known_sum(f"prior_sum_of_{column}", key, F.col(column), settings)
+    return _known_sum(f"prior_sum_of_{column}", key, F.col(column), settings, column)
 
 
 def prior_count(key: str, settings: FeatureSettings = FeatureSettings()) -> Feature:
@@ -53,8 +53,8 @@ def prior_fraud_rate(frauds: Column, payments: Column) -> Column:
     return frauds / (payments + 1)
 
 
-def _known_sum(name: str, key: str, value: Column, settings: FeatureSettings) -> Feature:
+def _known_sum(name: str, key: str, value: Column, settings: FeatureSettings, *reads: str) -> Feature:
     if settings.label_delay is None:
-        return measured(name, RunningSum((key,), value, inclusive=False))
+        return measured(name, RunningSum((key,), value, inclusive=False), *reads)
     delay = micros(settings.label_delay)
-    return measured(f"{name}_{delay}", LaggedSum((key,), value, delay))
+    return measured(f"{name}_{delay}", LaggedSum((key,), value, delay), *reads)

@@ -7,7 +7,7 @@ By default a profile covers the entity's whole table, later payments included. W
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.features.definition import Feature, Features, FeatureSettings, derived, measured
+from tillwatch.features.definition import Feature, Features, FeatureSettings, derived, measured, own
 from tillwatch.functions.moments import sample_std
 from tillwatch.functions.numbers import flag, nudged_ratio
 from tillwatch.operators.measures import (
@@ -31,7 +31,7 @@ def email_profile(settings: FeatureSettings = FeatureSettings()) -> Features:
         "email_avg_price": mean,
         "email_std_price": std,
         "email_unique_merchants": entity_distinct(EMAIL, MERCHANT, settings.as_of),
-        "price_deviation_from_avg": derived(_price_deviation, mean),
+        "price_deviation_from_avg": derived(_deviation, own(PRICE), mean),
         "email_price_cv": derived(nudged_ratio, std, mean),
     }
 
@@ -46,7 +46,7 @@ def card_merchant_profile(settings: FeatureSettings = FeatureSettings()) -> Feat
         "merchant_unique_customers": entity_distinct(MERCHANT, EMAIL, settings.as_of),
         "bin_total_txn_count": entity_count(BIN_PREFIX, settings.as_of),
         "merchant_avg_price": mean,
-        "price_deviation_from_merchant_avg": derived(_price_deviation, mean),
+        "price_deviation_from_merchant_avg": derived(_deviation, own(PRICE), mean),
     }
 
 
@@ -82,19 +82,19 @@ def entity_std(key: str, as_of: bool = False) -> Feature:
 def entity_distinct(key: str, column: str, as_of: bool = False) -> Feature:
     """The exact number of distinct values that the entity has met, with null as one."""
     if as_of:
-        return measured(f"{column}_so_far", RunningDistinct((key,), F.struct(column)))
-    return measured(f"distinct_{column}", GroupDistinct((key,), F.col(column)))
+        return measured(f"{column}_so_far", RunningDistinct((key,), F.struct(column)), column)
+    return measured(f"distinct_{column}", GroupDistinct((key,), F.col(column)), column)
 
 
 def _price_moments(key: str, as_of: bool) -> Feature:
     if as_of:
-        return measured("prices_so_far", RunningMoments((key,), F.col(PRICE)))
-    return measured("prices", GroupMoments((key,), F.col(PRICE)))
+        return measured("prices_so_far", RunningMoments((key,), F.col(PRICE)), PRICE)
+    return measured("prices", GroupMoments((key,), F.col(PRICE)), PRICE)
 
 
 def _is_only_payment(count: Column) -> Column:
     return flag(count == 1)
 
 
-def _price_deviation(mean: Column) -> Column:
-    return nudged_ratio(F.abs(F.col(PRICE) - mean), mean)
+def _deviation(price: Column, mean: Column) -> Column:
+    return nudged_ratio(F.abs(price - mean), mean)

@@ -11,7 +11,7 @@ from itertools import compress
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.features.definition import Feature, Features, FeatureSettings, derived, measured
+from tillwatch.features.definition import Feature, Features, FeatureSettings, derived, measured, own
 from tillwatch.functions.numbers import nudged_ratio
 from tillwatch.functions.times import DAY, HOUR, micros
 from tillwatch.operators.measures import LaggedSum
@@ -19,6 +19,17 @@ from tillwatch.schema import CARD, EMAIL, MERCHANT, PRICE
 
 LONGEST_WINDOW, MERCHANT_WINDOW = DAY, HOUR
 
+# Each window's entity and length.
+COUNT_WINDOWS = {
+    "email_txn_last_1h": (EMAIL, HOUR),
+    "email_txn_last_6h": (EMAIL, 6 * HOUR),
+    "email_txn_last_24h": (EMAIL, DAY),
+    "card_txn_last_1h": (CARD, HOUR),
+    "card_txn_last_24h": (CARD, DAY),
+    "merchant_txn_last_1h": (MERCHANT, MERCHANT_WINDOW),
+}
+AMOUNT_WINDOWS = {"email_amount_last_24h": (EMAIL, DAY), "card_amount_last_1h": (CARD, HOUR)}
+
 # A price is a remainder below the first of these units, plus a 60-bit digit for each of them.
 _DIGIT = 2.0**60
 _UNITS = [2.0**power for power in range(33, 1024, 60)]
@@ -29,9 +40,7 @@ def velocity(settings: FeatureSettings = FeatureSettings()) -> Features:
     windows = trailing_windows()
     return {
         **windows,
-        "merchant_txn_per_price_1h": derived(
-            nudged_ratio, windows["merchant_txn_last_1h"], Feature(F.col(PRICE))
-        ),
+        "merchant_txn_per_price_1h": derived(nudged_ratio, windows["merchant_txn_last_1h"], own(PRICE)),
         "email_high_velocity_1h": windows["email_txn_last_1h"].exceeds(settings.busy_email_per_hour),
         "card_high_velocity_1h": windows["card_txn_last_1h"].exceeds(settings.busy_card_per_hour),
     }
@@ -39,16 +48,8 @@ def velocity(settings: FeatureSettings = FeatureSettings()) -> Features:
 
 def trailing_windows() -> Features:
     """Payment counts and amounts over the last 1, 6 and 24 hours."""
-    return {
-        "email_txn_last_1h": rolling_count(EMAIL, HOUR),
-        "email_txn_last_6h": rolling_count(EMAIL, 6 * HOUR),
-        "email_txn_last_24h": rolling_count(EMAIL, DAY),
-        "card_txn_last_1h": rolling_count(CARD, HOUR),
-        "card_txn_last_24h": rolling_count(CARD, DAY),
-        "merchant_txn_last_1h": rolling_count(MERCHANT, MERCHANT_WINDOW),
-        "email_amount_last_24h": rolling_amount(EMAIL, DAY),
-        "card_amount_last_1h": rolling_amount(CARD, HOUR),
-    }
+    counts = {name: rolling_count(*window) for name, window in COUNT_WINDOWS.items()}
+    return counts | {name: rolling_amount(*window) for name, window in AMOUNT_WINDOWS.items()}
 
 
 def rolling_count(key: str, window: timedelta) -> Feature:
@@ -64,24 +65,27 @@ def rolling_amount(key: str, window: timedelta) -> Feature:
     billions have, are added as integers, and only those digits that occur in the table.
     """
     price = F.col(PRICE)
-    digits = {unit: (price / unit % _DIGIT).try_cast("bigint") for unit in reversed(_UNITS)}
 
-    def with_digits(units: list[float]) -> Feature:
-        parts = {unit: digits[unit].cast("decimal(28,0)") for unit in units}
+    def with_digits(digits: dict[float, Column]) -> Feature:
+        parts = {unit: digit.cast("decimal(28,0)") for unit, digit in digits.items()}
         parts[1.0] = (price % _UNITS[0]).cast("decimal(28,18)")
-        sums = [_window_sum(f"prices{n}", key, part, window) for n, part in enumerate(parts.values())]
+        sums = [_window_sum(f"prices{n}", key, part, window, PRICE) for n, part in enumerate(parts.values())]
         return derived(lambda *totals: sum(total.cast("double") * unit for total, unit in zip(totals, parts)), *sums)
 
-    def adapt(rows: DataFrame) -> Feature:
+    def adapt(rows: DataFrame, largest_price: float) -> Feature:
+        if largest_price < _UNITS[0]:
+            return usual
+        digits = {unit: (price / unit % _DIGIT).try_cast("bigint") for unit in reversed(_UNITS)}
         huge = rows.where((price >= _UNITS[0]) | (price <= -_UNITS[0]))
-        occurs = huge.agg(*(F.bool_or(digit != 0) for digit in digits.values())).first() if huge.count() else ()
-        return with_digits(list(compress(digits, occurs)))
+        occurs = huge.agg(*(F.bool_or(digit != 0) for digit in digits.values())).first()
+        return with_digits(dict(compress(digits.items(), occurs)))
 
-    return replace(with_digits([]), adapt=adapt)
+    usual = with_digits({})
+    return replace(usual, adapt=adapt)
 
 
-def _window_sum(name: str, key: str, value: Column, window: timedelta) -> Feature:
+def _window_sum(name: str, key: str, value: Column, window: timedelta, *reads: str) -> Feature:
     until_now, until_start = (
-        measured(f"{name}_{lag}", LaggedSum((key,), value, lag)) for lag in (0, micros(window))
+        measured(f"{name}_{lag}", LaggedSum((key,), value, lag), *reads) for lag in (0, micros(window))
     )
     return derived(lambda total, expired: total - expired - value, until_now, until_start)

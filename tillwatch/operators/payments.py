@@ -36,18 +36,15 @@ def event_time(rows: DataFrame, column: str = TIME, pattern: str | None = None)
     return read_time(F.col(column).cast("timestamp_ntz").cast("string"))
 
 
-def dated(payments: DataFrame) -> DataFrame:
-    """The payments whose time is readable, with that time as a timestamp."""
-    if not isinstance(payments.schema[TIME].dataType, TimestampType):
-        payments = payments.withColumn(TIME, opaque(event_time(payments)))
-    return payments.where(F.col(TIME).isNotNull())
+def timed(payments: DataFrame) -> DataFrame:
+    """All payments, with their time parsed once; null where it is unreadable."""
+    is_parsed = isinstance(payments.schema[TIME].dataType, TimestampType)
+    return payments if is_parsed else payments.withColumn(TIME, opaque(event_time(payments)))
 
 
-def require_dated(payments: DataFrame, source: str) -> DataFrame:
-    """The payments as they are; an error if there are some, but none with a readable time."""
-    if dated(payments.select(TIME)).isEmpty() and not payments.isEmpty():
-        raise ValueError(f"no payment in {source} has a readable {TIME}; is the time pattern right?")
-    return payments
+def dated(payments: DataFrame) -> DataFrame:
+    """The payments whose time is readable, with that time as a timestamp."""
+    return timed(payments).where(F.col(TIME).isNotNull())
 
 
 def with_card_keys(payments: DataFrame) -> DataFrame:

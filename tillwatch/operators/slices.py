@@ -79,14 +79,14 @@ class Slices:
 
 
 def plan_slices(
-    rows: DataFrame, groupings: Mapping[Grouping, Collection[int]], order: Sequence[str]
+    rows: DataFrame, groupings: Mapping[Grouping, Collection[int]], order: Sequence[str], size: int | None = None
 ) -> dict[Grouping, Slices]:
-    """Slices for those groupings that have an oversized group, from one count and one sample.
+    """Slices for those groupings that have an oversized group, from a sample and the ``size`` or else a count.
 
     Each grouping names the lags by which its rows are also sent ahead. Cuts allow for those
     copies, so a burst is spread out both where it happens and where it lands.
     """
-    spark, total = rows.sparkSession, rows.count()
+    spark, total = rows.sparkSession, rows.count() if size is None else size
     shares = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
     share = max(int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS))), total / shares)
     if total <= share:

@@ -35,6 +35,7 @@ def with_measures(
     order: Sequence[str],
     unmerged: DataFrame | None = None,
     store: Store | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add a column per measure. The ascending ``order`` columns must be unique within a group.
 
@@ -42,6 +43,7 @@ def with_measures(
     pre-aggregation and the measures are sums, pass the rows it was summed from as ``unmerged``;
     the additional reads then go there and the aggregation runs once. With ``store``, the carries
     of all groupings are computed side by side at once, and leave a plan of one shuffle per grouping.
+    A caller that knows the number of rows passes it as ``size``, which saves counting them.
     """
     if not measures:
         return rows
@@ -52,7 +54,7 @@ def with_measures(
     source = rows if unmerged is None else unmerged
     if (_ALL,) in groupings:
         rows, source = (table.withColumn(_ALL, opaque(F.lit(0))) for table in (rows, source))
-    slices = plan_slices(source, {by: _lags(found) for by, found in groupings.items()}, order)
+    slices = plan_slices(source, {by: _lags(found) for by, found in groupings.items()}, order, size)
     extras = {by: _from_hot_rows(source.where(cuts.is_split), groupings[by], cuts) for by, cuts in slices.items()}
     if store:
         stored = concurrently(rows.sparkSession, *(partial(store, carried) for carried, _ in extras.values()))

@@ -1,14 +1,28 @@
-"""Storing a feature table, and exporting payments without identifiers."""
+"""Storing a feature table, filling its gaps, and exporting payments without identifiers."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillwatch.features.tables import ADVANCED, FeatureSet, build_features
-from tillwatch.operators.payments import chronological, drop_identifiers, require_dated
-from tillwatch.schema import ID, LABEL, PAYMENTS, TIME
+from tillwatch.functions.times import Moment
+from tillwatch.models.boosting import NOT_PREDICTORS
+from tillwatch.models.imputation import ImputerModel, MedianImputer
+from tillwatch.operators.melting import FEATURE
+from tillwatch.operators.payments import chronological, columns_of_type, drop_identifiers, side_of, time_split, timed
+from tillwatch.schema import DEFAULT_CUTOFF, ID, LABEL, PAYMENTS, RESULT_COLUMNS, TIME
 from tillwatch.sources.exports import ExportLayout, read_export
 from tillwatch.sources.files import read_parquet, write_parquet
+from tillwatch.sources.filesystem import publishing, read_json, require, write_json
+from tillwatch.sources.reports import Report, observed
 from tillwatch.sources.scratch import Workspace
 
+_SUMMARY = "_summary.json"
+
+_log = logging.getLogger(__name__)
+
 
 def read_payments(
     spark: SparkSession, path: str, layout: ExportLayout = ExportLayout(), once: bool = False
@@ -30,12 +44,69 @@ def store_features(
     feature_set: FeatureSet = ADVANCED,
     layout: ExportLayout = ExportLayout(),
 ) -> DataFrame:
-    """Build a feature table from the raw payments and store it as Parquet. Further columns pass through."""
-    payments = require_dated(read_payments(spark, payments_path, layout), payments_path)
-    with Workspace() as work:
-        return write_parquet(build_features(payments, feature_set, work.store), output)
+    """Build a feature table from the raw payments, and store it as Parquet together with its ``build_summary``.
+
+    Further columns pass through, under a longer name if a feature or a result has theirs. Rows without a
+    readable time are left out and counted; it is an error if that is all of them.
+    """
+    payments = read_payments(spark, payments_path, layout)
+    renamed = _names_without_clashes(payments, feature_set)
+    payments, counted = observed(timed(payments.withColumnsRenamed(renamed)), *_build_counts())
+    with publishing(spark, output) as folder, Workspace() as work:
+        features = build_features(payments, feature_set, work.store)
+        features.write.parquet(folder, mode="append", compression="snappy")
+        summary = {**counted(), "columns": len(features.columns), "renamed_columns": renamed}
+        if summary["unreadable_rows"]:
+            if not summary["payments"]:
+                raise ValueError(f"no payment in {payments_path} has a readable {TIME}; is the time pattern right?")
+            _log.warning("%d rows of %s have no readable %s", summary["unreadable_rows"], payments_path, TIME)
+        write_json(spark, f"{folder}/{_SUMMARY}", summary)
+    return read_parquet(spark, output, features.schema)
+
+
+def build_summary(spark: SparkSession, features_path: str) -> Report:
+    """What a build saw: its payments, frauds, unreadable rows, time span, columns and renamed columns."""
+    return read_json(spark, require(spark, f"{features_path}/{_SUMMARY}", "build summary"))
+
+
+def store_filled_features(features: DataFrame, output: str, cutoff: Moment = DEFAULT_CUTOFF) -> DataFrame:
+    """Store an ``imputer`` with the medians of the rows before the cutoff, and all ``features`` as it fills them.
+
+    Returns the cells that were filled, each with its payment and side.
+    """
+    spark, numeric = features.sparkSession, columns_of_type(features, NumericType, ignore=NOT_PREDICTORS)
+    with publishing(spark, output) as folder:
+        MedianImputer(inputCols=numeric).fit(time_split(features, cutoff)[0]).save(f"{folder}/imputer")
+        imputer = ImputerModel.load(f"{folder}/imputer")
+        write_parquet(imputer.fill_columns(timed(features)), f"{folder}/features")
+    filled = read_features(spark, f"{output}/features").withColumn("side", side_of(cutoff))
+    return imputer.filled_cells(filled, ID, "side").select(ID, FEATURE, "side", "filled_value", "train_values")
 
 
 def export_payments(payments: DataFrame, output: str) -> DataFrame:
     """Store the dated payments without identifiers, ascending by time within and across files."""
     return write_parquet(drop_identifiers(chronological(payments)), output)
+
+
+def _build_counts() -> list[Column]:
+    return [
+        F.count(TIME).alias("payments"),
+        F.count(F.when(F.col(LABEL) == 1, F.col(TIME))).alias("frauds"),
+        (F.count("*") - F.count(TIME)).alias("unreadable_rows"),
+        F.min(TIME).alias("first_payment"),
+        F.max(TIME).alias("last_payment"),
+    ]
+
+
+def _names_without_clashes(payments: DataFrame, feature_set: FeatureSet) -> dict[str, str]:
+    """New names for the further columns that are named like a feature, a result or a working column."""
+    further = [name for name in payments.columns if name not in PAYMENTS.names]
+    reserved = {*feature_set.features(), *RESULT_COLUMNS} if further else set()
+    taken, renamed = {name.lower() for name in payments.columns}, {}
+    for name in further:
+        if name.lower() in reserved or name.startswith("_"):
+            renamed[name] = name
+            while renamed[name].lower() in taken:
+                renamed[name] = f"export_{renamed[name]}"
+            taken.add(renamed[name].lower())
+    return renamed

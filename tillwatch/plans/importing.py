@@ -6,19 +6,22 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tillwatch.functions.metrics import class_counts
 from tillwatch.operators.joins import stack
 from tillwatch.operators.payments import event_time
 from tillwatch.plans.feature_tables import read_payments
-from tillwatch.schema import PAYMENTS, TIME
+from tillwatch.schema import ID, PAYMENTS, TIME
 from tillwatch.session import concurrently
-from tillwatch.sources.exports import ExportLayout, type_by_content
+from tillwatch.sources.exports import DETECT, ExportLayout, type_by_content
 from tillwatch.sources.files import read_parquet, write_parquet
 from tillwatch.sources.filesystem import publishing
-from tillwatch.sources.reports import JobResult, records, write_report
+from tillwatch.sources.reports import JobResult, Report, read_report, write_report
 from tillwatch.sources.scratch import temporarily
+from tillwatch.sources.time_layouts import detect_times
 
-_WRITTEN_TIME = "written_time"
+_EXPORT, _WRITTEN, _UNNAMED, _LAYOUT = "export_no", "_written_time", "_unnamed_time", "_time_layout"
 
 
 class Export(NamedTuple):
@@ -32,27 +35,69 @@ def import_exports(spark: SparkSession, exports: Sequence[Export], output: str)
     """Store the typed ``payments`` of all exports, each with the ``export_no`` of its place in the list.
 
     A column that an export lacks is null, and further columns are kept. Rows whose time cannot be
-    read go to ``unreadable`` and are counted in the report. It is an error if that is every row, or
-    if a record is broken.
+    read go to ``unreadable``, and ``times`` says how every row's time was read. The report has each
+    export's counts and detected layouts. It is an error if no row is readable, or if a record is broken.
     """
     rows = stack(_read(spark, export, number) for number, export in enumerate(exports))
+    further = rows.drop(*PAYMENTS.names, _EXPORT, _WRITTEN, _UNNAMED).columns
     with publishing(spark, output) as folder, temporarily(rows) as parsed:
-        counts = F.count(TIME).alias("payments"), F.count_if(F.isnull(TIME)).alias("unreadable_rows")
-        per_export = records(parsed.groupBy("export_no").agg(*counts).orderBy("export_no"))
-        if per_export and not any(export["payments"] for export in per_export):
+        timed = _with_all_times(type_by_content(parsed, further))
+        report = {"exports": _summaries(timed)}
+        if report["exports"] and not any(export["payments"] for export in report["exports"]):
             raise ValueError(f"no row of these exports has a readable {TIME}; are their time patterns right?")
 
-        further = parsed.drop(*PAYMENTS.names, "export_no", _WRITTEN_TIME).columns
-        good = type_by_content(parsed, further).where(F.isnotnull(TIME)).drop(_WRITTEN_TIME)
-        bad = parsed.where(F.isnull(TIME)).withColumn(TIME, F.col(_WRITTEN_TIME)).drop(_WRITTEN_TIME)
-        tables = {"payments": good, "unreadable": bad}
+        kept = (*PAYMENTS.names, *further, _EXPORT)
+        tables = {
+            "payments": timed.where(F.isnotnull(TIME)).select(*kept),
+            "unreadable": timed.where(F.isnull(TIME)).withColumn(TIME, F.col(_WRITTEN)).select(*kept),
+            "times": timed.select(ID, _EXPORT, F.col(_LAYOUT).alias("time_layout"), TIME),
+        }
         concurrently(spark, *(partial(write_parquet, table, f"{folder}/{name}") for name, table in tables.items()))
-        write_report(spark, folder, {"exports": per_export})
-    stored = read_parquet(spark, f"{output}/payments").select(*PAYMENTS.names, *further, "export_no")
-    return JobResult(stored, {"exports": per_export})
+        write_report(spark, folder, report)
+    return JobResult(read_parquet(spark, f"{output}/payments"), report)
+
+
+def import_unknown_exports(
+    spark: SparkSession, paths: Sequence[str], output: str, line_breaks: bool = False
+) -> JobResult:
+    """``import_exports`` for exports whose time layouts are found from their text."""
+    return import_exports(spark, [Export(path, ExportLayout(DETECT, line_breaks)) for path in paths], output)
+
+
+def imported_times(spark: SparkSession, output: str) -> DataFrame:
+    """For every imported row: its export, detected layout and time, and its export's ``unreadable_rows``."""
+    exports = read_report(spark, output)["exports"]
+    numbers, counts = (F.lit([export[name] for export in exports]) for name in (_EXPORT, "unreadable_rows"))
+    unreadable = F.map_from_arrays(numbers.cast("array<int>"), counts.cast("array<bigint>"))
+    return read_parquet(spark, f"{output}/times").withColumn("unreadable_rows", unreadable[F.col(_EXPORT)])
 
 
 def _read(spark: SparkSession, export: Export, number: int) -> DataFrame:
+    """An export with its times read, or set apart as text if their layout is still to be found."""
     rows = read_payments(spark, export.path, ExportLayout(line_breaks=export.layout.line_breaks), once=True)
-    time = event_time(rows, pattern=export.layout.time_pattern)
-    return rows.withColumns({TIME: time, _WRITTEN_TIME: F.col(TIME).cast("string"), "export_no": F.lit(number)})
+    if export.layout.time_pattern == DETECT and rows.schema[TIME].dataType == StringType():
+        times = {TIME: F.lit(None).cast("timestamp_ltz"), _UNNAMED: F.col(TIME)}
+    else:
+        times = {TIME: event_time(rows, pattern=export.layout.time_pattern)}
+    return rows.withColumns({**times, _WRITTEN: F.col(TIME).cast("string"), _EXPORT: F.lit(number)})
+
+
+def _with_all_times(parsed: DataFrame) -> DataFrame:
+    if _UNNAMED not in parsed.columns:
+        return parsed.withColumn(_LAYOUT, F.lit(None).cast("string"))
+    return detect_times(parsed, _UNNAMED, _LAYOUT, F.col(_EXPORT)).withColumn(TIME, F.coalesce(TIME, _UNNAMED))
+
+
+def _summaries(timed: DataFrame) -> list[Report]:
+    """Per export: all its ``rows`` and ``frauds``, those that became ``payments``, and the rows in each layout."""
+    summaries = {}
+    counts = timed.groupBy(_EXPORT, F.isnotnull(TIME), _LAYOUT).agg(*class_counts()).orderBy(_EXPORT, _LAYOUT)
+    for number, is_readable, layout, rows, frauds in counts.collect():
+        blank = {_EXPORT: number, "rows": 0, "frauds": 0, "payments": 0, "unreadable_rows": 0, "time_layouts": {}}
+        summary = summaries.setdefault(number, blank)
+        summary["rows"] += rows
+        summary["frauds"] += frauds
+        summary["payments" if is_readable else "unreadable_rows"] += rows
+        if layout:
+            summary["time_layouts"][layout] = rows
+    return list(summaries.values())

@@ -1,19 +1,24 @@
 """Feature tables and their families, each with one row per payment whose time is readable."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.features import history, profiles, row_level, velocity
 from tillwatch.features.definition import FeatureSettings, compute_features
 from tillwatch.features.tables import ADVANCED, AS_OF, BASE, FeatureSet
 from tillwatch.operators.reviews import known_fraud_history
-from tillwatch.plans.feature_tables import store_features
+from tillwatch.plans.feature_tables import build_summary, store_features
 from tillwatch.queries.inputs import table, table_path
 from tillwatch.schema import CARD, ID, TIME
 from tillwatch.session import tuned
 from tillwatch.sources.scratch import new_work_folder
 
+_BUILD_SUMMARY = (
+    "payments long, frauds long, unreadable_rows long, first_payment timestamp, last_payment timestamp, columns int"
+)
 _AS_OF_PROFILES = (
     "email_total_txn_count",
     "card_total_txn_count",
@@ -53,6 +58,14 @@ def build_as_of_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_features(spark, data_dir, AS_OF)
 
 
+def feature_build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the base table, and return what the build counted on the way: payments, frauds and unreadable rows."""
+    output = new_work_folder(spark, "features")
+    store_features(tuned(spark), table_path(data_dir, "payments"), output, BASE)
+    summary = F.from_json(F.lit(json.dumps(build_summary(spark, output))), _BUILD_SUMMARY)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(summary)))
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts and time-of-day flags, with both the two-day and the three-day weekend."""
     features = {}

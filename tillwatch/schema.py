@@ -26,6 +26,9 @@ CITY = "buyer_city"
 # Columns that identify a buyer or a card. They never reach a feature table or an export.
 PERSONAL_COLUMNS = ("buyer_name", "buyer_surname", EMAIL, "buyer_gsm", "last_four_digits", CARD)
 
+# Columns that training and scoring put beside a feature table's own.
+RESULT_COLUMNS = (SCORE, DECISION, "stage", "rounds", "predictors", "average_precision", "side", "fit_weight")
+
 # Payments before this instant (UTC) train the models; the rest are the holdout.
 DEFAULT_CUTOFF = "2024-09-01"
 

@@ -13,6 +13,10 @@ from tillwatch.schema import TIME
 from tillwatch.sources.files import csv_header, read_csv, read_parquet
 from tillwatch.sources.filesystem import leading_bytes, require
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.time_layouts import detect_times
+
+# In place of a time pattern: find the layouts from the text.
+DETECT = "auto"
 
 # Numbers as programs write them. Digits after a leading zero are a code, such as a postcode.
 _NUMBER_SHAPES = {
@@ -25,8 +29,8 @@ _NUMBER_SHAPES = {
 class ExportLayout:
     """How an export writes its times, as a Spark pattern, and whether quoted fields span lines.
 
-    Without a pattern, times read ``YYYY-MM-DD HH:MM:SS[.ffffff]``. With ``line_breaks`` each CSV
-    file is read by one task; without, a record that spans lines is an error.
+    Without a pattern, times read ``YYYY-MM-DD HH:MM:SS[.ffffff]``; ``DETECT`` accepts the common layouts.
+    With ``line_breaks`` each CSV file is read by one task; without, a record that spans lines is an error.
     """
 
     time_pattern: str | None = None
@@ -56,11 +60,13 @@ def read_export(
         raise ValueError(f"{what} at {path} lack these columns: {', '.join(missing)}")
 
     columns = {f.name: (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType) for f in declared}
-    stays_as_stored = declared[TIME].dataType == StringType() and not layout.time_pattern
+    is_unnamed = layout.time_pattern == DETECT and rows.schema[TIME].dataType == StringType()
+    stays_as_stored = is_unnamed or (declared[TIME].dataType == StringType() and not layout.time_pattern)
     columns[TIME] = F.col(TIME) if stays_as_stored else event_time(rows, TIME, layout.time_pattern)
     further = [name for name in rows.columns if name not in columns]
     rows = rows.select(*(column.alias(name) for name, column in columns.items()), *further)
-    return type_by_content(materialize(rows), further) if is_csv and not once else rows
+    rows = type_by_content(materialize(rows), further) if is_csv and not once else rows
+    return detect_times(rows, TIME, "_layout").drop("_layout") if is_unnamed else rows
 
 
 def type_by_content(rows: DataFrame, columns: Collection[str]) -> DataFrame:
