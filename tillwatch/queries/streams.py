@@ -17,8 +17,10 @@ from tillwatch.streaming import (
     alerts,
     decisions,
     feedback,
+    keyed_velocity,
     landing,
     monitor,
+    rate_changes,
     scoring,
     velocity,
     watchlist,
@@ -42,6 +44,18 @@ def stream_velocity(spark: SparkSession, data_dir: str, deliveries: int = DELIVE
     return velocity.close_velocity(spark, folder)
 
 
+def stream_keyed_velocity(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """The rows of ``stream_velocity``, from state that is keyed by entity and shard."""
+    folder = new_work_folder(spark, "velocity")
+
+    def job(feed: DataFrame) -> StreamingQuery:
+        admission.admit_deliveries(feed, folder).awaitTermination()
+        return keyed_velocity.follow_velocity(spark, folder)
+
+    replay([_payment_feed(spark, data_dir)], job, f"{folder}/inbox", deliveries)
+    return keyed_velocity.close_keyed_velocity(spark, folder)
+
+
 def stream_email_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """An alert for every email with more than ten on-time payments in a clock hour."""
     folder = new_work_folder(spark, "alerts")
@@ -78,6 +92,14 @@ def stream_daily_monitor(spark: SparkSession, data_dir: str, deliveries: int = D
     return monitor.metrics_table(spark, folder).read()
 
 
+def stream_fraud_rate_changes(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Each day's frauds under a sequential change test, which alerts once for each lasting rise or fall."""
+    folder, scores = new_work_folder(spark, "changes"), table(spark, data_dir, "score_log")
+    job = partial(rate_changes.watch_fraud_rate, output=folder)
+    feeds = replay([Recording(scores, TIME)], job, f"{folder}/inbox", deliveries)
+    return rate_changes.close_fraud_rate(*feeds, folder)
+
+
 def stream_feedback_join(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, salts: int = 1
 ) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.times import instant
 from tillwatch.session import concurrently
 from tillwatch.sources.files import write_parquet
-from tillwatch.sources.filesystem import read_text
+from tillwatch.sources.filesystem import exists, read_text
 
 # The fewest deliveries with which a replay includes a restart.
 DELIVERIES = 2
@@ -43,6 +44,31 @@ def lateness_limit(spark: SparkSession, checkpoint: str, batch_id: int) -> Colum
     return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))
 
 
+class Ending:
+    """Lets a feed end for good. No later row would move the watermark, so a marker far in the future does."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    @property
+    def is_declared(self) -> bool:
+        """Whether the feed has ended."""
+        return exists(self._spark, f"{self._folder}/marker")
+
+    def declare(self) -> None:
+        """End the feed. The stream's next run settles all that it still holds."""
+        if not self.is_declared:
+            marker = self._spark.range(1, numPartitions=1).select(instant("9999-12-31 23:59:59").alias("at"))
+            write_parquet(marker, f"{self._folder}/marker")
+
+    def watermark(self, stream: DataFrame, time: str, delay: timedelta) -> DataFrame:
+        """The stream's rows, under a watermark that the marker moves too."""
+        markers = read_arrivals(self._spark, f"{self._folder}/marker*", StructType.fromDDL("at timestamp_ltz"))
+        both = stream.withColumn("_is_row", F.lit(True)).unionByName(markers.toDF(time), allowMissingColumns=True)
+        # Spark would move a filter that does not name the time below the watermark, which would miss the marker.
+        return both.withWatermark(time, interval(delay)).where(F.col("_is_row") | F.isnull(time)).drop("_is_row")
+
+
 @dataclass(frozen=True, eq=False)
 class Recording:
     """A stored table to replay, in the order of its ``arrival`` time or else in no order."""
@@ -65,8 +91,8 @@ def replay(
     job: Callable[..., StreamingQuery],
     inbox: str,
     deliveries: int = DELIVERIES,
-) -> None:
-    """Feed stored tables, unchanged, to a streaming job, to backfill it or to rehearse it.
+) -> list[DataFrame]:
+    """Feed stored tables, unchanged, to a streaming job, to backfill it or to rehearse it. Returns its streams.
 
     ``job`` gets one stream per recording and must stop once it has caught up. It is started anew
     for each delivery, so it resumes from its checkpoint just as it would after a failure.
@@ -81,4 +107,6 @@ def replay(
 
     for delivery in range(deliveries):
         feeds = [partial(deliver, feed, delivery) for feed in range(len(recordings))]
-        job(*concurrently(spark, *feeds)).awaitTermination()
+        streams = concurrently(spark, *feeds)
+        job(*streams).awaitTermination()
+    return streams

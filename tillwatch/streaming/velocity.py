@@ -3,7 +3,7 @@
 Once the feed has moved ``MAX_DELAY`` past a payment, no neighbour of it can still arrive on time,
 and its row is final. Each batch settles those rows with the batch velocity features, reading one
 ``LONGEST_WINDOW`` of admitted payments as context. So live and training values cannot drift apart,
-and a hot entity is spread over many tasks where keyed state would pin it to one.
+and a hot entity is spread over many tasks. For many small batches, ``keyed_velocity`` rereads nothing.
 """
 
 from datetime import timedelta
