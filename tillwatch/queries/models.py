@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.features.sequences import sequence_features
-from tillwatch.features.tables import ADVANCED, BASE
+from tillwatch.features.tables import ADVANCED, AS_OF, BASE
 from tillwatch.functions.metrics import Routing
 from tillwatch.models import inspection
 from tillwatch.models.boosting import BoostingSettings, train_model
@@ -13,8 +13,9 @@ from tillwatch.models.ensemble import WEIGHTS, Ensemble
 from tillwatch.models.fallback import ResilientScorer
 from tillwatch.models.ring_risk import ring_risk
 from tillwatch.operators.payments import side_of, time_split
-from tillwatch.plans import end_to_end, promotion, training
-from tillwatch.plans.feature_tables import store_features
+from tillwatch.plans import end_to_end, hard_negatives, promotion, training
+from tillwatch.plans.feature_tables import store_features, store_filled_features
+from tillwatch.plans.model_selection import depth_candidates, select_model
 from tillwatch.plans.retraining import walk_forward
 from tillwatch.queries.inputs import feature_rows, table, table_path, text_predictors, with_categories
 from tillwatch.schema import ID, LABEL, SCORE, TIME
@@ -28,7 +29,7 @@ FULL = BoostingSettings()
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored integer code of every text predictor's training levels."""
     past = with_categories(time_split(table(spark, data_dir, "payments"))[0])
-    return write_parquet(fit_codes(past, text_predictors(past)), new_work_folder(spark, "codes"))
+    return write_parquet(fit_codes(past, text_predictors(past)).drop("count"), new_work_folder(spark, "codes"))
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +149,27 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, settings: BoostingSe
     """The holdout scores of a model of the corrected payments, and whether it went into service."""
     inputs = (table(spark, data_dir, name) for name in ("payments", "payment_lines", "analyst_reviews", "score_log"))
     return promotion.retrain_and_promote(*inputs, new_work_folder(spark, "models"), settings=settings).rows
+
+
+def impute_missing_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the advanced table that were missing, with the training medians that fill them."""
+    return store_filled_features(feature_rows(spark, data_dir, ADVANCED), new_work_folder(spark, "filled"))
+
+
+def select_model_on_time_folds(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
+    """The scores of three tree depths on the months before the cutoff, and those of the best one on the holdout."""
+    features, folder = feature_rows(spark, data_dir, AS_OF), new_work_folder(spark, "selection")
+    return select_model(features, folder, depth_candidates(settings), without_folds=settings).rows
+
+
+def train_with_hard_negatives(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
+    """Every payment's weight and score in models of a uniform tenth, a mined tenth and all legitimate rows."""
+    features, folder = feature_rows(spark, data_dir, BASE), new_work_folder(spark, "mining")
+    return hard_negatives.train_with_hard_negatives(features, folder, settings=settings).rows
+
+
+def explain_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
+    """The five predictors that moved each holdout payment's score most, and by how much."""
+    (past, holdout), folder = time_split(feature_rows(spark, data_dir, BASE)), new_work_folder(spark, "reasons")
+    train_model(past, settings).save(f"{folder}/model")
+    return training.explain_features(holdout.drop(LABEL), f"{folder}/model", f"{folder}/reasons")

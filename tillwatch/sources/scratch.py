@@ -46,6 +46,16 @@ def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
         yield work.store(rows)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, for the length of a block."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/tillwatch")
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
+
+
 class Workspace:
     """Temporary tables that last no longer than a ``with`` block."""
 
