@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.metrics import COUNTS, Costs
 from tillwatch.functions.times import month_text
 from tillwatch.operators import curves, decisions
+from tillwatch.operators.bootstrap import threshold_intervals
 from tillwatch.operators.monitoring import merchant_quality
 from tillwatch.plans import thresholds
 from tillwatch.queries.inputs import table, table_path
@@ -80,6 +81,11 @@ def compare_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.compare_decisions(both, DECISION, thresholds.OPTIMIZED)
 
 
+def threshold_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for the precision-targeted threshold, for its quality and for the change that it makes."""
+    return threshold_intervals(table(spark, data_dir, "score_log"))
+
+
 def optimize_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored payments as stored with their precision-targeted decisions."""
     output = new_work_folder(spark, "optimized")
