@@ -19,6 +19,8 @@ SESSIONS = [
         "run <payments >run --rounds 1 --feature-set base",
         "score <run/features <run/training/model >scores",
         "stream-score <run/features <run/training/model >shadow",
+        "explain <run/features <run/training/model >reasons --reasons 2",
+        "mine <run/features >mined --rounds 1 --share 0.3",
     ],
     [
         "train-live <payments <analyst_reviews <merchants >live --rounds 1",
@@ -29,22 +31,27 @@ SESSIONS = [
         "rank-features <features >ranked",
         "train <features >trained --rounds 1 --max-rows 500",
         "retrain-monthly <features >monthly --rounds 1",
+        "fill-features <features >filled",
+        "select-model <features >selected --depths 1,2 --rounds 1 --cutoff 2024-08-01",
     ],
     ["promote <payments <payment_lines <analyst_reviews <score_log >store --rounds 1"],
     [
         "stream-velocity <payment_feed >velocity --close",
         "stream-admit <payment_feed >admitted",
         "stream-alerts >admitted --close",
+        "stream-keyed-velocity >admitted --close",
         "stream-land <payment_feed <merchants >landed",
     ],
     [
         "stream-monitor <score_log >daily",
+        "stream-rate-changes <score_log >changes --learning-days 7 --close",
         "stream-feedback <score_log <analyst_reviews >feedback --salts 2 --disorder-hours 72",
         "stream-watchlist <analyst_reviews <payments >watched",
     ],
     [
         "import-exports <listing >imported",
         "validate <imported/payments",
+        "import-unknown <payments >detected",
         "ingest <payment_lines >ingested",
         "merge-deliveries <payments <payment_lines >merged",
         "compact >merged --before 2100-01-01",
@@ -61,6 +68,7 @@ SESSIONS = [
     [
         "optimize <score_log >optimized",
         "impact <score_log <optimized/predictions",
+        "uncertainty <score_log --resamples 50",
         "route <score_log >routed",
         "fit-calibration <score_log >mapping",
         "calibrate <score_log <mapping >calibrated",

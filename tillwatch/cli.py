@@ -15,16 +15,20 @@ from tillwatch.functions.metrics import PRECISION_TARGET, RECALL_TARGET, Costs,
 from tillwatch.functions.times import HOUR
 from tillwatch.models import calibration
 from tillwatch.models.boosting import BoostingSettings, FittingRows, FraudModel
+from tillwatch.models.explanation import REASONS
+from tillwatch.operators.bootstrap import Resampling, threshold_intervals
 from tillwatch.operators.payments import time_split
 from tillwatch.operators.validation import HoldoutLimits
 from tillwatch.plans import (
     end_to_end,
     entities,
     feature_tables,
+    hard_negatives,
     history_repair,
     importing,
     ingestion,
     labels,
+    model_selection,
     monthly_features,
     promotion,
     retraining,
@@ -38,20 +42,23 @@ from tillwatch.schema import ANALYST_REVIEWS, DEFAULT_CUTOFF, PAYMENT_FEED, SCOR
 from tillwatch.session import build_session
 from tillwatch.sources.exports import ExportLayout
 from tillwatch.sources.files import read_parquet, write_parquet
-from tillwatch.sources.filesystem import read_json, require
+from tillwatch.sources.filesystem import read_json, require, stored_bytes
 from tillwatch.sources.reports import read_report, records
 from tillwatch.streaming import (
     admission,
     alerts,
     decisions,
     feedback,
+    keyed_velocity,
     landing,
     monitor,
+    rate_changes,
     scoring,
     velocity,
     watchlist,
 )
 from tillwatch.streaming.feeds import read_arrivals
+from tillwatch.streaming.rate_changes import ChangeLimits
 
 _COMMANDS: dict[str, Callable] = {}
 _UPDATED_TABLES = {
@@ -86,13 +93,21 @@ def run(
     chosen = FEATURE_SETS[feature_set]
     end_to_end.raw_to_decisions(spark, payments, work_folder, chosen, cutoff, settings, precision, layout)
     stages = ("training", "optimized", "validation")
-    return {stage: read_report(spark, f"{work_folder}/{stage}") for stage in stages}
+    reports = {stage: read_report(spark, f"{work_folder}/{stage}") for stage in stages}
+    return {"features": feature_tables.build_summary(spark, f"{work_folder}/features"), **reports}
 
 
 @command
 def build_features(spark, payments, output, feature_set="advanced", layout=_PLAIN):
-    """Build and store a feature table."""
+    """Build and store a feature table, and report its payments, frauds and unreadable rows."""
     feature_tables.store_features(spark, payments, output, FEATURE_SETS[feature_set], layout)
+    return feature_tables.build_summary(spark, output)
+
+
+@command
+def fill_features(spark, features, output, cutoff=DEFAULT_CUTOFF):
+    """Fill a feature table's missing numbers with the medians before the cutoff, and mark them."""
+    feature_tables.store_filled_features(read_features(spark, features), output, cutoff)
 
 
 @command
@@ -109,6 +124,31 @@ def train(
     return training.train_and_score(spark, features, output, cutoff, _boosting(rounds, max_rows)).report
 
 
+@command
+def select_model(spark, features, output, depths="4,6,8", cutoff=DEFAULT_CUTOFF, rounds=BoostingSettings.rounds):
+    """Choose the tree depth on the months before the cutoff, refit the winner and score the holdout."""
+    settings = BoostingSettings(rounds=rounds)
+    candidates = model_selection.depth_candidates(settings, [int(depth) for depth in depths.split(",")])
+    return model_selection.select_model(read_features(spark, features), output, candidates, cutoff, settings).report
+
+
+@command
+def mine(
+    spark,
+    features,
+    output,
+    share=0.1,
+    seed=BoostingSettings.seed,
+    cutoff=DEFAULT_CUTOFF,
+    rounds=BoostingSettings.rounds,
+    with_all_rows=False,
+):
+    """Train on the legitimate payments that look most like fraud, and compare that with a uniform draw."""
+    rows, settings = read_features(spark, features), BoostingSettings(rounds=rounds)
+    job = hard_negatives.train_with_hard_negatives
+    return job(rows, output, share, seed, cutoff, settings, with_all_rows=with_all_rows).report
+
+
 @command
 def retrain_monthly(spark, features, output, rounds=BoostingSettings.rounds, precision=PRECISION_TARGET):
     """Train a model for every month that has none, and judge it on that month."""
@@ -156,6 +196,19 @@ def score(spark, features, model, output):
     training.score_features(read_features(spark, features), model, output)
 
 
+@command
+def explain(spark, features, model, output, reasons=REASONS):
+    """Store the predictors that moved each payment's score most under a saved model."""
+    training.explain_features(read_features(spark, features), model, output, reasons)
+
+
+@command
+def uncertainty(spark, predictions, precision=PRECISION_TARGET, resamples=Resampling.resamples, seed=Resampling.seed):
+    """Give 95 percent intervals for the precision-targeted threshold and its quality."""
+    scores = thresholds.read_predictions(spark, predictions)
+    return records(threshold_intervals(scores, precision, Resampling(resamples, seed)))
+
+
 @command
 def optimize(spark, predictions, output, precision=PRECISION_TARGET, tune_before=""):
     """Choose the threshold with the best recall at a precision target."""
@@ -197,6 +250,12 @@ def import_exports(spark, listing, output):
     return importing.import_exports(spark, exports, output).report
 
 
+@command
+def import_unknown(spark, paths, output, line_breaks=False):
+    """Load exports into one table, finding their time layouts from the text. Separate the paths by commas."""
+    return importing.import_unknown_exports(spark, paths.split(","), output, line_breaks).report
+
+
 @command
 def ingest(spark, lines, output):
     """Type delivered CSV lines and quarantine the bad ones."""
@@ -213,7 +272,7 @@ def merge_deliveries(spark, payments, lines, table, layout=_PLAIN):
 @command
 def compact(spark, table, before=DEFAULT_CUTOFF):
     """Fold the payment table's versions of the months before a date into one."""
-    return {"obsolete_folders": ingestion.compact_payments(spark, table, before)}
+    return _obsolete(spark, ingestion.compact_payments(spark, table, before))
 
 
 @command
@@ -221,7 +280,7 @@ def compact_table(spark, table, kind="labels"):
     """Fold all versions of the stored labels, fraud history or profiles into one."""
     stored = _UPDATED_TABLES[kind](spark, require(spark, table, "table"))
     stored.compact()
-    return {"obsolete_folders": stored.vacuum()}
+    return _obsolete(spark, stored.vacuum())
 
 
 @command
@@ -281,7 +340,7 @@ def stream_velocity(spark, inbox, output, every_minutes=0.0, close=False):
 
 @command
 def stream_admit(spark, inbox, output, every_minutes=0.0):
-    """Admit each live payment's first on-time delivery, for stream-alerts to follow."""
+    """Admit each live payment's first on-time delivery, for stream-alerts and stream-keyed-velocity to follow."""
     _await(admission.admit_deliveries(_feed(spark, inbox), output, _every(every_minutes)))
     return {"set_aside": admission.Admissions(spark, output).set_aside_counts()}
 
@@ -294,6 +353,37 @@ def stream_alerts(spark, output, max_per_hour=alerts.MAX_PER_HOUR, every_minutes
         alerts.close_alerts(spark, output, max_per_hour)
 
 
+@command
+def stream_keyed_velocity(spark, output, every_minutes=0.0, close=False):
+    """Keep the velocity of live payments from keyed state, in the folder of stream-admit."""
+    if close:
+        keyed_velocity.close_keyed_velocity(spark, output)
+    else:
+        _await(keyed_velocity.follow_velocity(spark, output, _every(every_minutes)))
+
+
+@command
+def stream_rate_changes(
+    spark,
+    inbox,
+    output,
+    learning_days=ChangeLimits.learning_days,
+    change=ChangeLimits.change,
+    alert_limit=float(ChangeLimits.alert_limit),
+    disorder_hours=1.0,
+    every_minutes=0.0,
+    close=False,
+):
+    """Alert on lasting rises and falls of the fraud rate. Close a feed that has ended, to judge its last days."""
+    scores, limits = read_arrivals(spark, inbox, SCORE_LOG), ChangeLimits(learning_days, change, alert_limit)
+    if close:
+        rate_changes.close_fraud_rate(scores, output, limits, disorder_hours * HOUR)
+    else:
+        _await(rate_changes.watch_fraud_rate(scores, output, limits, disorder_hours * HOUR, _every(every_minutes)))
+    if rate_changes.judged_days(spark, output).loads:
+        return {"alerts": records(rate_changes.rate_alerts(spark, output).orderBy("payment_day"))}
+
+
 @command
 def train_live(
     spark, payments, reviews, merchants, model, cutoff=DEFAULT_CUTOFF, rounds=BoostingSettings.rounds, layout=_PLAIN
@@ -375,7 +465,7 @@ def _add_argument(usage: argparse.ArgumentParser, name: str, default: object) ->
     if default is inspect.Parameter.empty:
         usage.add_argument(name)
     elif default is _PLAIN:
-        usage.add_argument("--time-pattern", help="Spark pattern of the payments' times")
+        usage.add_argument("--time-pattern", help="Spark pattern of the payments' times, or auto to detect them")
         usage.add_argument("--line-breaks", action="store_true", help="quoted CSV fields may span lines")
     elif default is False:
         usage.add_argument(option, action="store_true")
@@ -389,6 +479,11 @@ def _boosting(rounds: int, max_rows: int) -> BoostingSettings:
     return BoostingSettings(rounds=rounds, fitting=FittingRows(max_rows or None))
 
 
+def _obsolete(spark: SparkSession, folders: list[str]) -> dict:
+    """The folders that earlier runs wrote and no version needs, and what removing them would free."""
+    return {"obsolete_folders": folders, "obsolete_bytes": sum(stored_bytes(spark, folder) for folder in folders)}
+
+
 def _feed(spark: SparkSession, inbox: str) -> DataFrame:
     return read_arrivals(spark, inbox, PAYMENT_FEED)
 
