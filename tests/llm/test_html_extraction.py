@@ -1,5 +1,8 @@
 """Articles are read back exactly from pages that were made up around them."""
 
+import re
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -116,6 +119,64 @@ def test_a_long_article_still_loses_its_template_links_and_comments():
     assert extract_articles(list(pages)) == list(texts)
 
 
+# Parts of articles that resemble comments, furniture or template. Each {} is a varying text.
+DECEPTIVE_PARTS = {
+    "adjacent sections": "<div class='section'><h2 class='heading'>{}</h2><p>{}</p></div>" * 3,
+    "unnamed sections": "<div class='s'><h2 class='h'>{}</h2><p>{}</p></div>" * 3,
+    "adjacent boxes": "<div class='example'><div class='title'>{}</div><pre>{}</pre></div>" * 2,
+    "constant box titles": "<div class='b'><div class='t'>Example</div><pre>{}</pre></div>" * 2,
+    "topic in a heading": "<h2 id='related-work'>{}</h2><p>{}</p><h2 id='comments'>{}</h2><p>{}</p>",
+    "topic in a section": "<section id='social-impact'><h2>{}</h2><p>{}</p></section>",
+    "topic in a paragraph": "<p class='market-share'>{}</p><div class='cookie-recipe'><p>{}</p></div>",
+    "section named by its title": "<section id='navigation'><h2>{}</h2><p>{}</p><pre class='c'>go()</pre></section>",
+    "unsigned records": "<div class='row'><div class='n'>{}</div><p>{}</p></div>" * 3,
+    "comment in code": "<p>{} <code><span class='token comment'>{}</span></code></p>",
+    "constant table": "<table><tr><th>Size<th>Price<tr><td>S<td>1</table>",
+    "constant heading": "<h2>Ingredients</h2><p>{}</p><div class='h'><h2>Method</h2></div><p>{}</p>",
+    "shared header row": "<table><tr class='header'><th>Name<th>Value</tr>" + "<tr><td>{}<td>{}</tr>" * 2 + "</table>",
+    "header row of plain cells": "<table><thead><tr><td>Name<td>Value</thead><tr><td>{}<td><a href=x>{}</a></table>",
+}
+DECEPTIVE_FRAMES = {
+    "plain": "<article><h1>{}</h1>%s</article>",
+    "category": "<article class='post category-social'><h2>{}</h2>%s</article>",
+    "layout name": "<div class='content-sidebar-wrap'><article><header><h2>{}</h2></header>%s</article></div>",
+    "states": "<div class='page nav-open'><article class='post comments-open'><h2>{}</h2>%s</article></div>",
+    "doubtful furniture": "<form><div class='sidebar-right'><div><h2>{}</h2>%s</div></div></form>",
+    "no landmark": "<div class='content-sidebar-wrap'><h2>{}</h2>%s</div>",
+}
+
+
+def filled_page(n, layout):
+    """A page around an article of the layout, and all of that article's text."""
+    filled = layout.format(*(prose(9, f"part {n} {k}") for k in range(layout.count("{}"))))
+    posts = tagged("div class='comment'", [f"<b>Reader</b><p>{prose(30, f'reader {n} {k}')}</p>" for k in range(2)])
+    text = " ".join(re.sub("<.*?>", " ", filled).split())
+    return f"<nav>{links(n)}</nav>{filled}{posts}<footer>Imprint</footer>", text
+
+
+@pytest.mark.parametrize("part", DECEPTIVE_PARTS)
+@pytest.mark.parametrize("outside", DECEPTIVE_FRAMES)
+def test_an_article_keeps_every_part_whatever_the_number_of_its_hosts_pages(outside, part):
+    for ending, size in product(["<p>{}</p>", ""], [1, 5, 6, 200 if outside == "plain" else 20]):
+        layout = DECEPTIVE_FRAMES[outside] % ("<p>{}</p>" * 3 + DECEPTIVE_PARTS[part] + ending)
+        pages, texts = zip(*(filled_page(n, layout) for n in range(size)))
+        assert extract_articles(list(pages)) == list(texts)
+
+
+@pytest.mark.parametrize("layout", [semantic_page, opaque_page])
+@pytest.mark.parametrize("unclosed", ["<div>", "<div class='w'><span hidden>x</span>", "<section><nav>menu</nav>"])
+def test_no_depth_of_unclosed_tags_lets_furniture_in(layout, unclosed):
+    for depth in (90, 101, 500):
+        assert extract_articles([unclosed * depth + layout(n) for n in range(8)]) == [expected(n) for n in range(8)]
+    assert extract_articles([f"<p>seen</p><div hidden>{unclosed * 500}unseen", "<nav>" * 5000 + "menu"]) == ["seen", ""]
+
+
+def test_a_short_lead_stays_but_a_byline_goes():
+    layout = "<div><h1>{}</h1>%s<div class='j'>{}</div><div class='k'><p>{} {}</p><p>{} {}</p><p>{}</p></div></div>"
+    pages = [filled_page(n, layout % f"<div class='i'>{n} May</div>")[0] for n in range(4)]
+    assert extract_articles(pages) == [filled_page(n, layout % "")[1] for n in range(4)]
+
+
 def plain_matching(ours, theirs):
     """The size and the matching below two nodes, from the whole table of every pair of children."""
     best = [[(0, {})] * (len(theirs.children) + 1)]
@@ -130,7 +191,7 @@ def plain_matching(ours, theirs):
     return best[-1][-1]
 
 
-LABELS = st.builds(Label, st.just("div"), st.frozensets(st.sampled_from("ab")), st.just(False), st.just(False))
+LABELS = st.frozensets(st.sampled_from("ab")).map(lambda names: Label("div", names))
 TREES = st.recursive(LABELS.map(Node), lambda below: st.tuples(LABELS, st.lists(below)).map(lambda pair: Node(*pair)))
 
 
@@ -210,3 +271,9 @@ def test_a_flood_of_one_page_is_extracted_once_and_does_not_scatter_its_host(spa
     pages = frame(spark, PAGES, [(n, url, html) for n, (url, html, _) in enumerate(rows)])
     assert column(extract_main_text(pages), "text", "page_id") == [text for _, _, text in rows]
     assert dealt == [11]
+
+
+def test_no_cut_of_a_cohort_leaves_a_page_without_others_to_compare(spark):
+    pages = frame(spark, PAGES, [(n, f"https://a.example/{n}", opaque_page(n)) for n in range(9)])
+    texts = extract_main_text(pages, WrapperSettings(cohort_bytes=1))
+    assert column(texts, "text", "page_id") == [expected(n) for n in range(9)]

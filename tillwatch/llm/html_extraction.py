@@ -1,7 +1,7 @@
 """Extracting the main text of web pages, by comparing each with other pages of its host.
 
 A host's pages are dealt into cohorts of bounded size, so a huge host is spread over many tasks. All
-pages of a cohort induce its wrapper together, and each page is parsed and shuffled only once. A page
+pages of a cohort induce its wrapper together, and each page is shuffled only once. A page
 with enough copies to flood a cohort is extracted once, and its copies take that text.
 """
 
@@ -22,11 +22,15 @@ from tillwatch.sources.scratch import materialize, temporarily
 _PAGE = ["host", "page"]
 # Large hosts and flooding pages are broadcast up to this many, which is 32 MB at two numbers each.
 _BROADCAST_ROWS = 2_000_000
+_WITNESSES = 3
 
 
 @dataclass(frozen=True)
 class WrapperSettings:
-    """A cohort has up to about ``cohort_pages`` pages. It is cut at twice that, or at ``cohort_bytes``."""
+    """A cohort has up to about ``cohort_pages`` pages. It is cut at twice that, or at ``cohort_bytes``.
+
+    The last few pages before a cut are also compared with those after it, so that no cut leaves a page alone.
+    """
 
     cohort_pages: int = 64
     cohort_bytes: int = 16 << 20
@@ -38,7 +42,9 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by one space. A page that is null, empty or has no article gives the empty
     text. Pages without a host in their ``url`` form one host, and a host's only page is judged by
-    its own markup. Repeated rows all stay. Other columns pass through, unless they have the result's name.
+    its own markup. Pages of any length and depth are read whole, and of two equally likely bodies the
+    first wins. Repeated rows all stay, and an empty table stays empty. Other columns pass through, unless
+    they have the result's name.
     """
     keys = F.xxhash64(url_host("url")).alias("host"), F.xxhash64("url", "html").alias("page")
     keyed = pages.select(other_columns(pages, "html", "text"), "html", *keys)
@@ -70,22 +76,25 @@ def _articles(keyed: DataFrame, large_hosts: DataFrame, settings: WrapperSetting
     carried = keyed.drop("html").schema
 
     def extract(batches):
-        for members in _cohorts(batches, settings):
+        for members, witnesses in _cohorts(batches, settings):
             sources = [html.decode(errors="replace") for html in each_text(members["html"])]
-            yield *(members[name] for name in carried.names), extract_articles(sources)
+            yield *(members[name][witnesses:] for name in carried.names), extract_articles(sources)[witnesses:]
 
     return map_batches(clustered(dealt, ["cohort"], "page"), extract, f"{carried.toDDL()}, text string")
 
 
-def _cohorts(batches: Iterable[pa.RecordBatch], settings: WrapperSettings) -> Iterator[pa.RecordBatch]:
-    members, size = [], 0
+def _cohorts(batches: Iterable[pa.RecordBatch], settings: WrapperSettings) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Pages to compare, and how many leading ones are only witnesses from before a cut."""
+    members, witnesses, size = [], 0, 0
     for begins, run in key_runs(batches, ["cohort"]):
         for row, length in enumerate(pc.binary_length(run["html"]).fill_null(0).to_pylist()):
+            is_new = begins and not row
             is_full = len(members) >= 2 * settings.cohort_pages or size >= settings.cohort_bytes
-            if members and (is_full or (begins and not row)):
-                yield pa.concat_batches(members)
-                members, size = [], 0
+            if members and (is_new or (is_full and len(members) > _WITNESSES)):
+                yield pa.concat_batches(members), witnesses
+                members = [] if is_new else members[-_WITNESSES:]
+                witnesses, size = len(members), 0
             members.append(run[row : row + 1])
             size += length
     if members:
-        yield pa.concat_batches(members)
+        yield pa.concat_batches(members), witnesses

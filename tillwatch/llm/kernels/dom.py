@@ -4,6 +4,7 @@ Inline tags and plain paragraphs make no nodes, so an article is one leaf howeve
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -15,20 +16,30 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-PROSE = frozenset("#text blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS.union("#text blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _UNDISPLAYED = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _WITHOUT_NODE = frozenset("area base body col embed head hr html img input link meta param source track".split())
 # Open tags that the start of another tag closes.
 _CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSED_BY["tr"] = ("td", "th", "tr")
-# Words in a class, id or role by which authors name what surrounds the content.
+# Words in a class, id or role by which authors name what surrounds the content: those that mean little else,
+# those that may as well be an article's topic, and those that only say where a thing is or what shape it has.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments contentinfo footer "
+    "masthead nav navbar newsletter pagination popup promo sponsored subscribe".split()
 )
-_MAX_DEPTH = 100
+_AMBIGUOUS_WORDS = frozenset(
+    "banner complementary consent cookie cookies header menu modal navigation notice related share sidebar social "
+    "sponsor".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container entry global icons inner item items js left "
+    "links list main media mobile page panel post posts primary right secondary section site stories this title "
+    "tools top widget wrap wrapper".split()
+)
+_MAX_HEIGHT = 100
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -39,25 +50,30 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _BEYOND_UNICODE = re.compile(r"&#\d{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class such as ``has-sidebar`` says what lies near an element, and not what it is.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# A class such as ``has-sidebar``, ``tag-ads`` or ``nav-open`` does not say what an element is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|topic|with|without)[-_]\S+|(?<!\S)\S+[-_](?:closed|enabled|open)\b")
 
 
 class Label(NamedTuple):
-    """What a start tag says: the words of its class, id and role, and what they make it."""
+    """What a start tag says: the words of its class, id and role, and what they make it.
+
+    An element ``is_suspect`` if its markup points to furniture but leaves room for doubt.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
     is_furniture: bool = False
     is_hidden: bool = False
+    is_suspect: bool = False
 
 
 class Block(NamedTuple):
-    """The ``number``-th block of text on its page, and how many of its characters lie in links."""
+    """The ``number``-th block of text on its page, how many of its characters lie in links, and its element."""
 
     number: int
     text: str
     link_chars: int
+    tag: str
 
 
 @dataclass(slots=True, eq=False)
@@ -80,7 +96,7 @@ TEXT = Label("#text")
 
 
 def parse(html: str) -> Node:
-    """The tree of a page. Nesting beyond a browser-like limit is flattened, and loses no text."""
+    """The tree of a page. Elements may be nested to any depth."""
     builder, done = _TreeBuilder(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
@@ -93,15 +109,16 @@ def parse(html: str) -> Node:
             builder.open(tag.lower(), attributes)
     builder.add_text(html[done:])
     builder.end_block()
-    return builder.root
+    return builder.shortened()
 
 
 class _TreeBuilder:
     def __init__(self):
         self.root = Node(Label("#page"))
-        self._tags, self._nodes = ["#page"], [self.root]
+        self._tags, self._nodes, self._open = ["#page"], [self.root], Counter()
+        self._parents: dict[Node, Node] = {}
         self._pieces: list[str] = []
-        self._in_link, self._link_chars, self._blocks = False, 0, 0
+        self._in_link, self._in_code, self._link_chars, self._blocks = False, False, 0, 0
 
     def add_text(self, raw: str) -> None:
         self._pieces.append(unescape(_BEYOND_UNICODE.sub("\ufffd", raw)) if "&" in raw else raw)
@@ -113,29 +130,34 @@ class _TreeBuilder:
             return self._pieces.append(" ")
         label = _label(tag, attributes)
         self._in_link |= tag == "a"
-        if tag in _INLINE and (tag == "img" or not (label.is_hidden or label.is_furniture) or "pre" in self._tags):
+        self._in_code |= tag == "code"
+        is_listing = self._in_code or self._open["pre"]
+        if tag in _INLINE and (tag == "img" or not (label.is_hidden or label.is_furniture) or is_listing):
             return
         self.end_block()
         while tag not in _INLINE and not label.is_hidden and self._tags[-1] in ("p", *_CLOSED_BY.get(tag, ())):
-            del self._tags[-1], self._nodes[-1]
-        if tag in _WITHOUT_NODE or len(self._tags) > _MAX_DEPTH or (attributes.endswith("/") and tag != "div"):
+            self._pop()
+        if tag in _WITHOUT_NODE or (attributes.endswith("/") and tag != "div"):
             return
         node = self._nodes[-1]
-        if tag == "h1" or tag not in PROSE or label.names or label.is_hidden:
+        is_title = tag == "h1" or (tag in HEADINGS and node.label.is_furniture)
+        if is_title or tag not in PROSE or label.names or label.is_hidden:
             node.children.append(node := Node(label))
+            self._parents[node] = self._nodes[-1]
+        self._open[tag] += 1
         self._tags.append(tag)
         self._nodes.append(node)
 
     def close(self, tag: str) -> None:
         self._in_link &= tag != "a"
+        self._in_code &= tag != "code"
         if tag in _INLINE and tag != self._tags[-1]:
             return
         self.end_block()
-        if tag in self._tags:
-            self._in_link = False
-            while self._tags.pop() != tag:
+        if self._open[tag]:
+            self._in_link = self._in_code = False
+            while self._pop() != tag:
                 pass
-            del self._nodes[len(self._tags) :]
 
     def end_block(self) -> None:
         if not self._pieces:
@@ -144,16 +166,64 @@ class _TreeBuilder:
             siblings = self._nodes[-1].children
             if not siblings or siblings[-1].label is not TEXT:
                 siblings.append(Node(TEXT))
-            siblings[-1].blocks.append(Block(self._blocks, text, min(self._link_chars, len(text))))
+            siblings[-1].blocks.append(Block(self._blocks, text, min(self._link_chars, len(text)), self._tags[-1]))
             self._blocks += 1
         self._pieces, self._link_chars = [], 0
 
+    def shortened(self) -> Node:
+        """The root, without the wrappers that tower over everything, as unclosed tags leave them.
+
+        Their children move up, in order and whole. One that hides, surrounds or marks content stays,
+        unless it lies in its like, so every block is judged as it would have been.
+        """
+        heights = Counter()
+        for node, parent in reversed(self._parents.items()):
+            heights[parent] = max(heights[parent], heights[node] + 1)
+        pending = [(self.root, frozenset())] if heights[self.root] > _MAX_HEIGHT else []
+        while pending:
+            parent, roles = pending.pop()
+            waiting, parent.children = parent.children[::-1], []
+            while waiting:
+                child = waiting.pop()
+                is_tall, role = heights[child] > _MAX_HEIGHT, _role(child.label)
+                if is_tall and (role is None or role in roles):
+                    waiting += reversed(child.children)
+                    continue
+                parent.children.append(child)
+                if is_tall:
+                    pending.append((child, roles | {role}))
+        return self.root
+
+    def _pop(self) -> str:
+        self._nodes.pop()
+        self._open[self._tags[-1]] -= 1
+        return self._tags.pop()
+
+
+def _role(label: Label) -> str | None:
+    if label.is_hidden:
+        return "hidden"
+    return label.tag if label.tag in (*_FURNITURE, "article", "main") else "furniture" if label.is_furniture else None
+
 
 @lru_cache(maxsize=1024)
 def _label(tag: str, attributes: str) -> Label:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = frozenset(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", named)))
+    classes, ids, roles = (_names(values.get(name, "")) for name in ("class", "id", "role"))
+    words = frozenset().union(*classes, *ids, *roles)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    is_furniture = tag in _FURNITURE or (bool(names & _FURNITURE_WORDS) and tag not in ("h1", "main"))
-    return Label(tag, names, is_furniture, is_hidden or tag in _UNDISPLAYED)
+
+    # The id of a heading or a section is made from its title, and running text is named after its topic.
+    ids = [name for name in ids if tag not in HEADINGS and (tag != "section" or name & _FURNITURE_WORDS)]
+    names, hints = classes + roles + ids, _FURNITURE_WORDS | _AMBIGUOUS_WORDS
+    is_named_so = any(name & hints and name <= hints | _LAYOUT_WORDS for name in names)
+    has_telling_word = tag not in (*HEADINGS, "p", "section") and any(name & _FURNITURE_WORDS for name in names)
+    is_furniture = tag in _FURNITURE or ((is_named_so or has_telling_word) and tag not in ("h1", "main", "th", "tr"))
+    is_doubtful = tag in ("article", "div", "form", "section") and not words & _FURNITURE_WORDS
+    is_suspect = is_doubtful if is_furniture else bool(words & hints)
+    return Label(tag, words, is_furniture, is_hidden or tag in _UNDISPLAYED, is_suspect)
+
+
+def _names(attribute: str) -> list[frozenset[str]]:
+    """The words of each name in an attribute."""
+    return [frozenset(map(str.lower, _NAME_WORD.findall(name))) for name in _MODIFIER.sub("", attribute).split()]

@@ -5,24 +5,31 @@ nodes that found no partner. A *slot* of the template then knows the texts of al
 it. Text that is constant across pages belongs to the template. The slot with the most varying text
 is the article's body.
 
-Adverts, menus and comments vary too. They are told from content by their markup and their links.
+Adverts, menus and comments vary too. They are told from content by their markup, their links and their
+place. Headings and table cells may be constant, and are content wherever they accompany varying text.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, field
-from itertools import dropwhile, groupby
+from itertools import dropwhile, filterfalse, groupby
 
-from tillwatch.llm.kernels.dom import PROSE, TEXT, Block, Label, Node, parse
+from tillwatch.llm.kernels.dom import HEADINGS, PROSE, TEXT, Block, Label, Node, parse
 from tillwatch.llm.kernels.tree_matching import simple_tree_matching
 
 _LIST_ITEMS = frozenset({"article", "section", "tr"})
 _MAX_LINK_SHARE = 0.6
-# Between headline and body, this much varying text is a lead; less is a byline or a date.
-_LEAD_CHARS = 80
-# Inside the body, a constant block is template only on strong evidence: it is on nearly all of at
-# least so many pages, and most other text there is distinct, so the pages are not mere copies.
-_BODY_PAGES, _BODY_SHARE, _BODY_DISTINCT = 6, 0.9, 0.7
+# Text is constant if this share of a slot's pages has it. A paragraph of the body must be on nearly all.
+_CONSTANT_SHARE, _CONSTANT_SHARE_IN_BODY = 0.6, 0.9
+# If less of the body's text is distinct, the pages are copies, and constancy says nothing about the article.
+_BODY_DISTINCT = 0.7
+# Blocks that give an article its structure, and the words by which authors name its parts.
+_STRUCTURE = HEADINGS.union("caption dt figcaption pre td th".split())
+_PART_WORDS = frozenset("answer callout chapter example faq figure note question quote section step tip".split())
+# Short texts that are no sentence: a name of up to three words, and a line that begins with "by" or holds a digit.
+_AUTHOR = re.compile(r"(\S+ ){0,2}\S*\w:?")
+_BYLINE = re.compile(r"(?=by\s|.*\d).{0,80}[^.!?:]", re.IGNORECASE)
 
 # The nodes from the root down to one node.
 Path = list[Node]
@@ -45,15 +52,20 @@ class Slot:
         """Count one page's node."""
         self.pages += 1
         self.repeats += node.repeats
-        for _, text, link_chars in {block.text: block for block in node.blocks}.values():
+        for _, text, link_chars, _ in {block.text: block for block in node.blocks}.values():
             self.varying_chars += 0 if text in self.texts else len(text) - link_chars
             self.chars += len(text)
             self.link_chars += link_chars
             self.texts[text] += 1
 
-    def is_constant(self, text: str, pages: int = 2, share: float = 0.6) -> bool:
-        """Whether so many pages, and such a share of those with this slot, have the text here."""
-        return self.texts[text] >= max(pages, share * self.pages)
+    def is_constant(self, text: str, share: float = _CONSTANT_SHARE) -> bool:
+        """Whether several pages, and such a share of those with this slot, have the text here."""
+        return self.texts[text] >= max(2, share * self.pages)
+
+    @property
+    def is_menu(self) -> bool:
+        """Whether its text is mostly links."""
+        return self.link_chars > _MAX_LINK_SHARE * self.chars
 
 
 def extract_articles(pages: list[str]) -> list[str]:
@@ -126,27 +138,18 @@ class _PageReader:
 
     def __init__(self, tree: Node, slots: dict[Node, Slot]):
         self._slots = slots
-        self._paths = list(self._content_paths([tree]))
-        self._headed = {path[-1] for path in self._paths if _has_headline(path[-1])}
+        self._read(tree, spared=set())
+        if not any(_is_headline(path) or self._is_landmark(path[-1]) for path in self._paths):
+            # Nothing marks the article, so it may lie in doubtful furniture. That is spared if it holds the body.
+            self._read(tree, spared={node for node in tree.descendants() if node.label.is_suspect and _is_titled(node)})
+            self._read(tree, spared=set(self._body()))
 
     def article(self) -> str:
         """The body's blocks, those that belong around it, and the headline, without the template's."""
         body = self._body()
-        region, prose = self._region(body), set(self._own_prose(body[-1]))
-        body_slots = [self._slots[leaf] for leaf in prose]
-        distinct = sum(slot.varying_chars + slot.link_chars for slot in body_slots)
-        are_copies = distinct < _BODY_DISTINCT * sum(slot.chars for slot in body_slots)
-
-        def is_content(path: Path, block: Block) -> bool:
-            slot = self._slots[path[-1]]
-            if path[-1] in prose or _is_headline(path):
-                return are_copies or not slot.is_constant(block.text, _BODY_PAGES, _BODY_SHARE)
-            in_thread = any(self._is_post(node) for node in path if node not in body)
-            is_menu = slot.link_chars > _MAX_LINK_SHARE * slot.chars
-            return not in_thread and not is_menu and (are_copies or not slot.is_constant(block.text))
-
+        region = self._region(body)
         placed = [(path, block) for path in self._paths for block in path[-1].blocks]
-        blocks = {block for path, block in placed if not region.isdisjoint(path) and is_content(path, block)}
+        blocks = set(self._content(body, [(path, block) for path, block in placed if not region.isdisjoint(path)]))
         headlines = {block: self._slots[path[-1]] for path, block in placed if _is_headline(path)}
         if blocks and blocks.isdisjoint(headlines):
             first = min(blocks)
@@ -154,6 +157,63 @@ class _PageReader:
             blocks.update(sorted(above)[-1:])
         return " ".join(block.text for block in sorted(blocks))
 
+    def _read(self, tree: Node, spared: set[Node]) -> None:
+        self._spared = spared
+        self._paths = list(self._content_paths([tree]))
+        self._headed = {path[-1] for path in self._paths if _has_headline(path[-1])}
+
+    def _content(self, body: Path, placed: list[tuple[Path, Block]]) -> Iterator[Block]:
+        """Of the region's blocks: the running text, and what is content in the boxes that stand in it."""
+        prose = set(self._own_prose(body[-1]))
+        distinct = sum(self._slots[leaf].varying_chars + self._slots[leaf].link_chars for leaf in prose)
+        are_copies = distinct < _BODY_DISTINCT * sum(self._slots[leaf].chars for leaf in prose)
+        is_declared = any(node.label.tag == "article" and self._is_landmark(node) for node in body)
+
+        boxes, last_paragraph = defaultdict(list), None
+        for path, block in placed:
+            box = next((node for node in path if node not in body and node.label.tag not in PROSE), None)
+            if box and path[-1] not in prose and not _is_headline(path):
+                boxes[box].append((path, block))
+            elif block.tag in _STRUCTURE:
+                yield block
+            elif not self._slots[path[-1]].is_constant(block.text, _CONSTANT_SHARE_IN_BODY) or are_copies:
+                last_paragraph = max(block, last_paragraph or block)
+                yield block
+            elif is_declared:
+                yield block
+
+        trailing = {box for box, inside in boxes.items() if last_paragraph and inside[0][1] > last_paragraph}
+        used_in_text = {box.label for box in boxes.keys() - trailing}
+        for box, inside in boxes.items():
+            if box.label in used_in_text or not self._is_thread(box, inside):
+                yield from self._box_content(inside, are_copies, box in trailing)
+
+    def _box_content(self, inside: list[tuple[Path, Block]], are_copies: bool, is_trailing: bool) -> Iterator[Block]:
+        """A box's varying text, and the constant or linked blocks that title or frame it."""
+
+        def varies(path: Path, block: Block) -> bool:
+            slot = self._slots[path[-1]]
+            return not slot.is_menu and (are_copies or not slot.is_constant(block.text))
+
+        has_content = any(varies(*placed) for placed in inside)
+        is_structure = not is_trailing and all(block.tag in _STRUCTURE for _, block in inside)
+        has_content |= any(block.tag == "th" for _, block in inside)
+        for path, block in inside:
+            is_title = path[-1] is inside[0][0][-1] and not self._slots[path[-1]].is_menu
+            if varies(path, block) or is_structure or (has_content and (is_title or block.tag in _STRUCTURE)):
+                yield block
+
+    def _is_thread(self, box: Node, inside: list[tuple[Path, Block]]) -> bool:
+        """Whether a box after the last paragraph holds signed posts, and nothing that marks a part of an article."""
+        nodes = {node for path, _ in inside for node in path[path.index(box) :]}
+        is_marked = any(node.label.names & _PART_WORDS for node in nodes)
+        posts = set(filter(self._is_post, nodes))
+        in_posts = [(self._slots[path[-1]], block) for path, block in inside if not posts.isdisjoint(path)]
+        if is_marked or not in_posts or any(block.tag in _STRUCTURE for _, block in in_posts):
+            return False
+        varying = (block.text for slot, block in in_posts if not slot.is_constant(block.text))
+        return any(_AUTHOR.fullmatch(text) or _BYLINE.fullmatch(text) for text in varying)
+
     def _content_paths(self, path: Path) -> Iterator[Path]:
         """The path to each node that is displayed and is no furniture.
 
@@ -161,11 +221,13 @@ class _PageReader:
         """
         yield path
         for child in (child for child in path[-1].children if not child.label.is_hidden):
-            if not child.label.is_furniture or _wraps_content(child):
+            if not child.label.is_furniture or child in self._spared or _wraps_content(child):
                 yield from self._content_paths([*path, child])
             elif "header" in (child.label.tag, *child.label.names):
-                for title in filter(_is_headline, self._content_paths([*path, child])):
-                    if len(self._slots[title[-1]].texts) > 1 or any(map(self._is_landmark, path)):
+                heads_article = any(map(self._is_landmark, path))
+                for title in self._content_paths([*path, child]):
+                    varies = _is_headline(title) and len(self._slots[title[-1]].texts) > 1
+                    if varies or (heads_article and title[-2].label.tag in HEADINGS):
                         yield title
 
     def _body(self) -> Path:
@@ -176,7 +238,8 @@ class _PageReader:
 
     def _weight(self, path: Path) -> float:
         by_headline = 4 if path[-1] in self._headed else 2 if self._headed.intersection(path[-2:-1]) else 1
-        return self._varying_chars(path[-1]) * by_headline * (3 if any(map(self._is_landmark, path)) else 1)
+        by_markup = 3 if any(map(self._is_landmark, path)) else 0.5 if any(n.label.is_suspect for n in path) else 1
+        return self._varying_chars(path[-1]) * by_headline * by_markup
 
     def _varying_chars(self, node: Node) -> float:
         """The varying text that lies directly in one such container, on an average page."""
@@ -203,7 +266,7 @@ class _PageReader:
                 region.update(child for child in parent.children if child.label == main.label)
             if _has_headline(parent):
                 leads = dropwhile(lambda child: child.label.tag != "h1", parent.children[: parent.children.index(main)])
-                region.update(self._own_prose(parent), (n for n in leads if self._varying_chars(n) >= _LEAD_CHARS))
+                region.update(self._own_prose(parent), filterfalse(_is_byline, leads))
         return region
 
     def _is_record(self, node: Node) -> bool:
@@ -225,6 +288,16 @@ def _wraps_content(node: Node) -> bool:
     return "main" in tags or ("h1" in tags and node.label.names.isdisjoint(("banner", "header", "masthead")))
 
 
+def _is_byline(node: Node) -> bool:
+    texts = [block.text for leaf in node.descendants() for block in leaf.blocks]
+    return node.label.tag not in PROSE and bool(_BYLINE.fullmatch(" ".join(texts)))
+
+
+def _is_titled(node: Node) -> bool:
+    tags = {block.tag for leaf in node.descendants() for block in leaf.blocks}
+    return "p" in tags and not tags.isdisjoint(HEADINGS)
+
+
 def _is_only_text(node: Node) -> bool:
     return all(child.label is TEXT for child in node.children)
 
