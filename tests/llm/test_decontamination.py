@@ -18,8 +18,10 @@ from tests.llm.corpus import (
 )
 from tests.support.rows import column, frame
 from tillwatch.llm.decontamination import ContaminationSettings, drop_contaminated, find_benchmark_items
+from tillwatch.llm.kernels import cgk
 from tillwatch.llm.kernels.cgk import ItemIndex, Normalised
 from tillwatch.llm.kernels.edits import best_match
+from tillwatch.sources import scratch
 
 ITEMS = "item_id long, text string"
 
@@ -110,3 +112,42 @@ def test_only_contaminated_rows_go_and_none_is_shuffled(spark):
 def test_empty_tables_match_nothing(spark):
     assert drop_contaminated(documents(spark, [prose(30, 1)]), frame(spark, ITEMS, [])).count() == 1
     assert find_benchmark_items(documents(spark, []), frame(spark, ITEMS, [(1, prose(30, 1))])).collect() == []
+
+
+def test_several_blocks_find_what_edit_tables_find_and_store_no_document(spark, monkeypatch):
+    pick, items = random.Random(4), [prose(18, n) for n in range(6)]
+    copies = [corrupted(items[n % 6], pick.choice([0, 2, 5, 30]), pick) for n in range(24)]
+    texts = [" ".join(f"{prose(4, -n - 1)} {copy} {prose(3, f'end {n}')}".split()) for n, copy in enumerate(copies)]
+    distances = [[min(edit_distances(item, text, anywhere=True)) for item in items] for text in texts]
+    expected = [[(n, least) for n, least in enumerate(row) if least <= len(items[n]) // 10] for row in distances]
+
+    stored, write = [], scratch._write_temporary
+    monkeypatch.setattr(scratch, "_write_temporary", lambda rows: stored.append(rows.columns) or write(rows))
+    benchmark, settings = frame(spark, ITEMS, list(enumerate(items))), ContaminationSettings(block_chars=300)
+    found = column(find_benchmark_items(documents(spark, texts), benchmark, settings), "matches", "doc_id")
+    assert [[(match["item_id"], match["distance"]) for match in row] for row in found] == expected
+    assert [] in expected and len(stored) > 3 and all(columns == ["key", "found"] for columns in stored[1:])
+
+
+def test_short_items_are_matched_as_whole_words_and_count_only_on_request(spark):
+    benchmark = frame(spark, ITEMS, [(1, "Yes"), (2, "yes!"), (3, "the blue whale")])
+    docs = documents(spark, ["eyes", "😀 YES, yes", "It is the blue  whale", None])
+    found = find_benchmark_items(docs, benchmark)
+    short = [[tuple(match.values()) for match in row] for row in column(found, "short_matches", "doc_id")]
+    assert short == [[], [(1, 0, 2, 5), (2, 0, 2, 5)], [(3, 0, 6, 21)], []]
+    assert drop_contaminated(docs, benchmark).count() == 4
+    strict = drop_contaminated(docs, benchmark, ContaminationSettings(min_item_chars=1))
+    assert column(strict, "doc_id", "doc_id") == [0, 3]
+
+
+def test_a_common_opening_sends_no_more_items_to_verification(monkeypatch):
+    opening, pick, verified = prose(40, "opening"), random.Random(6), []
+    monkeypatch.setattr(cgk, "best_match", lambda *window: verified.append(window) or best_match(*window))
+    for size in (200, 2000):
+        items = [f"{opening} {prose(14, n)}" for n in range(size)]
+        texts = [*items[:50], *(corrupted(item, len(item) // 10, pick) for item in items[50:100])]
+        texts += [f"{opening} {prose(14, f'clean {n}')}" for n in range(100)]
+        verified.clear()
+        matches = ItemIndex(items, 0.1, 0.99, seed=0).search(Normalised.of([text.encode() for text in texts]))
+        found = {text for text, item, *_ in matches if text == item}
+        assert set(range(50)) <= found and len(found) >= 98 and len(verified) < 1000

@@ -4,7 +4,8 @@ Texts and items are compared in lower case, with one space for each run of anyth
 digits. A document contains an item if some window of it is within the allowed edit distance.
 Random-walk hashes propose windows, and an exact edit distance confirms each, so no match is false.
 
-The benchmark goes to the documents in blocks of bounded size. Documents are never shuffled.
+The benchmark goes to the documents in blocks of bounded size. With one block, documents are never
+shuffled. With more, each block stores only its matches, and those are joined to the documents once.
 """
 
 import math
@@ -12,15 +13,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
+import ahocorasick
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import unused_name
+from tillwatch.llm.columns import attach, unused_name
 from tillwatch.llm.kernels.cgk import SHORTEST_ITEM, ItemIndex, Normalised
 from tillwatch.llm.tasks import map_texts
+from tillwatch.operators.joins import stack
 from tillwatch.sources.scratch import Workspace, materialize
 
-_MATCHES = "array<struct<item_id: long, distance: int, start: long, end: long>>"
+_MATCHES = "array<struct<item_id: long, distance: int, start: long, end: long, is_short: boolean>>"
 _SEARCHED_AT_ONCE = 256 << 10
 
 
@@ -30,8 +34,10 @@ class ContaminationSettings:
 
     Hashing is repeated until it finds ``target_recall`` of trial copies with that many scattered
     edits; closer copies are found more often, and exact ones always. An item of fewer than
-    ``min_item_chars`` normalised characters would turn up by chance, and is no evidence of a leak.
-    The corpus is read once for every ``block_chars`` characters of the benchmark.
+    ``min_item_chars`` normalised characters would turn up by chance, so it is reported but is no evidence
+    of a leak. Such items, and all that are too short for a walk, are matched exactly and as whole words.
+    The corpus is read once for every ``block_chars`` characters of the benchmark, and each such character
+    takes about 40 bytes of a worker's memory per repetition.
     """
 
     edit_rate: float = 0.1
@@ -41,8 +47,8 @@ class ContaminationSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 <= self.edit_rate < 0.5 or self.min_item_chars < SHORTEST_ITEM:
-            raise ValueError(f"edit_rate must be in [0, 0.5) and min_item_chars at least {SHORTEST_ITEM}")
+        if not 0 <= self.edit_rate < 0.5:
+            raise ValueError("edit_rate must be in [0, 0.5)")
 
 
 def find_benchmark_items(
@@ -52,53 +58,87 @@ def find_benchmark_items(
 
     An item is listed once, with its closest window; of equally close ones, the first. Offsets count
     the original text's code points from 0. Items with one text share the lowest of their ids. Null
-    and empty texts match nothing, on either side, nor does an empty benchmark. Every row stays,
-    and other columns pass through unless they have the result's name.
+    texts and those without a letter or digit match nothing, on either side, nor does an empty benchmark.
+    Items below ``min_item_chars`` are listed in ``short_matches`` instead. Texts of any length are searched
+    whole. Every row stays, so an empty table stays empty, and other columns pass through unless they have
+    a result's name.
     """
     name = unused_name(docs, "found")
-    return _with_matches(docs, benchmark, settings, name).withColumn("matches", F.col(name)).drop(name)
+    results = {"matches": _of_kind(name, is_short=False), "short_matches": _of_kind(name, is_short=True)}
+    return _with_matches(docs, benchmark, settings, name).withColumns(results).drop(name)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: ContaminationSettings = ContaminationSettings()
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_benchmark_items`` finds nothing."""
+    """The rows, unchanged, in which ``find_benchmark_items`` finds no ``matches``."""
     name = unused_name(docs, "found")
-    return _with_matches(docs, benchmark, settings, name).where(F.size(name) == 0).drop(name)
+    return _with_matches(docs, benchmark, settings, name).where(F.size(_of_kind(name, is_short=False)) == 0).drop(name)
+
+
+class _Block:
+    """The searchable form of a bounded number of items."""
+
+    def __init__(self, items: DataFrame, settings: ContaminationSettings):
+        rows = sorted(items.collect(), key=lambda row: row.text)
+        normalised = Normalised.of([row.text.encode() for row in rows])
+        self._walked_ids, self._exact, walked = [], ahocorasick.Automaton(), []
+        for row, (start, end) in zip(rows, pairwise(normalised.bounds)):
+            text = normalised.text[start:end].strip()
+            if len(text) >= max(settings.min_item_chars, SHORTEST_ITEM):
+                self._walked_ids.append(row.item_id)
+                walked.append(text)
+            elif text:
+                entry = row.item_id, len(text), len(text) < settings.min_item_chars
+                self._exact.add_word(f" {text} ", (*self._exact.get(f" {text} ", ()), entry))
+        self._index = ItemIndex(walked, settings.edit_rate, settings.target_recall, settings.seed)
+        self._exact.make_automaton()
+
+    def search(self, documents: list[bytes]) -> Iterator[list[tuple]]:
+        """The matches of each document."""
+        texts, closest = Normalised.of(documents), [{} for _ in documents]
+        for document, item, *match in self._index.search(texts):
+            closest[document][item] = min(match, closest[document].get(item, match))
+        for document, found in enumerate(closest):
+            walked = [(self._walked_ids[item], *match, False) for item, match in found.items()]
+            yield [*walked, *self._exact_matches(texts, document)] if len(self._exact) else walked
+
+    def _exact_matches(self, texts: Normalised, document: int) -> Iterator[tuple]:
+        first_ends, (start, end) = {}, texts.bounds[document : document + 2]
+        for last, entries in self._exact.iter(f" {texts.text[start:end]} "):
+            first_ends.setdefault(entries, start + last - 1)
+        for entries, stop in first_ends.items():
+            for item_id, length, is_short in entries:
+                first, last = (texts.sources[[stop - length, stop - 1]] - texts.offsets[document]).tolist()
+                yield item_id, 0, first, last + 1, is_short
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, settings: ContaminationSettings, name: str) -> DataFrame:
     with Workspace() as work:
-        items = benchmark.where(F.length("text") >= settings.min_item_chars)
-        items = work.store(items.groupBy("text").agg(F.min("item_id").alias("item_id")))
+        items = work.store(benchmark.where(F.length("text") > 0).groupBy("text").agg(F.min("item_id").alias("item_id")))
         (chars,) = items.agg(F.sum(F.length("text"))).first()
         blocks = max(1, math.ceil((chars or 0) / settings.block_chars))
 
-        def matches_in(block: int) -> Column:
-            return _matches(items.where(F.pmod(F.xxhash64("text"), blocks) == block), settings)
-
-        docs, earlier = docs.withColumn(name, matches_in(0)), []
-        for block in range(1, blocks):
-            stored = work.store(docs)
-            work.discard(*earlier)
-            docs, earlier = stored.withColumn(name, F.concat(name, matches_in(block))), [stored]
-        docs = docs.withColumn(name, F.sort_array(name))
-        return materialize(docs) if earlier else docs
-
-
-def _matches(block: DataFrame, settings: ContaminationSettings) -> Column:
-    """The matches of ``text`` with one block of items."""
-    rows = sorted(block.collect(), key=lambda row: row.text)
-    normalised = Normalised.of([row.text.encode() for row in rows])
-    texts = [normalised.text[start:end].strip() for start, end in pairwise(normalised.bounds)]
-    items = [(row.item_id, text) for row, text in zip(rows, texts) if len(text) >= settings.min_item_chars]
-    index = ItemIndex([text for _, text in items], settings.edit_rate, settings.target_recall, settings.seed)
-    shared = block.sparkSession.sparkContext.broadcast((index, [item_id for item_id, _ in items]))
-
-    def search(documents: list[bytes]) -> Iterator[list[tuple]]:
-        (index, item_ids), closest = shared.value, [{} for _ in documents]
-        for document, item, *match in index.search(Normalised.of(documents)):
-            closest[document][item] = min(match, closest[document].get(item, match))
-        return ([(item_ids[item], *match) for item, match in found.items()] for found in closest)
+        def share(block: int) -> Broadcast:
+            own = items.where(F.pmod(F.xxhash64("text"), blocks) == block)
+            return docs.sparkSession.sparkContext.broadcast(_Block(own, settings))
+
+        if blocks == 1:
+            return docs.withColumn(name, _matches(share(0)))
+
+        key, found = F.sha2("text", 256), []
+        for block in map(share, range(blocks)):
+            hits = docs.select("text", _matches(block).alias("found")).where(F.size("found") > 0)
+            found.append(work.store(hits.select(key.alias("key"), "found").distinct()))
+            block.unpersist()
+        by_text = materialize(stack(found).groupBy("key").agg(F.flatten(F.collect_list("found")).alias("found")))
+    return attach(docs, key, by_text, name).withColumn(name, F.coalesce(name, F.array().cast(_MATCHES)))
+
+
+def _matches(block: Broadcast) -> Column:
+    return map_texts("text", lambda documents: block.value.search(documents), _MATCHES, _SEARCHED_AT_ONCE)
+
 
-    return map_texts("text", search, _MATCHES, _SEARCHED_AT_ONCE)
+def _of_kind(name: str, is_short: bool) -> Column:
+    chosen = F.filter(F.sort_array(name), lambda match: match["is_short"] == is_short)
+    return F.transform(chosen, lambda match: match.dropFields("is_short"))

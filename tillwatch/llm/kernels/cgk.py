@@ -6,11 +6,13 @@ over two strings fall back into step soon after an edit, so few edits become few
 Hashing a sample of the steps is then a locality-sensitive hash.
 
 The differing steps grow with the square of the edits that a walk passes. A window is therefore
-covered by many short walks, and not by one long one.
+covered by many short walks, and not by one long one. Walks that many items share, as in a common
+opening, would send every such item to verification; an item with enough walks of its own goes without them.
 """
 
 import random
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,8 @@ _LEGS, _SAMPLES_PER_LEG = 4, 4
 # Items are classed by the largest of these sizes that they reach, which sets their walks' length.
 _SIZE_CLASSES = (64, 32, 16, 8)
 _MAX_REPETITIONS = 64
+# A hash is common if more items have it.
+_RARE_ITEMS = 8
 _TRIALS, _TRIAL_CHARS = 1000, 1000
 
 SHORTEST_ITEM = _SIZE_CLASSES[-1]
@@ -56,6 +60,7 @@ class WalkTable:
     """One repetition: the coins of a walk, the steps sampled, and the items under each sample's hash.
 
     Items are walked from every offset, so a text need only be walked from every ``stride``-th.
+    ``walks`` has, for each item, the number of its walks in the table and the offset of the first.
     """
 
     def __init__(self, items: dict[int, str], size_class: int, seed: int):
@@ -70,7 +75,12 @@ class WalkTable:
         places, keys, hashes = np.arange(lengths.sum()), np.zeros(lengths.sum(), np.uint64), []
         for leg in range(_LEGS):
             hashes.append(self._walk(leg, symbols, places, keys).copy())
-        inside = places < np.repeat(np.cumsum(lengths), lengths)
+        members, offsets = np.repeat(np.arange(len(items)), lengths), ranges(np.zeros_like(lengths), lengths)
+        inside = np.flatnonzero(places < np.cumsum(lengths)[members])
+        inside = inside[self._is_needed(keys[inside], members[inside], offsets[inside], size_class // 2)]
+        _, firsts, counts = np.unique(members[inside], return_index=True, return_counts=True)
+        self.walks = dict(zip(items, zip(counts.tolist(), offsets[inside[firsts]].tolist())))
+
         self._shift = np.uint64(64 - (16 * len(places)).bit_length())
         self._seen = np.zeros(1 << (64 - int(self._shift)), np.uint8)
         for leg, so_far in enumerate(hashes):
@@ -94,6 +104,15 @@ class WalkTable:
         counts = np.searchsorted(self._keys, keys, "right") - firsts
         return np.repeat(starts, counts), self._owners[ranges(firsts, counts)]
 
+    def _is_needed(self, keys: np.ndarray, members: np.ndarray, offsets: np.ndarray, enough: int) -> np.ndarray:
+        """True for rare walks, and for all of an item that lacks ``enough`` rare ones to meet each start of a text."""
+        order = np.argsort(keys, kind="stable")
+        opens = run_starts(keys[order])
+        bucket, is_rare = np.cumsum(opens) - 1, np.empty(len(keys), bool)
+        is_rare[order] = np.bincount(bucket, opens | run_starts(members[order]))[bucket] <= _RARE_ITEMS
+        by_start = np.bincount(members * self.stride + offsets % self.stride, is_rare, (members[-1] + 1) * self.stride)
+        return is_rare | (by_start.reshape(-1, self.stride).min(axis=1) * self.stride < enough)[members]
+
     def _walk(self, leg: int, symbols: np.ndarray, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Move the walks at ``places`` through a leg, and add the sampled symbols to their ``keys``."""
         for (factor, addend), is_sampled in zip(self._coins[leg], self._sampled[leg]):
@@ -108,7 +127,7 @@ class WalkTable:
 class ItemIndex:
     """Walk tables over normalised items, repeated until they reach a target recall.
 
-    Recall is measured where it is lowest: on the shortest tenth of each class of items, in copies
+    Recall is measured where it is lowest: on the tenth of each class of items with the fewest walks, in copies
     with as many random edits as ``edit_rate`` allows. A copy without edits is always found.
     """
 
@@ -152,15 +171,16 @@ class ItemIndex:
         self, items: dict[int, str], size_class: int, edit_rate: float, target_recall: float, seed: int
     ) -> None:
         chance = random.Random(seed)
-        shortest = sorted(items, key=lambda number: len(items[number]))[: len(items) // 10 + 1]
-        sought = np.array(chance.choices(shortest, k=_TRIALS))
-        originals = [items[number][:_TRIAL_CHARS] for number in sought]
+        tables = (WalkTable(items, size_class, seed * _MAX_REPETITIONS + n) for n in range(_MAX_REPETITIONS))
+        first = next(tables)
+        sought = np.array(chance.choices(sorted(items, key=first.walks.get)[: len(items) // 10 + 1], k=_TRIALS))
+        originals = [items[number][first.walks[number][1] :][:_TRIAL_CHARS] for number in sought]
         copies = [mutate(item, int(len(item) * edit_rate), chance) for item in originals]
         ends, symbols = np.cumsum([len(copy) for copy in copies]), as_symbols("".join(copies))
         found = np.zeros(_TRIALS, bool)
-        for repetition in range(_MAX_REPETITIONS):
-            self.tables.append(WalkTable(items, size_class, seed * _MAX_REPETITIONS + repetition))
-            places, owners = self.tables[-1].collisions(symbols, ends[-1])
+        for table in chain([first], tables):
+            self.tables.append(table)
+            places, owners = table.collisions(symbols, ends[-1])
             trials = np.searchsorted(ends, places, "right")
             found[trials[sought[trials] == owners]] = True
             if found.mean() >= target_recall:
