@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.rows import column, frame, keyed
-from tillwatch.llm.kernels.crf import forward_backward, gradients
+from tillwatch.llm.kernels.crf import forward_backward, gradients, tagger_words
 from tillwatch.llm.language_id import (
     LanguageSettings,
     identify_languages,
@@ -103,3 +103,25 @@ def test_an_empty_table_teaches_no_language_and_a_single_one_is_certain(spark):
         model = train_language_model(frame(spark, LABELLED, rows), BRIEF)
         assert identify_languages(docs, model).select("lang_pred", "score").collect() == [verdict]
     assert identify_languages(documents(spark, []), model).collect() == []
+
+
+def test_a_verdict_is_the_expected_share_over_all_labellings(spark, model):
+    texts = [" ".join(prose(2, n, lang) for lang in pair) for n, pair in enumerate(product(LANGUAGES, repeat=2))]
+    found = keyed(identify_languages(documents(spark, texts), model), "doc_id")
+    for doc_id, text in enumerate(texts):
+        words, tagger = tagger_words([text.encode()]), model.tagger
+        scores = tagger.scores(*tagger.features(words.units, words.starts, words.ends, words.hashes()), 4)
+        paths = np.array(list(product(range(3), repeat=4)))
+        merits = scores[np.arange(4), paths].sum(axis=1) + tagger.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        shares = np.exp(merits) @ np.eye(3)[paths].mean(axis=1) / np.exp(merits).sum()
+        assert found[doc_id]["lang_pred"] == LANGUAGES[shares.argmax()]
+        assert found[doc_id]["score"] == pytest.approx(shares.max())
+
+
+def test_training_reads_texts_to_their_end(spark):
+    texts = [(f"{'1 ' * 50_000} {prose(300, 1, lang)}", lang) for lang in LANGUAGES]
+    model = train_language_model(frame(spark, LABELLED, texts), BRIEF)
+    unseen = documents(spark, [prose(30, 2, lang) for lang in LANGUAGES])
+    assert tuple(column(identify_languages(unseen, model), "lang_pred", "doc_id")) == LANGUAGES
+    with pytest.raises(ValueError, match="max_languages"):
+        train_language_model(frame(spark, LABELLED, texts), LanguageSettings(max_languages=2))

@@ -112,8 +112,10 @@ def train_tagger(corpora: list[bytes], steps: int, seed: int) -> WordTagger:
     Code-switched chains are spliced from runs of those texts, all labels equally often. AdaGrad
     climbs their conditional log-likelihood.
     """
+    # Hashing takes many times a text's memory, so it goes label by label.
+    hashes = np.concatenate([tagger_words([corpus]).hashes() for corpus in corpora])
     words, labels = tagger_words(corpora), len(corpora)
-    hashes, sizes = words.hashes(), np.diff(words.bounds)
+    sizes = np.diff(words.bounds)
     weights, transitions = np.zeros((labels, 1 << _FEATURE_BITS), np.float32), np.zeros((labels, labels))
     tagger = WordTagger(weights, transitions, *_lexicon(hashes, sizes))
     weight_squares, transition_squares = np.full_like(weights, 0.1), np.full_like(transitions, 0.1)

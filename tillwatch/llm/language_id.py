@@ -21,17 +21,16 @@ from tillwatch.llm.tasks import map_texts
 
 UNDETERMINED = "und"
 
-_MAX_LANGUAGES = 256
 _TAGGED_AT_ONCE = 2 << 20
 _LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """Training reads an excerpt of ``excerpt_chars`` from at most ``sample_documents`` per language."""
+    """Training reads at most ``sample_documents`` whole texts per language, and refuses over ``max_languages``."""
 
     sample_documents: int = 600
-    excerpt_chars: int = 1000
+    max_languages: int = 256
     steps: int = 150
     seed: int = 0
 
@@ -57,9 +56,9 @@ def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageS
     Rows with a null label or without a letter teach nothing, and a repeated text counts once.
     """
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(_MAX_LANGUAGES + 1).collect()
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(settings.max_languages + 1).collect()
+    if len(sizes) > settings.max_languages:
+        raise ValueError(f"lang has more than max_languages = {settings.max_languages} values")
     if not sizes:
         return LanguageModel((), None)
 
@@ -67,14 +66,12 @@ def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageS
     shares = [F.lit(value) for lang, size in sizes for value in (lang, 2 * settings.sample_documents / size)]
     drawn = labelled.withColumn("draw", hash_fraction("text", F.lit(settings.seed)))
     drawn = drawn.where(F.col("draw") < F.create_map(*shares)[F.col("lang")])
-    spare = F.greatest(F.length("text") - settings.excerpt_chars, F.lit(0))
-    excerpt = F.substr("text", 1 + F.pmod(F.hash("draw"), spare + 1), F.lit(settings.excerpt_chars))
-    excerpts = drawn.select("lang", "draw", excerpt.alias("excerpt")).distinct()
+    drawn = drawn.select("lang", "draw", "text").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = excerpts.withColumn("rank", rank).where(F.col("rank") <= settings.sample_documents).collect()
+    sample = drawn.withColumn("rank", rank).where(F.col("rank") <= settings.sample_documents).collect()
 
     by_language = groupby(sorted(sample), lambda row: row.lang)
-    corpora = {lang: "\n".join(row.excerpt for row in rows) for lang, rows in by_language}
+    corpora = {lang: "\n".join(row.text for row in rows) for lang, rows in by_language}
     corpora = {lang: text.encode() for lang, text in corpora.items() if any(map(str.isalpha, text))}
     tagger = train_tagger(list(corpora.values()), settings.steps, settings.seed) if corpora else None
     return LanguageModel(tuple(corpora), tagger)
@@ -85,7 +82,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is read, and all of it. One that is null or has no letter is ``und`` with score 0,
     as is every text under a model without languages. The first language in alphabetical order wins
-    a tie. Every row stays, and other columns pass through unless they have a result's name.
+    a tie. Every row stays, so an empty table stays empty, and other columns pass through unless they
+    have a result's name.
     """
     return with_fields(docs, _verdict(docs, model))
 
