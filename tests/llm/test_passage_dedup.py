@@ -27,7 +27,7 @@ def test_only_the_earliest_copy_of_a_line_stays(spark):
     seen, expected = set(), []
     for text in texts:
         expected.append([])
-        for line in re.finditer(r"\w(.*\w)?", text):
+        for line in re.finditer(".+", text):
             unit = tuple(re.findall(r"\w+", line[0].lower()))
             if len(unit) >= 3 and unit in seen:
                 expected[-1].append({"start": line.start(), "end": line.end()})
@@ -104,3 +104,9 @@ def test_odd_rows_all_stay(spark):
     assert bag(cleaned.select("doc_id", "text")) == Counter(expected)
     assert_clashing_columns_survive(cleaned)
     assert drop_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_a_repeated_line_without_spaces_goes_whole_but_a_short_one_stays(spark):
+    long_line, short_line = f"「{'春眠不觉晓，处处闻啼鸟。' * 5}」", "夜来风雨声。"
+    docs = documents(spark, [f"{long_line}\n{short_line}", f"{short_line}\n{long_line}"])
+    assert column(drop_repeated_passages(docs), "text", "doc_id") == [f"{long_line}\n{short_line}", f"{short_line}\n"]

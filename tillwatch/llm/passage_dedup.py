@@ -31,6 +31,8 @@ _UNITS = "doc_id long, version long, word int, start int, end int, digest long,
 _NO_RUN = np.iinfo(np.uint64).max
 # A run has the number of its first word in its text; a line or a paragraph has this instead.
 _NO_WORD = -1
+# Where the scripts without spaces begin and end: Thai and Lao, Myanmar, Khmer, kana and Han, further Han.
+_UNSPACED = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000, 0x20000, 0x40000)
 
 # The text, first word, start, end and digest of each unit in a block of texts.
 _Found = tuple[np.ndarray, ...]
@@ -40,6 +42,7 @@ _Found = tuple[np.ndarray, ...]
 class PassageSettings:
     """A ``unit`` counts if it has ``min_words`` words; shorter ones repeat innocently.
 
+    In scripts without spaces, two letters count as a word. A unit is cut whole, with the signs at its ends.
     Of any ``run_gap`` consecutive runs of ``run_words`` words, one is a unit. So a repeated passage
     of ``run_words + run_gap - 1`` words is found wherever it stands, and is removed from its first
     word to its last. ``run_words=None`` hashes whole lines or paragraphs only.
@@ -143,12 +146,15 @@ def _hash_units(texts: list[bytes], settings: PassageSettings) -> _Found:
     words = letter_words(points, offsets, digits=True)
     hashes, owners = words.hashes(), np.repeat(np.arange(len(texts)), np.diff(words.bounds))
 
-    sections = np.searchsorted(_breaks(points, settings.unit), words.starts)
+    feeds = np.flatnonzero(points == ord("\n"))
+    sections = np.searchsorted(_breaks(points, feeds, settings.unit), words.starts)
     edges = np.append(np.flatnonzero(run_starts(sections) | run_starts(owners)), len(hashes))
-    long_enough = np.diff(edges) >= settings.min_words
+    long_enough = np.maximum(np.diff(edges), _unspaced_letters(words, edges) // 2) >= settings.min_words
     firsts, lasts = edges[:-1][long_enough], edges[1:][long_enough]
     rows, digests = owners[firsts], span_hashes(hashes, firsts, lasts).view(np.int64)
-    found = rows, np.full(len(rows), _NO_WORD), *_spans(words, rows, firsts, lasts), digests
+    starts = np.append(0, feeds + 1)[np.searchsorted(feeds, words.starts[firsts])]
+    ends = feeds[np.searchsorted(feeds, words.ends[lasts - 1])]
+    found = rows, np.full(len(rows), _NO_WORD), starts - offsets[rows], ends - offsets[rows], digests
     if not settings.run_words:
         return found
 
@@ -178,9 +184,15 @@ def _spans(words: Words, rows: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
     return words.starts[firsts] - words.offsets[rows], words.ends[lasts - 1] - words.offsets[rows]
 
 
-def _breaks(points: np.ndarray, unit: str) -> np.ndarray:
+def _unspaced_letters(words: Words, edges: np.ndarray) -> np.ndarray:
+    """How many letters of scripts without spaces lie between each two of the edges, which are numbers of words."""
+    places = np.flatnonzero(words.units >= _UNSPACED[0])
+    places = places[np.searchsorted(_UNSPACED, words.units[places], "right") % 2 == 1]
+    return np.diff(np.searchsorted(places, np.append(words.starts, len(words.units))[edges]))
+
+
+def _breaks(points: np.ndarray, feeds: np.ndarray, unit: str) -> np.ndarray:
     """The line feeds that end a unit: all of them, or for paragraphs those that end a blank line."""
-    feeds = np.flatnonzero(points == ord("\n"))
     if unit == "line":
         return feeds
     visible_before = np.cumsum(points > ord(" "))[feeds]
