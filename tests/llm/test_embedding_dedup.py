@@ -71,3 +71,20 @@ def test_bits_are_balanced_even_if_vectors_lean_one_way():
     quantiser = fit_quantiser(sample, width=12, min_cosine=0.98, recall=0.99, seed=0)
     shares = (quantiser.codes(sample)[:, :, None] >> np.arange(12) & 1).mean(axis=0)
     assert quantiser.width == 12 and np.abs(shares - 0.5).max() < 0.06
+
+
+def test_leaning_vectors_keep_their_width_their_recall_and_nearly_linear_candidates():
+    random, pairs = np.random.default_rng(4), []
+    vectors = unit(random.standard_normal((1 << 15, 384)) + 3**0.5)
+    sideways = random.standard_normal((4000, 384))
+    sideways = unit(sideways - vectors[-4000:] * (sideways * vectors[-4000:]).sum(axis=1, keepdims=True))
+    ends = vectors[-4000:], 0.98 * vectors[-4000:] + (1 - 0.98**2) ** 0.5 * sideways
+    for size, width in ((1 << 13, 14), (1 << 15, 16)):
+        quantiser = fit_quantiser(vectors[:4096], width, min_cosine=0.98, recall=0.999, seed=0)
+        distances = np.bitwise_count(np.bitwise_xor(*map(quantiser.signatures, ends)).view(np.uint64)).sum(axis=1)
+        found = np.equal(*map(quantiser.codes, ends)).any(axis=1) & (distances <= quantiser.radius)
+        assert quantiser.width == width and found.mean() >= 0.99
+        pairs.append(sum((np.bincount(table) ** 2).sum() - size for table in quantiser.codes(vectors[:size]).T) / 2)
+    assert pairs[1] < 6.5 * pairs[0] and pairs[1] < 0.003 * size**2 / 2
+    with pytest.raises(ValueError, match="miss the recall"):
+        fit_quantiser(vectors[:4096], 16, min_cosine=0.98, recall=0.999, seed=0, max_tables=1)

@@ -1,8 +1,9 @@
 """Grouping near-duplicate embeddings through learned binary codes.
 
 Iterative quantisation gives each vector a code, and each substring of the code keys one table.
-Vectors that share a bucket in some table are compared by the Hamming distance of their whole codes.
-Only those with a close partner have their original vectors fetched, for an exact cosine.
+Vectors that share a bucket in some table are compared by the Hamming distance of a 128-bit signature, the
+only part of the code that travels with each table's row. Only those with a close partner have their original
+vectors fetched, for an exact cosine.
 """
 
 import math
@@ -13,21 +14,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import hash_fraction
 from tillwatch.llm.columns import attach, unused_name
-from tillwatch.llm.kernels.itq import Quantiser, fit_quantiser, unit_vectors
+from tillwatch.llm.kernels.itq import VECTORS_PER_BUCKET, Quantiser, fit_quantiser, unit_vectors
 from tillwatch.llm.tasks import map_columns, map_groups
 from tillwatch.llm.tiles import TILE, place_in_tiles, random_block, tile_sides, with_smallest_id
 from tillwatch.operators.graph_blocks import lowest_connected
 from tillwatch.sources.scratch import Workspace, materialize
 
 _SCOPED_TILE = ("scope", *TILE)
+_SIGNATURE = ("front", "back")
 # A bucket is named by its table's number, above a substring of at most this many bits.
 _MAX_WIDTH = 32
-_VECTORS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ class EmbeddingSettings:
     """Vectors link at a cosine of ``min_cosine`` or more, and never below it.
 
     Codes are learned on at most ``sample_vectors`` vectors, and set up to find ``target_recall`` of
-    the pairs that only just link. A side of a tile holds about ``tile_vectors`` vectors.
+    the pairs that only just link; needing over ``max_tables`` for that is an error, which bounds the
+    broadcast quantiser. A side of a tile holds about ``tile_vectors`` vectors.
     """
 
     min_cosine: float = 0.98
@@ -43,6 +46,7 @@ class EmbeddingSettings:
     sample_vectors: int = 8192
     tile_vectors: int = 512
     seed: int = 0
+    max_tables: int = 2048
 
 
 def group_near_duplicates(rows: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:
@@ -52,7 +56,7 @@ def group_near_duplicates(rows: DataFrame, settings: EmbeddingSettings = Embeddi
     that is null, empty, zero, or holds a null or non-finite number links with nothing. ``n_links``
     counts the other rows linked directly, repeated rows included. ``component_id`` is the smallest
     id that links lead to, and null only if all of them are; a row with that id is ``kept``. Every
-    row stays, and other columns pass through unless they have a result's name.
+    row stays, so an empty table stays empty, and other columns pass through unless they have a result's name.
     """
     with Workspace() as work:
         nodes = work.store(_distinct_vectors(rows))
@@ -95,12 +99,12 @@ def _fit(nodes: DataFrame, settings: EmbeddingSettings) -> Quantiser | None:
     largest, total = nodes.groupBy("scope").count().agg(F.max("count"), F.sum("count")).first()
     if not largest:
         return None
-    width = min(max(8, (largest // _VECTORS_PER_BUCKET).bit_length()), _MAX_WIDTH)
+    width = min(max(8, (largest // VECTORS_PER_BUCKET).bit_length()), _MAX_WIDTH)
     draw = hash_fraction("digest")
     drawn = nodes.where(draw < 2 * settings.sample_vectors / total).orderBy(draw).limit(settings.sample_vectors)
     vectors = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     sample = unit_vectors(vectors, dimension=pc.mode(vectors.value_lengths())[0]["mode"].as_py())
-    return fit_quantiser(sample, width, settings.min_cosine, settings.target_recall, settings.seed)
+    return fit_quantiser(sample, width, settings.min_cosine, settings.target_recall, settings.seed, settings.max_tables)
 
 
 def _links(nodes: DataFrame, settings: EmbeddingSettings, work: Workspace) -> DataFrame:
@@ -109,31 +113,33 @@ def _links(nodes: DataFrame, settings: EmbeddingSettings, work: Workspace) -> Da
     if quantiser is None:
         return nodes.select("node", "node", "copies").toDF("node", "root", "linked")
 
-    def encode(vectors: pa.Array) -> list[np.ndarray]:
-        return list(quantiser.codes(unit_vectors(vectors, len(quantiser.mean))))
+    shared = nodes.sparkSession.sparkContext.broadcast(quantiser)
 
-    coded = work.store(nodes.select("scope", "node", map_columns(["embedding"], encode, "array<long>").alias("code")))
+    def encode(vectors: pa.Array) -> list[tuple]:
+        units = unit_vectors(vectors, len(shared.value.mean))
+        return list(zip(shared.value.codes(units), *shared.value.signatures(units).T))
+
+    codes = map_columns(["embedding"], encode, "code array<long>, front long, back long").alias("codes")
+    coded = work.store(nodes.select("scope", "node", codes).select("scope", "node", "codes.*"))
     buckets = F.transform("code", lambda substring, table: F.shiftleft(table.cast("long"), _MAX_WIDTH) + substring)
     members = coded.withColumn("bucket", F.explode(buckets))
     sizes = members.groupBy("scope", "bucket").agg(F.ceil(F.count("*") / settings.tile_vectors).alias("blocks"))
     members = members.join(work.store(sizes.where(F.col("blocks") > 1)), ["scope", "bucket"], "left")
     blocks = F.coalesce("blocks", F.lit(1))
-    placed = place_in_tiles(members, random_block(blocks), blocks).select(*_SCOPED_TILE, "block", "node", "code")
+    placed = place_in_tiles(members, random_block(blocks), blocks).select(*_SCOPED_TILE, "block", "node", *_SIGNATURE)
 
     screen = partial(_members_with_candidates, radius=quantiser.radius)
-    passed = map_groups(placed, _SCOPED_TILE, screen, placed.drop("code").schema.toDDL())
-    passed = passed.join(coded.drop("scope"), "node").join(nodes.select("node", "embedding", "copies"), "node")
-    rerank = partial(_exact_links, radius=quantiser.radius, min_cosine=settings.min_cosine)
+    passed = map_groups(placed, _SCOPED_TILE, screen, placed.schema.toDDL())
+    passed = passed.join(nodes.select("node", "embedding", "copies"), "node")
+    rerank = partial(_exact_links, shared=shared, min_cosine=settings.min_cosine)
     return map_groups(passed, _SCOPED_TILE, rerank, "node long, root long, linked long")
 
 
 def _candidates(tile: pa.RecordBatch, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tile's pairs within the Hamming radius, except those that an earlier table also holds."""
+    """The tile's pairs whose signatures lie within the Hamming radius."""
     left, right, due = tile_sides(tile)
-    codes = tile["code"].flatten().to_numpy().reshape(len(tile), -1).astype(np.uint32)
-    differing = np.bitwise_count(codes[left, None] ^ codes[right])
-    table = tile["bucket"][0].as_py() >> _MAX_WIDTH
-    return left, right, due & differing[:, :, :table].all(axis=2) & (differing.sum(axis=2) <= radius)
+    words = (tile[name].to_numpy().view(np.uint64) for name in _SIGNATURE)
+    return left, right, due & (sum(np.bitwise_count(word[left, None] ^ word[right]) for word in words) <= radius)
 
 
 def _members_with_candidates(tile: pa.RecordBatch, radius: int) -> Iterator[tuple]:
@@ -141,12 +147,19 @@ def _members_with_candidates(tile: pa.RecordBatch, radius: int) -> Iterator[tupl
         return iter(())
     left, right, close = _candidates(tile, radius)
     passed = np.union1d(left[close.any(axis=1)], right[close.any(axis=0)])
-    return zip(*(column.to_numpy()[passed].tolist() for column in tile.drop_columns("code").columns))
+    return zip(*(column.to_numpy()[passed].tolist() for column in tile.columns))
 
 
-def _exact_links(tile: pa.RecordBatch, radius: int, min_cosine: float) -> Iterator[tuple]:
-    left, right, close = _candidates(tile, radius)
+def _exact_links(tile: pa.RecordBatch, shared: Broadcast, min_cosine: float) -> Iterator[tuple]:
+    """A pair counts in the first table that holds it. The earlier substrings are computed anew, not shuffled."""
+    quantiser = shared.value
+    left, right, close = _candidates(tile, quantiser.radius)
     units = unit_vectors(tile["embedding"], len(tile["embedding"][0]))
+    folded = units if units.shape[1] == len(quantiser.mean) else unit_vectors(tile["embedding"], len(quantiser.mean))
+    for earlier in quantiser.codes(folded, tables=tile["bucket"][0].as_py() >> _MAX_WIDTH).T:
+        close &= earlier[left, None] != earlier[right]
+        if not close.any():
+            return iter(())
     rows, columns = np.nonzero(close & (units[left] @ units[right].T >= min_cosine))
     a, b = left[rows], right[columns]
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

@@ -8,51 +8,66 @@ import numpy as np
 import pyarrow as pa
 
 _BITS_PER_ROTATION, _ITERATIONS = 64, 25
-_MAX_TABLES, _TRIALS = 64, 8192
+_SIGNATURE_BITS, _TRIALS = 128, 8192
+# Shuffling a vector into one more table costs about as much as this many comparisons within a tile.
+_COMPARISONS_PER_ROW = 256
+
+VECTORS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True, eq=False)
 class Quantiser:
-    """Gives a unit vector one substring of ``width`` bits for each of several ``tables``.
+    """Gives a unit vector one substring of ``width`` bits for each of several ``tables``, and a short signature.
 
-    Neighbours are expected to agree in some substring, and to differ in at most ``radius`` bits.
+    Neighbours are expected to agree in some substring, and their signatures to differ in at most ``radius`` bits.
+    Two unrelated vectors share a given table's bucket with the chance ``crowding``.
     """
 
     mean: np.ndarray
-    planes: np.ndarray
-    tables: int
-    width: int
+    planes: list[np.ndarray]
+    signature_planes: np.ndarray
     radius: int
+    crowding: float
+
+    @property
+    def tables(self) -> int:
+        return len(self.planes)
+
+    @property
+    def width(self) -> int:
+        return self.planes[0].shape[1]
+
+    def codes(self, units: np.ndarray, tables: int | None = None) -> np.ndarray:
+        """A row of substrings for each vector, for all tables or for so many leading ones."""
+        centred, codes = units - self.mean, np.empty((len(units), len(self.planes[:tables])), np.int64)
+        for table, planes in enumerate(self.planes[:tables]):
+            codes[:, table] = (centred @ planes > 0) @ (1 << np.arange(self.width))
+        return codes
 
-    def codes(self, units: np.ndarray) -> np.ndarray:
-        """A row of substrings for each vector."""
-        bits = ((units - self.mean) @ self.planes > 0).reshape(len(units), self.tables, self.width)
-        return bits @ (1 << np.arange(self.width))
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """A row of two 64-bit words for each vector."""
+        return np.packbits((units - self.mean) @ self.signature_planes > 0, axis=1).view(np.int64)
 
 
-def fit_quantiser(sample: np.ndarray, width: int, min_cosine: float, recall: float, seed: int) -> Quantiser:
+def fit_quantiser(
+    sample: np.ndarray, width: int, min_cosine: float, recall: float, seed: int, max_tables: int = 2048
+) -> Quantiser:
     """Learn rotations on half of a sample of unit vectors, and on the other half how many tables to use.
 
-    Tables are added until they bring together ``recall`` of trial pairs at exactly ``min_cosine``.
-    If too many would be needed, the substrings are narrowed, in the end to a comparison of all.
+    The width is kept, and tables are added until they bring together ``recall`` of trial pairs at exactly
+    ``min_cosine``. Centring the vectors balances the bits, but also widens the angles between neighbours.
+    It is left out if its further tables would cost more than the crowded buckets that it avoids.
     """
-    random = np.random.default_rng(seed)
-    mean = sample[::2].mean(axis=0)
-    first, second = _trial_pairs(sample[1::2] if len(sample) > 1 else sample, min_cosine, random)
-    planes = _rotated_planes(sample[::2] - mean, random)
-    # Half of the misses may come from the tables, and half from the radius.
-    wanted = (1 + recall) / 2
-    while width:
-        chosen, met, distances = [], np.zeros(_TRIALS, bool), np.zeros(_TRIALS, np.int64)
-        while len(chosen) < _MAX_TABLES:
-            chosen.append(np.column_stack(list(islice(planes, width))))
-            differing = (((first - mean) @ chosen[-1] > 0) != ((second - mean) @ chosen[-1] > 0)).sum(axis=1)
-            met, distances = met | (differing == 0), distances + differing
-            if met.mean() >= wanted:
-                radius = int(np.quantile(distances, wanted, method="higher"))
-                return Quantiser(mean, np.hstack(chosen), len(chosen), width, radius)
-        width //= 2
-    return Quantiser(mean, np.zeros((len(mean), 0)), tables=1, width=0, radius=0)
+
+    def fit(mean: np.ndarray, limit: float) -> Quantiser | None:
+        return _fit_around(mean, sample, width, min_cosine, recall, np.random.default_rng(seed), int(limit))
+
+    uncentred = fit(np.zeros(sample.shape[1]), max_tables)
+    if uncentred is None:
+        raise ValueError(f"{max_tables} tables of {width} bits miss the recall; allow more, or lower target_recall")
+    bucket_mates = uncentred.crowding * (VECTORS_PER_BUCKET << width)
+    break_even = uncentred.tables * (4 + bucket_mates / _COMPARISONS_PER_ROW)
+    return fit(sample[::2].mean(axis=0), min(break_even, max_tables)) or uncentred
 
 
 def learn_rotation(projected: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -79,6 +94,34 @@ def unit_vectors(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return units
 
 
+def _fit_around(
+    mean: np.ndarray,
+    sample: np.ndarray,
+    width: int,
+    min_cosine: float,
+    recall: float,
+    random: np.random.Generator,
+    max_tables: int,
+) -> Quantiser | None:
+    trials = _trial_pairs(sample[1::2] if len(sample) > 1 else sample, min_cosine, random)
+    first, second = (side - mean for side in trials)
+    planes = _rotated_planes(sample[::2] - mean, random)
+    # Half of the misses may come from the tables, and half from the radius.
+    wanted = (1 + recall) / 2
+    signature = np.column_stack(list(islice(planes, _SIGNATURE_BITS)))
+    radius = np.quantile(((first @ signature > 0) != (second @ signature > 0)).sum(axis=1), wanted, method="higher")
+
+    chosen, met, crowding = [], np.zeros(_TRIALS, bool), []
+    while len(chosen) < max_tables:
+        chosen.append(np.column_stack(list(islice(planes, width))))
+        bits = first @ chosen[-1] > 0
+        met |= (bits == (second @ chosen[-1] > 0)).all(axis=1)
+        crowding.append((bits[1:] == bits[:-1]).all(axis=1).mean())
+        if met.mean() >= wanted:
+            return Quantiser(mean, chosen, signature, int(radius), float(np.mean(crowding)))
+    return None
+
+
 def _rotated_planes(centred: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
     """Endless normals of hyperplanes: the principal axes under one learned rotation after another."""
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_BITS_PER_ROTATION:]
