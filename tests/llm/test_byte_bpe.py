@@ -1,5 +1,6 @@
 """The transducer gives the ids of plain merging, and the decoder the text of a plain UTF-8 decoder."""
 
+import hashlib
 import os
 import random
 import struct
@@ -12,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCS, assert_clashing_columns_survive, documents, plan_of, prose, with_clashing_columns
-from tests.support.rows import frame
+from tests.support.rows import frame, keyed
+from tillwatch.llm import queries
 from tillwatch.llm.byte_bpe import SPLIT_PATTERN, BpeSettings, ByteBpe
 from tillwatch.llm.kernels.transducer import Decoder, Encoder, Merges, parse_ranks
 
@@ -63,8 +65,8 @@ def test_every_short_piece_under_small_vocabularies_with_overlapping_merges(seed
     ranks[b"cacb"] = len(ranks)
     pieces = ["cacb", "acacb", *("".join(letters) for n in range(11) for letters in product("ab", repeat=n))]
     pieces += ["".join(pick.choices("ab", k=200)) for _ in range(20)]
-    emitted, starts = Encoder(Merges(ranks), max_moves=500).encode([piece.encode() for piece in pieces])
-    found = [unpacked(b"".join(emitted[start:end])) for start, end in pairwise(starts)]
+    ids, bounds = Encoder(Merges(ranks), max_moves=500).encode(pieces)
+    found = [ids[start:end].tolist() for start, end in pairwise(bounds)]
     assert found == list(map(library(ranks, ".+").encode_ordinary, pieces))
 
 
@@ -74,7 +76,7 @@ def test_tokens_leave_after_a_lookahead_that_does_not_grow_with_the_piece(ranks)
         encoder, state, held = Encoder(merges, 100_000), 0, [0]
         for byte in piece:
             state, certain = encoder.read(state, [byte])
-            held.append(held[-1] + 1 - sum(len(merges.tokens[token]) for token in unpacked(certain)))
+            held.append(held[-1] + 1 - sum(len(merges.tokens[token]) for token in certain))
         assert max(held) <= 200
 
 
@@ -103,7 +105,7 @@ def test_rows_and_columns_stay_and_nothing_is_shuffled(spark):
     result = vocabulary.decode(vocabulary.encode(docs))
     assert [(row["doc_id"], row["n_tokens"]) for row in result.collect()] == [(None, 2), (1, 1), (1, 1)]
     assert_clashing_columns_survive(result)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in plan_of(result) and vocabulary.round_trip(docs).collect() == result.collect()
     assert vocabulary.decode(vocabulary.encode(documents(spark, []))).collect() == []
 
 
@@ -114,3 +116,13 @@ def test_ranks_that_are_no_byte_level_merges_are_refused(spark):
         Merges(BYTES | {b"abc": 256, b"ab": 257})
     with pytest.raises(ValueError, match="max_tokens"):
         ByteBpe(spark, BYTES, BpeSettings(max_tokens=255))
+
+
+@pytest.mark.parametrize("ranks", ["byte_bpe_50k"], indirect=True)
+def test_the_query_digests_the_ids_of_plain_merging_and_the_text_itself(spark, medium_dir, ranks):
+    found, plain = keyed(queries.byte_bpe_round_trip(spark, medium_dir), "doc_id"), library(ranks)
+    for doc_id, doc in keyed(queries.corpus_table(spark, medium_dir, "documents"), "doc_id").items():
+        ids = plain.encode_ordinary(doc["text"])
+        contents = struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()
+        assert [*found.pop(doc_id).values()] == [doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)]
+    assert not found

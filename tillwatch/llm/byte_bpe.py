@@ -14,6 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.columns import with_fields
 from tillwatch.llm.kernels.transducer import Decoder, Encoder, Merges, parse_ranks
 from tillwatch.llm.tasks import map_texts
 from tillwatch.sources.filesystem import read_text
@@ -30,12 +31,12 @@ _PIECES_PER_RUN = 1 << 14
 class BpeSettings:
     """How texts are split into pieces, and two bounds on a worker's memory, which change no result.
 
-    A worker keeps about ``max_moves`` moves of the transducer, of some 300 bytes each. The vocabulary
+    A worker keeps about ``max_moves`` moves of the transducer, of some 250 bytes each. The vocabulary
     is broadcast, so one of more than ``max_tokens`` is refused.
     """
 
     pattern: str = SPLIT_PATTERN
-    max_moves: int = 400_000
+    max_moves: int = 800_000
     max_tokens: int = 1_000_000
 
 
@@ -82,6 +83,16 @@ class ByteBpe:
 
         return rows.withColumn("decoded", map_texts("ids", texts_of, "string"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The result of ``encode`` and then ``decode``, from one Python worker per task instead of two."""
+        merges, settings = self._merges, self._settings
+
+        def both_ways(texts: list[bytes]) -> list[tuple]:
+            encoded = _encode_texts(texts, _encoder_of(merges.value, settings.max_moves), settings.pattern)
+            return [(ids, len(ids) // _ID_BYTES, _decode_ids(ids, _decoder_of(merges.value))) for ids in encoded]
+
+        return with_fields(docs, map_texts("text", both_ways, "ids binary, n_tokens long, decoded string"))
+
 
 @lru_cache(maxsize=1)
 def _encoder_of(merges: Merges, max_moves: int) -> Encoder:
@@ -97,18 +108,18 @@ def _decoder_of(merges: Merges) -> Decoder:
 def _encode_texts(texts: list[bytes], encoder: Encoder, pattern: str) -> list[bytearray]:
     ids = [bytearray() for _ in texts]
     for pieces, spans in _runs_of_pieces(texts, regex.compile(pattern)):
-        emitted, starts = encoder.encode(pieces)
+        emitted, bounds = encoder.encode(pieces)
         for owner, first, end in spans:
-            ids[owner] += b"".join(filter(None, emitted[starts[first] : starts[end]].tolist()))
+            ids[owner] += emitted[bounds[first] : bounds[end]].astype("<u4").tobytes()
     return ids
 
 
-def _runs_of_pieces(texts: list[bytes], pattern: regex.Pattern) -> Iterator[tuple[list[bytes], list[tuple]]]:
+def _runs_of_pieces(texts: list[bytes], pattern: regex.Pattern) -> Iterator[tuple[list[str], list[tuple]]]:
     """A bounded number of pieces at a time, with the span of them that each text has."""
     pieces, spans = [], []
     for owner, text in enumerate(texts):
         matches = pattern.finditer(text.decode(errors="replace"), concurrent=False)
-        while more := [match[0].encode() for match in islice(matches, _PIECES_PER_RUN - len(pieces))]:
+        while more := [match[0] for match in islice(matches, _PIECES_PER_RUN - len(pieces))]:
             spans.append((owner, len(pieces), len(pieces) + len(more)))
             pieces += more
             if len(pieces) == _PIECES_PER_RUN:

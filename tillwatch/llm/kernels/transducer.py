@@ -8,17 +8,21 @@ holding back the tokens on which they differ, makes it deterministic (Mohri, 199
 
 import base64
 import math
-import struct
+from array import array
 from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tillwatch.llm.kernels.words import ranges
 
 # The symbol that follows the last byte of a piece.
 END = 256
 
 _SYMBOLS = END + 1
-_SLOTS = 1 << 20
+_SLOTS, _OUTPUTS = 1 << 20, 1 << 28
 _LONGEST_IN_LOCKSTEP = 32
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -80,7 +84,7 @@ class Merges:
 
 
 class Encoder:
-    """A deterministic transducer from the bytes of a piece to its ids, as little-endian 32-bit integers.
+    """A deterministic transducer from the bytes of a piece to its ids.
 
     A state is the bytes whose tokens are not yet certain. Each of its suffixes that begins some token
     is a guess at where the current token starts. Tokens are emitted as soon as all guesses agree on
@@ -92,69 +96,76 @@ class Encoder:
         self._merges, self._max_moves = merges, max_moves
         self._forget()
 
-    def read(self, state: int, symbols: Iterable[int]) -> tuple[int, bytes]:
+    def read(self, state: int, symbols: Iterable[int]) -> tuple[int, array]:
         """The state after more bytes, and the ids that they make certain. It is 0 at first and after ``END``."""
-        emitted = bytearray()
+        emitted = array("I")
         for symbol in symbols:
             if len(self._moves) > self._max_moves:
                 state = self._forget(*self._states[state // _SYMBOLS])
-            state, certain = self._move(state + symbol)
-            emitted += certain
-        return state, bytes(emitted)
+            state, output = divmod(self._move(state + symbol), _OUTPUTS)
+            if output:
+                emitted += self._outputs[output + 1 : output + 1 + self._outputs[output]]
+        return state, emitted
 
-    def encode(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """What each byte and ``END`` of the pieces emits, and the places there at which pieces begin or end.
+    def encode(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and the places among them at which pieces begin or end.
 
         Short pieces take their steps together, as arrays. The few long ones are read one by one.
         """
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        symbols = np.insert(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int16), np.cumsum(sizes), END)
-        starts = np.concatenate([[0], np.cumsum(sizes + 1)])
-        emitted = np.full(len(symbols), b"", object)
-
+        encoded = pa.array(pieces, pa.large_string()).view(pa.large_binary())
+        bounds = np.frombuffer(encoded.buffers()[1], np.int64, len(pieces) + 1)
+        letters = np.frombuffer(encoded.buffers()[2], np.uint8, bounds[-1])
+        symbols, starts = np.insert(letters.astype(np.int16), bounds[1:], END), bounds + np.arange(len(bounds))
+
+        is_whole = pc.is_in(encoded, pa.array(self._merges.unmerged, encoded.type)).to_numpy(zero_copy_only=False)
+        alone = is_whole | (np.diff(bounds) > _LONGEST_IN_LOCKSTEP)
+        apart = {starts[n]: self._encode_alone(pieces[n].encode()) for n in np.flatnonzero(alone).tolist()}
+        outputs = self._run_together(symbols, starts[:-1][~alone])
+        pool = self._outputs[:]
+        for place, ids in apart.items():
+            outputs[place] = _add_output(pool, ids)
+
+        pool, emitting = np.asarray(pool), np.flatnonzero(outputs)
+        counts = pool[outputs[emitting]].astype(np.int64)
+        ids = pool[ranges(outputs[emitting] + 1, counts)]
+        return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(emitting, starts)]
+
+    def _encode_alone(self, piece: bytes) -> Sequence[int]:
         whole = self._merges.unmerged
-        alone = sizes > _LONGEST_IN_LOCKSTEP
-        if whole:
-            alone |= np.fromiter(map(whole.__contains__, pieces), bool, len(pieces))
-        for number in np.flatnonzero(alone).tolist():
-            emitted[starts[number]] = self._encode_alone(pieces[number])
+        return [whole[piece]] if piece in whole else self.read(0, chain(piece, [END]))[1]
+
+    def _run_together(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The output of each symbol of the pieces that begin at the places."""
         if len(self._moves) > self._max_moves:
             self._forget()
-
-        places = starts[:-1][~alone]
-        states = np.zeros(len(places), np.int64)
+        outputs, states = np.zeros(len(symbols), np.int64), np.zeros(len(places), np.int64)
         while len(places):
-            states, emitted[places] = self._step(states + symbols[places])
-            goes_on = symbols[places] != END
-            states, places = states[goes_on], places[goes_on] + 1
-        return emitted, starts
-
-    def _encode_alone(self, piece: bytes) -> bytes:
-        if piece in self._merges.unmerged:
-            return _packed([self._merges.unmerged[piece]])
-        state, ids = self.read(0, piece)
-        return ids + self.read(state, [END])[1]
-
-    def _step(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The targets and outputs of many moves, from arrays in which each slot holds the last move put there."""
-        slots = names % _SLOTS
-        targets, outputs = self._slot_targets[slots], self._slot_outputs[slots]
-        absent = np.flatnonzero(self._slot_names[slots] != names)
-        for place, name in zip(absent.tolist(), names[absent].tolist()):
-            slot = name % _SLOTS
-            targets[place], outputs[place] = self._slot_targets[slot], self._slot_outputs[slot] = self._move(name)
-            self._slot_names[slot] = name
-        return targets, outputs
-
-    def _move(self, name: int) -> tuple[int, bytes]:
-        """The target and output of a move, which is named by the sum of its state and its symbol."""
+            moves = self._moves_named(states + symbols.take(places))
+            outputs[places] = moves & (_OUTPUTS - 1)
+            # Only END leads back to state 0.
+            goes_on = np.flatnonzero(moves >= _OUTPUTS)
+            states, places = moves.take(goes_on) // _OUTPUTS, places.take(goes_on) + 1
+        return outputs
+
+    def _moves_named(self, names: np.ndarray) -> np.ndarray:
+        """Many moves at once, from an array in which each slot holds the last name and move put there."""
+        found = self._slots.take(names & (_SLOTS - 1), axis=0)
+        absent = np.flatnonzero(found[:, 0] != names)
+        if len(absent):
+            found[absent] = [(name, self._move(name)) for name in names[absent].tolist()]
+            self._slots[names[absent] & (_SLOTS - 1)] = found[absent]
+        return found[:, 1]
+
+    def _move(self, name: int) -> int:
+        """A move is named by the sum of its state and symbol, and is its target times ``_OUTPUTS`` plus its output."""
         move = self._moves.get(name)
         if move is None:
             number, symbol = divmod(name, _SYMBOLS)
-            move = self._moves[name] = self._determinise(*self._states[number], symbol)
+            target, output = self._determinise(*self._states[number], symbol)
+            move = self._moves[name] = target * _OUTPUTS + output
         return move
 
-    def _determinise(self, held: bytes, lasts: tuple[int, ...], symbol: int) -> tuple[int, bytes]:
+    def _determinise(self, held: bytes, lasts: tuple[int, ...], symbol: int) -> tuple[int, int]:
         """``lasts`` has, for each of the held bytes, the last token if the piece ended with that byte."""
         if symbol == END:
             return 0, self._ids_before(len(held), lasts)
@@ -172,13 +183,15 @@ class Encoder:
         (certain,) = guesses
         return self._state_of(held[certain:], lasts[certain:]), self._ids_before(certain, lasts)
 
-    def _ids_before(self, end: int, lasts: tuple[int, ...]) -> bytes:
-        ids = []
+    def _ids_before(self, end: int, lasts: tuple[int, ...]) -> int:
+        """The output that emits the tokens of so many held bytes."""
+        ids = ()
         while end:
-            ids.append(lasts[end - 1])
-            end -= len(self._merges.tokens[ids[-1]])
-        packed = _packed(ids[::-1])
-        return self._outputs.setdefault(packed, packed)
+            ids = (lasts[end - 1], *ids)
+            end -= len(self._merges.tokens[ids[0]])
+        if ids not in self._output_of:
+            self._output_of[ids] = _add_output(self._outputs, ids)
+        return self._output_of[ids]
 
     def _state_of(self, held: bytes, lasts: tuple[int, ...]) -> int:
         if held not in self._numbers:
@@ -188,9 +201,9 @@ class Encoder:
 
     def _forget(self, held: bytes = b"", lasts: tuple[int, ...] = ()) -> int:
         """Start afresh with the first state and the given one, and return the latter."""
-        self._moves, self._numbers, self._outputs, self._states = {}, {}, {}, []
-        self._slot_names = np.full(_SLOTS, -1)
-        self._slot_targets, self._slot_outputs = np.zeros(_SLOTS, np.int64), np.empty(_SLOTS, object)
+        self._moves, self._slots = {}, np.full((_SLOTS, 2), -1)
+        self._states, self._numbers = [], {}
+        self._outputs, self._output_of = array("I", [0]), {(): 0}
         self._state_of(b"", ())
         return self._state_of(held, lasts)
 
@@ -243,5 +256,8 @@ def _next_byte(begun: bytes, byte: int) -> tuple[bytes, str]:
     return (b"", begun.decode()) if is_complete else (begun, "")
 
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _add_output(pool: array, ids: Sequence[int]) -> int:
+    """An output is a place in a pool, where a count is followed by so many ids."""
+    pool.append(len(ids))
+    pool.extend(ids)
+    return len(pool) - len(ids) - 1

@@ -51,7 +51,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it contains a benchmark item, and which ones where."""
     docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     found = find_benchmark_items(docs, benchmark)
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches", "short_matches")
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +125,6 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its number of tokens, and digests of its ids and of the text that they decode to."""
     vocabulary = ByteBpe.from_rank_file(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
-    both_ways = vocabulary.decode(vocabulary.encode(corpus_table(spark, data_dir, "documents")).drop("text"))
+    both_ways = vocabulary.round_trip(corpus_table(spark, data_dir, "documents"))
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return both_ways.select("doc_id", "n_tokens", *digests)
