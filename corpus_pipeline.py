@@ -5,6 +5,8 @@ All but the last return the columns that they were given, extra ones included. N
 are carried along, and an empty table passes through every stage.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,29 @@ from tillwatch.llm.line_dedup import without_frequent_lines
 from tillwatch.llm.queries import corpus_table, is_held_out, packing_plan
 from tillwatch.sources.scratch import Workspace, materialize
 
+_log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or have no learned language in 40% of their words.
 
-    A document needs no ``lang`` to stay. If none has one to learn from, no language is known and all go.
+    A document needs no ``lang`` to stay. If none has one to learn from, there is no ground to reject a
+    language: that is logged as a warning, and only the texts without a letter go.
     """
-    return keep_confident(docs, train_language_model(docs.where(~is_held_out())))
+    model = train_language_model(docs.where(~is_held_out()))
+    if model.languages:
+        return keep_confident(docs, model)
+    _log.warning("no document has a lang to learn from, so none is rejected for its language")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that three documents share, and update ``n_chars``. Every row stays, even if emptied."""
-    return without_frequent_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut the lines that three documents share, and update ``n_chars``.
+
+    Rows whose text is then null, empty or only white space go, so that no emptied copy is packed.
+    """
+    cut = without_frequent_lines(docs).where(F.col("text").rlike(r"\S"))
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
