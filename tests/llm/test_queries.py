@@ -108,3 +108,10 @@ def test_an_empty_corpus_passes_through_the_pipeline(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id long, text string", []).write.parquet(f"{folder}/benchmark.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_an_unlabelled_corpus_is_kept_and_emptied_copies_go(spark, folder, caplog):
+    texts = [None, "1 2 3", prose(30, "alone"), *[prose(30, "copied")] * 3]
+    docs = corpus_pipeline.keep_known_languages(spark, frame(spark, DOCUMENTS, list(enumerate(texts))), folder)
+    assert sorted(keyed(docs, "doc_id")) == [2, 3, 4, 5] and "no document has a lang" in caplog.text
+    assert sorted(keyed(corpus_pipeline.remove_boilerplate_lines(spark, docs, folder), "doc_id")) == [2, 5]

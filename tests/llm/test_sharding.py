@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -65,6 +66,15 @@ def test_slots_follow_the_keys_and_survive_writing(spark, folder):
     assert stored == sorted(range(500), key=lambda number: number * 7919 % 500)
 
 
+def test_shards_end_where_the_exact_prefix_sums_do(spark):
+    sizes = [len(text) for text in uneven_texts(3000)]
+    assigned = assign_shards(frame(spark, "id long, size long", list(enumerate(sizes))), [F.col("id")], F.col("size"))
+    shards = [row.shard for row in assigned.orderBy("id").collect()]
+    exact = [8 * total / sum(sizes) for total in accumulate(sizes, initial=0)]
+    assert shards == sorted(shards)
+    assert all(abs(exact[shards.index(shard)] - shard) < 0.05 for shard in range(8))
+
+
 def test_a_huge_row_stands_alone_and_few_rows_fill_the_first_shards(spark):
     sizes = sorted(shard_sizes(shard_documents(documents(spark, [*uneven_texts(300), "x" * 2_000_000]))))
     assert sizes[-1] == 2_000_001 and sizes[0] > 0

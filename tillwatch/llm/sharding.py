@@ -60,8 +60,8 @@ def assign_shards(
 
     Null keys come first, and a null or negative size counts as 0. Rows with equal keys, even fully
     repeated ones, get different slots and are split between shards if the balance needs it. With
-    fewer rows than shards, the last shards stay empty. Other columns pass through, unless they have
-    a result's name.
+    fewer rows than shards, the last shards stay empty, and an empty table gives no row. A row is never
+    cut, however large. Other columns pass through, unless they have a result's name.
     """
     place, weight, part = (unused_name(rows, stem) for stem in ("place", "weight", "range"))
     parts = [key.alias(f"key_{n}") for n, key in enumerate(keys)]

@@ -116,7 +116,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: UrlSettings =
     The longest rule that fits gives the verdict; between equal ones, ``block``. Without a rule,
     ``rule`` is null and the models decide. A null URL is judged as the empty one. A repeated URL
     is learned once, and all its rows get one verdict. If no URL has a rule, all are allowed. Every
-    row stays, and other columns pass through unless they have a result's name.
+    row stays, so an empty table stays empty, and URLs of any length are scored whole. Other columns
+    pass through unless they have a result's name.
     """
     pages = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
     pages = with_fields(pages, _fitting_rule(rules))
