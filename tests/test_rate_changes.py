@@ -1,7 +1,5 @@
 """The change test alerts once for a planted change, soon, and hardly ever on a steady feed. All feeds are made up."""
 
-from functools import partial
-
 import numpy as np
 import pytest
 
@@ -10,9 +8,10 @@ from tests.support.rows import at, column, write_tables
 from tests.support.streams import deliver, stumbling
 from tillwatch.queries.inputs import table
 from tillwatch.schema import SCORE_LOG, TIME
-from tillwatch.streaming import rate_changes
+from tillwatch.sources.append_table import AppendTable
+from tillwatch.streaming.cusum import ChangeLimits, judge_days
 from tillwatch.streaming.feeds import Recording, replay
-from tillwatch.streaming.rate_changes import ChangeLimits, ChangeTest
+from tillwatch.streaming.rate_changes import RateWatch
 
 
 def labelled(frauds_by_day, payments=200):
@@ -24,8 +23,8 @@ def labelled(frauds_by_day, payments=200):
 
 
 def days_until_alert(rates, random):
-    test = ChangeTest()
-    statuses = (test.judge(5000, int(frauds), ChangeLimits())["status"] for frauds in random.binomial(5000, rates))
+    days = ({"payments": 5000, "frauds": frauds} for frauds in random.binomial(5000, rates).tolist())
+    statuses = (day["status"] for day in judge_days(days, ChangeLimits()))
     return next(((day, status) for day, status in enumerate(statuses) if status in ("rising", "falling")), None)
 
 
@@ -41,25 +40,30 @@ def test_at_100_frauds_a_day_a_30_percent_change_is_found_in_days_and_steady_yea
 
 def test_each_lasting_change_alerts_once_across_restarts_and_a_replayed_batch(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path, score_log=labelled([20] * 20 + [40] * 30 + [10] * 20))
-    job = partial(rate_changes.watch_fraud_rate, output=folder)
-    recording = Recording(table(spark, data_dir, "score_log"), TIME)
-    feeds = replay([recording], stumbling(job, f"{folder}/checkpoint"), f"{folder}/inbox", deliveries=4)
-    alerts = rate_changes.rate_alerts(spark, folder).selectExpr("string(payment_day)", "status")
+    watch, recording = RateWatch(folder), Recording(table(spark, data_dir, "score_log"), TIME)
+    feeds = replay([recording], stumbling(watch.start, f"{folder}/checkpoint"), f"{folder}/inbox", deliveries=4)
+    alerts = watch.alerts(spark).selectExpr("string(payment_day)", "status")
     assert sorted(alerts.collect()) == [("2024-06-23", "rising"), ("2024-07-22", "falling")]
 
-    assert_same_rows(rate_changes.close_fraud_rate(*feeds, folder), stated_rows("stream_fraud_rate_changes", data_dir))
+    assert_same_rows(watch.close(*feeds), stated_rows("stream_fraud_rate_changes", data_dir))
     with pytest.raises(RuntimeError, match="was closed"):
-        job(*feeds)
+        watch.start(*feeds)
+
 
+def test_a_day_waits_for_the_watermark_and_learning_for_a_fraud(spark, folder, monkeypatch):
+    watch = RateWatch(folder, limits=ChangeLimits(learning_days=1, change=0.5, alert_limit=1))
 
-def test_a_day_waits_for_the_watermark_and_learning_for_a_fraud(spark, folder):
     def statuses_after(rows):
-        arrivals = deliver(spark, f"{folder}/inbox", SCORE_LOG, rows)
-        stream = rate_changes.watch_fraud_rate(arrivals, folder, ChangeLimits(1, change=0.5, alert_limit=1))
+        stream = watch.start(deliver(spark, f"{folder}/inbox", SCORE_LOG, rows))
         stream.awaitTermination()
         assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
-        return column(rate_changes.judged_days(spark, folder).read(), "status", "payment_day")
+        return column(watch.days(spark).read(), "status", "payment_day")
 
     assert statuses_after(labelled([0, 0, 1, 1, 5], payments=5)) == ["learning"] * 3
     too_late, next_day = (0, at("2024-06-01"), 1), (0, at("2024-06-06 01:00:01"), 0)
-    assert statuses_after([too_late, next_day]) == [*["learning"] * 3, "stable", "rising"]
+    # The first attempt stops after storing its memories, but before its days.
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        append = AppendTable.append
+        patch.setattr(AppendTable, "append", lambda *given, note=None: 1 / 0 if note else append(*given, note))
+        statuses_after([too_late, next_day])
+    assert statuses_after([]) == [*["learning"] * 3, "stable", "rising"]

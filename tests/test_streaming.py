@@ -134,7 +134,8 @@ def test_a_small_batch_of_reviews_scans_no_more_for_a_long_history(spark, folder
             watchlist.watch_cards(arrivals, cards, f"{folder}/{history}", card_buckets=2).awaitTermination()
         return scanned[-1]
 
-    assert 0 < scanned_after(80_000) <= 1.5 * scanned_after(5000) < 2500
+    short, long = scanned_after(5000), scanned_after(80_000)
+    assert short < 2500 and 0 < long <= 1.5 * short
 
 
 def test_salting_changes_no_feedback_pair(spark, awkward_dir, folder):

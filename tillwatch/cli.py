@@ -9,6 +9,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwatch.features.tables import FEATURE_SETS
 from tillwatch.functions.metrics import PRECISION_TARGET, RECALL_TARGET, Costs, Routing
@@ -52,13 +53,13 @@ from tillwatch.streaming import (
     keyed_velocity,
     landing,
     monitor,
-    rate_changes,
     scoring,
     velocity,
     watchlist,
 )
+from tillwatch.streaming.cusum import ChangeLimits
 from tillwatch.streaming.feeds import read_arrivals
-from tillwatch.streaming.rate_changes import ChangeLimits
+from tillwatch.streaming.rate_changes import RateWatch
 
 _COMMANDS: dict[str, Callable] = {}
 _UPDATED_TABLES = {
@@ -367,21 +368,23 @@ def stream_rate_changes(
     spark,
     inbox,
     output,
+    by="",
     learning_days=ChangeLimits.learning_days,
     change=ChangeLimits.change,
-    alert_limit=float(ChangeLimits.alert_limit),
+    alert_limit=ChangeLimits.alert_limit,
     disorder_hours=1.0,
     every_minutes=0.0,
     close=False,
 ):
-    """Alert on lasting rises and falls of the fraud rate. Close a feed that has ended, to judge its last days."""
-    scores, limits = read_arrivals(spark, inbox, SCORE_LOG), ChangeLimits(learning_days, change, alert_limit)
+    """Alert on lasting changes of the fraud rate, overall or by typed columns such as "merchant_id bigint"."""
+    groups = StructType.fromDDL(by) if by else StructType()
+    labelled = read_arrivals(spark, inbox, StructType([*SCORE_LOG, *groups]))
+    watch = RateWatch(output, groups.names, ChangeLimits(learning_days, change, alert_limit), disorder_hours * HOUR)
     if close:
-        rate_changes.close_fraud_rate(scores, output, limits, disorder_hours * HOUR)
+        watch.close(labelled)
     else:
-        _await(rate_changes.watch_fraud_rate(scores, output, limits, disorder_hours * HOUR, _every(every_minutes)))
-    if rate_changes.judged_days(spark, output).loads:
-        return {"alerts": records(rate_changes.rate_alerts(spark, output).orderBy("payment_day"))}
+        _await(watch.start(labelled, _every(every_minutes)))
+    return {"alerts": dict(watch.alerts(spark).groupBy("status").count().collect()) if watch.days(spark).loads else {}}
 
 
 @command

@@ -1,20 +1 @@
-WITH RECURSIVE days AS MATERIALIZED (
-  SELECT payment_date::DATE AS payment_day, count(*) AS payments, sum(is_fraud_transaction)::BIGINT AS frauds,
-         row_number() OVER (ORDER BY payment_date::DATE) AS n
-  FROM ${logged_scores} GROUP BY payment_day),
--- Each step carries the totals of the learning days since the last alert.
-steps(n, learned_days, learned_payments, learned_frauds, baseline_rate, rise_score, fall_score) AS (
-  SELECT 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE
-  UNION ALL
-  SELECT n, d + learns::INT, p + learns::INT * payments, f + learns::INT * frauds,
-         CASE WHEN NOT learns THEN f / p END,
-         CASE WHEN NOT learns THEN greatest(0, rise + frauds * ln(1.3) - 0.3 * f / p * payments) END,
-         CASE WHEN NOT learns THEN greatest(0, fall + frauds * ln(0.7) + 0.3 * f / p * payments) END
-  FROM (SELECT days.*, coalesce(rise_score, 0) AS rise, coalesce(fall_score, 0) AS fall,
-               (greatest(rise, fall) <= 10)::INT AS kept, kept * learned_days AS d,
-               kept * learned_payments AS p, kept * learned_frauds AS f, d < 14 OR f = 0 AS learns
-        FROM steps JOIN days ON days.n = steps.n + 1))
-SELECT payment_day, payments, frauds, baseline_rate, rise_score, fall_score,
-       CASE WHEN baseline_rate IS NULL THEN 'learning' WHEN rise_score > 10 THEN 'rising'
-            WHEN fall_score > 10 THEN 'falling' ELSE 'stable' END AS status
-FROM days JOIN steps USING (n)
+SELECT * EXCLUDE (is_overall, merchant_id) FROM ${judged_days} WHERE is_overall

@@ -10,7 +10,7 @@ from tillwatch.models.boosting import BoostingSettings, FraudModel, train_model
 from tillwatch.operators.payments import time_split
 from tillwatch.queries.inputs import feature_rows, table
 from tillwatch.queries.models import FULL
-from tillwatch.schema import ID, LABEL, SCORE, TIME
+from tillwatch.schema import ID, LABEL, MERCHANT, SCORE, TIME
 from tillwatch.sources.scratch import new_work_folder
 from tillwatch.streaming import (
     admission,
@@ -20,12 +20,12 @@ from tillwatch.streaming import (
     keyed_velocity,
     landing,
     monitor,
-    rate_changes,
     scoring,
     velocity,
     watchlist,
 )
 from tillwatch.streaming.feeds import DELIVERIES, Recording, replay
+from tillwatch.streaming.rate_changes import RateWatch
 
 
 def stream_land_payments(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -94,10 +94,13 @@ def stream_daily_monitor(spark: SparkSession, data_dir: str, deliveries: int = D
 
 def stream_fraud_rate_changes(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each day's frauds under a sequential change test, which alerts once for each lasting rise or fall."""
-    folder, scores = new_work_folder(spark, "changes"), table(spark, data_dir, "score_log")
-    job = partial(rate_changes.watch_fraud_rate, output=folder)
-    feeds = replay([Recording(scores, TIME)], job, f"{folder}/inbox", deliveries)
-    return rate_changes.close_fraud_rate(*feeds, folder)
+    return _rate_changes(table(spark, data_dir, "score_log"), [], deliveries)
+
+
+def stream_merchant_rate_changes(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """The same test for each merchant, to see where a change comes from. Unknown merchants form one series."""
+    sellers = table(spark, data_dir, "payments").select(ID, MERCHANT)
+    return _rate_changes(table(spark, data_dir, "score_log").join(sellers, ID, "left"), [MERCHANT], deliveries)
 
 
 def stream_feedback_join(
@@ -135,3 +138,8 @@ def stream_live_decisions(
 
 def _payment_feed(spark: SparkSession, data_dir: str) -> Recording:
     return Recording(table(spark, data_dir, "payment_feed"), "received_at")
+
+
+def _rate_changes(labels: DataFrame, by: list[str], deliveries: int) -> DataFrame:
+    watch = RateWatch(new_work_folder(labels.sparkSession, "changes"), by)
+    return watch.close(*replay([Recording(labels, TIME)], watch.start, f"{watch.output}/inbox", deliveries))

@@ -1,138 +1,104 @@
-"""Alerts for lasting changes of the live fraud rate, by a two-sided CUSUM test (Page, 1954).
+"""Alerts for lasting changes of the live fraud rate, overall or for each merchant or other group.
 
-Watermarked windows count each UTC day and release it once it is final. The test then takes the new days in
-order. Its memory is five numbers, stored in the same step as those days, so a restart repeats no alert.
+Watermarked windows count each UTC day and release it once it is final. Spark allows no keyed state after
+such windows, so each batch groups a series' new days with its stored memory, five numbers, and continues
+the sequential test of ``cusum`` from there.
 """
 
-import math
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillwatch.functions.metrics import RATE_TOLERANCE, class_counts
+from tillwatch.functions.metrics import class_counts
 from tillwatch.functions.times import DAY, HOUR, utc_date
 from tillwatch.schema import LABEL, TIME
 from tillwatch.sources.append_table import AppendTable
+from tillwatch.sources.reports import observed
+from tillwatch.sources.scratch import Workspace
+from tillwatch.streaming import cusum
+from tillwatch.streaming.cusum import FALLING, MEMORY, RISING, VERDICT, ChangeLimits, Memory, judge_days
 from tillwatch.streaming.feeds import Ending, interval, start
 
-LEARNING, STABLE, RISING, FALLING = "learning", "stable", "rising", "falling"
+# Ship the in-task code with the job, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(cusum)
 
-_JUDGED_DAYS = pa.schema(
-    {
-        "payment_day": pa.date32(),
-        "payments": pa.int64(),
-        "frauds": pa.int64(),
-        "baseline_rate": pa.float64(),
-        "rise_score": pa.float64(),
-        "fall_score": pa.float64(),
-        "status": pa.string(),
-    }
-)
+_DAY = "payment_day"
 
 
 @dataclass(frozen=True)
-class ChangeLimits:
-    """The test looks for a relative ``change`` from a baseline of at least ``learning_days`` days.
+class RateWatch:
+    """The job that keeps an ``output`` folder. Each combination of the ``by`` columns is a series of its own.
 
-    A score is the log-likelihood ratio of that change since its likeliest start, and alerts above
-    ``alert_limit``. With the defaults and 100 frauds a day, a change by 30% is usually found within 3 days and
-    in 99% of cases within 8. The baseline is an estimate, so about one steady year in fifty has a false alert.
+    A day is final once the stream has moved ``disorder`` past its end. A row that comes later counts nowhere;
+    the stream's progress reports that as ``numRowsDroppedByWatermark``.
     """
 
-    learning_days: int = 14
-    change: float = RATE_TOLERANCE
-    alert_limit: float = 10
-
-    def __post_init__(self):
-        if not 0 < self.change < 1:
-            raise ValueError("change must lie between 0 and 1")
-
-
-@dataclass
-class ChangeTest:
-    """What the test remembers: the totals of its learning days, and its two scores."""
-
-    days: int = 0
-    payments: int = 0
-    frauds: int = 0
-    rise_score: float = 0.0
-    fall_score: float = 0.0
-
-    def judge(self, payments: int, frauds: int, limits: ChangeLimits) -> dict:
-        """Take in the next day, and give its ``status`` and, unless it is learned from, its baseline and scores."""
-        if self.days < limits.learning_days or not self.frauds:
-            self.days, self.payments, self.frauds = self.days + 1, self.payments + payments, self.frauds + frauds
-            return {"status": LEARNING}
-        baseline = self.frauds / self.payments
-        shift = limits.change * (baseline * payments)
-        rise = self.rise_score = max(0.0, self.rise_score + frauds * math.log(1 + limits.change) - shift)
-        fall = self.fall_score = max(0.0, self.fall_score + frauds * math.log(1 - limits.change) + shift)
-        status = RISING if rise > limits.alert_limit else FALLING if fall > limits.alert_limit else STABLE
-        return {"baseline_rate": baseline, "rise_score": rise, "fall_score": fall, "status": status}
-
-
-def watch_fraud_rate(
-    labels: DataFrame,
-    output: str,
-    limits: ChangeLimits = ChangeLimits(),
-    disorder: timedelta = HOUR,
-    every: timedelta | None = None,
-) -> StreamingQuery:
-    """Append each day with its verdict, once the stream has moved ``disorder`` past its end.
-
-    After an alert the baseline is learned anew, so a lasting change alerts once. A row that comes after its
-    day was final counts nowhere; the stream's progress reports that as ``numRowsDroppedByWatermark``.
-    """
-    if _ending(labels.sparkSession, output).is_declared:
-        raise RuntimeError(f"the feed of {output} was closed; start afresh in a new folder")
-    return _watch(labels, output, limits, disorder, every)
-
-
-def close_fraud_rate(
-    labels: DataFrame, output: str, limits: ChangeLimits = ChangeLimits(), disorder: timedelta = HOUR
-) -> DataFrame:
-    """After the feed has ended for good and the stream has stopped: judge the last days too, and return all."""
-    _ending(labels.sparkSession, output).declare()
-    _watch(labels, output, limits, disorder, None).awaitTermination()
-    return judged_days(labels.sparkSession, output).read()
-
-
-def judged_days(spark: SparkSession, output: str) -> AppendTable:
-    """The final days, divided by status."""
-    return AppendTable(spark, f"{output}/days", partition_by="status")
-
-
-def rate_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The days on which a rise or a fall was found."""
-    return judged_days(spark, output).read().where(F.col("status").isin(RISING, FALLING))
-
-
-def _watch(
-    labels: DataFrame, output: str, limits: ChangeLimits, disorder: timedelta, every: timedelta | None
-) -> StreamingQuery:
-    marked = _ending(labels.sparkSession, output).watermark(labels.select(TIME, LABEL), TIME, disorder)
-    days = marked.groupBy(F.window(TIME, interval(DAY))).agg(*class_counts())
-    days = days.select(utc_date("window.start").alias("payment_day"), "payments", "frauds")
-
-    def judge(final: DataFrame, batch_id: int) -> None:
-        # One row per calendar day. A replayed batch is computed too, or its windows would not be saved.
-        counted, table = final.toArrow().sort_by("payment_day").to_pylist(), judged_days(final.sparkSession, output)
-        if batch_id < table.loads:
-            return
-        test = ChangeTest(**table.last_note() or {})
-        for day in counted:
-            day.update(test.judge(day["payments"], day["frauds"], limits))
-            if day["status"] in (RISING, FALLING):
-                test = ChangeTest()
-        judged = final.sparkSession.createDataFrame(pa.Table.from_pylist(counted, _JUDGED_DAYS))
-        table.append(judged.coalesce(1), note=asdict(test))
-
-    return start(days.writeStream.foreachBatch(judge), f"{output}/checkpoint", every)
-
-
-def _ending(spark: SparkSession, output: str) -> Ending:
-    return Ending(spark, f"{output}/ending")
+    output: str
+    by: Sequence[str] = ()
+    limits: ChangeLimits = ChangeLimits()
+    disorder: timedelta = HOUR
+
+    def start(self, labels: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Append each final day with its verdict. After an alert the baseline is learned anew, so none repeats."""
+        if self._ending(labels.sparkSession).is_declared:
+            raise RuntimeError(f"the feed of {self.output} was closed; start afresh in a new folder")
+        return self._start(labels, every)
+
+    def close(self, labels: DataFrame) -> DataFrame:
+        """After the feed has ended for good and the stream has stopped: judge the last days too, and return all."""
+        self._ending(labels.sparkSession).declare()
+        self._start(labels, None).awaitTermination()
+        return self.days(labels.sparkSession).read()
+
+    def days(self, spark: SparkSession) -> AppendTable:
+        """The final days, divided by status."""
+        return AppendTable(spark, f"{self.output}/days", partition_by="status")
+
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        """The days on which a rise or a fall was found."""
+        return self.days(spark).read().where(F.col("status").isin(RISING, FALLING))
+
+    def _start(self, labels: DataFrame, every: timedelta | None) -> StreamingQuery:
+        marked = self._ending(labels.sparkSession).watermark(labels.select(*self.by, TIME, LABEL), TIME, self.disorder)
+        days = marked.groupBy(*self.by, F.window(TIME, interval(DAY))).agg(*class_counts())
+        days = days.select(*self.by, utc_date("window.start").alias(_DAY), "payments", "frauds")
+        return start(days.writeStream.foreachBatch(self._store), f"{self.output}/checkpoint", every)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """Days note the load of memories that follows from them, so those of a failed attempt are never read."""
+        days, memories = self.days(batch.sparkSession), AppendTable(batch.sparkSession, f"{self.output}/memories")
+        with Workspace() as work:
+            # A replayed batch is computed too, or its windows would not be saved.
+            final, seen = observed(batch, F.count("*").alias("days"))
+            final, load = work.store(final), days.last_note()
+            if batch_id < days.loads:
+                return
+            schema = StructType([*final.schema, *StructType.fromDDL(f"{VERDICT}, {MEMORY}")])
+            judged = batch.sparkSession.createDataFrame(to_arrow_schema(schema).empty_table())
+            if seen()["days"]:
+                latest = judged if load is None else memories.read([load])
+                judged = work.store(self._judge(final, latest, schema))
+                last_day = F.max_by(F.struct(*schema.names), _DAY).alias("last")
+                memories.append(judged.union(latest).groupBy(*self.by).agg(last_day).select("last.*"))
+                load = memories.loads - 1
+            days.append(judged.drop("memory"), note=load)
+
+    def _judge(self, final: DataFrame, latest: DataFrame, schema: StructType) -> DataFrame:
+        limits, arrow_schema = self.limits, to_arrow_schema(schema)
+
+        def continue_series(new: pa.Table, last: pa.Table) -> pa.Table:
+            memory = Memory(**last["memory"][0].as_py()) if len(last) else Memory()
+            return pa.Table.from_pylist([*judge_days(new.sort_by(_DAY).to_pylist(), limits, memory)], arrow_schema)
+
+        return final.groupBy(*self.by).cogroup(latest.groupBy(*self.by)).applyInArrow(continue_series, schema)
+
+    def _ending(self, spark: SparkSession) -> Ending:
+        return Ending(spark, f"{self.output}/ending")
