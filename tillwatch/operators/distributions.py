@@ -86,10 +86,13 @@ def exact_medians(
     The other columns' values are clamped to their bracket, which moves no median and leaves few distinct ones.
     """
     known = rows.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in columns))
-    shares = f"array({0.5 - 5 / accuracy}D, {0.5 + 5 / accuracy}D)"
-    sketches = (f"struct(count(`{name}`), percentile_approx(`{name}`, {shares}, {accuracy}))" for name in columns)
-    size, *summaries = known.selectExpr("count(*)", *sketches).first()
-    brackets = {name: bracket for name, (_, bracket) in zip(columns, summaries) if bracket}
+    # Each task sends a sketch per column to be merged, so the tasks must not be as many as the table's files.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bracket = F.percentile_approx(VALUE, [0.5 - 5 / accuracy, 0.5 + 5 / accuracy], accuracy).alias("bracket")
+    by_column = melt(known.coalesce(tasks), columns, "double").groupBy(PLACE)
+    summaries = by_column.agg(F.count("*").alias("rows"), F.count(VALUE).alias("known"), bracket).collect()
+    counted = {columns[found[PLACE]]: found["known"] for found in summaries}
+    brackets = {columns[found[PLACE]]: found["bracket"] for found in summaries if found["known"]}
     medians = {name: low for name, (low, high) in brackets.items() if low == high}
 
     if unsettled := [name for name in brackets if name not in medians]:
@@ -100,7 +103,8 @@ def exact_medians(
         with temporarily(melt(inside, unsettled, "double").dropna().groupBy(PLACE, VALUE).count()) as values:
             found = with_measures(values, counts, order=[VALUE]).groupBy(PLACE).agg(_quantile(0.5)).collect()
         medians |= {unsettled[place]: median for place, median in found}
-    return size, {name: (medians.get(name), values) for name, (values, _) in zip(columns, summaries)}
+    size = summaries[0]["rows"] if summaries else rows.count()
+    return size, {name: (medians.get(name), counted.get(name, 0)) for name in columns}
 
 
 def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
