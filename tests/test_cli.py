@@ -81,6 +81,8 @@ def test_jobs_run_on_a_csv_export(spark, small_dir, folder, capsys):
     write_csv(table(spark, small_dir, "payments"), f"{folder}/export")
     main(["build-features", f"{folder}/export", f"{folder}/features", "--feature-set", "base"])
     assert_same_rows(spark.read.parquet(f"{folder}/features"), stated_rows("build_base_features", small_dir))
+    (stated,) = stated_rows("feature_build_summary", small_dir).select(["payments", "unreadable_rows"]).to_pylist()
+    assert stated.items() <= json.loads(capsys.readouterr().out).items()
 
     main(["validate", f"{folder}/export", "--cutoff", "2024-08-01", "--min-days", "90"])
     report = json.loads(capsys.readouterr().out)
