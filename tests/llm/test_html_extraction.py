@@ -171,6 +171,11 @@ def test_no_depth_of_unclosed_tags_lets_furniture_in(layout, unclosed):
     assert extract_articles([f"<p>seen</p><div hidden>{unclosed * 500}unseen", "<nav>" * 5000 + "menu"]) == ["seen", ""]
 
 
+def test_a_constant_heading_goes_with_the_links_that_it_titles():
+    pages, texts = zip(*(boxed_page(n, 2, ending=f"<h3>Read on</h3><div>{links(n)}</div>") for n in range(2)))
+    assert extract_articles(list(pages)) == list(texts)
+
+
 def test_a_short_lead_stays_but_a_byline_goes():
     layout = "<div><h1>{}</h1>%s<div class='j'>{}</div><div class='k'><p>{} {}</p><p>{} {}</p><p>{}</p></div></div>"
     pages = [filled_page(n, layout % f"<div class='i'>{n} May</div>")[0] for n in range(4)]

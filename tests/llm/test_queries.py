@@ -1,18 +1,21 @@
 """The ready-made corpus queries and the pipeline, on the stored tables and on planted cases."""
 
 import html
+import os
 import re
 import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import bag, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
-from tests.support.rows import frame, keyed
+from tests.support.rows import column, frame, keyed
 from tillwatch.llm import queries, statements
 from tillwatch.sources.scratch import materialize
 
@@ -82,6 +85,25 @@ def test_a_query_returns_every_row_once(spark, small_dir, query, table, key):
     assert keyed(query(spark, small_dir), key).keys() == keyed(rows, key).keys()
 
 
+def test_planted_near_copies_of_stored_vectors_are_linked(spark, small_dir, folder):
+    stored = queries.corpus_table(spark, small_dir, "embeddings")
+    nudged = F.transform("embedding", lambda value, place: value * (1 + 0.1 * F.sin(place))).cast("array<float>")
+    rows = stored.union(stored.withColumns({"vec_id": -1 - F.col("vec_id"), "embedding": nudged})).orderBy("vec_id")
+    rows.write.parquet(f"{folder}/embeddings.parquet")
+    vectors, labels = (np.array(column(rows, name, "vec_id")) for name in ("embedding", "label"))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = ((vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
+    assert column(queries.embedding_near_dedup(spark, folder), "n_links", "vec_id") == links.tolist() and links.all()
+
+
+def test_packed_pieces_carry_the_checksums_of_the_tokenizers_ids(spark, small_dir):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    texts = dict(queries.corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    for piece in queries.best_fit_packing(spark, small_dir).collect():
+        ids = np.array([*tokenizer.encode(texts[piece.doc_id], add_special_tokens=False).ids, 0], "<u4")
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     item, notice, original = prose(30, "item"), prose(8, "notice"), prose(200, "original")
     texts = {n: prose(60, n, ("en", "de")[n % 2]) for n in range(20)}

@@ -155,7 +155,10 @@ class _PageReader:
             first = min(blocks)
             above = [block for block, slot in headlines.items() if block < first and not slot.is_constant(block.text)]
             blocks.update(sorted(above)[-1:])
-        return " ".join(block.text for block in sorted(blocks))
+        # A constant heading at the very end titled something that went, such as the comments.
+        titles = {b for path, b in placed if b.tag in HEADINGS and self._slots[path[-1]].is_constant(b.text)}
+        last = max(blocks - titles, default=None)
+        return " ".join(block.text for block in sorted(blocks) if last is None or block <= last)
 
     def _read(self, tree: Node, spared: set[Node]) -> None:
         self._spared = spared
