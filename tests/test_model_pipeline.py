@@ -19,6 +19,7 @@ from tillwatch.models.encoding import MAX_BROADCAST_BYTES, Encoding
 from tillwatch.models.explanation import explain
 from tillwatch.models.imputation import Fill, MedianImputer
 from tillwatch.models.mining import chance_per_grade, even_weights, mined_weights
+from tillwatch.operators import distributions
 from tillwatch.operators.distributions import exact_medians
 from tillwatch.operators.payments import time_split
 from tillwatch.plans.feature_tables import store_filled_features
@@ -64,7 +65,7 @@ def with_another_holdout(features):
 
 
 @pytest.mark.usefixtures("eager_slicing")
-def test_medians_are_exact(spark):
+def test_medians_are_exact_even_if_the_sample_misleads(spark, monkeypatch):
     pick = random.Random(1)
     columns = {
         "even": [pick.lognormvariate(0, 3) for _ in range(30_000)],
@@ -76,8 +77,11 @@ def test_medians_are_exact(spark):
     }
     padded = [values + pick.choices([None, math.nan], k=30_000 - len(values)) for values in columns.values()]
     rows = frame(spark, ", ".join(f"{name} double" for name in columns), list(zip(*padded))).repartition(7)
-    expected = {name: (pytest.approx(median(v), rel=1e-15) if v else None, len(v)) for name, v in columns.items()}
-    assert exact_medians(rows, list(columns)) == (30_000, expected)
+    expected = {name: (pytest.approx(median(v), rel=1e-15), len(v)) for name, v in columns.items() if v}
+    assert exact_medians(rows, list(columns), 30_000, sample_rows=2000) == expected
+    bracketed = distributions._bracketed
+    monkeypatch.setattr(distributions, "_bracketed", lambda name, sampled: bracketed(name, sampled + 0.5))
+    assert exact_medians(rows, list(columns), 30_000) == expected
 
 
 def test_fills_keep_values_and_types_and_mark_every_gap(spark):

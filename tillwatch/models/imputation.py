@@ -29,8 +29,9 @@ class MedianImputer(Stage, Estimator, HasInputCols, HasOutputCol):
     """Fits the exact median of each of the ``inputCols`` over all rows; 0 for a column without values."""
 
     def _fit(self, training: DataFrame) -> "ImputerModel":
-        rows, medians = exact_medians(training, self.getInputCols())
-        fills = {name: Fill(median or 0.0, known, rows - known) for name, (median, known) in medians.items()}
+        size, columns = training.count(), self.getInputCols()
+        medians = dict.fromkeys(columns, (0.0, 0)) | (exact_medians(training, columns, size) if columns else {})
+        fills = {name: Fill(median, known, size - known) for name, (median, known) in medians.items()}
         return self._copyValues(ImputerModel(fills=fills))
 
 

@@ -1,7 +1,9 @@
 """Distributions of numeric features: exact medians and box-plot numbers, and cheap quantiles."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,33 +80,36 @@ def approx_quantiles(
 
 
 def exact_medians(
-    rows: DataFrame, columns: Sequence[str], accuracy: int = 1000
-) -> tuple[int, dict[str, tuple[float | None, int]]]:
-    """The number of rows, and per column the exact median and the number of its values other than null and NaN.
+    rows: DataFrame, columns: Sequence[str], size: int, sample_rows: int = 20_000
+) -> dict[str, tuple[float, int]]:
+    """For each column with values other than null and NaN: their exact median and their number.
 
-    A sketch first brackets each median, with five times its rank error to spare. That settles flags and counts.
-    The other columns' values are clamped to their bracket, which moves no median and leaves few distinct ones.
+    A bounded sample of the ``size`` rows brackets each median. Values outside count only as below or above,
+    so about 3% of them are shuffled. A column whose bracket turns out to miss is done again without one.
     """
     known = rows.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in columns))
-    # Each task sends a sketch per column to be merged, so the tasks must not be as many as the table's files.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bracket = F.percentile_approx(VALUE, [0.5 - 5 / accuracy, 0.5 + 5 / accuracy], accuracy).alias("bracket")
-    by_column = melt(known.coalesce(tasks), columns, "double").groupBy(PLACE)
-    summaries = by_column.agg(F.count("*").alias("rows"), F.count(VALUE).alias("known"), bracket).collect()
-    counted = {columns[found[PLACE]]: found["known"] for found in summaries}
-    brackets = {columns[found[PLACE]]: found["bracket"] for found in summaries if found["known"]}
-    medians = {name: low for name, (low, high) in brackets.items() if low == high}
-
-    if unsettled := [name for name in brackets if name not in medians]:
-        clamped = {n: F.greatest(F.lit(brackets[n][0]), F.least(n, F.lit(brackets[n][1]))) for n in unsettled}
-        inside = known.select(*(F.when(F.isnotnull(name), value).alias(name) for name, value in clamped.items()))
-        repeats = F.col("count")
-        counts = {"up_to": RunningSum((PLACE,), repeats), "size": GroupSum((PLACE,), repeats)}
-        with temporarily(melt(inside, unsettled, "double").dropna().groupBy(PLACE, VALUE).count()) as values:
-            found = with_measures(values, counts, order=[VALUE]).groupBy(PLACE).agg(_quantile(0.5)).collect()
-        medians |= {unsettled[place]: median for place, median in found}
-    size = summaries[0]["rows"] if summaries else rows.count()
-    return size, {name: (medians.get(name), counted.get(name, 0)) for name in columns}
+    sample = known.sample(min(1.0, sample_rows / max(size, 1)), seed=0).toArrow()
+    medians = _medians(known.selectExpr(*(_bracketed(name, sample[name].drop_null().to_numpy()) for name in columns)))
+    missed = [name for name, (median, _) in medians.items() if not math.isfinite(median)]
+    return medians | _medians(known.select(*missed)) if missed else medians
+
+
+def _bracketed(name: str, sampled: np.ndarray) -> str:
+    """SQL for a column, with infinities for values over four standard errors from the sample's median."""
+    reach = 2 / math.sqrt(len(sampled) + 1)
+    if reach >= 0.5:
+        return f"`{name}`"
+    low, high = np.quantile(sampled, [0.5 - reach, 0.5 + reach], method="nearest").tolist()
+    below, above = (f"WHEN `{name}` {side} double('{bound!r}')" for side, bound in (("<", low), (">", high)))
+    return f"CASE {below} THEN double('-inf') {above} THEN double('inf') ELSE `{name}` END AS `{name}`"
+
+
+def _medians(numbers: DataFrame) -> dict[str, tuple[float, int]]:
+    columns, repeats = numbers.columns, F.col("count")
+    counts = {"up_to": RunningSum((PLACE,), repeats), "size": GroupSum((PLACE,), repeats)}
+    with temporarily(melt(numbers, columns, "double").dropna().groupBy(PLACE, VALUE).count()) as values:
+        found = with_measures(values, counts, [VALUE]).groupBy(PLACE).agg(_quantile(0.5), F.max("size")).collect()
+    return {columns[place]: (median, known) for place, median, known in found}
 
 
 def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
