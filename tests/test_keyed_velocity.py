@@ -25,11 +25,9 @@ def message(number, seconds, delay=0, **columns):
 
 
 def advance(spark, folder, messages):
-    """Deliver a batch and run both streams, each from its checkpoint. Returns the number of keys in state."""
+    """Deliver a batch and run both streams, each from its checkpoint."""
     admission.admit_deliveries(deliver(spark, f"{folder}/inbox", PAYMENT_FEED, messages), folder).awaitTermination()
-    stream = keyed_velocity.follow_velocity(spark, folder)
-    stream.awaitTermination()
-    return stream.lastProgress["stateOperators"][0]["numRowsTotal"]
+    keyed_velocity.follow_velocity(spark, folder, state_keys=16).awaitTermination()
 
 
 def test_it_equals_the_stated_velocity_across_restarts_and_a_replayed_batch(spark, awkward_dir, folder):
@@ -65,13 +63,14 @@ def test_windows_that_end_inside_slices_equal_the_batch_features_and_wait_until_
 
 
 def test_state_stays_flat_and_huge_prices_leave_no_trace(spark, folder):
-    prices, keys, sizes = [[1e40, 0.1, 0.2], [1e308, 1e308, 0.0], *[[5.0, 2.0, 0.25]] * 3], [], []
+    prices, sizes = [[1e40, 0.1, 0.2], [1e308, 1e308, 0.0], *[[5.0, 2.0, 0.25]] * 3], []
     for day, batch in enumerate(prices):
         sent = [message(3 * day + n, 90_000 * day, price=price, merchant_id=day) for n, price in enumerate(batch)]
-        keys.append(advance(spark, folder, sent))
+        advance(spark, folder, sent)
         state = spark.read.format("statestore").load(f"{folder}/keyed_checkpoint")
-        sizes.append(state.agg(F.sum(F.length("value.groupState.entries"))).first()[0])
-    assert len(set(keys[1:])) == len(set(sizes[1:])) == 1
+        shards = state.select(F.inline("value.groupState.shards"))
+        sizes.append(shards.agg(F.count("*"), F.sum(F.length("entries"))).first())
+    assert len(set(sizes[1:])) == 1 and sizes[1][0] > 0
 
     amounts = column(keyed_velocity.close_keyed_velocity(spark, folder), "email_amount_last_24h")
     assert amounts == pytest.approx([0.3, 1e40, 1e40, 1e308, 1e308, math.inf, *[2.25, 5.25, 7.0] * 3], rel=1e-12)
@@ -79,7 +78,7 @@ def test_state_stays_flat_and_huge_prices_leave_no_trace(spark, folder):
 
 def test_a_hot_merchant_spans_all_tasks_and_only_its_totals_meet(spark):
     flood = frame(spark, PAYMENT_FEED, [message(n, n / 10, merchant_id=1) for n in range(9000)])
-    entries = keyed_velocity.state_entries(flood).where("entity = '=1'").repartition(8, "kind", "entity", "shard")
+    entries = keyed_velocity.state_entries(flood).where("entity = '=1'").repartition(8, "key")
     per_task = [row["count"] for row in entries.groupBy(F.spark_partition_id()).count().collect()]
     assert len(per_task) == 8 and max(per_task) < 9000 / 4
     rows, payments = entries.where(F.col("shard") == TOTALS).agg(F.count("*"), F.sum("payments")).first()

@@ -355,12 +355,12 @@ def stream_alerts(spark, output, max_per_hour=alerts.MAX_PER_HOUR, every_minutes
 
 
 @command
-def stream_keyed_velocity(spark, output, every_minutes=0.0, close=False):
+def stream_keyed_velocity(spark, output, state_keys=keyed_velocity.STATE_KEYS, every_minutes=0.0, close=False):
     """Keep the velocity of live payments from keyed state, in the folder of stream-admit."""
     if close:
         keyed_velocity.close_keyed_velocity(spark, output)
     else:
-        _await(keyed_velocity.follow_velocity(spark, output, _every(every_minutes)))
+        _await(keyed_velocity.follow_velocity(spark, output, _every(every_minutes), state_keys))
 
 
 @command

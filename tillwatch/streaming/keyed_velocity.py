@@ -1,11 +1,13 @@
-"""Live velocity from keyed state, so that a batch costs its own entities and rereads no earlier payment.
+"""Live velocity from keyed state, so that a batch neither rereads nor shuffles earlier payments.
 
-The rows equal those of ``velocity``, which windows a day of stored payments in the JVM and so suits
-large batches and backfills. This job suits a busy feed with many small batches.
+The rows equal those of ``velocity``, which windows a day of stored payments in each batch. This job calls
+Python for each key that a batch touches or that times out, and Spark scans the keys for timeouts. That
+costs more per payment, so it is meant for batches that are a small part of a day, and not for backfills.
 
 State is keyed by entity and shard. A hot entity's payments are spread over 360 shards by their time, and
-only totals per ten seconds meet under one key; ``velocity_state`` explains how windows add up from those.
-Event-time timeouts settle a payment when no neighbour can still arrive, and free a key after its longest window.
+only totals per ten seconds meet in one shard; ``velocity_state`` explains how windows add up from those.
+Event-time timeouts settle a payment when no neighbour can still arrive, and free a shard after its longest
+window. A call of Python costs far more than a shard's work, so shards are hashed into ``state_keys`` keys.
 """
 
 from datetime import timedelta
@@ -21,15 +23,18 @@ from tillwatch.functions.times import HOUR
 from tillwatch.operators.payments import with_card_keys
 from tillwatch.schema import CARD, EMAIL, ID, MERCHANT, PRICE, TIME
 from tillwatch.sources.append_table import AppendTable
+from tillwatch.sources.filesystem import exists, read_json, write_json
 from tillwatch.sources.scratch import temporarily
 from tillwatch.streaming import velocity_state
 from tillwatch.streaming.admission import MAX_DELAY, Admissions
 from tillwatch.streaming.feeds import Ending, start
-from tillwatch.streaming.velocity_state import PARTS, SLICE, TOTALS
+from tillwatch.streaming.velocity_state import PARTS, SHARD, SLICE, STATE, TOTALS
 
 # Ship the in-task code with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(velocity_state)
 
+STATE_KEYS = 512
+
 _ENTITIES = (EMAIL, CARD, MERCHANT)
 _WINDOW = ["kind", "entity", "slice", "hours"]
 
@@ -39,22 +44,28 @@ def keyed_velocity_table(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/keyed_velocity")
 
 
-def follow_velocity(spark: SparkSession, output: str, every: timedelta | None = None) -> StreamingQuery:
-    """Follow what ``admit_deliveries`` stores in the folder, and append each payment's row once it is final."""
+def follow_velocity(
+    spark: SparkSession, output: str, every: timedelta | None = None, state_keys: int = STATE_KEYS
+) -> StreamingQuery:
+    """Follow what ``admit_deliveries`` stores in the folder, and append each payment's row once it is final.
+
+    ``state_keys`` is fixed at the first start. A touched key is rewritten whole, so allow one per few
+    hundred daily payments.
+    """
     Admissions(spark, output).require_open()
-    return _follow(spark, output, every)
+    return _follow(spark, output, every, state_keys)
 
 
 def close_keyed_velocity(spark: SparkSession, output: str) -> DataFrame:
     """After the feed has ended for good and the stream has stopped: settle the last payments, and return all."""
     Admissions(spark, output).close()
     _ending(spark, output).declare()
-    _follow(spark, output, None).awaitTermination()
+    _follow(spark, output, None, STATE_KEYS).awaitTermination()
     return keyed_velocity_table(spark, output).read()
 
 
-def state_entries(payments: DataFrame) -> DataFrame:
-    """For each payment and entity: an entry for its ``shard``, and its share of its slice's total."""
+def state_entries(payments: DataFrame, state_keys: int = STATE_KEYS) -> DataFrame:
+    """For each payment and entity: an entry for its ``shard``, and one for its slice's total, each with its ``key``."""
     at = F.unix_micros(TIME)
     keys = (F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in _ENTITIES)
     entries = with_card_keys(payments).select(
@@ -68,15 +79,17 @@ def state_entries(payments: DataFrame) -> DataFrame:
     )
     of_slice = {"shard": F.lit(TOTALS), "at": F.col("at") - F.pmod("at", SLICE), "id": F.lit(0).cast("long")}
     totals = entries.withColumns(of_slice).mapInArrow(velocity_state.combine_totals, entries.schema.toNullable())
-    return entries.union(totals)
+    return entries.union(totals).withColumn("key", F.pmod(F.xxhash64(*SHARD), state_keys))
 
 
-def _follow(spark: SparkSession, output: str, every: timedelta | None) -> StreamingQuery:
+def _follow(spark: SparkSession, output: str, every: timedelta | None, state_keys: int) -> StreamingQuery:
+    if not exists(spark, layout := f"{output}/keyed_layout.json"):
+        write_json(spark, layout, {"state_keys": state_keys})
     windows = {*COUNT_WINDOWS.values(), *AMOUNT_WINDOWS.values()}
     hours_by_kind = [sorted(length // HOUR for key, length in windows if key == name) for name in _ENTITIES]
 
-    def advance(key, arrivals, state):
-        return velocity_state.advance(hours_by_kind, key, arrivals, state)
+    def advance(_key, arrivals, state):
+        return velocity_state.advance(hours_by_kind, arrivals, state)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with temporarily(batch) as parts:
@@ -84,10 +97,9 @@ def _follow(spark: SparkSession, output: str, every: timedelta | None) -> Stream
 
     # Admission refuses what was paid over MAX_DELAY before the latest arrival, so no row is behind this watermark.
     delay = MAX_DELAY + timedelta(milliseconds=1)
-    entries = state_entries(Admissions(spark, output).counted_stream())
-    keyed = _ending(spark, output).watermark(entries, "received_at", delay).groupBy("kind", "entity", "shard")
-    state = "entries binary, settled long"
-    parts = keyed.applyInPandasWithState(advance, PARTS, state, "append", GroupStateTimeout.EventTimeTimeout)
+    entries = state_entries(Admissions(spark, output).counted_stream(), **read_json(spark, layout))
+    keyed = _ending(spark, output).watermark(entries, "received_at", delay).groupBy("key")
+    parts = keyed.applyInPandasWithState(advance, PARTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return start(parts.writeStream.foreachBatch(store), f"{output}/keyed_checkpoint", every)
 
 

@@ -1,8 +1,8 @@
-"""What one key of the keyed velocity remembers, and the parts of windows that it answers.
+"""What the keyed velocity remembers, and the parts of windows that it answers.
 
 Time is cut into slices. A window (t - w, t] is the end of one slice, whole slices, and the start of the
-slice of t. An entity's ``TOTALS`` key has one entry per slice and answers the middle. Its other keys each
-hold the payments of one slice of every hour; windows are whole hours, so such a shard answers both ends.
+slice of t. An entity's ``TOTALS`` shard has one entry per slice and answers the middle. Its other shards each
+hold the payments of one slice of every hour; windows are whole hours, so one of them answers both ends.
 
 This module runs in tasks and is shipped by value, so it imports nothing from the library.
 """
@@ -13,6 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ from pyspark.sql.streaming.state import GroupState
 # Microseconds. A slice divides an hour, and a checkpoint is valid only for the length that it was made with.
 SLICE, HOUR = 10_000_000, 3_600_000_000
 TOTALS = -1
+SHARD = ("kind", "entity", "shard")
+STATE = "shards array<struct<kind: int, entity: string, shard: int, entries: binary, settled: long, timeout: long>>"
 PARTS = "kind int, entity string, slice long, hours int, is_middle boolean, id long, payments long, amount double"
 
 _PART_NAMES = [field.split()[0] for field in PARTS.split(",")]
@@ -44,37 +47,63 @@ def combine_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def advance(
-    hours_by_kind: Sequence[Sequence[int]], key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+    hours_by_kind: Sequence[Sequence[int]], arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in a key's new entries, answer those whose slice the watermark has passed, and drop the expired."""
-    kind, entity, shard = key
-    packed, settled = state.get if state.exists else (b"", -sys.maxsize)
-    entries = np.frombuffer(packed, _ENTRY).tolist()
+    """Advance those shards of a state key that have new entries or whose time has come."""
+    shards = {tuple(shard[:3]): _Shard(*shard[3:]) for shard in (state.get[0] if state.exists else ())}
+    watermark, parts = state.getCurrentWatermarkMs(), []
+    due = {name: [] for name, shard in shards.items() if shard.timeout < watermark}
     for frame in () if state.hasTimedOut else arrivals:
-        entries += zip(*(frame[name].tolist() for name in _ENTRY.names))
-    entries.sort(key=itemgetter(0))
-    timeline = _Timeline(_merged(entries) if shard == TOTALS else entries)
+        for row in zip(*(frame[column].tolist() for column in (*SHARD, *_ENTRY.names))):
+            due.setdefault(row[:3], []).append(row[3:])
 
     # A timeout fires once the watermark exceeds it. The same rule here lets all parts of a window leave together.
-    final = _slice_of((state.getCurrentWatermarkMs() - 1) * 1000)
-    part_of = timeline.middle if shard == TOTALS else timeline.ends
-    parts = [
-        (kind, entity, _slice_of(entry[0]), hours, shard == TOTALS, entry[1], *part_of(entry, hours * HOUR))
-        for entry in timeline.between(settled, final)
-        for hours in hours_by_kind[kind]
-    ]
-
-    longest = max(hours_by_kind[kind]) * HOUR
-    if kept := timeline.between(final - longest):
-        state.update((np.array(kept, _ENTRY).tobytes(), final))
-        waiting = timeline.between(final)
-        state.setTimeoutTimestamp((_slice_of(waiting[0][0] if waiting else kept[-1][0] + longest) + SLICE) // 1000)
+    final = _slice_of((watermark - 1) * 1000)
+    for name, new in due.items():
+        answered, kept = _advance_shard(name, shards.pop(name, _Shard()), new, hours_by_kind[name[0]], final)
+        parts += answered
+        if kept:
+            shards[name] = kept
+
+    if shards:
+        state.update(([(*name, *shard) for name, shard in shards.items()],))
+        state.setTimeoutTimestamp(min(shard.timeout for shard in shards.values()))
     else:
         state.remove()
     if parts:
         yield pd.DataFrame(parts, columns=_PART_NAMES)
 
 
+class _Shard(NamedTuple):
+    """Packed entries, the microsecond before which they are answered, and the millisecond of the next step."""
+
+    entries: bytes = b""
+    settled: int = -sys.maxsize
+    timeout: int = 0
+
+
+def _advance_shard(
+    name: tuple, shard: _Shard, new: list[Entry], window_hours: Sequence[int], final: int
+) -> tuple[list[tuple], _Shard | None]:
+    """The parts of the entries that have become final, and what is left once the expired are dropped."""
+    kind, entity, number = name
+    entries = sorted(np.frombuffer(shard.entries, _ENTRY).tolist() + new, key=itemgetter(0))
+    timeline = _Timeline(_merged(entries) if number == TOTALS else entries)
+    part_of = timeline.middle if number == TOTALS else timeline.ends
+    parts = [
+        (kind, entity, _slice_of(entry[0]), hours, number == TOTALS, entry[1], *part_of(entry, hours * HOUR))
+        for entry in timeline.between(shard.settled, final)
+        for hours in window_hours
+    ]
+
+    longest = max(window_hours) * HOUR
+    kept, waiting = timeline.between(final - longest), timeline.between(final)
+    if not kept:
+        return parts, None
+    next_step = _slice_of(waiting[0][0] if waiting else kept[-1][0] + longest) + SLICE
+    return parts, _Shard(np.array(kept, _ENTRY).tobytes(), final, next_step // 1000)
+
+
 class _Timeline:
     """Entries in time order, with exact running totals."""
 
