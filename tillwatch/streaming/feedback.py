@@ -1,6 +1,7 @@
 """Pairing live predictions with the analyst verdicts that follow them."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from tillwatch.operators.joins import stack
 from tillwatch.operators.reviews import FOUND_FRAUD, decisive
 from tillwatch.schema import DECISION, ID, SCORE, TIME
 from tillwatch.sources.append_table import AppendTable
-from tillwatch.streaming.feeds import interval, lateness_limit, start
+from tillwatch.sources.reports import observed
+from tillwatch.sources.scratch import temporarily
+from tillwatch.streaming.feeds import interval, start
 
 DISORDER = DAY
 
@@ -19,6 +22,19 @@ _PAIR = ("review_id", ID, TIME, "reviewed_at", SCORE, DECISION, "verdict", "agre
 _PAIRED = "paired"
 
 
+class _Clock(NamedTuple):
+    """The newest time of each stream so far, and the time up to which the next batch ignores rows, in milliseconds."""
+
+    paid: int = 0
+    reviewed: int = 0
+    lateness_limit: int = 0
+
+    def after(self, paid: int | None, reviewed: int | None, disorder: timedelta) -> "_Clock":
+        """Spark judges lateness by the watermark of the batch before, which came from the batches before that."""
+        watermark = max(0, min(self.paid, self.reviewed) - disorder // timedelta(milliseconds=1))
+        return _Clock(max(self.paid, paid or 0), max(self.reviewed, reviewed or 0), watermark)
+
+
 def join_feedback(
     predictions: DataFrame,
     reviews: DataFrame,
@@ -57,9 +73,13 @@ def join_feedback(
     rows = stack(found.withColumn("outcome", F.lit(name)) for name, found in outcomes.items())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        is_late = F.coalesce(reviewed, paid) <= lateness_limit(batch.sparkSession, f"{output}/checkpoint", batch_id)
-        kept = batch.where((F.col("outcome") == _PAIRED) | is_late)
-        _table(batch.sparkSession, output).append_batch(kept, batch_id)
+        table = _table(batch.sparkSession, output)
+        clock = _Clock(*table.last_note() or ())
+        batch, newest = observed(batch, *(F.max(F.unix_millis(time)).alias(time) for time in (TIME, "reviewed_at")))
+        is_late = F.coalesce(reviewed, paid) <= F.timestamp_millis(F.lit(clock.lateness_limit))
+        with temporarily(batch.where((F.col("outcome") == _PAIRED) | is_late)) as kept:
+            if batch_id >= table.loads:
+                table.append(kept, note=clock.after(*newest().values(), disorder))
 
     return start(rows.select(*_PAIR, "outcome").writeStream.foreachBatch(store), f"{output}/checkpoint", every)
 
