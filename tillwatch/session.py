@@ -13,6 +13,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark's default timestamp encoding has no statistics, so time filters could not skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise all rows of a hot key are shuffled to one task before its session windows are merged.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 STARTUP_SETTINGS = {
     # Recording a Python call site for every expression slows the building of wide plans.
