@@ -38,13 +38,16 @@ SESSIONS = [
     [
         "stream-velocity <payment_feed >velocity --close",
         "stream-admit <payment_feed >admitted",
+        "stream-bursts >admitted",
         "stream-alerts >admitted --close",
+        "stream-bursts >admitted --close",
         "stream-keyed-velocity >admitted --close",
         "stream-land <payment_feed <merchants >landed",
     ],
     [
         "stream-monitor <score_log >daily",
         "stream-rate-changes <score_log >changes --learning-days 7 --close",
+        "stream-drift <score_log <score_log >drift --close",
         "stream-feedback <score_log <analyst_reviews >feedback --salts 2 --disorder-hours 72",
         "stream-watchlist <analyst_reviews <payments >watched",
     ],
@@ -56,6 +59,7 @@ SESSIONS = [
         "merge-deliveries <payments <payment_lines >merged",
         "compact >merged --before 2100-01-01",
         "export <payments >exported",
+        "bursts <payments >bursts --gap-minutes 5",
     ],
     [
         "merge-labels <payments <analyst_reviews >labelled",
@@ -69,6 +73,8 @@ SESSIONS = [
         "optimize <score_log >optimized",
         "impact <score_log <optimized/predictions",
         "uncertainty <score_log --resamples 50",
+        "judge-shadow <score_log <shadow_log",
+        "attribute <payments >attributed --since 2024-08-01",
         "route <score_log >routed",
         "fit-calibration <score_log >mapping",
         "calibrate <score_log <mapping >calibrated",

@@ -17,8 +17,13 @@ from tillwatch.functions.times import HOUR
 from tillwatch.models import calibration
 from tillwatch.models.boosting import BoostingSettings, FittingRows, FraudModel
 from tillwatch.models.explanation import REASONS
+from tillwatch.operators.attribution import SEGMENTS, attribute_rate_change
 from tillwatch.operators.bootstrap import Resampling, threshold_intervals
-from tillwatch.operators.payments import time_split
+from tillwatch.operators.bursts import BurstRules, find_bursts
+from tillwatch.operators.concordance import compare_rankings
+from tillwatch.operators.monitoring import pair_with_shadow
+from tillwatch.operators.payments import time_split, with_card_keys
+from tillwatch.operators.stability import DriftLimits, fit_baseline
 from tillwatch.operators.validation import HoldoutLimits
 from tillwatch.plans import (
     end_to_end,
@@ -57,7 +62,9 @@ from tillwatch.streaming import (
     velocity,
     watchlist,
 )
+from tillwatch.streaming.bursts import BurstWatch
 from tillwatch.streaming.cusum import ChangeLimits
+from tillwatch.streaming.drift import DriftWatch
 from tillwatch.streaming.feeds import read_arrivals
 from tillwatch.streaming.rate_changes import RateWatch
 
@@ -69,6 +76,7 @@ _UPDATED_TABLES = {
 }
 _CHOICES = {"feature_set": list(FEATURE_SETS), "kind": list(_UPDATED_TABLES)}
 _PLAIN = ExportLayout()
+_GAP_MINUTES = BurstRules.gap / timedelta(minutes=1)
 
 
 def command(job: Callable) -> Callable:
@@ -210,6 +218,20 @@ def uncertainty(spark, predictions, precision=PRECISION_TARGET, resamples=Resamp
     return records(threshold_intervals(scores, precision, Resampling(resamples, seed)))
 
 
+@command
+def judge_shadow(spark, predictions, shadow_calls, confidence=0.95):
+    """Say whether the shadow scorer ranks fraud better than the live one by more than chance."""
+    both = pair_with_shadow(thresholds.read_predictions(spark, predictions), read_parquet(spark, shadow_calls))
+    return records(compare_rankings(both, "live", "shadow", confidence))
+
+
+@command
+def attribute(spark, payments, output, since=DEFAULT_CUTOFF, columns=",".join(SEGMENTS), layout=_PLAIN):
+    """Store each level's part in the change of the fraud rate since a moment. Separate the columns by commas."""
+    rows = with_card_keys(read_payments(spark, payments, layout))
+    write_parquet(attribute_rate_change(rows, columns.split(","), since), output)
+
+
 @command
 def optimize(spark, predictions, output, precision=PRECISION_TARGET, tune_before=""):
     """Choose the threshold with the best recall at a precision target."""
@@ -317,6 +339,13 @@ def find_rings(spark, payments, output, layout=_PLAIN):
     entities.store_rings(read_payments(spark, payments, layout), output)
 
 
+@command
+def bursts(spark, payments, output, gap_minutes=_GAP_MINUTES, min_payments=BurstRules.min_payments, layout=_PLAIN):
+    """Store each run of an email's or a card's payments in quick succession."""
+    rules = BurstRules(timedelta(minutes=gap_minutes), min_payments)
+    write_parquet(find_bursts(read_payments(spark, payments, layout), rules), output)
+
+
 @command
 def export(spark, payments, output, layout=_PLAIN):
     """Export the payments in time order, without identifiers."""
@@ -363,6 +392,34 @@ def stream_keyed_velocity(spark, output, state_keys=keyed_velocity.STATE_KEYS, e
         _await(keyed_velocity.follow_velocity(spark, output, _every(every_minutes), state_keys))
 
 
+@command
+def stream_bursts(
+    spark, output, gap_minutes=_GAP_MINUTES, min_payments=BurstRules.min_payments, every_minutes=0.0, close=False
+):
+    """Report each run of live payments in quick succession once it has ended, in the folder of stream-admit."""
+    watch = BurstWatch(output, BurstRules(timedelta(minutes=gap_minutes), min_payments))
+    if close:
+        watch.close(spark)
+    else:
+        _await(watch.start(spark, _every(every_minutes)))
+
+
+@command
+def stream_drift(
+    spark, inbox, past_scores, output, cutoff=DEFAULT_CUTOFF, limit=DriftLimits.index, every_minutes=0.0, close=False
+):
+    """Alert on days whose scores differ from the past ones before the cutoff, which only the first run reads."""
+    watch, scores = DriftWatch(output, limits=DriftLimits(limit)), read_arrivals(spark, inbox, SCORE_LOG)
+    if not watch.has_baseline(spark):
+        watch.set_baseline(spark, fit_baseline(time_split(thresholds.read_predictions(spark, past_scores), cutoff)[0]))
+    if close:
+        watch.close(scores)
+    else:
+        _await(watch.start(scores, _every(every_minutes)))
+    days = watch.days(spark)
+    return {"drifted_days": days.read().where("drifted").count() if days.loads else 0}
+
+
 @command
 def stream_rate_changes(
     spark,

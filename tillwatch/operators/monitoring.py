@@ -78,14 +78,19 @@ def merchant_quality(
     return threshold_for_precision(materialize(placed.drop(ID)), target, by=[MERCHANT])
 
 
+def pair_with_shadow(scores: DataFrame, shadow_calls: DataFrame) -> DataFrame:
+    """Id, label, ``live`` score and latest ``shadow`` score of each payment that both scored."""
+    latest = F.max(F.struct("logged_at", SCORE))[SCORE].alias("shadow")
+    shadow = shadow_calls.where(F.col(SCORE).isNotNull()).groupBy(ID).agg(latest)
+    live = scores.where(F.col(SCORE).isNotNull()).select(ID, LABEL, F.col(SCORE).alias("live"))
+    return live.join(shadow, ID)
+
+
 def compare_with_shadow(
     scores: DataFrame, shadow_calls: DataFrame, threshold: float = Routing.review_from
 ) -> DataFrame:
     """A row for the live and one for the shadow scorer, on the payments that both scored."""
-    latest = F.max(F.struct("logged_at", SCORE))[SCORE].alias("shadow")
-    shadow = shadow_calls.where(F.col(SCORE).isNotNull()).groupBy(ID).agg(latest)
-    live = scores.where(F.col(SCORE).isNotNull()).select(ID, LABEL, F.col(SCORE).alias("live"))
-    both = materialize(live.join(shadow, ID).drop(ID))
+    both = materialize(pair_with_shadow(scores, shadow_calls).drop(ID))
 
     flagged = {scorer: F.col(scorer) >= threshold for scorer in ("live", "shadow")}
     caught_by_both = F.count_if(flagged["live"] & flagged["shadow"] & (F.col(LABEL) == 1))

@@ -7,6 +7,8 @@ from tillwatch.features.velocity import rolling_count
 from tillwatch.functions.metrics import Routing
 from tillwatch.functions.times import HOUR, utc_week
 from tillwatch.operators import monitoring
+from tillwatch.operators.bursts import find_bursts
+from tillwatch.operators.concordance import compare_rankings
 from tillwatch.operators.decisions import ab_test
 from tillwatch.plans.thresholds import route_payments
 from tillwatch.queries.inputs import table
@@ -28,6 +30,11 @@ def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.rule_flags(scored).drop(EMAIL, "is_threeds")
 
 
+def payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of three or more payments of an email or card that are at most ten minutes apart."""
+    return find_bursts(table(spark, data_dir, "payments"))
+
+
 def weekly_performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's precision, recall and fraud rate, with alerts on missed targets and on drift."""
     decided = table(spark, data_dir, "score_log").dropna(subset=[DECISION])
@@ -55,6 +62,12 @@ def shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.compare_with_shadow(table(spark, data_dir, "score_log"), calls)
 
 
+def shadow_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC areas of the live and the shadow scorer, and whether they differ by more than chance."""
+    both = monitoring.pair_with_shadow(table(spark, data_dir, "score_log"), table(spark, data_dir, "shadow_log"))
+    return compare_rankings(both, "live", "shadow")
+
+
 def shadow_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shadow scorer's daily failures and latency percentiles, against the 100 ms goal."""
     return monitoring.daily_latency(table(spark, data_dir, "shadow_log"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.features.tables import BASE
 from tillwatch.models.boosting import BoostingSettings, FraudModel, train_model
 from tillwatch.operators.payments import time_split
+from tillwatch.operators.stability import fit_baseline
 from tillwatch.queries.inputs import feature_rows, table
 from tillwatch.queries.models import FULL
 from tillwatch.schema import ID, LABEL, MERCHANT, SCORE, TIME
@@ -24,6 +25,8 @@ from tillwatch.streaming import (
     velocity,
     watchlist,
 )
+from tillwatch.streaming.bursts import BurstWatch
+from tillwatch.streaming.drift import DriftWatch
 from tillwatch.streaming.feeds import DELIVERIES, Recording, replay
 from tillwatch.streaming.rate_changes import RateWatch
 
@@ -56,6 +59,18 @@ def stream_keyed_velocity(spark: SparkSession, data_dir: str, deliveries: int =
     return keyed_velocity.close_keyed_velocity(spark, folder)
 
 
+def stream_payment_bursts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Each run of three or more on-time payments of an email or card that are at most ten minutes apart."""
+    watch = BurstWatch(new_work_folder(spark, "bursts"))
+
+    def job(feed: DataFrame) -> StreamingQuery:
+        admission.admit_deliveries(feed, watch.output).awaitTermination()
+        return watch.start(spark)
+
+    replay([_payment_feed(spark, data_dir)], job, f"{watch.output}/inbox", deliveries)
+    return watch.close(spark)
+
+
 def stream_email_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """An alert for every email with more than ten on-time payments in a clock hour."""
     folder = new_work_folder(spark, "alerts")
@@ -103,6 +118,14 @@ def stream_merchant_rate_changes(spark: SparkSession, data_dir: str, deliveries:
     return _rate_changes(table(spark, data_dir, "score_log").join(sellers, ID, "left"), [MERCHANT], deliveries)
 
 
+def stream_score_drift(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """How far each holdout day's scores lie from those before the cutoff, with an alert that needs no label."""
+    past, live = time_split(table(spark, data_dir, "score_log").select(TIME, SCORE))
+    watch = DriftWatch(new_work_folder(spark, "drift"))
+    watch.set_baseline(spark, fit_baseline(past))
+    return watch.close(*replay([Recording(live, TIME)], watch.start, f"{watch.output}/inbox", deliveries))
+
+
 def stream_feedback_join(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, salts: int = 1
 ) -> DataFrame:

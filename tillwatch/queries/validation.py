@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 from tillwatch.features.tables import ADVANCED, BASE, FeatureSet, build_features
 from tillwatch.models.boosting import NOT_PREDICTORS
 from tillwatch.operators import validation
+from tillwatch.operators.attribution import SEGMENTS, attribute_rate_change
 from tillwatch.operators.payments import columns_of_type, time_split
 from tillwatch.plans import validation as validation_job
 from tillwatch.queries.inputs import feature_rows, table, table_path, text_predictors, with_categories
@@ -44,6 +45,11 @@ def merchant_fraud_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.merchant_stability(table(spark, data_dir, "payments"), merchants)
 
 
+def fraud_rate_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each merchant, channel, card range and place in the change of the fraud rate across the split."""
+    return attribute_rate_change(with_categories(table(spark, data_dir, "payments")), SEGMENTS)
+
+
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each text predictor shifts across the split, and how much of it is new."""
     rows = with_categories(table(spark, data_dir, "payments"))
