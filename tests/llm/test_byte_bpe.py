@@ -16,6 +16,7 @@ from tests.llm.corpus import DOCS, assert_clashing_columns_survive, documents, p
 from tests.support.rows import frame, keyed
 from tillwatch.llm import queries
 from tillwatch.llm.byte_bpe import SPLIT_PATTERN, BpeSettings, ByteBpe
+from tillwatch.llm.kernels.pieces import Splitter
 from tillwatch.llm.kernels.transducer import Decoder, Encoder, Merges, parse_ranks
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -26,6 +27,7 @@ ODD_TEXTS = [
     "it's  they'LL \t\r\n\n  x\u00a0\u2003y\x1c\x1f\x85 \0",
     "<|endoftext|> 1234567 ½ Ⅻ",
     "日本語のテキスト 👩\u200d👩\u200d👧 e\u0301 \U0010ffff",
+    "".join(f"{chr(point)}'s " for point in range(0x323A0, 0x323C0)),
     "=" * 5000 + "a" * 5001 + " " * 300,
     "ab" * 20_000,
 ]
@@ -55,6 +57,13 @@ def test_odd_texts_get_the_ids_of_plain_merging_and_come_back(spark, ranks):
     assert [(row["n_tokens"], row["decoded"]) for row in rows] == [(len(a), b or "") for a, b in zip(expected, texts)]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_has_the_class_that_the_library_gives_it(pattern):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    expected = bytes(library(BYTES, pattern).encode_ordinary(everything)).decode()
+    assert not set(Splitter(pattern).pieces(everything)) ^ set(expected)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_every_short_piece_under_small_vocabularies_with_overlapping_merges(seed):
     pick, ranks = random.Random(seed), dict(BYTES)

@@ -10,11 +10,11 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.columns import with_fields
+from tillwatch.llm.kernels.pieces import Splitter
 from tillwatch.llm.kernels.transducer import Decoder, Encoder, Merges, parse_ranks
 from tillwatch.llm.tasks import map_texts
 from tillwatch.sources.filesystem import read_text
@@ -48,6 +48,8 @@ class ByteBpe:
             raise ValueError(f"{len(ranks)} tokens are more than max_tokens = {settings.max_tokens}")
         self._settings = settings
         self._merges = spark.sparkContext.broadcast(Merges(ranks))
+        # A byte for each code point, so about a megabyte.
+        self._splitter = spark.sparkContext.broadcast(Splitter(settings.pattern))
 
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str, settings: BpeSettings = BpeSettings()) -> "ByteBpe":
@@ -62,10 +64,10 @@ class ByteBpe:
         length of a text, even if it is one piece. Of two equal merges the left one comes first.
         Every row stays with its other columns, so repeated rows repeat and an empty table stays empty.
         """
-        merges, settings = self._merges, self._settings
+        merges, splitter, settings = self._merges, self._splitter, self._settings
 
         def ids_of(texts: list[bytes]) -> list[bytearray]:
-            return _encode_texts(texts, _encoder_of(merges.value, settings.max_moves), settings.pattern)
+            return _encode_texts(texts, _encoder_of(merges.value, settings.max_moves), splitter.value)
 
         encoded = docs.withColumn("ids", map_texts("text", ids_of, "binary"))
         return encoded.withColumn("n_tokens", (F.octet_length("ids") / _ID_BYTES).cast("long"))
@@ -85,10 +87,10 @@ class ByteBpe:
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """The result of ``encode`` and then ``decode``, from one Python worker per task instead of two."""
-        merges, settings = self._merges, self._settings
+        merges, splitter, settings = self._merges, self._splitter, self._settings
 
         def both_ways(texts: list[bytes]) -> list[tuple]:
-            encoded = _encode_texts(texts, _encoder_of(merges.value, settings.max_moves), settings.pattern)
+            encoded = _encode_texts(texts, _encoder_of(merges.value, settings.max_moves), splitter.value)
             return [(ids, len(ids) // _ID_BYTES, _decode_ids(ids, _decoder_of(merges.value))) for ids in encoded]
 
         return with_fields(docs, map_texts("text", both_ways, "ids binary, n_tokens long, decoded string"))
@@ -105,21 +107,21 @@ def _decoder_of(merges: Merges) -> Decoder:
     return Decoder(merges.tokens)
 
 
-def _encode_texts(texts: list[bytes], encoder: Encoder, pattern: str) -> list[bytearray]:
+def _encode_texts(texts: list[bytes], encoder: Encoder, splitter: Splitter) -> list[bytearray]:
     ids = [bytearray() for _ in texts]
-    for pieces, spans in _runs_of_pieces(texts, regex.compile(pattern)):
+    for pieces, spans in _runs_of_pieces(texts, splitter):
         emitted, bounds = encoder.encode(pieces)
         for owner, first, end in spans:
             ids[owner] += emitted[bounds[first] : bounds[end]].astype("<u4").tobytes()
     return ids
 
 
-def _runs_of_pieces(texts: list[bytes], pattern: regex.Pattern) -> Iterator[tuple[list[str], list[tuple]]]:
+def _runs_of_pieces(texts: list[bytes], splitter: Splitter) -> Iterator[tuple[list[str], list[tuple]]]:
     """A bounded number of pieces at a time, with the span of them that each text has."""
     pieces, spans = [], []
     for owner, text in enumerate(texts):
-        matches = pattern.finditer(text.decode(errors="replace"), concurrent=False)
-        while more := [match[0] for match in islice(matches, _PIECES_PER_RUN - len(pieces))]:
+        matches = splitter.pieces(text.decode(errors="replace"))
+        while more := list(islice(matches, _PIECES_PER_RUN - len(pieces))):
             spans.append((owner, len(pieces), len(pieces) + len(more)))
             pieces += more
             if len(pieces) == _PIECES_PER_RUN:
