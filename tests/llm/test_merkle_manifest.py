@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashing_columns_survive, bag, plan_of, with_clashing_columns
 from tests.support.rows import frame
-from tillwatch.llm.merkle_manifest import ManifestSettings, build_manifest, proof_digest, verify_leaves, verify_rows
+from tillwatch.llm.merkle_manifest import (
+    ManifestSettings,
+    build_manifest,
+    changed_keys,
+    fold_proof,
+    proof_digest,
+    verify_leaves,
+    verify_rows,
+)
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 ODD_ROWS = [
@@ -86,6 +94,28 @@ def test_only_unchanged_rows_verify_and_only_against_their_root(spark):
     assert verify_rows(later, manifest, digest("another table")).where("verified").isEmpty()
 
 
+def test_a_document_that_quotes_a_leaf_does_not_prove_its_row(spark):
+    # A forgery made up for the test: the quoting document poses as an inner node.
+    forged = (9, "web", "en", 1, "x")
+    root = plain_leaf((1, "web", "en", 64, plain_leaf(forged)))
+    entry = (plain_leaf(forged), [{"before": "1:13:web2:en2:6464:", "after": ""}])
+    manifest = frame(spark, "leaf string, proof array<struct<before:string,after:string>>", [entry])
+    assert manifest.select(fold_proof(F.col("leaf"))).first()[0] == root
+    assert not verify_rows(frame(spark, SCHEMA, [forged]), manifest, root).first()["verified"]
+
+
+def test_lost_copied_and_altered_rows_show_by_their_key(spark):
+    manifest = frame(spark, "doc_id long, leaf string", [(row[0], plain_leaf(row)) for row in ODD_ROWS])
+
+    def changes(rows):
+        return set(bag(changed_keys(with_clashing_columns(frame(spark, SCHEMA, rows), "key", "leaf"), manifest)))
+
+    assert changes(ODD_ROWS[::-1]) == set()
+    later = [*ODD_ROWS[1:-1], (11, "web", "en", 1, "altered"), (5, "web", "en", 4, "same"), (12, *[None] * 4)]
+    assert changes(later) == {(None, 0, 1), (11, 1, 1), (5, 1, 0), (12, 1, 0)}
+    assert changes([]) == {(key, 0, count) for key, count in Counter(row[0] for row in ODD_ROWS).items()}
+
+
 def test_an_empty_table_has_an_empty_manifest(spark):
     assert build_manifest(frame(spark, SCHEMA, [])).collect() == []
     with pytest.raises(ValueError, match="fan_out"):

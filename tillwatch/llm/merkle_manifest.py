@@ -23,6 +23,7 @@ from tillwatch.sources.scratch import Store, materialize
 # A step holds the concatenated digests to the left and to the right of a node in its run.
 _PROOF = "array<struct<before:string,after:string>>"
 _NODE = ["tree", "position"]
+_WHOLE_DIGESTS = r"\A(?:[0-9a-f]{64})*+\z"
 
 
 @dataclass(frozen=True)
@@ -117,13 +118,30 @@ def verify_rows(
 
     The manifest itself need not be trusted. All rows and other columns stay, and copies of a row share its verdict.
     """
-    proven = manifest.where(fold_proof(F.col("leaf")) == root).select("leaf", F.lit(True)).distinct()
+    # With any other text in its steps, a proof could pass through a document that merely quotes a leaf.
+    is_sound = F.forall("proof", lambda step: step.before.rlike(_WHOLE_DIGESTS) & step.after.rlike(_WHOLE_DIGESTS))
+    proven = manifest.where(is_sound & (fold_proof(F.col("leaf")) == root)).select("leaf", F.lit(True)).distinct()
     leaf = unused_name(rows, "leaf")
     keyed = rows.drop("verified").withColumn(leaf, leaf_digest(settings.fields))
     found = attach(keyed, F.col(leaf), materialize(proven), "verified")
     return found.withColumn("verified", F.isnotnull("verified")).drop(leaf)
 
 
+def changed_keys(rows: DataFrame, manifest: DataFrame, settings: ManifestSettings = ManifestSettings()) -> DataFrame:
+    """Each key whose rows are not those of a trusted manifest, with its ``n_added`` and ``n_removed`` rows.
+
+    Unlike a proof this also shows lost rows and further copies. An altered row counts as one of each, and
+    null is a key. No row means that the table has the manifest's root; against an empty table or manifest
+    every row of the other counts. Other columns are ignored, and only summed digests are shuffled.
+    """
+    present = rows.select(F.col(settings.key), leaf_digest(settings.fields), F.lit(1))
+    both = present.union(manifest.select(settings.key, "leaf", F.lit(-1))).toDF("key", "leaf", "surplus")
+    surplus = F.col("surplus")
+    uneven = both.groupBy("key", "leaf").agg(F.sum(surplus).alias("surplus")).where(surplus != 0)
+    added, removed = (F.sum(F.greatest(count, F.lit(0))) for count in (surplus, -surplus))
+    return uneven.groupBy("key").agg(added, removed).toDF(settings.key, "n_added", "n_removed")
+
+
 class _Forest:
     """The stored levels of one hash tree per ``tree``, over leaves with a ``key`` and a ``digest``."""
 
