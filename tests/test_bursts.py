@@ -90,4 +90,6 @@ def test_a_flood_is_merged_before_the_shuffle_and_takes_one_row_of_state(spark,
     assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
     stream.explain()
     assert "MergingSessions" in capsys.readouterr().out.rpartition("Exchange")[2]
+    with pytest.raises(ValueError, match="other rules"):
+        BurstWatch(folder, BurstRules(min_payments=2)).close(spark)
     assert [payments for *_, payments in spans(watch.close(spark))] == [9000]
