@@ -2,14 +2,13 @@
 
 import random
 from collections import defaultdict, deque
-from pathlib import Path
 
 import pytest
 
 from tests.support.rows import frame
 from tillwatch.operators import graph
 from tillwatch.operators.graph import BLOCK_EDGES, connected_components, hops_from
-from tillwatch.sources.scratch import shared_folder
+from tillwatch.sources import scratch
 
 
 def made_up_edges():
@@ -67,12 +66,11 @@ def test_a_path_of_thousands_of_links(spark):
     assert dict(hops.collect()) == {str(n): n for n in range(5001)}
 
 
-def test_a_chain_of_several_blocks_takes_few_splits_and_leaves_only_its_result(spark, monkeypatch):
+def test_a_chain_of_several_blocks_takes_few_splits_and_leaves_only_its_result(spark, monkeypatch, tmp_path):
     splits = []
     monkeypatch.setattr(graph, "connected_components", lambda *given: splits.append(1) or connected_components(*given))
-    scratch = Path(shared_folder(spark).removeprefix("file:"), "tillwatch")
-    before = set(scratch.glob("temporary-*"))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     edges = frame(spark, "a long, b long", [(n, n + 1) for n in range(36)])
     hops = hops_from(frame(spark, "node long", [(0,)]), edges, block_edges=10)
     assert dict(hops.collect()) == {n: n for n in range(37)}
-    assert len(splits) == 4 and len(set(scratch.glob("temporary-*")) - before) == 1
+    assert len(splits) == 4 and len(list(tmp_path.glob("tillwatch/temporary-*"))) == 1
