@@ -20,6 +20,7 @@ SESSIONS = [
         "score <run/features <run/training/model >scores",
         "stream-score <run/features <run/training/model >shadow",
         "explain <run/features <run/training/model >reasons --reasons 2",
+        "refit <run/features <run/training/model >refitted --steps 1",
         "mine <run/features >mined --rounds 1 --share 0.3",
     ],
     [

@@ -17,6 +17,7 @@ from tillwatch.functions.times import HOUR
 from tillwatch.models import calibration
 from tillwatch.models.boosting import BoostingSettings, FittingRows, FraudModel
 from tillwatch.models.explanation import REASONS
+from tillwatch.models.refitting import RefitSettings
 from tillwatch.operators.attribution import SEGMENTS, attribute_rate_change
 from tillwatch.operators.bootstrap import Resampling, threshold_intervals
 from tillwatch.operators.bursts import BurstRules, find_bursts
@@ -37,6 +38,7 @@ from tillwatch.plans import (
     model_selection,
     monthly_features,
     promotion,
+    refitting,
     retraining,
     separation,
     thresholds,
@@ -158,6 +160,15 @@ def mine(
     return job(rows, output, share, seed, cutoff, settings, with_all_rows=with_all_rows).report
 
 
+@command
+def refit(
+    spark, features, model, output, cutoff=DEFAULT_CUTOFF, steps=RefitSettings.steps, caution=RefitSettings.caution
+):
+    """Fit the leaves of a saved model to every payment before the cutoff, and report the gain on the later ones."""
+    rows, saved = read_features(spark, features), FraudModel.load(spark, model)
+    return refitting.refit_and_score(rows, saved, output, cutoff, RefitSettings(steps, caution)).report
+
+
 @command
 def retrain_monthly(spark, features, output, rounds=BoostingSettings.rounds, precision=PRECISION_TARGET):
     """Train a model for every month that has none, and judge it on that month."""

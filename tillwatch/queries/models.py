@@ -16,6 +16,7 @@ from tillwatch.operators.payments import side_of, time_split
 from tillwatch.plans import end_to_end, hard_negatives, promotion, training
 from tillwatch.plans.feature_tables import store_features, store_filled_features
 from tillwatch.plans.model_selection import depth_candidates, select_model
+from tillwatch.plans.refitting import refit_and_score
 from tillwatch.plans.retraining import walk_forward
 from tillwatch.queries.inputs import feature_rows, table, table_path, text_predictors, with_categories
 from tillwatch.schema import ID, LABEL, SCORE, TIME
@@ -168,6 +169,13 @@ def train_with_hard_negatives(spark: SparkSession, data_dir: str, settings: Boos
     return hard_negatives.train_with_hard_negatives(features, folder, settings=settings).rows
 
 
+def refit_on_all_rows(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
+    """Each holdout payment's score by trees grown on a draw, before and after fitting their leaves to all rows."""
+    features = feature_rows(spark, data_dir, BASE)
+    model = train_model(time_split(features)[0], settings)
+    return refit_and_score(features, model, new_work_folder(spark, "refit")).rows
+
+
 def explain_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
     """The five predictors that moved each holdout payment's score most, and by how much."""
     (past, holdout), folder = time_split(feature_rows(spark, data_dir, BASE)), new_work_folder(spark, "reasons")
