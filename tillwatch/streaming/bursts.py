@@ -21,7 +21,7 @@ from tillwatch.streaming.feeds import Ending, interval, start
 
 @dataclass(frozen=True)
 class BurstWatch:
-    """The job that follows what ``admit_deliveries`` stores in the ``output`` folder. Its first start fixes the rules."""
+    """The job that follows what ``admit_deliveries`` stores in ``output``. Its first start fixes the rules."""
 
     output: str
     rules: BurstRules = BurstRules()
