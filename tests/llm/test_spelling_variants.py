@@ -71,16 +71,27 @@ def test_odd_documents(spark):
     assert group_spellings(letter_runs(documents(spark, []))).collect() == []
 
 
-def test_tiles_stay_small_under_a_common_head_and_comparisons_grow_linearly(spark, monkeypatch):
+@pytest.mark.parametrize(("shape", "growth"), [("{}", 5), ("commonlyprefixed{}", 8), ("surrounding{}surrounding", 8)])
+def test_tiles_stay_small_and_comparisons_grow_linearly_whatever_the_words_share(spark, monkeypatch, shape, growth):
     def tile_sizes(words):
         monkeypatch.setattr(spelling_variants, "map_groups", lambda tiles, keys, *_: tiles.groupBy(*keys).count())
         return [row["count"] for row in near_words(frame(spark, "word string, n long", words), 16).collect()]
 
     pick = random.Random(2)
-    words = [("".join(pick.choices("abcdefghijklmnop", k=8)), 1) for _ in range(4000)]
-    few, many = (sum(size**2 for size in tile_sizes(words[:n])) for n in (1000, 4000))
-    assert many < 5 * few
-    assert max(tile_sizes([("commonly" + word, 1) for word, _ in words[:1000]])) < 120
+    words = [(shape.format("".join(pick.choices("abcdefghijklmnop", k=8))), 1) for _ in range(4000)]
+    few, many = tile_sizes(words[:1000]), tile_sizes(words)
+    assert sum(size**2 for size in many) < growth * sum(size**2 for size in few)
+    assert max(many) < 120
+
+
+def test_halving_crowded_buckets_loses_and_repeats_no_pair(spark):
+    pick = random.Random(3)
+    stems = ["unchanging" + "".join(pick.choices("abc", k=5)) + "ly" for _ in range(500)]
+    # Typos made up for the test: an edit at any place, also within the shared letters.
+    edits = [(stem, pick.randrange(len(stem) + 1), pick.choice(["", "n", "x"]), pick.randrange(2)) for stem in stems]
+    words = stems + [stem[:at] + letter + stem[at + skipped :] for stem, at, letter, skipped in edits]
+    found = group_spellings(occurrences_of(spark, words), SpellingSettings(min_count=1, block_words=2))
+    assert bag(found) == plain_groups(words, min_count=1)
 
 
 def test_a_ratio_that_allows_cycles_is_refused():

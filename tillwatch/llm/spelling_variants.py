@@ -5,7 +5,8 @@ give squared distances, and only pairs at a distance of two at most are checked
 
 Multiplying all blocks of a band would be quadratic in the vocabulary. But one edit leaves either the
 head or the tail of the shorter word as it is, so a band is dealt into buckets twice, by a hash of each
-half, and only blocks of one bucket are multiplied. That loses no pair. A crowded bucket becomes tiles.
+half, and only blocks of one bucket are multiplied. That loses no pair. A bucket thus answers for the
+edits within one span of places. If it is crowded, as under a common prefix, that span is halved again.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.columns import hashed
@@ -22,12 +23,16 @@ from tillwatch.llm.kernels.letter_counts import WordBlock
 from tillwatch.llm.tasks import map_groups
 from tillwatch.llm.tiles import TILE, place_in_tiles, random_block, tile_sides
 from tillwatch.operators.joins import look_up, stack
+from tillwatch.sources.reports import observed
 from tillwatch.sources.scratch import Store, Workspace, materialize
 
 # Runs of the ASCII letters and of the upper quarter of Latin-1.
 LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
 
-_HEAD, _TAIL = 0, 1
+# A bucket's band, and the places from ``start`` up to ``end`` at which its pairs first differ.
+_SPAN = ("band", "start", "end")
+# Tiles copy a word once per block and halving copies it twice, so a bucket of few blocks is better tiled.
+_MAX_TILED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -90,39 +95,61 @@ def near_words(words: DataFrame, block_words: int, store: Store = materialize) -
     The input is a stored table of distinct words and their counts ``n``. A word has no more neighbours
     than there are single edits of it, so the result is linear in the vocabulary.
     """
-    members = store(_in_buckets(words, block_words))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * block_words)).alias("blocks"))
-    members = look_up(members, {"bucket": store(sizes.where(F.col("blocks") > 1))}, ["node"])
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = place_in_tiles(members, random_block(blocks), blocks).drop("blocks")
-    return map_groups(tiles, ("band", "half", *TILE), _compare, "word string, near string, near_n long")
+    tiles = stack(_tiles(_in_buckets(words, block_words), block_words, store))
+    return map_groups(tiles, (*_SPAN, *TILE), _compare, "word string, near string, near_n long")
 
 
 def _in_buckets(words: DataFrame, block_words: int) -> DataFrame:
     """Each word as a ``node`` in four buckets: by its head and by its tail, in each of its two bands."""
     length, band = F.length("word"), F.col("band")
-    banded = words.select("word", "n", F.explode(F.array(length, length - 1)).alias("band")).where(band >= 0)
+    bands = F.explode(F.array(length, length - 1)).alias("band")
+    banded = words.select(F.col("word").alias("node"), "n", bands).where(band >= 0)
     # A vocabulary of c code points has fewer than sqrt(2c) lengths, and far fewer that fill a block.
     needed = banded.groupBy("band").agg(F.ceil(F.count("*") / block_words).alias("buckets"))
     banded = banded.join(F.broadcast(needed.where(F.col("buckets") > 1)), "band", "left")
-    head_length = F.shiftright(band, 1)
-    halves = F.array(F.left("word", head_length), F.right("word", band - head_length))
-    slot = F.pmod(F.xxhash64("letters"), F.coalesce("buckets", F.lit(1)))
-    return banded.select("*", F.posexplode(halves).alias("half", "letters")).select(
-        F.col("word").alias("node"), "n", "band", "half", F.xxhash64("band", "half", slot).alias("bucket")
-    )
+    whole = banded.withColumns({"start": F.lit(0), "end": band + 1, "bucket": band})
+    return _halved(whole, F.coalesce("buckets", F.lit(1)))
+
+
+def _halved(members: DataFrame, buckets: Column) -> DataFrame:
+    """Each member in both halves of its span, dealt into so many buckets by its letters outside that half."""
+    start, end = F.col("start"), F.col("end")
+    middle = F.shiftright(start + end, 1)
+    halves = F.array(F.struct(start, middle.alias("end")), F.struct(middle.alias("start"), end))
+    halved = members.select("node", "n", "band", "bucket", buckets.alias("buckets"), F.inline(halves))
+    slot = F.pmod(F.xxhash64("bucket", F.left("node", start), F.right("node", F.col("band") - end)), "buckets")
+    return halved.where(start < end).select("node", "n", *_SPAN, F.xxhash64("bucket", start, slot).alias("bucket"))
+
+
+def _tiles(members: DataFrame, block_words: int, store: Store) -> Iterator[DataFrame]:
+    """The tiles of the buckets that need no more halving, step by step.
+
+    Words that agree outside one place differ in two letters at most, so only the alphabet bounds such a
+    bucket. There are no more steps than the logarithm of a word's length.
+    """
+    blocks = F.coalesce("blocks", F.lit(1))
+    is_crowded = (blocks > _MAX_TILED_BLOCKS) & (F.col("end") - F.col("start") > 1)
+    while True:
+        members = store(members)
+        sizes = members.groupBy("bucket", *_SPAN).agg(F.ceil(F.count("*") / (2 * block_words)).alias("blocks"))
+        sizes, seen = observed(sizes.where(F.col("blocks") > 1), F.count_if(is_crowded).alias("crowded"))
+        sized = look_up(members, {"bucket": store(sizes.drop(*_SPAN))}, ["node"])
+        yield place_in_tiles(sized.where(~is_crowded), random_block(blocks), blocks).drop("blocks")
+        if not seen()["crowded"]:
+            return
+        members = _halved(sized.where(is_crowded), 2 * blocks)
 
 
 def _compare(tile: pa.RecordBatch) -> Iterator[tuple[str, str, int]]:
-    words, counts, length = tile["node"].to_pylist(), tile["n"].to_pylist(), tile["band"][0].as_py()
+    words, counts = tile["node"].to_pylist(), tile["n"].to_pylist()
+    length, start, end = (tile[name][0].as_py() for name in _SPAN)
     block = WordBlock(words, length)
     left, right, wanted = tile_sides(tile)
     rows, columns = np.nonzero(block.are_close(left, right) & wanted)
     first, second = left[rows], right[columns]
     near, place = block.verify(first, second)
-    # A pair may meet in several buckets. It belongs to its shorter word's band, and to the head if that is intact.
-    intact_half = np.where(place >= length // 2, _HEAD, _TAIL)
-    owned = near & ~(block.is_longer[first] & block.is_longer[second]) & (intact_half == tile["half"][0].as_py())
+    # A pair may meet in several buckets. It belongs to its shorter word's band, and to the span of its edit.
+    owned = near & ~(block.is_longer[first] & block.is_longer[second]) & (start <= place) & (place < end)
     for a, b in zip(first[owned].tolist(), second[owned].tolist()):
         yield words[a], words[b], counts[b]
         yield words[b], words[a], counts[a]
