@@ -78,9 +78,9 @@ def test_the_latest_admissible_payment_joins_two_runs_and_the_burst_leaves_once_
     watch = BurstWatch(folder)
     advance(spark, watch, [message(1, 0), message(2, 20), message(3, 70, email="b")])
     advance(spark, watch, [message(4, 10, delay=60)])
-    assert watch.bursts(spark).read().isEmpty()
+    assert watch.findings(spark).read().isEmpty()
     stream = advance(spark, watch, [message(5, 200, email="b")])
-    assert spans(watch.bursts(spark).read()) == [(at(START), at(START, minutes=20), 3)]
+    assert spans(watch.findings(spark).read()) == [(at(START), at(START, minutes=20), 3)]
     assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 

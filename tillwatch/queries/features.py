@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.features import history, profiles, row_level, velocity
 from tillwatch.features.definition import FeatureSettings, compute_features
 from tillwatch.features.tables import ADVANCED, AS_OF, BASE, FeatureSet
+from tillwatch.operators.links import recent_partners
 from tillwatch.operators.reviews import known_fraud_history
 from tillwatch.plans.feature_tables import build_summary, store_features
 from tillwatch.queries.inputs import table, table_path
@@ -116,6 +117,11 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return compute_features(table(spark, data_dir, "payments"), velocity.velocity())
 
 
+def link_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different cards of the email, and the different emails of the card, over the last hour, day and week."""
+    return recent_partners(table(spark, data_dir, "payments"))
+
+
 def email_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The email's whole-table spending profile, and the payment's deviation from it."""
     return compute_features(table(spark, data_dir, "payments"), profiles.email_profile())

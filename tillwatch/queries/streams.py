@@ -28,7 +28,9 @@ from tillwatch.streaming import (
 from tillwatch.streaming.bursts import BurstWatch
 from tillwatch.streaming.drift import DriftWatch
 from tillwatch.streaming.feeds import DELIVERIES, Recording, replay
+from tillwatch.streaming.links import LinkWatch
 from tillwatch.streaming.rate_changes import RateWatch
+from tillwatch.streaming.watches import PaymentWatch
 
 
 def stream_land_payments(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -61,14 +63,12 @@ def stream_keyed_velocity(spark: SparkSession, data_dir: str, deliveries: int =
 
 def stream_payment_bursts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each run of three or more on-time payments of an email or card that are at most ten minutes apart."""
-    watch = BurstWatch(new_work_folder(spark, "bursts"))
+    return _findings(BurstWatch(new_work_folder(spark, "bursts")), _payment_feed(spark, data_dir), deliveries)
 
-    def job(feed: DataFrame) -> StreamingQuery:
-        admission.admit_deliveries(feed, watch.output).awaitTermination()
-        return watch.start(spark)
 
-    replay([_payment_feed(spark, data_dir)], job, f"{watch.output}/inbox", deliveries)
-    return watch.close(spark)
+def stream_link_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Every six hours, the emails that used three or more cards in the last day, and likewise the cards."""
+    return _findings(LinkWatch(new_work_folder(spark, "links")), _payment_feed(spark, data_dir), deliveries)
 
 
 def stream_email_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -163,6 +163,15 @@ def _payment_feed(spark: SparkSession, data_dir: str) -> Recording:
     return Recording(table(spark, data_dir, "payment_feed"), "received_at")
 
 
+def _findings(watch: PaymentWatch, recording: Recording, deliveries: int) -> DataFrame:
+    def job(feed: DataFrame) -> StreamingQuery:
+        admission.admit_deliveries(feed, watch.output).awaitTermination()
+        return watch.start(feed.sparkSession)
+
+    replay([recording], job, f"{watch.output}/inbox", deliveries)
+    return watch.close(recording.rows.sparkSession)
+
+
 def _rate_changes(labels: DataFrame, by: list[str], deliveries: int) -> DataFrame:
     watch = RateWatch(new_work_folder(labels.sparkSession, "changes"), by)
     return watch.close(*replay([Recording(labels, TIME)], watch.start, f"{watch.output}/inbox", deliveries))

@@ -4,63 +4,22 @@ The state is one row of totals for each open run, whatever its length, and the w
 merged within each task before the shuffle, so a hot entity's payments never meet in one task.
 """
 
-from dataclasses import asdict, dataclass
-from datetime import timedelta
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
 from tillwatch.operators.bursts import BurstRules, merge_runs, single_runs
-from tillwatch.schema import TIME
-from tillwatch.session import tuned
-from tillwatch.sources.append_table import AppendTable
-from tillwatch.sources.filesystem import exists, read_json, write_json
-from tillwatch.streaming.admission import MAX_DELAY, Admissions
-from tillwatch.streaming.feeds import Ending, interval, start
+from tillwatch.streaming.feeds import interval
+from tillwatch.streaming.watches import PaymentWatch
 
 
 @dataclass(frozen=True)
-class BurstWatch:
-    """The job that follows what ``admit_deliveries`` stores in ``output``. Its first start fixes the rules."""
+class BurstWatch(PaymentWatch):
+    """Finds bursts. Until one is final, a delayed payment may extend it, or join two into one."""
 
-    output: str
-    rules: BurstRules = BurstRules()
-
-    def start(self, spark: SparkSession, every: timedelta | None = None) -> StreamingQuery:
-        """Append each burst once it is final. Until then a delayed payment may extend it, or join two into one."""
-        Admissions(spark, self.output).require_open()
-        self._require_same_rules(spark)
-        return self._start(spark, every)
-
-    def close(self, spark: SparkSession) -> DataFrame:
-        """After the feed has ended for good and the stream has stopped: report the open bursts too, and return all."""
-        self._require_same_rules(spark)
-        Admissions(spark, self.output).close()
-        self._ending(spark).declare()
-        self._start(spark, None).awaitTermination()
-        return self.bursts(spark).read()
-
-    def bursts(self, spark: SparkSession) -> AppendTable:
-        """The final bursts, one load per batch."""
-        return AppendTable(spark, f"{self.output}/bursts")
+    finding = "burst"
 
-    def _start(self, spark: SparkSession, every: timedelta | None) -> StreamingQuery:
-        def store(batch: DataFrame, batch_id: int) -> None:
-            self.bursts(batch.sparkSession).append_batch(batch, batch_id)
-
-        admitted = Admissions(tuned(spark), self.output).counted_stream()
-        # A payment that is exactly MAX_DELAY late is admitted, and may lie exactly a gap after a run.
-        marked = self._ending(spark).watermark(admitted, TIME, MAX_DELAY + timedelta(milliseconds=1))
-        bursts = merge_runs(single_runs(marked, self.rules), interval(self.rules.gap), self.rules)
-        return start(bursts.writeStream.foreachBatch(store), f"{self.output}/burst_checkpoint", every)
-
-    def _require_same_rules(self, spark: SparkSession) -> None:
-        """Open runs were merged under the first rules, so others would give bursts that fit neither."""
-        rules = asdict(self.rules) | {"gap": interval(self.rules.gap)}
-        if not exists(spark, path := f"{self.output}/burst_rules.json"):
-            write_json(spark, path, rules)
-        if (first := read_json(spark, path)) != rules:
-            raise ValueError(f"{self.output} was started with other rules: {first}")
+    rules: BurstRules = BurstRules()
 
-    def _ending(self, spark: SparkSession) -> Ending:
-        return Ending(spark, f"{self.output}/burst_ending")
+    def find(self, payments: DataFrame) -> DataFrame:
+        return merge_runs(single_runs(payments, self.rules), interval(self.rules.gap), self.rules)
