@@ -9,6 +9,7 @@ from tillwatch.functions.metrics import COUNTS, Costs
 from tillwatch.functions.times import month_text
 from tillwatch.operators import curves, decisions
 from tillwatch.operators.bootstrap import threshold_intervals
+from tillwatch.operators.confidence import intervals_by_entity
 from tillwatch.operators.monitoring import merchant_quality
 from tillwatch.plans import thresholds
 from tillwatch.queries.inputs import table, table_path
@@ -92,6 +93,11 @@ def optimize_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.optimize_precision(spark, table_path(data_dir, "score_log"), output).rows
 
 
+def clustered_decision_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for the logged precision and recall, if errors cluster by email, card, merchant or day."""
+    return intervals_by_entity(table(spark, data_dir, "score_log"), table(spark, data_dir, "payments"))
+
+
 def business_impact_report(spark: SparkSession, data_dir: str, costs: Costs = Costs()) -> DataFrame:
     """Quality, review workload and money value of the logged and the optimized decisions."""
     baseline, output = table_path(data_dir, "score_log"), new_work_folder(spark, "optimized")

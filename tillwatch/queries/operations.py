@@ -9,6 +9,7 @@ from tillwatch.functions.times import HOUR, utc_week
 from tillwatch.operators import monitoring
 from tillwatch.operators.bursts import find_bursts
 from tillwatch.operators.concordance import compare_rankings
+from tillwatch.operators.confidence import backtest_thresholds
 from tillwatch.operators.decisions import ab_test
 from tillwatch.plans.thresholds import route_payments
 from tillwatch.queries.inputs import table
@@ -49,6 +50,11 @@ def monthly_threshold_recalibration(spark: SparkSession, data_dir: str) -> DataF
     return monitoring.recalibrate_monthly(table(spark, data_dir, "score_log"))
 
 
+def guarded_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each week fares under the last week's threshold for 70% precision, with and without a margin for chance."""
+    return backtest_thresholds(table(spark, data_dir, "score_log"))
+
+
 def threshold_ab_test(
     spark: SparkSession, data_dir: str, lenient: float = 0.25, strict: float = 0.9785
 ) -> DataFrame:
