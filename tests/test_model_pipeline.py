@@ -15,6 +15,7 @@ from tests.support.quality import average_precision, curve, lift
 from tests.support.rows import at, column, dicts, frame, keyed
 from tests.support.settings import with_settings
 from tillwatch.models.boosting import BoostingSettings, ClassBalance, FraudModel, fraud_pipeline, train_model
+from tillwatch.models.deciding import Decider, ThresholdTuner
 from tillwatch.models.encoding import MAX_BROADCAST_BYTES, Encoding
 from tillwatch.models.explanation import explain
 from tillwatch.models.imputation import Fill, MedianImputer
@@ -22,6 +23,7 @@ from tillwatch.models.mining import chance_per_grade, even_weights, mined_weight
 from tillwatch.operators import distributions
 from tillwatch.operators.distributions import exact_medians
 from tillwatch.operators.payments import time_split
+from tillwatch.plans.deciding import MIN_GAIN, train_deciding_model
 from tillwatch.plans.feature_tables import store_filled_features
 from tillwatch.plans.hard_negatives import train_with_hard_negatives
 from tillwatch.plans.model_selection import depth_candidates, select_model
@@ -247,3 +249,37 @@ def test_a_hot_level_is_salted_on_a_stream(spark, folder):
     coded = spark.read.parquet(f"{folder}/coded")
     assert column(coded, "town") == column(encoding.apply(rows), "town")
     assert max(map(len, grouped(coded, "task").values())) < 6000 / 3
+
+
+def test_a_deciding_pipeline_is_tuned_without_the_holdout_and_decides_alone_once_loaded(features, tmp_path):
+    tuner, settings = ThresholdTuner(block_precision=0.8, review_precision=0.5), replace(BRIEF, rounds=5)
+    decided, report = train_deciding_model(features, f"{tmp_path}/first", settings=settings, tuner=tuner)
+    quality = report["mean_average_precision"]
+    assert list(quality) == list("12345")
+    assert report["rounds"] == min(int(n) for n in quality if quality[n] >= max(quality.values()) - MIN_GAIN)
+    blocked = [row[LABEL] for row in dicts(decided) if row["decision"] == "block"]
+    assert report["holdout"]["block"]["precision"] == pytest.approx(fmean(blocked))
+    assert fmean(blocked) > 0.8 and report["holdout"]["review"]["recall"] > 0.7
+
+    loaded = PipelineModel.load(f"{tmp_path}/first/pipeline")
+    assert loaded.stages[-2].trees.getNumTrees == report["rounds"]
+    assert column(loaded.transform(time_split(features)[1].drop(LABEL)), "decision") == column(decided, "decision")
+
+    other = train_deciding_model(with_another_holdout(features), f"{tmp_path}/second", settings=settings, tuner=tuner)
+    assert (other.report["rounds"], other.report["thresholds"]) == (report["rounds"], report["thresholds"])
+    with pytest.raises(ValueError, match="needs a month"):
+        train_deciding_model(features, f"{tmp_path}/early", "2024-07-01", settings)
+
+
+def test_too_few_frauds_to_be_sure_block_nothing(spark, folder):
+    rows = [*[(1, 0.9)] * 12, (0, 0.8), *[(0, 0.1)] * 50, (1, None)]
+    scores = frame(spark, f"{LABEL} long, risk double", rows)
+
+    def decisions(decider):
+        return dict(decider.transform(scores).select("risk", "decision").collect())
+
+    ThresholdTuner(inputCol="risk").fit(scores).save(folder)
+    assert decisions(Decider.load(folder)) == {0.9: "review", 0.8: "review", 0.1: "allow", None: "unscored"}
+    assert ThresholdTuner(inputCol="risk", confidence=0.5).fit(scores).thresholds == {"block": 0.8, "review": 0.8}
+    with pytest.raises(ValueError, match="block_precision"):
+        ThresholdTuner(block_precision=0.1).fit(scores)

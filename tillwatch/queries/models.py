@@ -13,7 +13,7 @@ from tillwatch.models.ensemble import WEIGHTS, Ensemble
 from tillwatch.models.fallback import ResilientScorer
 from tillwatch.models.ring_risk import ring_risk
 from tillwatch.operators.payments import side_of, time_split
-from tillwatch.plans import end_to_end, hard_negatives, promotion, training
+from tillwatch.plans import deciding, end_to_end, hard_negatives, promotion, training
 from tillwatch.plans.feature_tables import store_features, store_filled_features
 from tillwatch.plans.model_selection import depth_candidates, select_model
 from tillwatch.plans.refitting import refit_and_score
@@ -163,6 +163,12 @@ def select_model_on_time_folds(spark: SparkSession, data_dir: str, settings: Boo
     return select_model(features, folder, depth_candidates(settings), without_folds=settings).rows
 
 
+def train_deciding_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
+    """Each holdout payment's decision by a saved pipeline whose trees and thresholds were tuned on earlier months."""
+    features, folder = feature_rows(spark, data_dir, AS_OF), new_work_folder(spark, "deciding")
+    return deciding.train_deciding_model(features, folder, settings=settings).rows
+
+
 def train_with_hard_negatives(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL) -> DataFrame:
     """Every payment's weight and score in models of a uniform tenth, a mined tenth and all legitimate rows."""
     features, folder = feature_rows(spark, data_dir, BASE), new_work_folder(spark, "mining")
