@@ -1,6 +1,7 @@
 """Storing a feature table, filling its gaps, and exporting payments without identifiers."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tillwatch.features.tables import ADVANCED, FeatureSet, build_features
 from tillwatch.functions.times import Moment
 from tillwatch.models.boosting import NOT_PREDICTORS
 from tillwatch.models.imputation import ImputerModel, MedianImputer
+from tillwatch.operators.expectations import Expectation, expecting
 from tillwatch.operators.melting import FEATURE
 from tillwatch.operators.payments import chronological, columns_of_type, drop_identifiers, side_of, time_split, timed
 from tillwatch.schema import DEFAULT_CUTOFF, ID, LABEL, PAYMENTS, RESULT_COLUMNS, TIME
@@ -43,19 +45,24 @@ def store_features(
     output: str,
     feature_set: FeatureSet = ADVANCED,
     layout: ExportLayout = ExportLayout(),
+    expectations: Sequence[Expectation] = (),
 ) -> DataFrame:
     """Build a feature table from the raw payments, and store it as Parquet together with its ``build_summary``.
 
     Further columns pass through, under a longer name if a feature or a result has theirs. Rows without a
-    readable time are left out and counted; it is an error if that is all of them.
+    readable time are left out and counted; it is an error if that is all of them. If the payments do not
+    meet the ``expectations``, which cost no further scan, nothing is stored.
     """
     payments = read_payments(spark, payments_path, layout)
     renamed = _names_without_clashes(payments, feature_set)
     payments, counted = observed(timed(payments.withColumnsRenamed(renamed)), *_build_counts())
+    payments, check = expecting(payments, expectations)
     with publishing(spark, output) as folder, Workspace() as work:
         features = build_features(payments, feature_set, work.store)
         features.write.parquet(folder, mode="append", compression="snappy")
         summary = {**counted(), "columns": len(features.columns), "renamed_columns": renamed}
+        if expectations:
+            summary["audit"] = check()
         if summary["unreadable_rows"]:
             if not summary["payments"]:
                 raise ValueError(f"no payment in {payments_path} has a readable {TIME}; is the time pattern right?")

@@ -9,10 +9,23 @@ from tillwatch.features.tables import ADVANCED, BASE, FeatureSet, build_features
 from tillwatch.models.boosting import NOT_PREDICTORS
 from tillwatch.operators import validation
 from tillwatch.operators.attribution import SEGMENTS, attribute_rate_change
+from tillwatch.operators.expectations import AUDIT, UnmetExpectations
 from tillwatch.operators.payments import columns_of_type, time_split
 from tillwatch.plans import validation as validation_job
+from tillwatch.plans.acceptance import accept_payments
 from tillwatch.queries.inputs import feature_rows, table, table_path, text_predictors, with_categories
 from tillwatch.schema import ID, LABEL, MERCHANT, PRICE, TIME
+from tillwatch.sources.reports import as_table
+from tillwatch.sources.scratch import new_work_folder
+
+
+def audit_payment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the payments if they meet their expectations, and return how many broke each in either case."""
+    try:
+        audit = accept_payments(table(spark, data_dir, "payments"), new_work_folder(spark, "accepted"))
+    except UnmetExpectations as refusal:
+        audit = refusal.audit
+    return as_table(spark, audit, AUDIT)
 
 
 def validate_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:

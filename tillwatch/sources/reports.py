@@ -6,6 +6,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch.sources.filesystem import read_json, require, write_json
 
@@ -32,6 +33,12 @@ def records(summary: DataFrame) -> list[Report]:
     return [json.loads(line) for (line,) in lines]
 
 
+def as_table(spark: SparkSession, summary: list[Report], schema: str) -> DataFrame:
+    """The reverse of ``records``."""
+    rows = F.from_json(F.lit(json.dumps(summary)), ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], Report]]:
     """The rows, and a function that gives their aggregates once an action has read them all.
 
