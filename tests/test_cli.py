@@ -34,14 +34,17 @@ SESSIONS = [
         "retrain-monthly <features >monthly --rounds 1",
         "fill-features <features >filled",
         "select-model <features >selected --depths 1,2 --rounds 1 --cutoff 2024-08-01",
+        "train-deciding <features >deciding --rounds 1 --cutoff 2024-08-01 --confidence 0.5",
     ],
     ["promote <payments <payment_lines <analyst_reviews <score_log >store --rounds 1"],
     [
         "stream-velocity <payment_feed >velocity --close",
         "stream-admit <payment_feed >admitted",
         "stream-bursts >admitted",
+        "stream-links >admitted --min-partners 2",
         "stream-alerts >admitted --close",
         "stream-bursts >admitted --close",
+        "stream-links >admitted --min-partners 2 --close",
         "stream-keyed-velocity >admitted --close",
         "stream-land <payment_feed <merchants >landed",
     ],
@@ -60,6 +63,8 @@ SESSIONS = [
         "merge-deliveries <payments <payment_lines >merged",
         "compact >merged --before 2100-01-01",
         "export <payments >exported",
+        "accept <payments >accepted",
+        "link-features <accepted >linked",
         "bursts <payments >bursts --gap-minutes 5",
     ],
     [
@@ -74,6 +79,8 @@ SESSIONS = [
         "optimize <score_log >optimized",
         "impact <score_log <optimized/predictions",
         "uncertainty <score_log --resamples 50",
+        "clustered-uncertainty <score_log <payments",
+        "backtest <score_log --confidences 0.5,0.8",
         "judge-shadow <score_log <shadow_log",
         "attribute <payments >attributed --since 2024-08-01",
         "route <score_log >routed",

@@ -16,17 +16,23 @@ from tillwatch.functions.metrics import PRECISION_TARGET, RECALL_TARGET, Costs,
 from tillwatch.functions.times import HOUR
 from tillwatch.models import calibration
 from tillwatch.models.boosting import BoostingSettings, FittingRows, FraudModel
+from tillwatch.models.deciding import BLOCK_PRECISION, CONFIDENCE, ThresholdTuner
 from tillwatch.models.explanation import REASONS
 from tillwatch.models.refitting import RefitSettings
 from tillwatch.operators.attribution import SEGMENTS, attribute_rate_change
 from tillwatch.operators.bootstrap import Resampling, threshold_intervals
 from tillwatch.operators.bursts import BurstRules, find_bursts
 from tillwatch.operators.concordance import compare_rankings
+from tillwatch.operators.confidence import backtest_thresholds, intervals_by_entity
+from tillwatch.operators.expectations import PAYMENT_EXPECTATIONS, Expectation
+from tillwatch.operators.links import LinkRules, recent_partners
 from tillwatch.operators.monitoring import pair_with_shadow
 from tillwatch.operators.payments import time_split, with_card_keys
 from tillwatch.operators.stability import DriftLimits, fit_baseline
 from tillwatch.operators.validation import HoldoutLimits
 from tillwatch.plans import (
+    acceptance,
+    deciding,
     end_to_end,
     entities,
     feature_tables,
@@ -68,6 +74,7 @@ from tillwatch.streaming.bursts import BurstWatch
 from tillwatch.streaming.cusum import ChangeLimits
 from tillwatch.streaming.drift import DriftWatch
 from tillwatch.streaming.feeds import read_arrivals
+from tillwatch.streaming.links import LinkWatch
 from tillwatch.streaming.rate_changes import RateWatch
 
 _COMMANDS: dict[str, Callable] = {}
@@ -109,12 +116,25 @@ def run(
 
 
 @command
-def build_features(spark, payments, output, feature_set="advanced", layout=_PLAIN):
+def accept(spark, payments, output, expect="usual", layout=_PLAIN):
+    """Store an export only if it meets its expectations: the usual ones, or those in a JSON file."""
+    return acceptance.accept_payments(read_payments(spark, payments, layout), output, _expectations(spark, expect))
+
+
+@command
+def build_features(spark, payments, output, feature_set="advanced", expect="nothing", layout=_PLAIN):
     """Build and store a feature table, and report its payments, frauds and unreadable rows."""
-    feature_tables.store_features(spark, payments, output, FEATURE_SETS[feature_set], layout)
+    expectations = _expectations(spark, expect)
+    feature_tables.store_features(spark, payments, output, FEATURE_SETS[feature_set], layout, expectations)
     return feature_tables.build_summary(spark, output)
 
 
+@command
+def link_features(spark, payments, output, layout=_PLAIN):
+    """Store how many cards each payment's email used in the last hour, day and week, and how many emails its card."""
+    write_parquet(recent_partners(read_payments(spark, payments, layout)), output)
+
+
 @command
 def fill_features(spark, features, output, cutoff=DEFAULT_CUTOFF):
     """Fill a feature table's missing numbers with the medians before the cutoff, and mark them."""
@@ -143,6 +163,23 @@ def select_model(spark, features, output, depths="4,6,8", cutoff=DEFAULT_CUTOFF,
     return model_selection.select_model(read_features(spark, features), output, candidates, cutoff, settings).report
 
 
+@command
+def train_deciding(
+    spark,
+    features,
+    output,
+    cutoff=DEFAULT_CUTOFF,
+    rounds=BoostingSettings.rounds,
+    block_precision=BLOCK_PRECISION,
+    review_precision=PRECISION_TARGET,
+    confidence=CONFIDENCE,
+):
+    """Save a pipeline that blocks, reviews or allows, with trees and thresholds tuned before the cutoff."""
+    tuner = ThresholdTuner(block_precision=block_precision, review_precision=review_precision, confidence=confidence)
+    rows, settings = read_features(spark, features), BoostingSettings(rounds=rounds)
+    return deciding.train_deciding_model(rows, output, cutoff, settings, tuner).report
+
+
 @command
 def mine(
     spark,
@@ -229,6 +266,20 @@ def uncertainty(spark, predictions, precision=PRECISION_TARGET, resamples=Resamp
     return records(threshold_intervals(scores, precision, Resampling(resamples, seed)))
 
 
+@command
+def clustered_uncertainty(spark, predictions, payments, confidence=0.95, layout=_PLAIN):
+    """Give intervals for the logged precision and recall that allow for errors of one card, merchant or day."""
+    logged = thresholds.read_predictions(spark, predictions)
+    return records(intervals_by_entity(logged, read_payments(spark, payments, layout), confidence))
+
+
+@command
+def backtest(spark, predictions, precision=PRECISION_TARGET, confidences="0.5,0.95"):
+    """Judge each week under the threshold that reached the precision the week before, at each confidence."""
+    scores, levels = thresholds.read_predictions(spark, predictions), [float(level) for level in confidences.split(",")]
+    return records(backtest_thresholds(scores, precision, levels).orderBy("week_start", "confidence"))
+
+
 @command
 def judge_shadow(spark, predictions, shadow_calls, confidence=0.95):
     """Say whether the shadow scorer ranks fraud better than the live one by more than chance."""
@@ -415,6 +466,24 @@ def stream_bursts(
         _await(watch.start(spark, _every(every_minutes)))
 
 
+@command
+def stream_links(
+    spark,
+    output,
+    hours=LinkRules.length / HOUR,
+    step_hours=LinkRules.step / HOUR,
+    min_partners=LinkRules.min_partners,
+    every_minutes=0.0,
+    close=False,
+):
+    """Alert on emails with many cards and cards with many emails in a window, in the folder of stream-admit."""
+    watch = LinkWatch(output, LinkRules(hours * HOUR, step_hours * HOUR, min_partners))
+    if close:
+        watch.close(spark)
+    else:
+        _await(watch.start(spark, _every(every_minutes)))
+
+
 @command
 def stream_drift(
     spark, inbox, past_scores, output, cutoff=DEFAULT_CUTOFF, limit=DriftLimits.index, every_minutes=0.0, close=False
@@ -550,6 +619,11 @@ def _boosting(rounds: int, max_rows: int) -> BoostingSettings:
     return BoostingSettings(rounds=rounds, fitting=FittingRows(max_rows or None))
 
 
+def _expectations(spark: SparkSession, expect: str) -> Sequence[Expectation]:
+    named = {"nothing": (), "usual": PAYMENT_EXPECTATIONS}
+    return named[expect] if expect in named else acceptance.read_expectations(spark, expect)
+
+
 def _obsolete(spark: SparkSession, folders: list[str]) -> dict:
     """The folders that earlier runs wrote and no version needs, and what removing them would free."""
     return {"obsolete_folders": folders, "obsolete_bytes": sum(stored_bytes(spark, folder) for folder in folders)}
