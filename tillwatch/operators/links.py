@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY, HOUR, micros
-from tillwatch.operators.joins import stack
-from tillwatch.operators.measures import RunningSum
+from tillwatch.operators.measures import EarlierMax, LaggedSum
 from tillwatch.operators.payments import dated, with_card_keys
 from tillwatch.operators.windows import with_measures
 from tillwatch.schema import CARD, EMAIL, ID, TIME
@@ -58,37 +57,24 @@ def recent_partners(
     """
     if not windows or min(windows.values()) <= timedelta(0):
         raise ValueError("name at least one window, and only positive ones")
-    sightings = store(links(dated(payments)).withColumn("at", F.unix_micros(TIME)).drop(TIME))
-    spans = {name: micros(length) for name, length in windows.items()}
-    changes = _changes(sightings.dropna(subset=["entity", "partner"]), sorted(set(spans.values())))
-    # A change has no id, and so comes before the payments of its own microsecond.
-    timeline = store(stack([changes, sightings.drop("partner")]))
-    sums = {f"in_{span}": RunningSum(OWNER, F.col(f"step_{span}")) for span in spans.values()}
-    counted = with_measures(timeline, sums, ("at", ID), store=store).where(F.isnotnull(ID))
-    columns = (
-        F.max(F.when(F.col("entity_kind") == kind, F.col(f"in_{span}"))).alias(f"{kind}_{partner}s_last_{name}")
-        for kind, partner in _PARTNERS.items()
-        for name, span in spans.items()
-    )
-    return counted.groupBy(ID).agg(*columns)
-
-
-def _changes(sightings: DataFrame, spans: list[int]) -> DataFrame:
-    """By how much each window's count changes ``at`` a microsecond.
-
-    Time is cut into slots as long as the window. Within one, a partner stays from its first sighting on, and the
-    last sighting of the slot before keeps it for a while. So a pair needs two times per slot, however often it paid.
-    """
-    at, span, never = F.col("at"), F.col("span"), F.lit(None).cast("long")
-    enters, leaves = F.col("enters"), F.col("leaves")
-    ends = (F.struct(begin.alias("enters"), end.alias("leaves")) for begin, end in ((at, never), (never, at + span)))
-    both = sightings.withColumn("span", F.explode(F.lit(spans))).select("*", F.inline(F.array(*ends)))
-    moment = F.coalesce(enters, leaves)
-    slots = both.groupBy(*OWNER, "partner", span, moment - F.pmod(moment, span))
-    stays = slots.agg(F.min(enters).alias("enters"), F.max(leaves).alias("leaves"))
-
-    # A partner that returns early leaves and enters at the same time.
-    moves = ((enters, 1), (F.when(leaves.isNotNull(), F.least(leaves, enters)), -1))
-    steps = F.inline(F.array(*(F.struct(time.alias("at"), F.lit(step).alias("step")) for time, step in moves)))
-    totals = (F.sum(F.when(span == length, F.col("step"))).alias(f"step_{length}") for length in spans)
-    return stays.select(*OWNER, span, steps).where(at.isNotNull()).groupBy(*OWNER, at).agg(*totals)
+    is_pair = F.isnotnull(EMAIL) & F.isnotnull(CARD)
+    sums, counts = {}, []
+    for kind, partner in _PARTNERS.items():
+        for name, length in windows.items():
+            count, span = f"{kind}_{partner}s_last_{name}", micros(length)
+            # A partner enters with a payment after a long pause, and leaves a window after one before such a pause.
+            for pause, lag in (("pause_before", 0), ("pause_after", span)):
+                is_long = is_pair & (F.isnull(pause) | (F.col(pause) >= span))
+                sums[f"{count}_{pause}"] = LaggedSum((_KEYS[kind],), is_long.cast("int"), lag)
+            counts.append((F.col(f"{count}_pause_before") - F.col(f"{count}_pause_after")).alias(count))
+    return with_measures(_with_pauses(payments, store), sums, ("at", ID), store=store).select(ID, *counts)
+
+
+def _with_pauses(payments: DataFrame, store: Store) -> DataFrame:
+    """Each payment with the microseconds since the last one of its email and card, and until their next; else null."""
+    at, back, pair = F.col("at"), F.col("back"), (EMAIL, CARD)
+    rows = store(with_card_keys(dated(payments)).select(ID, *pair, F.unix_micros(TIME).alias("at")))
+    rows = with_measures(rows, {"last": EarlierMax(pair, at)}, ("at", ID), store=store)
+    rows = store(rows.select(ID, *pair, at, (at - F.col("last")).alias("pause_before")))
+    rows = with_measures(rows.withColumn("back", -at), {"next": EarlierMax(pair, back)}, ("back", ID), store=store)
+    return store(rows.select(ID, *pair, at, "pause_before", (back - F.col("next")).alias("pause_after")))
