@@ -25,3 +25,15 @@ def jobs_run(spark, action):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def plan_metric(rows, operator, metric):
+    """The total of a metric over the operators of one name when the result is computed as for large tables."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with with_settings(rows.sparkSession, settings):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    nodes = [plan]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+    return sum(node.metrics().apply(metric).value() for node in nodes if node.nodeName() == operator)
