@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import file_times, frame
-from tests.support.work import rows_scanned
+from tests.support.work import plan_metric, rows_scanned
 from tillwatch.plans.feature_tables import read_payments
 from tillwatch.queries.inputs import table
 from tillwatch.schema import PAYMENTS, SCORE_LOG
@@ -197,3 +197,24 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_history_and_compaction_shuffle_only_the_rows_that_changed(spark, folder, monkeypatch):
+    stored, size = VersionedTable(spark, folder, key=["id"], part=F.lit("all")), 1000
+    stored.replace(spark.range(size, numPartitions=2).withColumn("text", F.repeat(F.lit("x"), size)))
+    for key in (1, 2):
+        stored.upsert(frame(spark, "id long, text string", [(key, "changed")]))
+    assert plan_metric(stored.history(), "Exchange", "dataSize") < size * size / 10
+
+    shuffled, commit = [], stored._commit
+
+    def measured_commit(rows, *place):
+        shuffled.append(plan_metric(rows, "Exchange", "dataSize"))
+        commit(rows, *place)
+
+    monkeypatch.setattr(stored, "_commit", measured_commit)
+    stored.compact(before=2)
+    assert shuffled[0] < size * size / 10
+    history = stored.history().select("id", "version", "replaced_in", F.length("text")).collect()
+    untouched = [(key, 0, None, size) for key in range(size) if key not in (1, 2)]
+    assert sorted(history) == sorted([*untouched, (1, 0, None, 7), (2, 0, 2, size), (2, 2, None, 7)])

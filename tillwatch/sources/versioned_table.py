@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import join_null_safe, stack
+from tillwatch.operators.joins import join_null_safe, split_by_keys, stack
 from tillwatch.sources.filesystem import (
     OwnFolder,
     children,
@@ -72,13 +72,20 @@ class VersionedTable:
         layers = [layer for layer in self._layers if as_of is None or layer["version"] <= as_of]
         if not layers:
             raise FileNotFoundError(f"no such version has been stored at {self.path}")
-        return self._resolve(layers, parts, keys).where(~F.col(_DELETED)).drop(_DELETED)
+        rows = self._resolve(self._scan(layers[0], parts, keys), layers[1:], parts, keys)
+        return rows.where(~F.col(_DELETED)).drop(_DELETED)
 
     def history(self) -> DataFrame:
-        """Each row of each kept ``version``, with the version that it was ``replaced_in``, if any."""
-        changes = self._newest(self._layers, [*self._key, "version"])
+        """Each row of each kept ``version``, with the version that it was ``replaced_in``, if any.
+
+        Most keys were written only once, and their rows need no shuffle.
+        """
+        rows = self._stacked(self._layers)
+        writes = rows.groupBy(*self._key).agg(F.count("*").alias("_writes"))
+        single, others = split_by_keys(rows, writes.where(F.col("_writes") > 1).select(*self._key))
+        changes = _newest(others, [*self._key, "version"]) if len(self._layers) > 1 else others
         following = F.lead("version").over(Window.partitionBy(*self._key).orderBy("version"))
-        kept = changes.withColumn("replaced_in", following).where(~F.col(_DELETED))
+        kept = stack([changes.withColumn("replaced_in", following), single]).where(~F.col(_DELETED))
         return kept.select(*self._schema.names, "version", "replaced_in").drop(_DELETED)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -109,7 +116,9 @@ class VersionedTable:
         """Fold all versions, or those below a number, into version 0. Later ones do not change."""
         old = [layer for layer in self._layers if before is None or layer["version"] < before]
         if len(old) > 1:
-            self._commit(self._resolve(old).where(~F.col(_DELETED)), 0, slice(len(old)))
+            untouched, others = split_by_keys(self._scan(old[0]), self._stacked(old[1:]).select(*self._key))
+            folded = untouched.unionByName(self._resolve(others, old[1:]))
+            self._commit(folded.where(~F.col(_DELETED)), 0, slice(len(old)))
 
     def vacuum(self) -> list[str]:
         """Free the layers that no version needs, if this process wrote them. Returns the others' folders."""
@@ -129,34 +138,29 @@ class VersionedTable:
     def _still_obsolete(self) -> list[str]:
         return [folder for folder in self._manifest["obsolete"] if exists(self._spark, f"{self.path}/{folder}")]
 
-    def _scan(self, layer: dict, parts: Collection[str] | None, keys: Column | None) -> DataFrame:
+    def _scan(self, layer: dict, parts: Collection[str] | None = None, keys: Column | None = None) -> DataFrame:
         wanted = [part for part in layer["parts"] if parts is None or part in parts]
         folders = [f"{self.path}/{layer['folder']}/{_PART}={part}" for part in wanted]
         rows = self._spark.read.schema(self._schema).parquet(*folders)
         return rows if keys is None else rows.where(keys)
 
-    def _newest(
-        self, layers: list[dict], by: list[str], parts: Collection[str] | None = None, keys: Column | None = None
+    def _stacked(
+        self, layers: list[dict], parts: Collection[str] | None = None, keys: Column | None = None
     ) -> DataFrame:
-        rows = stack(
+        return stack(
             self._scan(layer, parts, keys).withColumns({_LAYER: F.lit(number), "version": F.lit(layer["version"])})
             for number, layer in enumerate(layers)
         )
-        if len(layers) > 1:
-            age = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(_LAYER)))
-            rows = rows.withColumn(_LAYER, age).where(F.col(_LAYER) == 1)
-        return rows.drop(_LAYER)
 
     def _resolve(
-        self, layers: list[dict], parts: Collection[str] | None = None, keys: Column | None = None
+        self, first: DataFrame, later: list[dict], parts: Collection[str] | None = None, keys: Column | None = None
     ) -> DataFrame:
         """The newest row or mark of each key. The large first layer is only filtered by the later keys."""
-        first = self._scan(layers[0], parts, keys)
-        if len(layers) == 1:
+        if not later:
             return first
-        changed = stack(self._scan(layer, parts, keys) for layer in layers[1:]).select(*self._key)
-        newest = self._newest(layers[1:], self._key, parts, keys).drop("version")
-        return join_null_safe(first, changed, self._key, "left_anti").unionByName(newest)
+        changes = self._stacked(later, parts, keys)
+        newest = (_newest(changes, self._key) if len(later) > 1 else changes).drop(_LAYER, "version")
+        return join_null_safe(first, changes.select(*self._key), self._key, "left_anti").unionByName(newest)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self._looked_up:
@@ -179,3 +183,8 @@ class VersionedTable:
             write_json(self._spark, f"{pending}/{_MANIFEST}", manifest)
         _written_here[f"{commit}/{name}"] = OwnFolder(self._spark, f"{self.path}/{commit}/{name}")
         self._commits, self._manifest = self._commits + 1, manifest
+
+
+def _newest(stacked: DataFrame, by: list[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(_LAYER)))
+    return stacked.withColumn(_LAYER, age).where(F.col(_LAYER) == 1)
