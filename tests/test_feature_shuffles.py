@@ -1,8 +1,25 @@
 """What the shuffles of a feature build carry."""
 
+import pytest
+
+from tests.support.rows import keyed
 from tests.support.settings import with_settings
 from tests.support.traffic import made_up_payments
-from tillwatch.features.tables import AS_OF, build_features
+from tillwatch.features.definition import compute_features
+from tillwatch.features.tables import ADVANCED, AS_OF, build_features
+from tillwatch.features.velocity import trailing_windows
+from tillwatch.operators.slices import MIN_SPLIT_ROWS
+from tillwatch.operators.validation import leakage_audit
+from tillwatch.schema import CITY, EMAIL, ID, LABEL
+
+
+def shuffled_columns(rows):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with with_settings(rows.sparkSession, settings):
+        nodes = [rows.select("*")._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+    return [set(node.schema().fieldNames()) for node in nodes if node.nodeName() == "Exchange"]
 
 
 def test_neither_running_totals_nor_derivable_features_are_shuffled(spark):
@@ -14,3 +31,25 @@ def test_neither_running_totals_nor_derivable_features_are_shuffled(spark):
     totals = {name for feature in AS_OF.features().values() for name in feature.measures}
     assert {"price", "email_avg_price"} <= shuffled
     assert not shuffled & {*totals, "price_log", "hour", "email_price_cv", "new_email_and_card"}
+
+
+def test_an_audit_shuffles_inputs_and_results_only_where_they_are_needed(spark):
+    shuffles = shuffled_columns(leakage_audit(made_up_payments(spark, 50), build_features))
+    assert [names for names in shuffles if CITY in names] == [{ID, "_micros", CITY, LABEL}] * 2
+    assert not any({EMAIL, "merchant_fraud_rate"} <= names for names in shuffles)
+
+
+def test_sliced_windows_shuffle_their_inputs_instead_of_a_value_per_measure(spark):
+    features = trailing_windows()
+    with with_settings(spark, {MIN_SPLIT_ROWS: "1"}):
+        shuffled = set().union(*shuffled_columns(compute_features(made_up_payments(spark, 50), features)))
+    assert "_slice" in shuffled
+    assert not shuffled & {name for feature in features.values() for name in feature.measures}
+
+
+def test_sliced_routes_give_the_features_of_one_unsliced_route(spark):
+    payments, features = made_up_payments(spark, 200), ADVANCED.features()
+    expected = keyed(compute_features(payments, features))
+    with with_settings(spark, {MIN_SPLIT_ROWS: "1"}):
+        actual = keyed(build_features(payments).select(ID, *features))
+    assert actual == {number: pytest.approx(row) for number, row in expected.items()}
