@@ -1,14 +1,17 @@
 """Trailing amounts equal an exactly rounded sum, whatever prices have left the window."""
 
 import math
+from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import DecimalType
 
 from tests.support.rows import column, payment, payments
 from tests.support.settings import with_settings
 from tillwatch.features.definition import compute_features
 from tillwatch.features.velocity import rolling_amount
 from tillwatch.functions.times import DAY
+from tillwatch.operators.payments import columns_of_type
 from tillwatch.operators.slices import MIN_SPLIT_ROWS
 from tillwatch.schema import EMAIL
 
@@ -31,3 +34,20 @@ def test_amounts_are_within_a_millionth(spark, min_split_rows):
     with with_settings(spark, {MIN_SPLIT_ROWS: min_split_rows}):
         amounts = column(compute_features(payments(spark, rows), {"amount": rolling_amount(EMAIL, DAY)}), "amount")
     assert amounts == pytest.approx([others[row] for row in dated], rel=0, abs=1e-6)
+
+
+def test_only_prices_other_than_plain_cents_become_decimals(spark):
+    prices = [0.1, 0.2, 19.99, -5.0, None, math.nan, 0.125, 2e6]
+    rows = payments(spark, [payment(n, "2024-06-01 12:00:00", price=price) for n, price in enumerate(prices)])
+    values = rows.withColumns({name: measure.value for name, measure in rolling_amount(EMAIL, DAY).measures.items()})
+    slow = values.dropna("all", subset=columns_of_type(values, DecimalType))
+    assert column(slow, "price") == [0.125, 2e6]
+
+
+def test_cents_and_other_prices_add_up_as_decimals_do(spark):
+    days = {1: [0.1, 0.2, 0.7], 11: [0.125, -0.125, 0.1, 0.2], 21: [0.001, 2e6, 0.07, None], 28: [1.1, 2.2, 0.0]}
+    dated = [(day, price) for day, prices in days.items() for price in prices]
+    rows = [payment(n, f"2024-06-{day:02d} 12:00:00", price=price) for n, (day, price) in enumerate(dated)]
+    totals = {day: sum(Decimal(str(price or 0)) for price in prices) for day, prices in days.items()}
+    amounts = column(compute_features(payments(spark, rows), {"amount": rolling_amount(EMAIL, DAY)}), "amount")
+    assert amounts == [None if price is None else float(totals[day] - Decimal(str(price))) for day, price in dated]
